@@ -1,0 +1,15 @@
+"""Getting the few Python functions that run inside tasks to the executors."""
+
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+
+
+def shipped(function: Callable) -> Callable:
+    """Have a function travel with its tasks, so that executors need not have this package.
+
+    The function may use its own module and installed libraries, but no other module of ours.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
