@@ -18,9 +18,9 @@ KIND_MARKERS = {
     WARN: "WARN",
 }
 
-# The log4j layout "%d{ISO8601} %-5p %c{1}:%L - %m". Groups: date, time, milliseconds, level,
-# logger, code line, message.
-_HEADER = r"\A(\d{4}-\d\d-\d\d) (\d\d:\d\d:\d\d),(\d{3}) ([A-Z]+) +([^ :\n]+):(\d+|\?) - ([^\n]*)"
+# The start of the log4j layout "%d{ISO8601} %-5p %c{1}:%L - %m", whose time is 23 characters long.
+_HEADER = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d,\d{3} [A-Z]+ +[^ :]+:(?:\d+|\?) - "
+_TIME_LENGTH = 23
 _EXCEPTION_LINE = r"\n(?:Caused by: )?([A-Za-z0-9_$.]*(?:Exception|Error))(?=:|\n|\z)"
 
 
@@ -36,29 +36,30 @@ def record_kind(record: Column | str = "record") -> Column:
     return F.coalesce(*marked, F.lit(OTHER))
 
 
-def has_header(record: Column | str = "record") -> Column:
-    """Whether the record's first line follows the log layout."""
-    return F.regexp_like(record, F.lit(_HEADER))
+def header_line(record: Column | str = "record") -> Column:
+    """The record's first line if it follows the log layout; else null."""
+    line = F.substring_index(record, "\n", 1)
+    return F.when(line.rlike(_HEADER), line)
 
 
-def log_time(record: Column | str = "record") -> Column:
-    """The header's time, read as UTC; null without a header or on an impossible date."""
-    iso = F.concat(F.translate(F.substring(record, 1, 23), " ,", "T."), F.lit("Z"))
-    return F.when(has_header(record), iso.try_cast("timestamp"))
+def log_time(header: Column) -> Column:
+    """The time of a header line, read as UTC; null on an impossible date."""
+    iso = F.translate(F.substring(header, 1, _TIME_LENGTH), " ,", "T.")
+    return F.concat(iso, F.lit("Z")).try_cast("timestamp")
 
 
-def header_fields(record: Column | str = "record") -> dict[str, Column]:
-    """The parts of the header by name, each null if the record has none."""
-    present = has_header(record)
-    level, logger, code_line, message = (
-        F.when(present, F.regexp_extract(record, _HEADER, group)) for group in (4, 5, 6, 7)
-    )
+def header_fields(header: Column) -> dict[str, Column]:
+    """The parts of a header line by name. Its layout is known, so plain cuts find them."""
+    after_time = F.substr(header, F.lit(_TIME_LENGTH + 2))
+    level = F.substring_index(after_time, " ", 1)
+    after_level = F.ltrim(F.substr(after_time, F.length(level) + 1))
+    location = F.substring_index(after_level, " ", 1)
     return {
-        "log_time": log_time(record),
+        "log_time": log_time(header),
         "level": level,
-        "logger": logger,
-        "code_line": code_line.try_cast("int"),
-        "message": message,
+        "logger": F.substring_index(location, ":", 1),
+        "code_line": F.nullif(F.substring_index(location, ":", -1), F.lit("?")).try_cast("int"),
+        "message": F.substr(after_level, F.length(location) + len(" - ") + 1),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import log_text
 from marketlens.functions.clock import HOUR, event_time, period_start, shifted
 from marketlens.operators import progress
-from marketlens.operators.columns import subtotals, summed_count, with_costly_column
+from marketlens.operators.columns import subtotals, summed_count
 from marketlens.operators.joins import count_between
 from marketlens.operators.log_records import of_kind, with_headers
 from marketlens.operators.running import DENSE_NUMBERS, RunningFigures, previous, with_runs
@@ -30,8 +30,9 @@ def level_rollup(records: DataFrame) -> DataFrame:
         "warnings": F.count_if(F.col("kind") == log_text.WARN),
     }
     cells = (
-        with_costly_column(with_headers(records), "hour", period_start("log_time", HOUR))
-        .filter(F.col("hour").isNotNull())
+        with_headers(records)
+        .withColumn("hour", period_start("log_time", HOUR))
+        .filter(F.col("log_time").isNotNull())
         .groupBy(*keys)
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -42,8 +43,8 @@ def level_rollup(records: DataFrame) -> DataFrame:
 def exception_summary(records: DataFrame) -> DataFrame:
     """Error records per outermost exception and root cause."""
     return (
-        of_kind(records, log_text.ERROR)
-        .withColumns({"chain": log_text.exception_chain(), "log_time": log_text.log_time()})
+        with_headers(of_kind(records, log_text.ERROR))
+        .withColumn("chain", log_text.exception_chain())
         .groupBy(
             F.get("chain", 0).alias("exception"),
             F.try_element_at("chain", F.lit(-1)).alias("root_cause"),
@@ -194,6 +195,7 @@ def alerts_during_batches(records: DataFrame) -> DataFrame:
     """Per batch, how many errors and warnings its file logged from its start to its end."""
     kind = F.col("kind")
     relevant = of_kind(records, log_text.PROGRESS, log_text.ERROR, log_text.WARN)
+    alert_header = F.when(kind != log_text.PROGRESS, log_text.header_line())
     events = materialize(
         progress.with_report(relevant, ["id", "timestamp", "durationMs"])
         .select("file", "first_line", "kind", "record", "report.*")
@@ -204,7 +206,7 @@ def alerts_during_batches(records: DataFrame) -> DataFrame:
             F.col("id").alias("query_id"),
             event_time().alias("batch_start"),
             progress.duration().alias("duration_ms"),
-            F.when(kind != log_text.PROGRESS, log_text.log_time()).alias("log_time"),
+            log_text.log_time(alert_header).alias("log_time"),
         )
     )
     batches = (

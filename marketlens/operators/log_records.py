@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import log_text
 from marketlens.functions.log_text import RECORD_PREFIX
+from marketlens.operators.columns import with_costly_column
 from marketlens.operators.running import DENSE_NUMBERS, with_position
 from marketlens.session import materialize
 
@@ -112,7 +113,12 @@ def alert_feed(records: DataFrame, kind: str) -> DataFrame:
 
 def with_headers(records: DataFrame) -> DataFrame:
     """Add ``has_header`` and the header's time, level, logger, code line and message."""
-    return records.withColumns({"has_header": log_text.has_header()} | log_text.header_fields())
+    header = F.col("_header")
+    return (
+        with_costly_column(records, "_header", log_text.header_line())
+        .withColumns({"has_header": header.isNotNull()} | log_text.header_fields(header))
+        .drop("_header")
+    )
 
 
 def alert_digests(records: DataFrame, seconds: int = 1, keep_open: str | None = None) -> DataFrame:
@@ -121,11 +127,8 @@ def alert_digests(records: DataFrame, seconds: int = 1, keep_open: str | None =
     Works on streams, where ``keep_open`` (such as ``"1 day"``) lets go of windows that much older
     than the newest record, and of any record that is later still. By default none is let go.
     """
-    alerts = (
-        of_kind(records, log_text.ERROR, log_text.WARN)
-        .withColumn("log_time", log_text.log_time())
-        .filter(F.col("log_time").isNotNull())
-    )
+    alerts = with_headers(of_kind(records, log_text.ERROR, log_text.WARN))
+    alerts = alerts.filter(F.col("log_time").isNotNull())
     if keep_open:
         alerts = alerts.withWatermark("log_time", keep_open)
     in_order = F.struct(F.unix_micros("log_time"), "file", "first_line")

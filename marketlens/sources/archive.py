@@ -139,6 +139,6 @@ def bar_archive(path: str, daily: bool = False) -> SymbolArchive:
     return SymbolArchive(path, BAR, daily)
 
 
-def trend_archive(path: str) -> SymbolArchive:
+def trend_archive(path: str, daily: bool = False) -> SymbolArchive:
     """The archive of bars with their running figures at a path."""
-    return SymbolArchive(path, BAR | BAR_TRENDS)
+    return SymbolArchive(path, BAR | BAR_TRENDS, daily)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.schemas import RECEIVED_AT, SEQ, MessageKind, ddl
-from marketlens.sources.files import stream_files
+from marketlens.sources.files import spread, stream_files
 from marketlens.sources.topics import FolderTopic
 
 TABLES = {
@@ -20,6 +20,8 @@ TABLES = {
     "log_lines": schemas.LOG_LINE,
     "log_files": schemas.LOG_FILE,
 }
+# The tables whose rows are parsed as they are read, with their unique key.
+_RAW_TEXT_KEYS = {"feed_frames": "seq", "quote_topic": "seq", "bar_topic": "seq", "log_files": "file"}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,12 +31,14 @@ def table_path(folder: str, name: str) -> str:
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One captured table, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    return _ready_to_parse(spark.read.schema(ddl(TABLES[name])).parquet(path), path, name)
 
 
 def replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One captured table as a stream."""
-    return stream_files(spark, table_path(folder, name), TABLES[name])
+    path = table_path(folder, name)
+    return _ready_to_parse(stream_files(spark, path, TABLES[name]), path, name)
 
 
 def captured_topic(folder: str, kind: MessageKind) -> FolderTopic:
@@ -60,8 +64,14 @@ class FrameSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The frames captured so far."""
-        return spark.read.format(self.file_format).schema(ddl(schemas.FRAME)).load(self.path)
+        frames = spark.read.format(self.file_format).schema(ddl(schemas.FRAME)).load(self.path)
+        return spread(frames, self.path, "seq")
 
     def read_stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
         """The frames so far and those to come, at most ``batch_limit`` files per batch."""
-        return stream_files(spark, self.path, schemas.FRAME, self.file_format, batch_limit)
+        frames = stream_files(spark, self.path, schemas.FRAME, self.file_format, batch_limit)
+        return spread(frames, self.path, "seq")
+
+
+def _ready_to_parse(rows: DataFrame, path: str, name: str) -> DataFrame:
+    return spread(rows, path, _RAW_TEXT_KEYS[name]) if name in _RAW_TEXT_KEYS else rows

@@ -10,6 +10,9 @@ SINK_LOG = "_spark_metadata"
 # default. The second has an overwrite touch only the partitions that it has rows for.
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 OWN_PARTITIONS_ONLY = {"partitionOverwriteMode": "dynamic"}
+# In bytes. Spark does not cut files into smaller splits than the second by default.
+WORTH_SPREADING = 256 * 2**10
+SMALLEST_SPLIT = 4 * 2**20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -83,6 +86,19 @@ def stream_files(
     return reader.schema(ddl(fields)).load(path)
 
 
+def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Deal out raw text by ``key`` if the files at ``path`` are too few to keep all cores parsing.
+
+    Compressed text can take far longer to parse than its size suggests. Once there is enough of it
+    for every core, the scan's own splits do the job and nothing is shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    system, location = _open(spark, path)
+    size = system.getContentSummary(location).getLength() if system.exists(location) else 0
+    return rows.repartition(cores, key) if WORTH_SPREADING <= size < cores * SMALLEST_SPLIT else rows
+
+
 def remembered(rows: DataFrame, path: str) -> DataFrame:
     """``rows`` as they were when first stored at ``path``, which this does if nothing is there."""
     spark = rows.sparkSession

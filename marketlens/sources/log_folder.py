@@ -50,7 +50,7 @@ class LogFolder:
         else:
             arriving = files.stream_files(spark, self.path, LOG_FILE, self.file_format, batch_limit)
         if start == EARLIEST:
-            return arriving
+            return files.spread(arriving, self.path, "file")
         if start != LATEST or bookmark is None:
             raise ValueError(f"Start at {EARLIEST!r}, or at {LATEST!r} with a bookmark folder.")
         skipped = files.remembered(self.read(spark).select("file"), bookmark)

@@ -54,7 +54,7 @@ class FolderTopic:
     name: str = ""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return files.read_table(spark, self.path, TOPIC_RECORD)
+        return files.spread(files.read_table(spark, self.path, TOPIC_RECORD), self.path, "seq")
 
     def read_stream(
         self,
@@ -65,7 +65,7 @@ class FolderTopic:
     ) -> DataFrame:
         records = files.stream_files(spark, self.path, TOPIC_RECORD, files_per_batch=batch_limit)
         if start == EARLIEST:
-            return records
+            return files.spread(records, self.path, "seq")
         if start != LATEST or bookmark is None:
             raise ValueError(f"Start at {EARLIEST!r}, or at {LATEST!r} with a bookmark folder.")
         newest = files.remembered(self.read(spark).agg(F.max("seq").alias("seq")), bookmark).first()
@@ -94,7 +94,7 @@ class KafkaTopic:
     name: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self._subscription()).load())
+        return from_kafka(spark.read.format("kafka").options(**self._subscription(spark)).load())
 
     def read_stream(
         self,
@@ -103,7 +103,7 @@ class KafkaTopic:
         bookmark: str | None = None,
         batch_limit: int | None = None,
     ) -> DataFrame:
-        options = self._subscription() | {"startingOffsets": start}
+        options = self._subscription(spark) | {"startingOffsets": start}
         if batch_limit:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
@@ -117,8 +117,11 @@ class KafkaTopic:
     def _cluster(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers}
 
-    def _subscription(self) -> dict[str, str]:
-        return self._cluster() | {"subscribe": self.name, "includeHeaders": "true"}
+    def _subscription(self, spark: SparkSession) -> dict[str, str]:
+        """Even a topic with one partition is read in as many offset ranges as there are cores."""
+        cores = str(spark.sparkContext.defaultParallelism)
+        reading = {"subscribe": self.name, "includeHeaders": "true", "minPartitions": cores}
+        return self._cluster() | reading
 
 
 def to_kafka(messages: DataFrame, topic: str) -> DataFrame:

@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import awkward_tables, write_capture
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,3 +30,15 @@ def spark(tmp_path_factory):
 def sample_capture():
     """The folder of the sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    """The tables of the awkward capture, in arrival order."""
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_capture(awkward, tmp_path_factory):
+    """The folder of the awkward capture."""
+    return write_capture(awkward, str(tmp_path_factory.mktemp("awkward")))
