@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
+from marketlens.session import materialize
 from marketlens.sources import files
 
 KEY = "symbol_key"
@@ -74,22 +75,25 @@ class SymbolArchive:
 
     def inventory(self, spark: SparkSession) -> DataFrame:
         """Per symbol, its number of ``rows`` and of data ``files``."""
-        return self._inventory(spark, ["symbol"])
+        return _inventory(self._scan(spark), ["symbol"])
 
     def compact_into(
         self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE
     ) -> "SymbolArchive":
-        """Write the same rows to a new archive, in as few files as ``rows_per_file`` allows.
+        """Write the same rows to a new archive, in files of roughly ``rows_per_file``.
 
-        No folder ends up with more files than it had. A busy symbol is dealt over as many tasks as
-        it gets files. This archive stays as it is, so readers can switch when they are ready.
+        No folder ends up with more files than it had, and a busy symbol is dealt over many tasks.
+        This archive stays as it is, so readers can switch when they are ready.
         """
-        partitions = self._partitions()
-        wanted = F.least("files", F.ceil(F.col("rows") / rows_per_file))
-        plan = self._inventory(spark, partitions).select(*partitions, wanted.alias("files"))
+        partitions, scan = self._partitions(), self._scan(spark)
+        stock = materialize(_inventory(scan, partitions))
+        wanted = F.least("files", F.ceil(F.col("rows") / rows_per_file)).alias("files")
+        # Twice as many tasks as full files makes it rare for two of those to share a task.
+        full_files = (stock.agg(F.sum("rows")).first()[0] or 0) // rows_per_file
+        tasks = max(spark.sparkContext.defaultParallelism, 2 * full_files)
         dealt = (
-            join_lookup(self._scan(spark), plan, partitions)
-            .repartition(*partitions, F.pmod(F.xxhash64("seq"), "files"))
+            join_lookup(scan, stock.select(*partitions, wanted), partitions)
+            .repartition(tasks, *partitions, F.pmod(F.xxhash64("seq"), "files"))
             .sortWithinPartitions(*partitions, "seq")
             .select(*self.columns, *partitions)
         )
@@ -106,14 +110,6 @@ class SymbolArchive:
     def _scan(self, spark: SparkSession) -> DataFrame:
         return files.read_table(spark, self.path, self._layout())
 
-    def _inventory(self, spark: SparkSession, by: list[str]) -> DataFrame:
-        return (
-            self._scan(spark)
-            .withColumn("file", F.input_file_name())
-            .groupBy(*by)
-            .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
-        )
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gathers each folder's rows for few files; adaptive execution splits the busy ones."""
         return (
@@ -142,3 +138,11 @@ def bar_archive(path: str, daily: bool = False) -> SymbolArchive:
 def trend_archive(path: str, daily: bool = False) -> SymbolArchive:
     """The archive of bars with their running figures at a path."""
     return SymbolArchive(path, BAR | BAR_TRENDS, daily)
+
+
+def _inventory(scan: DataFrame, by: list[str]) -> DataFrame:
+    return (
+        scan.withColumn("file", F.input_file_name())
+        .groupBy(*by)
+        .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+    )

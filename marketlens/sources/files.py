@@ -28,10 +28,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
         system.mkdirs(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI, spelled as in Spark's ``_metadata.file_path``."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
     system, location = _open(spark, path)
-    return system.makeQualified(location).toUri().toString()
+    return system.makeQualified(location).toUri().getPath()
 
 
 def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[str]:

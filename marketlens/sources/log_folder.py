@@ -82,6 +82,7 @@ class LogFolder:
         )
 
     def _file_name(self, spark: SparkSession) -> Column:
-        root = files.qualified(spark, self.path).rstrip("/")
-        relative = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 2))
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+        folder = files.absolute(spark, self.path).rstrip("/") + "/"
+        escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+        path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.when(path.startswith(folder), F.substr(path, F.lit(len(folder) + 1))).otherwise(path)

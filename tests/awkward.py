@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from marketlens.schemas import BARS, QUOTES
 from marketlens.sources.captures import TABLES, table_path
+from tests.support import ARROW_TYPES
 
 START = datetime(2024, 2, 28, 23, 20, tzinfo=UTC)
 SYMBOLS = ["ZORVAX"] * 5 + ["AB.C", "zorvax", "ZORVAX ", "", None, "É/=%" + "LONG" * 80, "123", "B"]
@@ -21,20 +22,10 @@ BAD_TIMES = [None, "", "n/a", "2024-02-30T10:00:00Z", "2024-02-29T00:10:00", "20
 BAD_JSON = ["", " ", "null", "42", '"ping"', "[]", "{}", "heartbeat", "{'a': 1}", '{"a": 1} x', "1,2"]
 MISTYPED = ["12.5", "NaN", "", True, 2.5, 2.0, 2**32, [1], {"a": 1}, None]
 
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    "array<string>": pa.list_(pa.string()),
-}
-
 
 def write_table(rows: list[dict], name: str, path: str) -> None:
     """Write rows as one Parquet file with the schema of a captured table."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 

@@ -1,14 +1,28 @@
-"""Comparing results, and reading captures with DuckDB."""
+"""Building small tables, comparing results, and reading captures with DuckDB."""
 
 import importlib
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketlens.schemas import OHLCV, Fields, ddl
 from marketlens.sources.captures import TABLES, table_path
 
+OPENING = datetime(2024, 2, 27, 14, 30, tzinfo=UTC)
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+
 
 def statement_for(query) -> str | None:
     """The DuckDB statement that stands beside a query, if it has one."""
@@ -72,3 +86,31 @@ def _is_same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return type(found) is type(wanted) and found == wanted
+
+
+def table(spark, fields: Fields, rows: list[dict]) -> DataFrame:
+    """Rows as a DataFrame of several partitions. Fields that a row lacks are null."""
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in fields.items()})
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema), ddl(fields)).repartition(3)
+
+
+def quotes_table(spark, changes: list[dict]) -> DataFrame:
+    """Ordinary quotes with the given fields changed, numbered in the order given."""
+    usual = {"symbol": "A", "ask_price": 100.0, "bid_price": 99.0, "ask_size": 3, "bid_size": 1}
+    return _numbered(spark, "quote_ticks", usual, changes)
+
+
+def bars_table(spark, changes: list[dict]) -> DataFrame:
+    """Valid bars with the given fields changed, numbered in the order given."""
+    return _numbered(spark, "minute_bars", {"symbol": "A"} | dict.fromkeys(OHLCV, 10.0), changes)
+
+
+def feed_time(minutes: float) -> str:
+    """A feed timestamp, some minutes after ``OPENING``."""
+    return f"{OPENING + timedelta(minutes=minutes):%Y-%m-%dT%H:%M:%S.%fZ}"
+
+
+def _numbered(spark, name: str, usual: dict, changes: list[dict]) -> DataFrame:
+    usual = usual | {"timestamp": feed_time(0), "received_at": OPENING}
+    rows = [usual | {"seq": seq} | change for seq, change in enumerate(changes)]
+    return table(spark, TABLES[name], rows)
