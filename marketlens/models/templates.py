@@ -22,12 +22,17 @@ from marketlens.operators.log_records import with_headers
 from marketlens.session import materialize
 
 WILDCARD = "<*>"
-# In order: a JSON document, whole or continued on the next line; a UUID; a hex id; a number.
+# In order: a JSON document, whole or continued on the next line; a UUID; a hex dump; a decimal
+# number, date or address; a hex number; any other digits; and a list of masked values, so that its
+# length does not matter.
 MASKS = {
     r'\{\s*(?:".*)?$': "<json>",
     r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b": WILDCARD,
-    r"\b(?:0x\p{XDigit}+|(?=\p{XDigit}*\d)\p{XDigit}{8,})\b": WILDCARD,
-    r"\d+(?:[.,:-]\d+)*": WILDCARD,
+    r"\b\p{XDigit}{2}(?: \p{XDigit}{2}\b){3,}+": WILDCARD,
+    r"\b\d+[.:-][\d.:-]*\d": WILDCARD,
+    r"\b(?:0x|(?=\p{XDigit}*\d))\p{XDigit}+\b": WILDCARD,
+    r"\d+": WILDCARD,
+    r"<\*>[<*>, ]*<\*>": WILDCARD,
 }
 _SOURCE = ["level", "logger", "exception"]
 

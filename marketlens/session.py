@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Has Spark remove what ``materialize`` wrote once it is out of use; jobs run for months.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording Python call sites would double the time it takes to plan each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps streaming state off the heap, so that it may outgrow executor memory.

@@ -67,6 +67,14 @@ class SymbolArchive:
         numbered = self._arranged(rows).withColumn("batch_id", F.lit(batch_id))
         self._write(numbered, "overwrite", "batch_id")
 
+    def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
+        """Fail if a job with a new checkpoint is pointed at an archive that holds rows.
+
+        Its batch ids would start over, and be taken for batches that are archived already.
+        """
+        if not files.exists(spark, checkpoint) and not self.read(spark).isEmpty():
+            raise ValueError(f"{self.path} holds rows that {checkpoint} knows nothing of.")
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the symbols' days that ``rows`` has rows for, and leave all others."""
         if not self.daily:

@@ -22,6 +22,7 @@ def start_quote_relay(
     options: RunOptions = FOLLOW,
 ) -> Job:
     """Decode raw quotes, add spread and order imbalance, archive them and republish them."""
+    archive.require_checkpoint(spark, checkpoint)
     quotes = enrich(payloads.decode_quotes(options.follow(spark, source, checkpoint)))
     return _fan_out(quotes, archive, processed, checkpoint, options)
 
@@ -35,6 +36,7 @@ def start_bar_relay(
     options: RunOptions = FOLLOW,
 ) -> Job:
     """Decode raw bars, archive them and republish them."""
+    archive.require_checkpoint(spark, checkpoint)
     bars = payloads.decode_bars(options.follow(spark, source, checkpoint))
     return _fan_out(bars, archive, processed, checkpoint, options)
 

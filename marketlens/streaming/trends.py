@@ -42,6 +42,7 @@ def start_bar_analytics(
 
     A batch that is redone may be sent to the topic again, under the same ``seq``.
     """
+    archive.require_checkpoint(spark, checkpoint)
 
     def deliver(extended: DataFrame, batch_id: int) -> None:
         with cached(extended):

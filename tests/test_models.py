@@ -219,6 +219,7 @@ def test_templates_recover_the_formats_that_wrote_the_log(spark):
         "user <*> signed in from <*> today": lambda: f"user {name()} signed in from {name()} today",
         "copied <*> over to <*>": lambda: f"copied {draw.choice('ABCDE')} over to {draw.choice('VWXYZ')}",
         "progress: <json>": lambda: f'progress: {{\n "id": "{name()}"\n}}',
+        "cannot read <*>": lambda: "cannot read " + draw.randbytes(draw.choice([4, 9, 9000])).hex(" "),
         "cache is now on": lambda: "cache is now on",
         "cache is now off": lambda: "cache is now off",
     }

@@ -30,6 +30,7 @@ from marketlens.streaming.ingest import start_ingest
 from marketlens.streaming.job import FOLLOW, ONCE, start_writers
 from marketlens.streaming.logs import LogMonitor, RecordAssembler
 from marketlens.streaming.paths import MarketPath
+from marketlens.streaming.relays import start_quote_relay
 from marketlens.streaming.sessions import QuoteSessions
 from marketlens.streaming.trends import PriceChanges, start_bar_analytics
 from tests.awkward import write_table
@@ -204,6 +205,8 @@ def test_a_redone_batch_reaches_neither_relay_output_twice(rig):
     sink = f"SELECT * EXCLUDE (sink) FROM ({jobs_sql.QUOTE_STREAM_JOB}) WHERE sink ="
     rig.expect(path.archive.read(rig.spark), f"{sink} 'archive'")
     rig.expect(payloads.decode(path.processed.read(rig.spark), ENRICHED_QUOTE), f"{sink} 'topic'")
+    with pytest.raises(ValueError, match="knows nothing of"):
+        start_quote_relay(rig.spark, path.raw, path.archive, path.processed, f"{rig.out}/new", ONCE)
 
 
 def test_a_whole_path_follows_frames_as_they_arrive(rig):
