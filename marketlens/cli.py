@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from marketlens.functions.log_text import RECORD_PREFIX
 from marketlens.operators.log_records import split_records
 from marketlens.operators.payloads import decode_bars, decode_quotes
 from marketlens.plans.catalog import all_queries
@@ -13,6 +12,7 @@ from marketlens.schemas import KINDS, QUOTES, WATCHLIST, ddl
 from marketlens.session import build_session
 from marketlens.sources.archive import bar_archive, quote_archive, trend_archive
 from marketlens.sources.captures import FrameSource
+from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
 from marketlens.sources.topics import EARLIEST, LATEST, open_topic
 from marketlens.streaming import aggregates
@@ -92,9 +92,9 @@ def path(spark: SparkSession, args: Arguments) -> Job:
 
 def log_monitor(spark: SparkSession, args: Arguments) -> Job:
     """Keep batch metric, source metric, error and warning tables over a log folder."""
-    logs = LogFolder(args.logs, args.format)
-    monitor = LogMonitor(spark, args.output)
-    return monitor.start(logs, _options(args), args.record_prefix, args.topic, args.partition)
+    logs = GrowingLogs(args.logs, args.growing) if args.growing else LogFolder(args.logs, args.format)
+    monitor = LogMonitor(spark, args.output, args.topic, args.partition)
+    return monitor.start(logs, _options(args), args.record_prefix)
 
 
 def alert_digest(spark: SparkSession, args: Arguments) -> Job:
@@ -190,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--start", choices=(EARLIEST, LATEST), help="of the first run")
         if "logs" in required:
             command.add_argument("--format", choices=("text", "parquet"), default="text")
-            command.add_argument("--record-prefix", default=RECORD_PREFIX, help="opens a record")
+            command.add_argument("--record-prefix", default="20", help="how a record's first line starts")
         if streams:
             command.set_defaults(start=EARLIEST)
             command.add_argument("--once", action="store_true", help="process what is there and end")
@@ -209,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(log_monitor, "logs", "output")
     command.add_argument("--topic", default=QUOTES.raw_topic, help="whose offsets to tabulate")
     command.add_argument("--partition", default="0")
+    command.add_argument("--growing", metavar="PATTERN", help="follow these files as they grow")
     add(alert_digest, "logs", "output")
     add(aggregate, "source", "output").add_argument("table", choices=_AGGREGATES)
     add(sessions, "source", "output").add_argument("--gap-seconds", type=int, default=60)

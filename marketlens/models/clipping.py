@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.models.tasks import shipped
 from marketlens.operators.columns import union_all
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import complete_quotes, named
 from marketlens.schemas import ddl
 from marketlens.session import materialize
+from marketlens.shipping import shipped
 
 SPREADS_PER_TASK = 1_000_000
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.clock import utc_day
 from marketlens.models.components import connected_components
-from marketlens.models.tasks import shipped
 from marketlens.operators.candles import with_minute_before
 from marketlens.session import materialize
+from marketlens.shipping import shipped
 
 SYMBOLS_PER_TILE = 1_000
 CHANGES_PER_TILE = 8_000_000

@@ -1,6 +1,7 @@
 """Logs in a folder: rolled text files, or Parquet files with one row per rolled file.
 
-A file is read once, when it appears, so logs must be rolled and moved in whole.
+A file is read once, when it appears, so it must be moved in whole. For files that are still being
+written, see ``growing_logs``.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.running import with_position
 from marketlens.schemas import LOG_FILE, ddl
 from marketlens.sources import files
-from marketlens.sources.topics import EARLIEST, LATEST
+from marketlens.sources.topics import EARLIEST, skips_existing
 
 _NESTED = {"recursiveFileLookup": "true"}
 
@@ -49,10 +50,8 @@ class LogFolder:
             arriving = self._as_files(texts)
         else:
             arriving = files.stream_files(spark, self.path, LOG_FILE, self.file_format, batch_limit)
-        if start == EARLIEST:
+        if not skips_existing(start, bookmark):
             return files.spread(arriving, self.path, "file")
-        if start != LATEST or bookmark is None:
-            raise ValueError(f"Start at {EARLIEST!r}, or at {LATEST!r} with a bookmark folder.")
         skipped = files.remembered(self.read(spark).select("file"), bookmark)
         return arriving.join(skipped, "file", "left_anti")
 

@@ -18,13 +18,8 @@ EARLIEST = "earliest"
 LATEST = "latest"
 
 
-class Topic(Protocol):
-    """What the jobs need from a topic."""
-
-    name: str
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """A bounded replay, from the earliest message to the newest."""
+class Source(Protocol):
+    """An input that a job can follow."""
 
     def read_stream(
         self,
@@ -33,7 +28,16 @@ class Topic(Protocol):
         bookmark: str | None = None,
         batch_limit: int | None = None,
     ) -> DataFrame:
-        """Follow the topic. A ``latest`` start may note where that was in the ``bookmark`` folder."""
+        """The input as a stream. A ``latest`` start may note its place in the ``bookmark`` folder."""
+
+
+class Topic(Source, Protocol):
+    """What the jobs need from a topic."""
+
+    name: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """A bounded replay, from the earliest message to the newest."""
 
     def publish(self, messages: DataFrame) -> None:
         """Send a table of messages, from the executors."""
@@ -64,10 +68,8 @@ class FolderTopic:
         batch_limit: int | None = None,
     ) -> DataFrame:
         records = files.stream_files(spark, self.path, TOPIC_RECORD, files_per_batch=batch_limit)
-        if start == EARLIEST:
+        if not skips_existing(start, bookmark):
             return files.spread(records, self.path, "seq")
-        if start != LATEST or bookmark is None:
-            raise ValueError(f"Start at {EARLIEST!r}, or at {LATEST!r} with a bookmark folder.")
         newest = files.remembered(self.read(spark).agg(F.max("seq").alias("seq")), bookmark).first()
         return records if newest.seq is None else records.filter(F.col("seq") > newest.seq)
 
@@ -124,6 +126,13 @@ class KafkaTopic:
         return self._cluster() | reading
 
 
+def skips_existing(start: str, bookmark: str | None) -> bool:
+    """Whether a file-based source is to pass over what it holds at the very first start."""
+    if start != EARLIEST and (start != LATEST or bookmark is None):
+        raise ValueError(f"Start at {EARLIEST!r}, or at {LATEST!r} with a bookmark folder.")
+    return start == LATEST
+
+
 def to_kafka(messages: DataFrame, topic: str) -> DataFrame:
     """Messages in the layout of the Kafka sink."""
     seq = F.col("seq").cast("string").cast("binary")

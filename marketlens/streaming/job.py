@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.session import cached
-from marketlens.sources.log_folder import LogFolder
-from marketlens.sources.topics import EARLIEST, Topic
+from marketlens.sources.topics import EARLIEST, Source
 
 _POLL_SECONDS = 0.5
 
@@ -28,7 +27,7 @@ class RunOptions:
     trigger_seconds: float | None = None
     batch_limit: int | None = None
 
-    def follow(self, spark: SparkSession, source: Topic | LogFolder, checkpoint: str) -> DataFrame:
+    def follow(self, spark: SparkSession, source: Source, checkpoint: str) -> DataFrame:
         """The source as a stream."""
         return source.read_stream(spark, self.start, f"{checkpoint}/bookmark", self.batch_limit)
 

@@ -1,4 +1,6 @@
-"""Jobs that follow logs: the monitor of rolled files, and the assembler of growing ones."""
+"""Jobs that follow logs, whether they arrive as rolled files or grow line by line."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,78 +9,44 @@ from marketlens.functions.log_text import ERROR, PROGRESS, RECORD_PREFIX, WARN
 from marketlens.operators import progress
 from marketlens.operators.log_records import assemble_records, classify, of_kind, split_records
 from marketlens.operators.progress import RECORD_KEY
-from marketlens.schemas import QUOTES
+from marketlens.schemas import LOG_LINE, QUOTES
 from marketlens.session import cached
+from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.live import AppendTable, SnapshotTable
 from marketlens.sources.log_folder import LogFolder
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches, start_writers
-
-_TEXT = {"record": "string"}
-
-
-class LogMonitor:
-    """Live tables of batch metrics, source metrics, errors and warnings, under one folder.
-
-    Each log file is taken exactly once, across restarts too. A broken report adds no row.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.batches = AppendTable(spark, f"{folder}/batches", progress.BATCH_METRICS)
-        self.sources = AppendTable(spark, f"{folder}/sources", progress.SOURCE_METRICS)
-        self.errors = AppendTable(spark, f"{folder}/errors", RECORD_KEY | _TEXT)
-        self.warnings = AppendTable(spark, f"{folder}/warnings", RECORD_KEY | _TEXT)
-
-    def start(
-        self,
-        logs: LogFolder,
-        options: RunOptions = FOLLOW,
-        prefix: str = RECORD_PREFIX,
-        topic: str = QUOTES.raw_topic,
-        partition: str = "0",
-    ) -> Job:
-        """Pick up log files as they appear. Offsets are those of ``topic`` and ``partition``."""
-        checkpoint = f"{self.folder}/checkpoint"
-        records = split_records(options.follow(self.spark, logs, checkpoint), prefix)
-        parsed = progress.with_report(of_kind(records, PROGRESS, ERROR, WARN))
-        alert_text = F.when(F.col("kind") != PROGRESS, F.col("record"))
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            reports = progress.unpack_reports(batch)
-            self.batches.append(progress.batch_metrics(reports), batch_id)
-            self.sources.append(progress.source_metrics(reports, topic, partition), batch_id)
-            self.errors.append(of_kind(batch, ERROR), batch_id)
-            self.warnings.append(of_kind(batch, WARN), batch_id)
+from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
-        return start_batches(parsed.withColumn("record", alert_text), process, checkpoint, options)
+_RECORD = RECORD_KEY | {"record": "string"}
 
 
 class RecordAssembler:
-    """A live table of whole records, from lines that arrive in order but are cut anywhere.
+    """Whole records from lines that arrive in order but are cut into batches anywhere.
 
     A record is known to be whole when the next one opens. Until then it waits in a snapshot table,
-    and it rejoins the next batch as a single long line.
+    and it rejoins the next batch as a single long line. Whole records are appended to the
+    ``records`` table, or handed with their batch id to ``deliver`` if that is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame, int], None] | None = None
+    ):
         self.folder = folder
-        self.records = AppendTable(spark, f"{folder}/records", RECORD_KEY | {"kind": "string"} | _TEXT)
-        self._open = SnapshotTable(spark, f"{folder}/open", RECORD_KEY | _TEXT)
+        self.records = AppendTable(spark, f"{folder}/records", _RECORD | {"kind": "string"})
+        self._deliver = deliver or self.records.append
+        self._open = SnapshotTable(spark, f"{folder}/open", _RECORD)
 
-    def start(
-        self, lines: DataFrame, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX
-    ) -> Job:
+    def start(self, lines: DataFrame, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX) -> Job:
         """Follow a stream of ``(file, line_no, line)``."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            waiting = self._open.before(batch_id).toDF("file", "line_no", "line")
+            waiting = self._open.before(batch_id).toDF(*LOG_LINE)
             with cached(assemble_records(batch.unionByName(waiting), prefix)) as records:
                 last = F.max_by(F.struct("first_line", "record"), "first_line").alias("last")
                 self._open.replace(records.groupBy("file").agg(last).select("file", "last.*"), batch_id)
                 still_open = self._open.before(batch_id + 1)
-                self.records.append(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id)
+                self._deliver(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id)
 
-        writer = lines.select("file", "line_no", "line").writeStream.foreachBatch(process)
+        writer = lines.select(*LOG_LINE).writeStream.foreachBatch(process)
         return start_writers({"batches": writer}, f"{self.folder}/checkpoint", options)
 
     def flush(self) -> None:
@@ -88,4 +56,45 @@ class RecordAssembler:
         replaces them, and each still comes out once and whole.
         """
         for last in self._open.finished_batches()[-1:]:
-            self.records.append(classify(self._open.before(last + 1)), last + 1)
+            self._deliver(classify(self._open.before(last + 1)), last + 1)
+
+
+class LogMonitor:
+    """Live tables of batch metrics, source metrics, errors and warnings, under one folder.
+
+    All log text is taken exactly once, across restarts too. A broken report adds no row. The
+    source table shows the offsets of one ``topic`` and ``partition``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topic: str = QUOTES.raw_topic, partition: str = "0"):
+        self.spark, self.folder, self.topic, self.partition = spark, folder, topic, partition
+        self.batches = AppendTable(spark, f"{folder}/batches", progress.BATCH_METRICS)
+        self.sources = AppendTable(spark, f"{folder}/sources", progress.SOURCE_METRICS)
+        self.errors = AppendTable(spark, f"{folder}/errors", _RECORD)
+        self.warnings = AppendTable(spark, f"{folder}/warnings", _RECORD)
+        self._assembler = RecordAssembler(spark, folder, self._tabulate)
+
+    def start(
+        self, logs: LogFolder | GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX
+    ) -> Job:
+        """Pick up rolled files as they appear, or lines as they are added to growing ones."""
+        checkpoint = f"{self.folder}/checkpoint"
+        arriving = options.follow(self.spark, logs, checkpoint)
+        if isinstance(logs, GrowingLogs):
+            return self._assembler.start(arriving, options, prefix)
+        writer = split_records(arriving, prefix).writeStream.foreachBatch(self._tabulate)
+        return start_writers({"batches": writer}, checkpoint, options)
+
+    def flush(self) -> None:
+        """Take in the last record of each growing log. Call this once the job has stopped."""
+        self._assembler.flush()
+
+    def _tabulate(self, records: DataFrame, batch_id: int) -> None:
+        parsed = progress.with_report(of_kind(records, PROGRESS, ERROR, WARN))
+        alert_text = F.when(F.col("kind") != PROGRESS, F.col("record"))
+        with cached(parsed.withColumn("record", alert_text)) as batch:
+            reports = progress.unpack_reports(batch)
+            self.batches.append(progress.batch_metrics(reports), batch_id)
+            self.sources.append(progress.source_metrics(reports, self.topic, self.partition), batch_id)
+            self.errors.append(of_kind(batch, ERROR), batch_id)
+            self.warnings.append(of_kind(batch, WARN), batch_id)

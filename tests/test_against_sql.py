@@ -1,5 +1,7 @@
 """Each ready-made query against the DuckDB statement that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketlens.plans import jobs, jobs_sql
@@ -7,27 +9,45 @@ from marketlens.plans.catalog import all_queries
 from tests.support import assert_same_rows, rows_of, run_sql, statement_for
 
 STATED = {name: query for name, query in all_queries().items() if statement_for(query)}
+CAPTURES = ["awkward_capture", "sample_capture"]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' columns and rows. Queries this small mostly wait, so several run at once."""
 
+    def run(name, capture):
+        result = STATED[name](spark, capture)
+        return result.columns, rows_of(result)
 
-@pytest.fixture(params=["awkward_capture", "sample_capture"])
-def capture(request):
-    return request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["capture"]): pool.submit(run, case["name"], request.getfixturevalue(case["capture"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, capture, name):
-    expected = run_sql(statement_for(STATED[name]), capture)
-    result = STATED[name](spark, capture)
+@pytest.mark.parametrize("capture", CAPTURES)
+def test_query_matches_its_statement(request, results, capture, name):
+    expected = run_sql(statement_for(STATED[name]), request.getfixturevalue(capture))
+
+    columns, rows = results[name, capture].result()
 
     assert expected, "the capture should give the query something to find"
-    assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert columns == list(expected[0])
+    assert_same_rows(rows, expected)
+
 
+@pytest.mark.parametrize("capture", CAPTURES)
+def test_ingest_publishes_first_messages_with_a_tag_on_quotes(request, spark, capture):
+    folder = request.getfixturevalue(capture)
 
-def test_ingest_publishes_first_messages_with_a_tag_on_quotes(spark, capture):
-    published = rows_of(jobs.feed_ingest_job(spark, capture))
+    published = rows_of(jobs.feed_ingest_job(spark, folder))
 
     for message in published:
         tag = message.pop("random")
         assert 0 <= tag <= 100 if message["topic"] == "symbol_topic" else tag is None
-    assert_same_rows(published, run_sql(jobs_sql.PUBLISHED_MESSAGES, capture))
+    assert_same_rows(published, run_sql(jobs_sql.PUBLISHED_MESSAGES, folder))

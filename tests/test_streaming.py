@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import payloads
 from marketlens.operators.log_records import split_records
-from marketlens.plans import jobs_sql, live_sql
+from marketlens.plans import jobs_sql, live_sql, logs_sql
 from marketlens.schemas import BAR, BARS, ENRICHED_QUOTE, QUOTES
 from marketlens.sources.archive import trend_archive
 from marketlens.sources.captures import TABLES, FrameSource, load
 from marketlens.sources.files import stream_files
+from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
 from marketlens.sources.topics import LATEST, FolderTopic
 from marketlens.streaming import aggregates
@@ -235,6 +236,42 @@ def test_log_monitor_takes_each_file_once(rig):
     rig.expect(monitor.warnings.read(), f"{of_kind} 'warn'", [*key, "record"])
 
 
+def test_growing_logs_give_the_same_tables_wherever_writes_and_tasks_cut_them(rig):
+    texts = {}
+    for row in rig.tables["log_lines"]:
+        texts[row["file"]] = texts.get(row["file"], b"") + row["line"].encode() + b"\r\n"
+    logs, monitor = GrowingLogs(rig.path("logs"), bytes_per_task=9_000), LogMonitor(rig.spark, rig.out)
+
+    for number in range(DELIVERIES):
+        for name, text in texts.items():
+            file = Path(logs.path, name)
+            file.parent.mkdir(exist_ok=True)
+            with file.open("ab") as log:
+                log.write(text[len(text) * number // DELIVERIES : len(text) * (number + 1) // DELIVERIES])
+        with monitor.start(logs) as job:
+            job.catch_up()
+    monitor.flush()
+
+    rig.expect(monitor.errors.read(), logs_sql.ERROR_FEED, ["file", "record"])
+    rig.expect(monitor.warnings.read(), logs_sql.WARN_FEED, ["file", "record"])
+    rig.expect(monitor.batches.read(), logs_sql.BATCH_METRICS, ["* EXCLUDE (first_line)"])
+
+
+def test_a_growing_log_can_be_joined_at_its_end(rig):
+    file, monitor = Path(rig.path("logs"), "job.log"), LogMonitor(rig.spark, rig.out)
+
+    # Made-up log entries, the second of them half written at the first start.
+    for text in ("2024 ERROR old\n2024 ERR", "OR new\n\tat a.b\n"):
+        with file.open("a") as log:
+            log.write(text)
+        monitor.start(GrowingLogs(rig.path("logs")), replace(ONCE, start=LATEST)).wait()
+    monitor.flush()
+
+    assert values_of(monitor.errors.read(), "first_line", "record", order="first_line") == [
+        (16, "2024 ERROR new\n\tat a.b")
+    ]
+
+
 def test_a_latest_start_skips_old_logs_but_not_those_of_a_later_pause(rig):
     logs, monitor = Path(rig.path("logs")), LogMonitor(rig.spark, rig.out)
 
