@@ -13,7 +13,7 @@ from marketlens.operators import progress
 from marketlens.operators.columns import subtotals, summed_count
 from marketlens.operators.joins import count_between
 from marketlens.operators.log_records import of_kind, with_headers
-from marketlens.operators.running import DENSE_NUMBERS, RunningFigures, previous, with_runs
+from marketlens.operators.running import LINE_NUMBERS, RunningFigures, previous, with_runs
 from marketlens.schemas import QUOTES
 from marketlens.session import materialize
 
@@ -138,7 +138,7 @@ def lag_episodes(records: DataFrame, tolerated_lag: float = 0) -> DataFrame:
     )
     line = F.when(F.col("behind"), F.col("first_line"))
     return (
-        with_runs(lags, QUERY, "first_line", "behind", DENSE_NUMBERS)
+        with_runs(lags, QUERY, "first_line", "behind", LINE_NUMBERS)
         .groupBy(*QUERY, "run")
         .agg(
             F.min(line).alias("first_line"),
@@ -175,7 +175,7 @@ def offset_breaks(
     earlier = {"earlier": previous(F.struct("end_offset", "runId"))}
     jump = F.col("start_offset") - F.col("earlier.end_offset")
     return (
-        RunningFigures(QUERY, "first_line", earlier, DENSE_NUMBERS)
+        RunningFigures(QUERY, "first_line", earlier, LINE_NUMBERS)
         .attach(batches)
         .filter(jump != 0)
         .select(

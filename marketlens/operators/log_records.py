@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import log_text
 from marketlens.functions.log_text import RECORD_PREFIX
 from marketlens.operators.columns import with_costly_column
-from marketlens.operators.running import DENSE_NUMBERS, with_position
+from marketlens.operators.running import LINE_NUMBERS, with_position
 from marketlens.session import materialize
 
 # Lines are assembled in blocks of 2**16, a few megabytes of text.
@@ -100,14 +100,14 @@ def of_kind(records: DataFrame, *kinds: str) -> DataFrame:
 
 def number_records(records: DataFrame) -> DataFrame:
     """Add ``record_no``, which counts each file's records from 1."""
-    numbered = with_position(records, ["file"], "first_line", "record_no", DENSE_NUMBERS)
+    numbered = with_position(records, ["file"], "first_line", "record_no", LINE_NUMBERS)
     return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
 def alert_feed(records: DataFrame, kind: str) -> DataFrame:
     """The error or the warn records, whole, numbered from 0 within their file."""
     alerts = materialize(of_kind(records, kind).select("file", "first_line", "record"))
-    numbered = with_position(alerts, ["file"], "first_line", block_bits=DENSE_NUMBERS)
+    numbered = with_position(alerts, ["file"], "first_line", block_bits=LINE_NUMBERS)
     return numbered.select("file", "first_line", "position", "record")
 
 

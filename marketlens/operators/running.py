@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 
-# Block widths in bits, innermost first. The outermost window covers the remaining bits.
-ANY_BIGINT = (22, 21)
-DENSE_NUMBERS = (20,)
+# Block widths in bits, innermost first. The outermost window covers the remaining bits. Many keys
+# share a block, so keyed blocks are wider: that keeps their summaries well below the rows in number.
+KEYED = (22, 21)
+UNKEYED = (18, 23)
+LINE_NUMBERS = (16,)
 MICROSECONDS = (26, 19)
 
 _ORDER = "_order"
@@ -83,7 +85,7 @@ class RunningFigures:
     by: Sequence[str]
     order: str
     figures: dict[str, Figure]
-    block_bits: Sequence[int] = ANY_BIGINT
+    block_bits: Sequence[int] | None = None
 
     def attach(self, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
         """``rows`` with one more column per figure.
@@ -92,7 +94,8 @@ class RunningFigures:
         returns them.
         """
         before = {name for name, figure in self.figures.items() if figure.before}
-        return self._accumulate(self._terms(rows), before, self.block_bits, carried).drop(_ORDER)
+        bits = self.block_bits or (KEYED if self.by else UNKEYED)
+        return self._accumulate(self._terms(rows), before, bits, carried).drop(_ORDER)
 
     def closing(self, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
         """One row per key with each figure folded over ``carried`` and all of ``rows``."""
@@ -144,7 +147,7 @@ def with_position(
     by: Sequence[str] = (),
     order: str = "seq",
     name: str = "position",
-    block_bits: Sequence[int] = ANY_BIGINT,
+    block_bits: Sequence[int] | None = None,
 ) -> DataFrame:
     """Number the rows of each key from 0, without gaps, along ``order``."""
     counted = RunningFigures(by, order, {name: count_so_far()}, block_bits).attach(rows)
@@ -156,7 +159,7 @@ def with_runs(
     by: Sequence[str],
     order: str,
     flag: str,
-    block_bits: Sequence[int] = ANY_BIGINT,
+    block_bits: Sequence[int] | None = None,
 ) -> DataFrame:
     """The maximal runs of rows whose ``flag`` is true, each with the row that ended it, if any.
 

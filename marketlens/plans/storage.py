@@ -57,16 +57,12 @@ def bar_archive_compaction(spark: SparkSession, data_dir: str, appends: int = 3)
         scattered.append(delivery)
     compacted = scattered.compact_into(spark, f"{folder}/compacted")
 
-    contents = compacted.read(spark).groupBy("symbol").agg(
-        F.count("*").alias("bars"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.sum("volume").alias("total_volume"),
+    contents = {"first_seq": F.min("seq"), "last_seq": F.max("seq"), "total_volume": F.sum("volume")}
+    before = scattered.inventory(spark).select("symbol", F.col("files").alias("files_before"))
+    after = compacted.inventory(spark, *(value.alias(name) for name, value in contents.items()))
+    return after.join(before, "symbol").select(
+        "symbol", F.col("rows").alias("bars"), *contents, "files_before", F.col("files").alias("files_after")
     )
-    for name, archive in (("files_before", scattered), ("files_after", compacted)):
-        files = archive.inventory(spark).select("symbol", F.col("files").alias(name))
-        contents = contents.join(files, "symbol")
-    return contents
 
 
 def bar_history_append(spark: SparkSession, data_dir: str) -> DataFrame:

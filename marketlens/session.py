@@ -67,3 +67,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the user has not set, for the duration of the block.
+
+    A streaming query that starts inside the block keeps them for life.
+    """
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -14,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
-from marketlens.session import materialize
+from marketlens.session import materialize, with_defaults
 from marketlens.sources import files
 
 KEY = "symbol_key"
 ROWS_PER_FILE = 5_000_000
+# A small batch of many symbols costs by the file, not by the byte, so it should not be coalesced
+# into a single task.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 def symbol_key(symbol: Column) -> Column:
@@ -58,7 +61,7 @@ class SymbolArchive:
         self._write(self._arranged(rows), "append")
 
     def appender(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds a stream of rows exactly once."""
+        """A writer that adds a stream of rows exactly once. Start it under ``WRITE_SETTINGS``."""
         writer = self._arranged(rows).writeStream.partitionBy(*self._partitions())
         return writer.format("parquet").option("path", self.path)
 
@@ -81,9 +84,9 @@ class SymbolArchive:
             raise ValueError("Only a daily archive can replace days.")
         self._write(self._arranged(rows), "overwrite")
 
-    def inventory(self, spark: SparkSession) -> DataFrame:
-        """Per symbol, its number of ``rows`` and of data ``files``."""
-        return _inventory(self._scan(spark), ["symbol"])
+    def inventory(self, spark: SparkSession, *aggregates: Column) -> DataFrame:
+        """Per symbol, its number of ``rows`` and of data ``files``, and any further aggregates."""
+        return _inventory(self._scan(spark), ["symbol"], *aggregates)
 
     def compact_into(
         self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE
@@ -130,7 +133,8 @@ class SymbolArchive:
     def _write(self, rows: DataFrame, mode: str, *inner_partitions: str) -> None:
         files.refuse_streaming_output(rows.sparkSession, self.path)
         writer = rows.write.mode(mode).options(**files.OWN_PARTITIONS_ONLY)
-        writer.partitionBy(*self._partitions(), *inner_partitions).parquet(self.path)
+        with with_defaults(rows.sparkSession, WRITE_SETTINGS):
+            writer.partitionBy(*self._partitions(), *inner_partitions).parquet(self.path)
 
 
 def quote_archive(path: str, daily: bool = False) -> SymbolArchive:
@@ -148,9 +152,9 @@ def trend_archive(path: str, daily: bool = False) -> SymbolArchive:
     return SymbolArchive(path, BAR | BAR_TRENDS, daily)
 
 
-def _inventory(scan: DataFrame, by: list[str]) -> DataFrame:
+def _inventory(scan: DataFrame, by: list[str], *aggregates: Column) -> DataFrame:
     return (
         scan.withColumn("file", F.input_file_name())
         .groupBy(*by)
-        .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+        .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), *aggregates)
     )

@@ -53,9 +53,9 @@ def refuse_streaming_output(spark: SparkSession, path: str) -> None:
 
 
 def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
-    """An empty table with the given fields."""
+    """An empty table with the given fields, which the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())
-    return spark.range(0).selectExpr(*nulls)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def read_table(spark: SparkSession, path: str, fields: Fields) -> DataFrame:

@@ -31,7 +31,7 @@ class RecordAssembler:
         self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame, int], None] | None = None
     ):
         self.folder = folder
-        self.records = AppendTable(spark, f"{folder}/records", _RECORD | {"kind": "string"})
+        self.records = AppendTable(spark, f"{folder}/records", RECORD_KEY | {"kind": "string"} | _RECORD)
         self._deliver = deliver or self.records.append
         self._open = SnapshotTable(spark, f"{folder}/open", _RECORD)
 

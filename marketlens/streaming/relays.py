@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
-from marketlens.sources.archive import SymbolArchive
+from marketlens.session import with_defaults
+from marketlens.sources.archive import WRITE_SETTINGS, SymbolArchive
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
@@ -54,4 +55,5 @@ def _fan_out(
         "archive": archive.appender(rows),
         "topic": topic.publisher(payloads.encode(rows, archive.fields)),
     }
-    return start_writers(writers, checkpoint, options)
+    with with_defaults(rows.sparkSession, WRITE_SETTINGS):
+        return start_writers(writers, checkpoint, options)
