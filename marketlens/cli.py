@@ -54,9 +54,8 @@ def ingest(spark: SparkSession, args: Arguments) -> Job:
     """Publish captured feed frames to the raw quote and bar topics."""
     watchlists = args.watchlists and spark.read.schema(ddl(WATCHLIST)).parquet(args.watchlists)
     topics = open_topic(args.quote_topic), open_topic(args.bar_topic)
-    return start_ingest(
-        spark, _frames(args), *topics, args.checkpoint, _options(args), watchlists, args.quarantine
-    )
+    choices = {"watchlists": watchlists, "quarantine": args.quarantine, "every_message": args.every_message}
+    return start_ingest(spark, _frames(args), *topics, args.checkpoint, _options(args), **choices)
 
 
 def quotes(spark: SparkSession, args: Arguments) -> Job:
@@ -201,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(ingest, "frames", "quote-topic", "bar-topic", "checkpoint")
     command.add_argument("--watchlists", help="publish only the symbols that this table names")
     command.add_argument("--quarantine", help="write the frames that publish nothing here")
+    command.add_argument("--every-message", action="store_true", help="not only the first of each frame")
     for run in (quotes, bars, bar_analytics):
         add(run, "source", "archive", "topic", "checkpoint")
     for run in (quote_board, bar_board, price_changes, dedup):

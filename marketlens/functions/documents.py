@@ -16,6 +16,9 @@ OBJECT = "object"
 NOT_OBJECT = "not_object"
 MALFORMED = "malformed"
 
+# The type of a JSON object whose values keep their own types. It tells a missing key from a null.
+MEMBERS = "map<string,variant>"
+
 _UNPARSED = "_unparsed"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -30,21 +33,21 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def json_value(text: Column) -> Column:
-    """The text as a VARIANT; null unless all of it is one JSON value."""
+def json_value(text: Column, kind: str = "variant", path: str = "") -> Column:
+    """The text, or its part at ``path``, as ``kind``; null unless all the text is one JSON value."""
     bracketed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
     return _bind(
         bracketed,
         lambda items: F.when(
             F.try_variant_get(items, "$[1]", "string") == "end",
-            F.try_variant_get(items, "$[0]", "variant"),
+            F.try_variant_get(items, f"$[0]{path}", kind),
         ),
     )
 
 
 def members(value: Column) -> Column:
-    """A JSON object as a map, which tells a missing key from a null; null for other values."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    """A JSON object as ``MEMBERS``; null for any other value."""
+    return F.try_variant_get(value, "$", MEMBERS)
 
 
 def value_status(value: Column) -> Column:
@@ -76,7 +79,7 @@ def parse_payload(text: Column, fields: Fields) -> Column:
     bracketed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     schema = f"items array<struct<{ddl(fields)}>>, {_UNPARSED} string"
 
-    def judge(parsed: Column) -> Column:
+    def with_status(parsed: Column) -> Column:
         body = F.get(parsed["items"], 0)
         clean = parsed[_UNPARSED].isNull() & (F.size(parsed["items"]) == 2) & body.isNotNull()
         status = F.when(clean, OBJECT).otherwise(_bind(json_value(text), value_status))
@@ -84,7 +87,7 @@ def parse_payload(text: Column, fields: Fields) -> Column:
             status, lambda s: F.struct(s.alias("status"), F.when(s == OBJECT, body).alias("body"))
         )
 
-    return _bind(F.from_json(bracketed, schema, _STRICT), judge)
+    return _bind(F.from_json(bracketed, schema, _STRICT), with_status)
 
 
 def parse_leading_object(text: Column, fields: Fields) -> Column:

@@ -43,7 +43,7 @@ def learn_baselines(quotes: DataFrame) -> DataFrame:
 def score_quotes(quotes: DataFrame, baselines: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every quote with its distance from the usual, in deviations, per aspect and overall.
 
-    An aspect with nothing to judge scores 0: missing values are the DQI's concern. ``reason`` names
+    An aspect without values scores 0: missing values are the DQI's concern. ``reason`` names
     the aspect that stands out most in quotes that reach the ``threshold``.
     """
 

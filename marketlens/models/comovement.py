@@ -1,6 +1,6 @@
 """Groups of symbols whose minute-to-minute price changes are correlated.
 
-Each pair is judged on the minutes it has in common, so no bound can rule a pair out unseen. The
+Each pair is compared over the minutes it has in common, so no bound can rule a pair out unseen. The
 work is done as a blocked matrix product: symbols are dealt into tiles of bounded size, and a task
 takes two tiles and gets all their correlations from six products of dense matrices. Pairs never
 leave the task, not even linked ones. It returns, per symbol, a count of links and one edge that

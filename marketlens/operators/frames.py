@@ -18,26 +18,32 @@ from marketlens.schemas import KINDS, QUOTES, MessageKind
 TYPE_KEY = "T"
 SYMBOL_KEY = "S"
 TIME_KEY = "t"
-
-_MESSAGE = "map<string,variant>"
+# Arrival numbers set aside for each frame when all its messages are published.
+MESSAGES_PER_FRAME = 2**16
 
 
 def unpack(frames: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per element of each intact frame, with its ``pos`` and its ``message``.
 
-    ``message`` is null for an element that is not an object. With ``first_only``, the elements
-    behind the first are not unpacked.
+    ``message`` is null for an element that is not an object. With ``first_only``, a frame gives
+    its first element if that is an object, and nothing else.
     """
-    frame = documents.json_value(F.col("value"))
     if first_only:
-        first = F.try_variant_get(frame, "$[0]", "variant")
-        elements = F.transform(F.array_compact(F.array(first)), documents.members)
+        elements = F.array_compact(F.array(documents.json_value(F.col("value"), documents.MEMBERS, "[0]")))
     else:
-        elements = F.try_variant_get(frame, "$", f"array<{_MESSAGE}>")
+        elements = documents.json_value(F.col("value"), f"array<{documents.MEMBERS}>")
     carried = [name for name in frames.columns if name != "value"]
     return frames.select(*carried, F.posexplode(elements).alias("pos", "message"))
 
 
+def number_messages(messages: DataFrame) -> DataFrame:
+    """Give each message a ``seq`` of its own, in the order of frames and then of ``pos``."""
+    own = F.try_add(F.try_multiply("seq", F.lit(MESSAGES_PER_FRAME)), "pos")
+    fits = own.isNotNull() & (F.col("pos") < MESSAGES_PER_FRAME)
+    failure = F.raise_error(F.format_string("The messages of frame %d cannot be numbered.", "seq"))
+    return messages.withColumn("seq", F.when(fits, own).otherwise(failure))
+
+
 def text_under(key: str) -> Column:
     """The text that ``message`` holds under a key; null if absent."""
     return documents.typed(_under(key), "string")
@@ -81,7 +87,7 @@ def normalize(messages: DataFrame, kind: MessageKind) -> DataFrame:
 def raw_topic_messages(messages: DataFrame, kind: MessageKind) -> DataFrame:
     """The usable messages of one kind, ready for its raw topic.
 
-    Values are passed on as the feed sent them, nulls and wrong types included; judging them is
+    Values are passed on as the feed sent them, nulls and wrong types included; checking them is
     left to the consumers. Quotes also get a random tag.
     """
     fields = [F.lit(kind.tag).alias("message_type")]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import documents
@@ -40,26 +40,22 @@ def encode(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
 
 def triage(records: DataFrame) -> DataFrame:
     """Add each payload's ``status``, its number of top-level keys and its length in bytes."""
-    value = F.col("_value")
-    return (
-        with_costly_column(records, "_value", documents.json_value(documents.utf8_text("value")))
-        .withColumns(
-            {
-                "status": documents.value_status(value),
-                "key_count": F.array_size(F.map_keys(documents.members(value))),
-                "payload_bytes": F.octet_length("value"),
-            }
-        )
-        .drop("_value")
+    text = documents.utf8_text("value")
+    key_count = F.array_size(F.map_keys(documents.json_value(text, documents.MEMBERS)))
+    # Only the few payloads that are not objects are parsed again, to tell why not.
+    failure = documents.value_status(documents.json_value(text))
+    status = F.when(F.col("key_count").isNotNull(), documents.OBJECT).otherwise(failure)
+    return with_costly_column(records, "key_count", key_count).withColumns(
+        {"status": status, "payload_bytes": F.octet_length("value")}
     )
 
 
 def field_profile(records: DataFrame, fields: Fields) -> DataFrame:
     """Per declared field, how many objects lack it, hold null, or hold a wrong or a right type."""
-    parsed = documents.members(documents.json_value(documents.utf8_text("value")))
+    parsed = documents.json_value(documents.utf8_text("value"), documents.MEMBERS)
     objects = with_costly_column(records, "_members", parsed).filter(F.col("_members").isNotNull())
 
-    def tally(name: str, kind: str):
+    def tally(name: str, kind: str) -> Column:
         value = F.try_element_at("_members", F.lit(name))
         present, nulls = F.count(value), F.count_if(F.is_variant_null(value))
         well_typed = F.count(documents.typed(value, kind))

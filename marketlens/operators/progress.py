@@ -115,12 +115,15 @@ def batch_metrics(reports: DataFrame) -> DataFrame:
 
 
 def source_metrics(
-    reports: DataFrame, topic: str = QUOTES.raw_topic, partition: str = "0"
+    reports: DataFrame, topic: str = QUOTES.raw_topic, partition: str = "0", every_source: bool = False
 ) -> DataFrame:
-    """Offsets, rates and lag of each report's first source."""
-    source = first_source()
+    """Offsets, rates and lag of each report's first source, or of every one with its ``source_pos``."""
+    source, key = first_source(), list(RECORD_KEY)
+    if every_source:
+        reports = reports.select(*key, F.posexplode_outer("sources").alias("source_pos", "source"))
+        source, key = F.col("source"), [*key, "source_pos"]
     return reports.select(
-        *RECORD_KEY,
+        *key,
         source["description"].alias("description"),
         *(offset(source, name, topic, partition).alias(name) for name in OFFSETS),
         *(source[name].alias(name) for name in THROUGHPUT),

@@ -7,7 +7,7 @@ from marketlens.functions.clock import utc_day
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.schemas import ENRICHED_QUOTE, OHLCV, QUOTES
-from marketlens.session import new_run_folder
+from marketlens.session import materialize, new_run_folder
 from marketlens.sources.archive import bar_archive, quote_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import captured_topic, in_deliveries, load
@@ -69,7 +69,7 @@ def bar_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bar history, then append the topic's bars and continue the numbering."""
     history = BarHistory(new_run_folder(spark, "bar-history"))
     history.append(load(spark, data_dir, "minute_bars"), origin="stored")
-    history.append(payloads.decode_bars(load(spark, data_dir, "bar_topic")), origin="new")
+    history.append(materialize(payloads.decode_bars(load(spark, data_dir, "bar_topic"))), origin="new")
     return history.read(spark)
 
 

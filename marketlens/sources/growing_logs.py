@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatch
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,6 @@ from marketlens.shipping import shipped
 from marketlens.sources import files
 from marketlens.sources.topics import EARLIEST, skips_existing
 
-_LINES_PER_ARROW_BATCH = 10_000
 _LOOK_BACK_BYTES = 64 * 2**10
 
 
@@ -36,7 +36,7 @@ class GrowingLogs:
 
     path: str
     pattern: str = "*.log"
-    bytes_per_task: int = 64 * 2**20
+    bytes_per_task: int = 32 * 2**20
 
     def read_stream(
         self,
@@ -51,7 +51,8 @@ class GrowingLogs:
         origin = "{}"
         if skips_existing(start, bookmark):
             present = json.dumps(_LineReader(self.path, self.pattern).latestOffset())
-            origin = files.remembered(spark.range(1).select(F.lit(present).alias("at")), bookmark).first().at
+            noted = files.remembered(spark.range(1).select(F.lit(present).alias("positions")), bookmark)
+            origin = noted.first().positions
         spark.dataSource.register(_LineSource)
         options = {"folder": self.path, "pattern": self.pattern, "split": self.bytes_per_task}
         reader = spark.readStream.format(_LineSource.name()).schema(ddl(LOG_LINE))
@@ -100,21 +101,20 @@ class _LineReader(DataSourceStreamReader):
         if not partition.file:
             return
         with io.BufferedReader(self._open(partition.file)) as stream:
-            position = partition.start
-            if position:
+            if partition.start:
                 # The line that is under way at the start belongs to the range before.
-                stream.seek(position - 1)
-                position += len(stream.readline()) - 1
-            while position < partition.end:
-                numbers, lines = [], []
-                while position < partition.end and len(lines) < _LINES_PER_ARROW_BATCH:
-                    raw = stream.readline()
-                    if not raw:
-                        raise EOFError(f"{partition.file} ends before byte {partition.end}.")
-                    numbers.append(position + 1)
-                    lines.append(raw.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace"))
-                    position += len(raw)
-                yield pa.record_batch({"file": [partition.file] * len(lines), "line_no": numbers, "line": lines})
+                stream.seek(partition.start - 1)
+                stream.readline()
+            first = stream.tell()
+            if first >= partition.end:
+                return
+            data = stream.read(partition.end - first - 1) + stream.readline()
+        if first + len(data) < partition.end:
+            raise EOFError(f"{partition.file} ends before byte {partition.end}.")
+        line_ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
+        starts = first + np.concatenate([[0], line_ends[:-1] + 1])
+        lines = data.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
+        yield pa.record_batch({"file": pa.repeat(partition.file, len(lines)), "line_no": starts + 1, "line": lines})
 
     def _open(self, file: str) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.root}/{file}")

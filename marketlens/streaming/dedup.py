@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.clock import HOUR, event_time, period_number
 from marketlens.schemas import QUOTE, RECEIVED_AT, SEQ
+from marketlens.session import cached
 from marketlens.sources.live import PartitionedTable
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
+from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
-_PASSED = SEQ | QUOTE | RECEIVED_AT
+_PASSED = SEQ | QUOTE | RECEIVED_AT | {"hour": "bigint"}
 
 
 class QuoteDeduplicator:
@@ -24,26 +25,35 @@ class QuoteDeduplicator:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self._table = PartitionedTable(spark, f"{folder}/passed", _PASSED | {"hour": "bigint"}, "hour")
+        self._table = PartitionedTable(spark, f"{folder}/passed", _PASSED, "hour")
 
     def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
         """Follow a stream of decoded quotes."""
-        hour = F.when(F.col("symbol").isNotNull(), period_number(event_time(), HOUR))
-        return start_batches(
-            quotes.withColumn("hour", hour), self._process, f"{self.folder}/checkpoint", options
-        )
+        writer = quotes.writeStream.foreachBatch(self._process)
+        return start_writers({"batches": writer}, f"{self.folder}/checkpoint", options)
 
     def read(self) -> DataFrame:
         """The quotes that have passed."""
         return self._table.read().drop("hour")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        unidentified = F.when(F.col("hour").isNull(), F.col("seq")).alias("unidentified")
-        firsts = batch.groupBy(*QUOTE, "hour", unidentified).agg(
-            F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at")
-        )
-        passed = self._table.earlier_rows(batch_id, like=batch)
-        is_copy = [firsts["hour"] == passed["hour"]]
-        is_copy += [firsts[name].eqNullSafe(passed[name]) for name in QUOTE]
-        fresh = firsts.join(passed, is_copy, "left_anti")
-        self._table.append(fresh.hint("rebalance", "hour"), batch_id)
+        firsts = _first_copies(batch)
+        if batch_id == 0:
+            self._table.append(firsts.hint("rebalance", "hour"), batch_id)
+            return
+        with cached(firsts):
+            passed = self._table.earlier_rows(batch_id, like=firsts)
+            is_copy = [firsts["hour"] == passed["hour"], *(firsts[name].eqNullSafe(passed[name]) for name in QUOTE)]
+            self._table.append(firsts.join(passed, is_copy, "left_anti").hint("rebalance", "hour"), batch_id)
+
+
+def _first_copies(quotes: DataFrame) -> DataFrame:
+    """The first of each set of copies, with its ``hour``, which is null if it cannot be identified."""
+    hour = F.when(F.col("symbol").isNotNull(), period_number(event_time(), HOUR))
+    kept_apart = F.when(F.col("hour").isNull(), F.col("seq"))
+    return (
+        quotes.withColumn("hour", hour)
+        .groupBy(*QUOTE, "hour", kept_apart)
+        .agg(F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at"))
+        .select(*_PASSED)
+    )

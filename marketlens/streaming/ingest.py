@@ -19,15 +19,19 @@ def start_ingest(
     options: RunOptions = FOLLOW,
     watchlists: DataFrame | None = None,
     quarantine: str | None = None,
+    every_message: bool = False,
 ) -> Job:
     """Publish the first message of each frame, under long names, to the topic of its kind.
 
-    A frame that is broken, lacks a key or holds another type of message publishes nothing; it is
-    written to the ``quarantine`` table if there is one. With ``watchlists``, only subscribed
-    symbols are published. A kind without a topic is passed over.
+    A frame that is broken, or whose first message lacks a key or has another type, is written to
+    the ``quarantine`` table if there is one. With ``watchlists``, only subscribed symbols are
+    published. With ``every_message``, so are the messages behind the first, each under a ``seq`` of
+    its own. A kind without a topic is passed over.
     """
     captured = source.read_stream(spark, options.batch_limit)
-    messages = frames.unpack(captured, first_only=True)
+    messages = frames.unpack(captured, first_only=not every_message)
+    if every_message:
+        messages = frames.number_messages(messages)
     if watchlists is not None:
         messages = keep_subscribed(frames.route(messages), watchlists)
     writers = {

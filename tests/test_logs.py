@@ -98,6 +98,15 @@ def test_only_intact_reports_give_rows_and_missing_values_are_null(spark):
     ]
 
 
+def test_every_source_can_be_tabulated_for_any_topic(spark):
+    sources = [{"endOffset": {"a": {"0": 1}}}, {"endOffset": {"b.c": {"2": 5}}}]
+    reports = progress.parse_reports(records_of(spark, MARKER + json.dumps({"sources": sources})))
+
+    metrics = progress.source_metrics(reports, "b.c", "2", every_source=True)
+
+    assert values_of(metrics, "endOffset", order="source_pos") == [None, 5]
+
+
 def test_sparks_own_progress_report_parses(spark, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in")).writeStream

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import payloads
 from marketlens.operators.log_records import split_records
-from marketlens.plans import jobs_sql, live_sql, logs_sql
+from marketlens.plans import feed_sql, jobs_sql, live_sql, logs_sql
 from marketlens.schemas import BAR, BARS, ENRICHED_QUOTE, QUOTES
 from marketlens.sources.archive import trend_archive
 from marketlens.sources.captures import TABLES, FrameSource, load
@@ -309,6 +309,18 @@ def test_ingest_reads_json_lines_filters_by_watchlist_and_quarantines(rig):
     assert [row["reason"] for row in rows_of(rig.spark.read.parquet(quarantine))] == ["empty_array"]
 
 
+def test_ingest_can_publish_every_message_in_order(rig):
+    frames = [frame | {"seq": seq} for seq, frame in enumerate(rig.tables["feed_frames"], -50)]
+    write_table(frames, "feed_frames", f"{rig.path('frames')}/all.parquet")
+    source, topic = FrameSource(rig.path("frames")), FolderTopic(f"{rig.out}/bars")
+
+    start_ingest(rig.spark, source, None, topic, f"{rig.out}/c", ONCE, every_message=True).wait()
+
+    expected = run_sql(f"{feed_sql.FEED_BARS_ALL} ORDER BY seq, pos", rig.capture)
+    published = payloads.decode_bars(topic.read(rig.spark))
+    assert values_of(published, *BAR) == [tuple(bar[name] for name in BAR) for bar in expected]
+
+
 def test_the_failure_of_any_output_stops_the_job_and_is_raised(rig):
     rig.deliver("bar_topic", 0)
     records = rig.stream("bar_topic")
