@@ -26,8 +26,10 @@ from marketlens.operators.columns import union_all
 # share a block, so keyed blocks are wider: that keeps their summaries well below the rows in number.
 KEYED = (22, 21)
 UNKEYED = (18, 23)
+# Line numbers and times do not range over all 64 bits, so one level of blocks is enough: a key's
+# outermost window has a row per 65,536 lines, or per four and a half minutes.
 LINE_NUMBERS = (16,)
-MICROSECONDS = (26, 19)
+MICROSECONDS = (28,)
 
 _ORDER = "_order"
 _BLOCK = "_block"
