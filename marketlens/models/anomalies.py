@@ -1,7 +1,8 @@
 """How unusual each quote is for its symbol.
 
 The usual level and range of each value are learned per symbol and UTC day, since prices drift.
-They are medians and deciles from quantile sketches, which the bad ticks themselves hardly move.
+They are medians and deciles, which the bad ticks themselves hardly move. Values are counted on a
+fine grid for this, so the counts merge before the shuffle and every run gives the same baselines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,21 +21,18 @@ ASPECTS = {
 }
 # The first and the last decile of a normal distribution are this many deviations apart.
 _DECILE_DISTANCE = 2.563
-_SKETCH_ACCURACY = 500
+_GRID_STEPS_PER_FLOOR = 10
 _GROUP = ["_symbol", "_unnamed", "_day"]
 
 
 def learn_baselines(quotes: DataFrame) -> DataFrame:
     """Per symbol and day, the usual level and deviation of each value, on a log-like scale."""
-    deciles = [
-        F.percentile_approx(_scaled(name), [0.1, 0.5, 0.9], _SKETCH_ACCURACY).alias(name)
-        for names, _ in ASPECTS.values()
-        for name in names
-    ]
-    baselines = []
+    deciles, baselines = [], []
     for names, floor in ASPECTS.values():
+        step = floor / _GRID_STEPS_PER_FLOOR
         for name in names:
-            low, median, high = (F.get(name, index) for index in range(3))
+            deciles.append(F.percentile(F.rint(_scaled(name) / step), [0.1, 0.5, 0.9]).alias(name))
+            low, median, high = (F.get(name, index) * step for index in range(3))
             deviation = F.greatest((high - low) / _DECILE_DISTANCE, F.lit(floor))
             baselines += [median.alias(f"usual_{name}"), deviation.alias(f"deviation_{name}")]
     return _grouped(quotes).groupBy(*_GROUP).agg(*deciles).select(*_GROUP, *baselines)

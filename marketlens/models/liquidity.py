@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.market import bid_ask_spread
@@ -54,14 +54,17 @@ def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
 
 
 def _standardized(traits: DataFrame) -> DataFrame:
-    """Adds ``point``. Values are cut to nine decimals and rows put in a fixed order, because
-    the seeded start of k-means depends on both and reruns should agree."""
+    """Add ``point``: the traits at mean 0 and variance 1.
+
+    Values are cut to nine decimals and rows put in a fixed order, because the seeded start of
+    k-means depends on both and reruns should agree.
+    """
     summary = traits.agg(
         F.count("*").alias("symbols"),
         *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS),
     ).first()
 
-    def scaled(name: str):
+    def scaled(name: str) -> Column:
         mean, deviation = summary[name]
         is_constant = not deviation or deviation < 1e-12
         return F.lit(0.0) if is_constant else F.round((F.col(name) - mean) / deviation, 9)

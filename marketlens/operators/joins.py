@@ -2,12 +2,13 @@
 
 None of the time joins pairs a probe with the points around it. Points and probes are folded onto
 one time line per key, the answer is read off at each distinct probe instant, and only that answer
-is joined back.
+is joined back. Many probes may share an instant, so they are salted. Each instant notes in a bit mask
+which salts asked for it, and its answer is copied for just those: never more often than it has probes.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -58,20 +59,15 @@ def join_latest_before(
     Ties go to the highest ``seq``. The point arrives as the struct column ``latest``, which is
     null if there is none, however far back one looks. Times and keys must not be null.
     """
-    probes = probes.withColumn(_AT, F.unix_micros(probe_time))
-    asked = probes.select(*by, _AT, F.lit(True).alias(_ASKED))
+    at = F.unix_micros(probe_time)
+    asked = _asking(probes, by, at)
     point = F.struct(*(name for name in points.columns if name not in by))
     candidates = _snap(points.withColumn("latest", point), asked, by, point_time).select(
         *by, _AT, "latest", F.struct(point_time, "seq").alias("_rank")
     )
-    instants = (
-        union_all([candidates, asked])
-        .groupBy(*by, _AT)
-        .agg(F.max_by("latest", "_rank").alias("latest"), F.max(_ASKED).alias(_ASKED))
-    )
+    instants = _time_line([candidates, asked], by, F.max_by("latest", "_rank").alias("latest"))
     figures = RunningFigures(by, _AT, {"latest": previous(F.col("latest"))}, MICROSECONDS)
-    answers = figures.attach(materialize(instants)).filter(F.col(_ASKED)).drop(_ASKED)
-    return probes.join(answers, [*by, _AT], "left").drop(_AT)
+    return _answered(_salted(probes), figures.attach(materialize(instants)), by, at).drop(_SALT)
 
 
 def sum_over_next_minute(
@@ -87,44 +83,27 @@ def sum_over_next_minute(
     Such a span is the tail of one clock minute plus the head of the next. Both are added up
     directly, never as a difference of totals, so a wild value outside the span cannot blur it.
     """
-    probes = probes.withColumn(_AT, F.unix_micros(probe_time))
-    starts = probes.select(*by, _AT, F.lit(True).alias("_opens"))
-    ends = probes.select(*by, (F.col(_AT) + MINUTE).alias(_AT), F.lit(True).alias("_closes"))
-    bounds = union_all([starts, ends])
-    terms = _snap(points, bounds, by, point_time).withColumns(sums).select(*by, _AT, *sums)
-    instants = (
-        union_all([terms, bounds])
-        .groupBy(*by, _AT)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(F.max(flag).alias(flag) for flag in ("_opens", "_closes")),
-        )
-    )
+    at = F.unix_micros(probe_time)
+    starts = _asking(probes, by, at)
+    ends = probes.select(*by, (at + MINUTE).alias(_AT), F.lit(True).alias("_ends_span"))
+    terms = _snap(points, union_all([starts, ends]), by, point_time).withColumns(sums).select(*by, _AT, *sums)
+    totals = [F.sum(name).alias(name) for name in sums]
+    instants = _time_line([terms, starts, ends], by, *totals, F.max("_ends_span").alias("_ends_span"))
 
     minute = Window.partitionBy(*by, floor_to(F.col(_AT), MINUTE))
-    tail = minute.orderBy(F.desc(_AT)).rowsBetween(Window.unboundedPreceding, 0)
+    tail = minute.orderBy(F.desc(_AT)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head = minute.orderBy(_AT).rowsBetween(Window.unboundedPreceding, -1)
-    halves = instants.select(
-        *by,
-        _AT,
-        "_opens",
-        "_closes",
-        F.struct(*(F.sum(name).over(tail).alias(name) for name in sums)).alias("_tail"),
-        F.struct(*(F.sum(name).over(head).alias(name) for name in sums)).alias("_head"),
-    )
-    parts = F.array(
-        F.when(F.col("_opens"), F.struct(_AT, F.col("_tail").alias("_part"))),
-        F.when(
-            F.col("_closes"),
-            F.struct((F.col(_AT) - MINUTE).alias(_AT), F.col("_head").alias("_part")),
-        ),
-    )
-    answers = (
-        halves.select(*by, F.inline(F.array_compact(parts)))
-        .groupBy(*by, _AT)
-        .agg(*(F.sum(F.col("_part")[name]).alias(name) for name in sums))
+
+    def half(is_wanted: Column, span_start: Column, window: WindowSpec) -> Column:
+        parts = (F.sum(name).over(window).alias(name) for name in sums)
+        return F.when(is_wanted, F.struct(span_start.alias(_AT), _ASKED, *parts))
+
+    halves = F.array(
+        half(F.col(_ASKED).isNotNull(), F.col(_AT), tail),
+        half(F.col("_ends_span"), F.col(_AT) - MINUTE, head),
     )
-    return probes.join(answers, [*by, _AT], "left").drop(_AT)
+    spans = instants.select(*by, halves.alias("_halves")).select(*by, F.inline(F.array_compact("_halves")))
+    return _answered(_salted(probes), _time_line([spans], by, *totals), by, at).drop(_SALT)
 
 
 def count_between(
@@ -140,29 +119,39 @@ def count_between(
     Spans may have any length and overlap freely: a count is the running count at the span's end
     less the one just before its start.
     """
-    probes = probes.withColumns(
-        {"_before": F.unix_micros(span[0]) - 1, "_until": F.unix_micros(span[1])}
-    )
-    asked = probes.select(
-        *by, F.explode(F.array("_before", "_until")).alias(_AT), F.lit(True).alias(_ASKED)
-    )
+    edges = {"_before": F.unix_micros(span[0]) - 1, "_until": F.unix_micros(span[1])}
     terms = points.withColumns(counts).select(*by, F.unix_micros(point_time).alias(_AT), *counts)
-    instants = (
-        union_all([terms, asked])
-        .groupBy(*by, _AT)
-        .agg(*(F.count_if(name).alias(name) for name in counts), F.max(_ASKED).alias(_ASKED))
-    )
+    asked = _asking(probes, by, F.explode(F.array(*edges.values())))
+    instants = _time_line([terms, asked], by, *(F.count_if(name).alias(name) for name in counts))
     figures = {name: sum_so_far(F.col(name)) for name in counts}
-    totals = RunningFigures(by, _AT, figures, MICROSECONDS).attach(instants).filter(F.col(_ASKED))
-
-    for edge in ("_before", "_until"):
-        at_edge = totals.select(*by, F.col(_AT).alias(edge), F.struct(*counts).alias(f"{edge}_sum"))
-        probes = probes.join(at_edge, [*by, edge], "left")
-    differences = {
-        name: F.greatest(F.col("_until_sum")[name] - F.col("_before_sum")[name], F.lit(0))
-        for name in counts
-    }
-    return probes.withColumns(differences).drop("_before", "_until", "_before_sum", "_until_sum")
+    totals = RunningFigures(by, _AT, figures, MICROSECONDS).attach(instants)
+
+    answered = _salted(probes)
+    for edge, at in edges.items():
+        answered = _answered(answered, totals.select(*by, _AT, _ASKED, F.struct(*counts).alias(edge)), by, at)
+    differences = {name: F.greatest(F.col("_until")[name] - F.col("_before")[name], F.lit(0)) for name in counts}
+    return answered.withColumns(differences).drop(_SALT, *edges)
+
+
+def _salted(probes: DataFrame) -> DataFrame:
+    return probes.withColumn(_SALT, F.pmod(F.hash(*probes.columns), F.lit(SALT_BUCKETS)))
+
+
+def _asking(probes: DataFrame, by: Sequence[str], at: Column) -> DataFrame:
+    """The probes' marks for the time line: an instant, and the bit of the probe's salt."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(_SALT))
+    return _salted(probes).select(*by, at.alias(_AT), bit.alias(_ASKED))
+
+
+def _time_line(parts: list[DataFrame], by: Sequence[str], *aggregates: Column) -> DataFrame:
+    return union_all(parts).groupBy(*by, _AT).agg(F.bit_or(_ASKED).alias(_ASKED), *aggregates)
+
+
+def _answered(salted: DataFrame, line: DataFrame, by: Sequence[str], at: Column) -> DataFrame:
+    """Join salted probes to the other columns of the time line at their instant."""
+    salts = F.filter(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)), lambda salt: F.getbit(_ASKED, salt) == 1)
+    answers = line.filter(F.col(_ASKED).isNotNull()).withColumn(_SALT, F.explode(salts)).drop(_ASKED)
+    return salted.withColumn(_AT, at).join(answers, [*by, _AT, _SALT], "left").drop(_AT)
 
 
 def _snap(points: DataFrame, probes: DataFrame, by: Sequence[str], time: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Analyses of stored quotes: timeliness, liquidity over time and market faults."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import MINUTE, floor_to, period_start, utc_day
@@ -88,7 +88,7 @@ def time_weighted_measures(quotes: DataFrame) -> DataFrame:
         )
     )
 
-    def merge(stretches: DataFrame, period_name: str, period) -> DataFrame:
+    def merge(stretches: DataFrame, period_name: str, period: Column) -> DataFrame:
         in_time = Window.partitionBy("symbol", period_name).orderBy("first_at")
         pause = F.coalesce(F.lead("first_at").over(in_time) - F.col("last_at"), F.lit(0))
         return (

@@ -5,7 +5,9 @@ What a batch hands to the next is a snapshot of its running figures. Keeping tha
 than in keyed operator state lets one symbol's rows, or a count over all symbols, use every task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import market
@@ -19,7 +21,7 @@ from marketlens.operators.running import (
     previous,
     with_position,
 )
-from marketlens.schemas import BAR, QUOTE, QUOTE_MEASURES, SEQ
+from marketlens.schemas import BAR, QUOTE, QUOTE_MEASURES, SEQ, Fields
 from marketlens.sources.live import PartitionedTable, SnapshotTable
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
@@ -50,10 +52,10 @@ _SYMBOLS = {
 }
 
 
-class _Board:
+class _Board(ABC):
     """Every message lands once in a table split by ``status``; the views read their own part."""
 
-    def __init__(self, spark: SparkSession, folder: str, messages: dict, state: dict):
+    def __init__(self, spark: SparkSession, folder: str, messages: Fields, state: Fields):
         self.spark, self.folder = spark, folder
         self._messages = PartitionedTable(spark, f"{folder}/messages", messages, "status")
         self._state = SnapshotTable(spark, f"{folder}/state", state)
@@ -69,28 +71,30 @@ class _Board:
     def _with_status(self, *statuses: str) -> DataFrame:
         return self.messages().filter(F.col("status").isin(*statuses))
 
-    def _start(self, topic: Topic, fields: dict, verdict, options: RunOptions) -> Job:
+    def _start(self, topic: Topic, fields: Fields, verdict: Column, options: RunOptions) -> Job:
         checkpoint = f"{self.folder}/checkpoint"
         decoded = payloads.decode(options.follow(self.spark, topic, checkpoint), fields)
         is_object = F.col("payload_status") == OBJECT
-        judged = decoded.select(
+        checked = decoded.select(
             "seq",
             *fields,
             F.when(is_object, verdict).otherwise(F.col("payload_status")).alias("status"),
             F.when(~is_object, F.col("value")).alias("value"),
         )
-        return start_batches(judged, self._process, checkpoint, options)
+        return start_batches(checked, self._process, checkpoint, options)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         figures, carried = self._figures(), self._state.before(batch_id)
         self._messages.append(self._finish(figures.attach(batch, carried)), batch_id)
         self._state.replace(figures.closing(batch, carried), batch_id)
 
+    @abstractmethod
     def _figures(self) -> RunningFigures:
-        raise NotImplementedError
+        """What is counted on from message to message."""
 
+    @abstractmethod
     def _finish(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """From messages with their running figures to the columns that are shown."""
 
 
 class QuoteBoard(_Board):

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import joins
+from marketlens.session import with_defaults
 from tests.support import OPENING, assert_same_rows, table, values_of
 
 EVENTS = {"seq": "bigint", "key": "string", "at": "timestamp", "until": "timestamp", "value": "double"}
@@ -68,6 +70,17 @@ def test_counts_include_both_ends_and_are_zero_for_reversed_spans(sides):
     ]
 
 
+def test_copies_of_one_probe_are_spread_over_tasks(spark):
+    copies = table(spark, EVENTS, [PROBES[0] | {"seq": seq} for seq in range(2000)]).drop("value")
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+    with with_defaults(spark, no_help):
+        result = joins.join_latest_before(copies, table(spark, EVENTS, POINTS), ["key"], "at", "at")
+        tasks = Counter(values_of(result.withColumn("task", F.spark_partition_id()), "task"))
+
+    assert tasks.total() == 2000 and max(tasks.values()) < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted_and_gives_the_same_rows(spark, how):
     rows = table(spark, EVENTS, PROBES + [{"seq": -1}])

@@ -1,14 +1,20 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import event_time, utc_day
 from marketlens.functions.market import random_tag
 from marketlens.operators import quote_analytics, quotes
+from marketlens.session import with_defaults
 from tests.support import feed_time, quotes_table, rows_of, table, values_of
 
 INT_LIMIT = 2**31 - 1
+PRICES = st.none() | st.floats(allow_nan=False, allow_infinity=False)
+SIZES = st.none() | st.integers(-2, 2) | st.integers(-INT_LIMIT - 1, INT_LIMIT)
+BOOKS = {"ask_price": PRICES, "bid_price": PRICES, "ask_size": SIZES, "bid_size": SIZES}
 
 
 def test_measures_completeness_and_running_dqi(spark):
@@ -31,6 +37,16 @@ def test_measures_completeness_and_running_dqi(spark):
     assert found == [expected for _, expected in cases]
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.fixed_dictionaries(BOOKS), min_size=40))
+def test_a_quote_is_complete_exactly_if_it_has_both_measures(spark, books):
+    for quote in rows_of(quotes.flag_complete(quotes.enrich(quotes_table(spark, books)))):
+        spread, imbalance = quote["bid_ask_spread"], quote["order_imbalance"]
+        assert quote["is_complete"] == (spread is not None and imbalance is not None)
+        if imbalance is not None and min(quote["ask_size"], quote["bid_size"]) >= 0:
+            assert -1 <= imbalance <= 1
+
+
 def test_no_quotes_still_give_an_overall_row(spark):
     assert rows_of(quotes.quality_overview(quotes_table(spark, []))) == [
         {"scope": "all", "symbol": None, "total_quotes": 0, "missing_quotes": 0, "dqi": None}
@@ -111,9 +127,7 @@ def test_results_do_not_depend_on_ansi_mode(spark):
         {"seq": "bigint", "ask_price": "double", "bid_price": "double", "ask_size": "int", "bid_size": "int"},
         [{"seq": 0, "ask_price": 0.0, "bid_price": 1.0, "ask_size": INT_LIMIT, "bid_size": 1}],
     )
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
+    with with_defaults(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert spark.conf.get("spark.sql.ansi.enabled") == "false"
         found = values_of(quotes.enrich(rows), "bid_ask_spread", "order_imbalance")
-    finally:
-        spark.conf.unset("spark.sql.ansi.enabled")
     assert found == [(None, (INT_LIMIT - 1) / (INT_LIMIT + 1))]
