@@ -10,7 +10,7 @@ from marketlens.operators.payloads import decode_bars, decode_quotes
 from marketlens.plans.catalog import all_queries
 from marketlens.schemas import KINDS, QUOTES, WATCHLIST, ddl
 from marketlens.session import build_session
-from marketlens.sources.archive import bar_archive, quote_archive, trend_archive
+from marketlens.sources.archive import bar_archive, daily_quote_archive, quote_archive, trend_archive
 from marketlens.sources.captures import FrameSource
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
@@ -135,12 +135,12 @@ def bar_quote_join(spark: SparkSession, args: Arguments) -> Job:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a daily quote archive from a raw topic, replacing the days that it covers."""
-    backfill_quotes(spark, open_topic(args.source), quote_archive(args.archive, daily=True))
+    backfill_quotes(spark, open_topic(args.source), daily_quote_archive(args.archive))
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite an archive to a new folder with fewer files."""
-    _ARCHIVES[args.kind](args.archive, args.daily).compact_into(spark, args.into)
+    _ARCHIVES[args.kind](args.archive).compact_into(spark, args.into)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -166,8 +166,7 @@ def _follow(spark: SparkSession, address: str, args: Arguments, side: str = "sou
 
 def _relay(start: Callable, archive_at: Callable, spark: SparkSession, args: Arguments) -> Job:
     source, processed = open_topic(args.source), open_topic(args.topic)
-    archive = archive_at(args.archive, args.daily)
-    return start(spark, source, archive, processed, args.checkpoint, _options(args))
+    return start(spark, source, archive_at(args.archive), processed, args.checkpoint, _options(args))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,8 +180,6 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in required:
             command.add_argument(f"--{option}", required=True)
-        if "archive" in required and run is not backfill:
-            command.add_argument("--daily", action="store_true", help="the archive is split by day")
         if "frames" in required:
             command.add_argument("--format", choices=("parquet", "json"), default="parquet")
         elif streams:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.clock import utc_day
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.schemas import ENRICHED_QUOTE, OHLCV, QUOTES
 from marketlens.session import materialize, new_run_folder
-from marketlens.sources.archive import bar_archive, quote_archive
+from marketlens.sources.archive import bar_archive, daily_quote_archive, quote_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import captured_topic, in_deliveries, load
 from marketlens.sources.topics import FolderTopic
@@ -33,12 +32,12 @@ def archive_symbol_slice(spark: SparkSession, data_dir: str, symbol: str = "ZORV
 
 def quote_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quote archive from the raw topic, twice over; what it then holds per day."""
-    archive = quote_archive(new_run_folder(spark, "quote-backfill"), daily=True)
+    archive = daily_quote_archive(new_run_folder(spark, "quote-backfill"))
     for _ in range(2):
         backfill_quotes(spark, captured_topic(data_dir, QUOTES), archive)
     return (
         archive.read(spark)
-        .groupBy("symbol", utc_day("received_at").alias("day"))
+        .groupBy("symbol", "day")
         .agg(
             F.count("*").alias("quotes"),
             F.min("seq").alias("first_seq"),

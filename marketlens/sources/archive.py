@@ -1,8 +1,8 @@
-"""The Parquet archive of quotes or bars, with one folder per symbol.
+"""Parquet archives of quotes or bars. Rows without a symbol have no place in them and are left out.
 
-A symbol is not always fit to name a folder: it may be empty, very long, or differ from another
-only by case. Folders are therefore named by ``symbol_key``, and the symbol itself stays in the
-files. Rows without a symbol have no place in the archive and are left out.
+``SymbolArchive`` has one folder per symbol and is only appended to. ``DailyArchive`` is for history
+that gets rebuilt: a folder per symbol and day would mean millions of tiny files, so it groups each
+day's symbols into a few buckets.
 """
 
 from dataclasses import dataclass, replace
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
+from marketlens.operators.quotes import named
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
-from marketlens.session import materialize, with_defaults
+from marketlens.session import cached, materialize, with_defaults
 from marketlens.sources import files
 
 KEY = "symbol_key"
@@ -25,22 +26,24 @@ WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"
 
 
 def symbol_key(symbol: Column) -> Column:
-    """An ordinary ticker as it is; any other symbol as a hash."""
+    """A symbol's folder name: an ordinary ticker as it is, any other symbol as a hash.
+
+    A symbol may be empty, very long, or differ from another only by case, so it is not always fit
+    to name a folder. The symbol itself stays in the files.
+    """
     is_plain = symbol.rlike(r"\A[A-Z](?:[A-Z0-9.-]{0,22}[A-Z0-9])?\z")
     return F.when(is_plain, symbol).otherwise(F.concat(F.lit("x"), F.sha2(symbol, 224)))
 
 
 @dataclass(frozen=True)
 class SymbolArchive:
-    """An archive of ``seq``, ``fields`` and ``received_at``.
+    """Rows of ``seq``, ``fields`` and ``received_at``, separated by symbol.
 
-    A ``daily`` archive splits each symbol by UTC day of arrival, so that days can be replaced. One
-    archive is fed in one way: by ``appender``, by ``append_batch``, or by table writes.
+    One archive is fed in one way: by ``append``, by ``appender`` or by ``append_batch``.
     """
 
     path: str
     fields: Fields
-    daily: bool = False
 
     @property
     def columns(self) -> Fields:
@@ -49,26 +52,25 @@ class SymbolArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All archived rows."""
-        return self._scan(spark).select(*self.columns)
+        return self._scan(spark).drop(KEY)
 
     def read_symbol(self, spark: SparkSession, symbol: str) -> DataFrame:
         """The rows of exactly one symbol. No other symbol's files are opened."""
         is_wanted = (F.col(KEY) == symbol_key(F.lit(symbol))) & (F.col("symbol") == symbol)
-        return self._scan(spark).filter(is_wanted).select(*self.columns)
+        return self._scan(spark).filter(is_wanted).drop(KEY)
 
     def append(self, rows: DataFrame) -> None:
         """Add a table of rows."""
-        self._write(self._arranged(rows), "append")
+        _write(self._arranged(rows), self.path, "append", KEY)
 
     def appender(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds a stream of rows exactly once. Start it under ``WRITE_SETTINGS``."""
-        writer = self._arranged(rows).writeStream.partitionBy(*self._partitions())
-        return writer.format("parquet").option("path", self.path)
+        return self._arranged(rows).writeStream.partitionBy(KEY).format("parquet").option("path", self.path)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch in sub-folders of its own, which redoing the batch replaces."""
         numbered = self._arranged(rows).withColumn("batch_id", F.lit(batch_id))
-        self._write(numbered, "overwrite", "batch_id")
+        _write(numbered, self.path, "overwrite", KEY, "batch_id")
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Fail if a job with a new checkpoint is pointed at an archive that holds rows.
@@ -78,83 +80,115 @@ class SymbolArchive:
         if not files.exists(spark, checkpoint) and not self.read(spark).isEmpty():
             raise ValueError(f"{self.path} holds rows that {checkpoint} knows nothing of.")
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the symbols' days that ``rows`` has rows for, and leave all others."""
-        if not self.daily:
-            raise ValueError("Only a daily archive can replace days.")
-        self._write(self._arranged(rows), "overwrite")
-
     def inventory(self, spark: SparkSession, *aggregates: Column) -> DataFrame:
         """Per symbol, its number of ``rows`` and of data ``files``, and any further aggregates."""
-        return _inventory(self._scan(spark), ["symbol"], *aggregates)
+        return _inventory(self._scan(spark), *aggregates)
 
-    def compact_into(
-        self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE
-    ) -> "SymbolArchive":
+    def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> "SymbolArchive":
         """Write the same rows to a new archive, in files of roughly ``rows_per_file``.
 
-        No folder ends up with more files than it had, and a busy symbol is dealt over many tasks.
+        No symbol ends up with more files than it had, and a busy one is dealt over many tasks.
         This archive stays as it is, so readers can switch when they are ready.
         """
-        partitions, scan = self._partitions(), self._scan(spark)
-        stock = materialize(_inventory(scan, partitions))
+        scan = self._scan(spark)
+        stock = materialize(_inventory(scan))
         wanted = F.least("files", F.ceil(F.col("rows") / rows_per_file)).alias("files")
         # Twice as many tasks as full files makes it rare for two of those to share a task.
         full_files = (stock.agg(F.sum("rows")).first()[0] or 0) // rows_per_file
         tasks = max(spark.sparkContext.defaultParallelism, 2 * full_files)
         dealt = (
-            join_lookup(scan, stock.select(*partitions, wanted), partitions)
-            .repartition(tasks, *partitions, F.pmod(F.xxhash64("seq"), "files"))
-            .sortWithinPartitions(*partitions, "seq")
-            .select(*self.columns, *partitions)
+            join_lookup(scan, stock.select("symbol", wanted), ["symbol"])
+            .repartition(tasks, KEY, F.pmod(F.xxhash64("seq"), "files"))
+            .sortWithinPartitions(KEY, "seq")
+            .select(*self.columns, KEY)
         )
-        target = replace(self, path=path)
-        target._write(dealt, "errorifexists")
-        return target
+        _write(dealt, path, "errorifexists", KEY)
+        return replace(self, path=path)
+
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return files.read_table(spark, self.path, self.columns | {KEY: "string"})
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Gathers each symbol's rows for few files; adaptive execution splits the busy ones."""
+        return named(rows).select(*self.columns, symbol_key(F.col("symbol")).alias(KEY)).hint("rebalance", KEY)
 
-    def _partitions(self) -> list[str]:
-        return [KEY, "day"] if self.daily else [KEY]
+
+@dataclass(frozen=True)
+class DailyArchive:
+    """Rows of ``seq``, ``fields`` and ``received_at``, by UTC day of arrival and bucket of symbols.
+
+    Files are sorted by symbol. Keep the number of ``buckets`` the same over the archive's life.
+    """
+
+    path: str
+    fields: Fields
+    buckets: int = 16
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All archived rows, with their ``day``."""
+        return self._scan(spark).drop("bucket")
+
+    def read_symbol(self, spark: SparkSession, symbol: str) -> DataFrame:
+        """The rows of exactly one symbol, from its bucket alone."""
+        is_wanted = (F.col("bucket") == self._bucket(F.lit(symbol))) & (F.col("symbol") == symbol)
+        return self._scan(spark).filter(is_wanted).drop("bucket")
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the symbols' days that ``rows`` has rows for, and keep all others.
+
+        Only the buckets that those fall in are rewritten, with the other symbols they hold. They are
+        swapped once all new files are written, so a retried task still finds the old ones.
+        """
+        spark = rows.sparkSession
+        places = {"day": utc_day("received_at"), "bucket": self._bucket(F.col("symbol"))}
+        with cached(named(rows).withColumns(places).select(*self._layout())) as incoming:
+            rewritten = incoming
+            if files.exists(spark, self.path):
+                nearby = files.partitions_shared_with(incoming, self._scan(spark), *places)
+                replaced = incoming.select("symbol", "day").distinct()
+                rewritten = incoming.unionByName(join_lookup(nearby, replaced, replaced.columns, "left_anti"))
+            arranged = rewritten.hint("rebalance", *places).sortWithinPartitions(*places, "symbol", "seq")
+            _write(arranged, self.path, "overwrite", *places)
+
+    def _bucket(self, symbol: Column) -> Column:
+        return F.pmod(F.hash(symbol), F.lit(self.buckets))
 
     def _layout(self) -> Fields:
-        return self.columns | {KEY: "string"} | ({"day": "date"} if self.daily else {})
+        return SEQ | self.fields | RECEIVED_AT | {"day": "date", "bucket": "int"}
 
     def _scan(self, spark: SparkSession) -> DataFrame:
         return files.read_table(spark, self.path, self._layout())
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gathers each folder's rows for few files; adaptive execution splits the busy ones."""
-        return (
-            rows.filter(F.col("symbol").isNotNull())
-            .withColumns({KEY: symbol_key(F.col("symbol")), "day": utc_day("received_at")})
-            .select(*self._layout())
-            .hint("rebalance", *self._partitions())
-        )
-
-    def _write(self, rows: DataFrame, mode: str, *inner_partitions: str) -> None:
-        files.refuse_streaming_output(rows.sparkSession, self.path)
-        writer = rows.write.mode(mode).options(**files.OWN_PARTITIONS_ONLY)
-        with with_defaults(rows.sparkSession, WRITE_SETTINGS):
-            writer.partitionBy(*self._partitions(), *inner_partitions).parquet(self.path)
 
-
-def quote_archive(path: str, daily: bool = False) -> SymbolArchive:
+def quote_archive(path: str) -> SymbolArchive:
     """The archive of enriched quotes at a path."""
-    return SymbolArchive(path, ENRICHED_QUOTE, daily)
+    return SymbolArchive(path, ENRICHED_QUOTE)
 
 
-def bar_archive(path: str, daily: bool = False) -> SymbolArchive:
+def bar_archive(path: str) -> SymbolArchive:
     """The archive of bars at a path."""
-    return SymbolArchive(path, BAR, daily)
+    return SymbolArchive(path, BAR)
 
 
-def trend_archive(path: str, daily: bool = False) -> SymbolArchive:
+def trend_archive(path: str) -> SymbolArchive:
     """The archive of bars with their running figures at a path."""
-    return SymbolArchive(path, BAR | BAR_TRENDS, daily)
+    return SymbolArchive(path, BAR | BAR_TRENDS)
+
+
+def daily_quote_archive(path: str) -> DailyArchive:
+    """The daily archive of enriched quotes at a path."""
+    return DailyArchive(path, ENRICHED_QUOTE)
+
+
+def _write(rows: DataFrame, path: str, mode: str, *partitions: str) -> None:
+    files.refuse_streaming_output(rows.sparkSession, path)
+    with with_defaults(rows.sparkSession, WRITE_SETTINGS):
+        rows.write.mode(mode).options(**files.OWN_PARTITIONS_ONLY).partitionBy(*partitions).parquet(path)
 
 
-def _inventory(scan: DataFrame, by: list[str], *aggregates: Column) -> DataFrame:
+def _inventory(scan: DataFrame, *aggregates: Column) -> DataFrame:
     return (
         scan.withColumn("file", F.input_file_name())
-        .groupBy(*by)
+        .groupBy("symbol")
         .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), *aggregates)
     )

@@ -12,9 +12,6 @@ from marketlens.schemas import BAR, OHLCV, SEQ
 from marketlens.session import materialize
 from marketlens.sources import files
 
-# A merge that touches more days than this rewrites the whole table.
-MOST_LISTED_DAYS = 10_000
-
 HISTORY = {"origin": "string"} | SEQ | BAR | {"position": "bigint"}
 CANDLES = (
     {"symbol": "string", "minute": "timestamp"} | SEQ | OHLCV | {"action": "string", "day": "date"}
@@ -64,11 +61,7 @@ class CandleTable:
         Only the days that the bars fall on are read and rewritten.
         """
         incoming = materialize(_dated_candles(bars))
-        days = [row.day for row in incoming.select("day").distinct().take(MOST_LISTED_DAYS + 1)]
-        stored = self.read(bars.sparkSession)
-        if len(days) <= MOST_LISTED_DAYS:
-            stored = stored.filter(F.col("day").isin(days))
-
+        stored = files.partitions_shared_with(incoming, self.read(bars.sparkSession), "day")
         key, values = ["symbol", "minute", "day"], F.struct("seq", *OHLCV)
         old, new, action = F.col("old"), F.col("new"), F.col("action")
         merged = stored.select(*key, values.alias("old"), "action").join(

@@ -1,6 +1,7 @@
 """Paths on whatever file system Spark is set up for: local, HDFS or an object store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.schemas import Fields, ddl
 
@@ -13,6 +14,8 @@ OWN_PARTITIONS_ONLY = {"partitionOverwriteMode": "dynamic"}
 # In bytes. Spark does not cut files into smaller splits than the second by default.
 WORTH_SPREADING = 256 * 2**10
 SMALLEST_SPLIT = 4 * 2**20
+# A write that touches more partitions than this looks at the whole stored table instead.
+MOST_LISTED_PARTITIONS = 10_000
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -65,6 +68,13 @@ def read_table(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
 
 
+def partitions_shared_with(incoming: DataFrame, stored: DataFrame, *partitions: str) -> DataFrame:
+    """A stored table pruned to the partitions that ``incoming`` has rows for, unless those are very many."""
+    folder = F.concat_ws("/", *partitions)
+    folders = [row[0] for row in incoming.select(folder).distinct().take(MOST_LISTED_PARTITIONS + 1)]
+    return stored.filter(folder.isin(folders)) if len(folders) <= MOST_LISTED_PARTITIONS else stored
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

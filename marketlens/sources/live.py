@@ -15,8 +15,6 @@ from marketlens.sources import files
 BATCH = "batch_id"
 # Superseded batches stay for this many more, for the sake of readers that are under way.
 GRACE_BATCHES = 10
-# A batch that touches more partitions than this looks back at the whole table.
-MOST_LISTED_PARTITIONS = 1_000
 
 
 class _BatchFolders:
@@ -84,9 +82,9 @@ class PartitionedTable(_BatchFolders):
         """What earlier batches wrote to the integer partitions that ``like`` has rows for."""
         if batch_id == 0:
             return files.no_rows(self.spark, self.fields)
-        wanted = like.select(self.partition).dropna().distinct().take(MOST_LISTED_PARTITIONS + 1)
+        wanted = like.select(self.partition).dropna().distinct().take(files.MOST_LISTED_PARTITIONS + 1)
         folders = [f"{self.path}/{self.partition}={row[0]}" for row in wanted]
-        if len(folders) > MOST_LISTED_PARTITIONS:
+        if len(folders) > files.MOST_LISTED_PARTITIONS:
             folders = [self.path]
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return self._load(present).filter(F.col(BATCH) < batch_id).select(*self.fields)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.session import with_defaults
-from marketlens.sources.archive import WRITE_SETTINGS, SymbolArchive
+from marketlens.sources.archive import WRITE_SETTINGS, DailyArchive, SymbolArchive
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
@@ -42,7 +42,7 @@ def start_bar_relay(
     return _fan_out(bars, archive, processed, checkpoint, options)
 
 
-def backfill_quotes(spark: SparkSession, source: Topic, archive: SymbolArchive) -> None:
+def backfill_quotes(spark: SparkSession, source: Topic, archive: DailyArchive) -> None:
     """Replay the raw topic to its end and replace the symbols' days it covers. Safe to repeat."""
     archive.replace_days(enrich(payloads.decode_quotes(source.read(spark))))
 

@@ -21,9 +21,8 @@ TABLE_QUERIES = {name: query for name, query in all_queries().items() if query._
 
 @pytest.fixture
 def plan_of(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    yield lambda rows: rows._jdf.queryExecution().executedPlan().toString()
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with session.with_defaults(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
 
 def test_table_queries_use_no_python_and_no_pairwise_joins(spark, awkward_capture, plan_of):
@@ -53,6 +52,14 @@ def test_log_text_is_scanned_and_shuffled_by_block_once(spark, awkward_capture,
     assert (final.count("FileScan"), final.count("ReusedExchange")) == (1, 1)
 
 
+def test_running_figures_scan_twice_however_many_levels_of_blocks(spark, awkward_capture, plan_of):
+    running = quotes.running_dqi_by_symbol(spark, awkward_capture)
+
+    running.collect()
+
+    assert plan_of(running).partition("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, awkward_capture, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(bars.daily_top_movers(spark, awkward_capture)))
 
@@ -64,12 +71,9 @@ def test_one_symbols_running_dqi_is_spread_over_tasks(spark, by):
         *(F.lit("x").alias(name) for name in ("symbol", "timestamp")),
         *(F.lit(1).alias(f"{side}_{part}") for side in ("ask", "bid") for part in ("price", "size")),
     )
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session.with_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         running = running_quality(hot, by).withColumn("task", F.spark_partition_id())
         shares = running.groupBy("task").agg(F.count("dqi") / 40_000).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(share for _, share in shares) < 0.4
 
 

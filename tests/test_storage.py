@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.quotes import enrich, named
 from marketlens.plans import storage
-from marketlens.schemas import QUOTE
+from marketlens.schemas import BAR, QUOTE
 from marketlens.sources import live, topics
-from marketlens.sources.archive import bar_archive, quote_archive
+from marketlens.sources.archive import DailyArchive, bar_archive, quote_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import load
 from marketlens.streaming.job import ONCE, start_writers
@@ -40,17 +40,19 @@ def test_every_symbol_reads_back_exactly_from_its_own_folder(spark, tmp_path):
     assert values_of(archive.read_symbol(spark, "A"), "seq") == [0]
 
 
-def test_replacing_days_leaves_other_symbols_and_days(spark, tmp_path):
+@pytest.mark.parametrize("buckets", [1, 16])
+def test_replacing_days_leaves_other_symbols_and_days(spark, tmp_path, buckets):
     tomorrow = OPENING + timedelta(days=1)
-    archive = bar_archive(str(tmp_path), daily=True)
-    archive.append(bars_table(spark, [{}, {}, {"received_at": tomorrow}, {"symbol": "B"}]))
+    archive = DailyArchive(str(tmp_path / "archive"), BAR, buckets)
+    archive.replace_days(bars_table(spark, [{}, {}, {"received_at": tomorrow}, {"symbol": ""}, {"symbol": None}]))
+    untouched = set(tmp_path.glob("archive/day=2024-02-28/*/*.parquet"))
 
     for _ in range(2):
         archive.replace_days(bars_table(spark, [{"seq": 9}]))
 
     assert values_of(archive.read(spark), "seq") == [2, 3, 9]
-    with pytest.raises(ValueError, match="daily"):
-        bar_archive(str(tmp_path)).replace_days(bars_table(spark, []))
+    assert values_of(archive.read_symbol(spark, ""), "seq") == [3]
+    assert untouched and untouched == set(tmp_path.glob("archive/day=2024-02-28/*/*.parquet"))
 
 
 def test_compaction_keeps_rows_and_merges_files(spark, awkward, awkward_capture):
