@@ -35,7 +35,7 @@ WITH {quotes_from(TOPIC_QUOTES)},
 counted AS (
     SELECT seq, CASE WHEN is_complete THEN 'complete' ELSE 'incomplete' END AS verdict,
         count(*) OVER so_far AS total_quotes,
-        count(*) FILTER (NOT is_complete) OVER so_far AS missing_quotes
+        count(CASE WHEN NOT is_complete THEN 1 END) OVER so_far AS missing_quotes
     FROM quotes WHERE status = 'object' WINDOW so_far AS (ORDER BY seq)),
 drawn AS (
     SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS position, timestamp, bid_price, ask_price,
@@ -60,7 +60,7 @@ FROM bars LEFT JOIN history USING (seq)"""
 FEED_TO_QUOTE_BOARD = f"""
 WITH {MESSAGES}, {quotes_from("(SELECT * FROM feed_quotes WHERE pos = 0)")}
 SELECT seq, symbol, timestamp, bid_price, ask_price, bid_ask_spread, order_imbalance, is_complete,
-    count(*) FILTER (NOT is_complete) OVER so_far / count(*) OVER so_far AS dqi,
+    count(CASE WHEN NOT is_complete THEN 1 END) OVER so_far / count(*) OVER so_far AS dqi,
     symbol IS NOT NULL AS is_archived
 FROM quotes WINDOW so_far AS (ORDER BY seq)"""
 

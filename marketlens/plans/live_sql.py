@@ -67,7 +67,7 @@ paused AS (
         AS opens
     FROM quotes WHERE symbol IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY symbol ORDER BY arrived) AS session
+    SELECT *, count(CASE WHEN opens THEN 1 END) OVER (PARTITION BY symbol ORDER BY arrived) AS session
     FROM paused)
 SELECT symbol, min(arrived) AS first_at, max(arrived) AS last_at, count(*) AS total_quotes,
     count(*) FILTER (NOT is_complete) AS missing_quotes

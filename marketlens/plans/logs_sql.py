@@ -151,7 +151,7 @@ FROM sums"""
 CONSUMER_LAG_EPISODES = f"""
 WITH {STORED_REPORTS},
 lags AS (
-    SELECT *, count(*) FILTER (max_lag <= 0) OVER along AS episode,
+    SELECT *, count(CASE WHEN max_lag <= 0 THEN 1 END) OVER along AS episode,
         lead(first_line) OVER along IS NOT NULL AS is_followed
     FROM reports WHERE query_id IS NOT NULL AND max_lag IS NOT NULL
     WINDOW along AS (PARTITION BY file, query_id ORDER BY first_line))

@@ -33,14 +33,14 @@ UNION ALL SELECT 'all', NULL, {QUALITY_COUNTS} FROM quotes"""
 RUNNING_DQI = f"""
 WITH {STORED_QUOTES}
 SELECT seq, count(*) OVER so_far AS total_quotes,
-    count(*) FILTER (NOT is_complete) OVER so_far AS missing_quotes,
+    count(CASE WHEN NOT is_complete THEN 1 END) OVER so_far AS missing_quotes,
     missing_quotes / total_quotes AS dqi
 FROM quotes WINDOW so_far AS (ORDER BY seq)"""
 
 RUNNING_DQI_BY_SYMBOL = f"""
 WITH {STORED_QUOTES}
 SELECT seq, symbol, count(*) OVER so_far AS total_quotes,
-    count(*) FILTER (NOT is_complete) OVER so_far AS missing_quotes,
+    count(CASE WHEN NOT is_complete THEN 1 END) OVER so_far AS missing_quotes,
     missing_quotes / total_quotes AS dqi
 FROM quotes WINDOW so_far AS (PARTITION BY symbol ORDER BY seq)"""
 
@@ -83,7 +83,7 @@ CROSSED_MARKET_EPISODES = f"""
 WITH {STORED_QUOTES},
 priced AS (
     SELECT *, lead(arrived) OVER arrival AS next_arrived,
-        count(*) FILTER (bid_price <= ask_price) OVER arrival AS episode
+        count(CASE WHEN bid_price <= ask_price THEN 1 END) OVER arrival AS episode
     FROM quotes WHERE symbol IS NOT NULL AND bid_price > 0 AND ask_price > 0
     WINDOW arrival AS (PARTITION BY symbol ORDER BY seq))
 SELECT symbol, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS quotes,

@@ -143,7 +143,7 @@ def records_from(lines: str) -> str:
     SELECT file, min(line_no) AS first_line, count(*) AS line_count,
         string_agg(line, chr(10) ORDER BY line_no) AS record, arg_min(line, line_no) AS opening
     FROM (
-        SELECT *, count(*) FILTER (starts_with(line, '2024'))
+        SELECT *, count(CASE WHEN starts_with(line, '2024') THEN 1 END)
             OVER (PARTITION BY file ORDER BY line_no) AS openings
         FROM {lines})
     GROUP BY file, openings),
