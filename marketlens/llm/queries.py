@@ -9,11 +9,23 @@ pages       page_id, url, html
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import exact_dedup, language, piece_codec, token_counts
+from marketlens.llm import (
+    exact_dedup,
+    jaccard_join,
+    language,
+    main_text,
+    packing,
+    piece_codec,
+    token_counts,
+    top_k,
+    toxicity,
+)
 from marketlens.llm.pieces import model_path
+from marketlens.llm.texts import whole_text
 from marketlens.sources.captures import table_path
 
 CONTEXT_TOKENS = 4096
+TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,11 +48,40 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read(spark, sf_dir, "documents"))
 
 
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, its class of near copies and its number of links, at 75 % of 5-word shingles."""
+    return jaccard_join.similarity_classes(read(spark, sf_dir, "documents"), width=5, percent=75)
+
+
 def dropout_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document as token ids with a tenth of the merges skipped, and whether they decode to it."""
     return piece_codec.encode(read(spark, sf_dir, "documents"), model_path(), dropout=0.1, seed=0)
 
 
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A lexicon and its weights, learned from the labels that are not held out."""
+    return toxicity.fit_toxicity_model(documents, labels.filter(~held_out()))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    documents = read(spark, sf_dir, "documents")
+    model = toxicity_model(documents, read(spark, sf_dir, "labels"))
+    return _with_fold(toxicity.score_toxicity(documents, model, TOXIC_FROM))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the greatest inner product."""
+    vectors = top_k.quantized(read(spark, sf_dir, "embeddings"), scale=1024)
+    return top_k.search(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without what stands around it."""
+    model = main_text.fit_extractor(main_text.composed_pages(spark))
+    return main_text.extract_main_text(read(spark, sf_dir, "pages"), model)
+
+
 def language_model(documents: DataFrame) -> language.LanguageModel:
     """Centroids of the languages of those documents that are not held out."""
     return language.fit_language_model(documents.filter(~held_out()))
@@ -52,5 +93,21 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _with_fold(language.identify_languages(documents, language_model(documents)))
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """Documents packed into contexts that mix at most four sources and never hold the same text twice."""
+    items = documents.select(
+        "doc_id",
+        token_counts.token_count("text", model_path()).alias("n_tokens"),
+        "source",
+        F.xxhash64(whole_text("text")).alias("cluster"),
+    )
+    return packing.pack(items, packing.PackingRules(CONTEXT_TOKENS, most_sources=4))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of every piece of every document."""
+    return training_sequences(read(spark, sf_dir, "documents"))
+
+
 def _with_fold(results: DataFrame) -> DataFrame:
     return results.select("doc_id", held_out().alias("held_out"), *results.columns[1:])
