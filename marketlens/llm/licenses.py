@@ -27,6 +27,9 @@ LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-._][^/]*)?$"
 MOST_PARAGRAPHS = 5
 _WORD = re.compile(r"\d+(?:\.\d+)+|\w+")
 _PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n")
+_FUNCTION_WORDS = frozenset(
+    "a and any are as at be by can for from if in into is it its may not of on or that the this to was with you".split()
+)
 _MATCH = pa.struct([("license", pa.string()), ("score", pa.float64())])
 
 
@@ -155,11 +158,15 @@ def _term_counts(text: str) -> Counter:
 def _indispensable_terms(vector: dict[str, float], threshold: float) -> set[str]:
     """Cues of which a passage needs one: without them, too little of the template is left to match.
 
-    The terms that are rarest in other text are taken first: long words, then pairs, then short words.
+    The terms that are rarest in other text are taken first: words of substance, then pairs.
     """
+
+    def rarity(term: str) -> tuple:
+        return not _FUNCTION_WORDS.issuperset(term.split()), len(term) > 2, " " not in term, len(term), term
+
     left, chosen = dict(vector), set()
     while left and math.hypot(*left.values()) >= threshold:
-        cue = max(left, key=lambda term: (" " not in term and len(term) > 5, " " in term, len(term), term))
+        cue = max(left, key=rarity)
         chosen.add(cue)
         left = {term: weight for term, weight in left.items() if cue != term and cue not in term.split()}
     return chosen
