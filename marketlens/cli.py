@@ -2,28 +2,29 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from marketlens.functions.log_text import RECORD_PREFIX
 from marketlens.operators.log_records import split_records
 from marketlens.operators.payloads import decode_bars, decode_quotes
 from marketlens.plans.catalog import all_queries
 from marketlens.schemas import KINDS, QUOTES, WATCHLIST, ddl
 from marketlens.session import build_session
-from marketlens.sources.archive import bar_archive, daily_quote_archive, quote_archive, trend_archive
+from marketlens.sources.archive import bar_archive, quote_archive, trend_archive
 from marketlens.sources.captures import FrameSource
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
 from marketlens.sources.topics import EARLIEST, LATEST, open_topic
-from marketlens.streaming import aggregates
+from marketlens.streaming import aggregates, relays
 from marketlens.streaming.bar_quote_join import BarQuoteJoin
-from marketlens.streaming.boards import BarBoard, QuoteBoard
+from marketlens.streaming.boards import BarBoard, Dashboards, QuoteBoard
 from marketlens.streaming.dedup import QuoteDeduplicator
 from marketlens.streaming.ingest import start_ingest
 from marketlens.streaming.job import Job, RunOptions
 from marketlens.streaming.logs import LogMonitor
 from marketlens.streaming.paths import MarketPath
-from marketlens.streaming.relays import backfill_quotes, start_bar_relay, start_quote_relay
 from marketlens.streaming.sessions import QuoteSessions
 from marketlens.streaming.trends import PriceChanges, start_bar_analytics
 
@@ -37,6 +38,7 @@ _AGGREGATES = {
     "symbol-state": (aggregates.symbol_state, decode_bars),
     "vwap": (aggregates.symbol_vwap, decode_bars),
 }
+_KINDS = {kind.name: kind for kind in KINDS}
 _ARCHIVES = {"quote": quote_archive, "bar": bar_archive, "bar-analytics": trend_archive}
 
 
@@ -60,12 +62,12 @@ def ingest(spark: SparkSession, args: Arguments) -> Job:
 
 def quotes(spark: SparkSession, args: Arguments) -> Job:
     """Enrich, archive and republish raw quotes."""
-    return _relay(start_quote_relay, quote_archive, spark, args)
+    return _relay(relays.start_quote_relay, quote_archive, spark, args)
 
 
 def bars(spark: SparkSession, args: Arguments) -> Job:
     """Archive and republish raw bars."""
-    return _relay(start_bar_relay, bar_archive, spark, args)
+    return _relay(relays.start_bar_relay, bar_archive, spark, args)
 
 
 def bar_analytics(spark: SparkSession, args: Arguments) -> Job:
@@ -83,10 +85,15 @@ def bar_board(spark: SparkSession, args: Arguments) -> Job:
     return BarBoard(spark, args.output).start(open_topic(args.source), _options(args))
 
 
+def dashboards(spark: SparkSession, args: Arguments) -> Job:
+    """Keep both dashboards' tables, working off a backlog in arrival order."""
+    topics = open_topic(args.quote_topic), open_topic(args.bar_topic)
+    return Dashboards(spark, args.output).start(*topics, _options(args))
+
+
 def path(spark: SparkSession, args: Arguments) -> Job:
     """Run every stage from feed frames to one dashboard's tables."""
-    kind = next(kind for kind in KINDS if kind.name == args.kind)
-    return MarketPath(spark, kind, args.output).start(_frames(args), _options(args))
+    return MarketPath(spark, _KINDS[args.kind], args.output).start(_frames(args), _options(args))
 
 
 def log_monitor(spark: SparkSession, args: Arguments) -> Job:
@@ -134,13 +141,23 @@ def bar_quote_join(spark: SparkSession, args: Arguments) -> Job:
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild a daily quote archive from a raw topic, replacing the days that it covers."""
-    backfill_quotes(spark, open_topic(args.source), daily_quote_archive(args.archive))
+    """Rebuild symbols' days in a job's archive from its raw topic."""
+    arguments = (spark, open_topic(args.source), _KINDS[args.kind], _ARCHIVES[args.kind](args.archive))
+    if not args.gaps_only:
+        return relays.backfill(*arguments)
+    for symbol, day, missing in relays.fill_gaps(*arguments).orderBy("day", "symbol").toLocalIterator():
+        print(f"{day} {symbol!r}: {missing} messages were missing")
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite an archive to a new folder with fewer files."""
-    _ARCHIVES[args.kind](args.archive).compact_into(spark, args.into)
+    """Merge the small files of a job's archive in place."""
+    _ARCHIVES[args.kind](args.archive).compact(spark)
+
+
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders of an archive that compaction and backfill have replaced."""
+    for folder in _ARCHIVES[args.kind](args.archive).table(spark).unused_folders():
+        print(folder)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +170,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _options(args: Arguments) -> RunOptions:
-    return RunOptions(args.start, args.once, args.trigger_seconds, args.batch_limit)
+    return RunOptions(**{option.name: getattr(args, option.name) for option in fields(RunOptions)})
 
 
 def _frames(args: Arguments) -> FrameSource:
@@ -186,12 +203,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--start", choices=(EARLIEST, LATEST), help="of the first run")
         if "logs" in required:
             command.add_argument("--format", choices=("text", "parquet"), default="text")
-            command.add_argument("--record-prefix", default="20", help="how a record's first line starts")
+            command.add_argument("--record-prefix", default=RECORD_PREFIX, help="how a record's first line starts")
         if streams:
             command.set_defaults(start=EARLIEST)
             command.add_argument("--once", action="store_true", help="process what is there and end")
             command.add_argument("--trigger-seconds", type=float, help="time between batches")
-            command.add_argument("--batch-limit", type=int, help="files or messages per batch")
+            command.add_argument("--batch-limit", type=int, help="log files or Kafka messages per batch")
+            command.add_argument("--step-messages", type=int, help="messages per step, in arrival order")
+            command.add_argument("--drop-replayed", action="store_true", help="pass over messages already counted")
         return command
 
     command = add(ingest, "frames", "quote-topic", "bar-topic", "checkpoint")
@@ -202,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
         add(run, "source", "archive", "topic", "checkpoint")
     for run in (quote_board, bar_board, price_changes, dedup):
         add(run, "source", "output")
-    add(path, "frames", "output").add_argument("kind", choices=[kind.name for kind in KINDS])
+    add(path, "frames", "output").add_argument("kind", choices=_KINDS)
     command = add(log_monitor, "logs", "output")
     command.add_argument("--topic", default=QUOTES.raw_topic, help="whose offsets to tabulate")
     command.add_argument("--partition", default="0")
@@ -210,9 +229,13 @@ def _parser() -> argparse.ArgumentParser:
     add(alert_digest, "logs", "output")
     add(aggregate, "source", "output").add_argument("table", choices=_AGGREGATES)
     add(sessions, "source", "output").add_argument("--gap-seconds", type=int, default=60)
-    add(bar_quote_join, "bar-topic", "quote-topic", "output")
-    add(backfill, "source", "archive", streams=False)
-    add(compact, "archive", "into", streams=False).add_argument("kind", choices=_ARCHIVES)
+    for run in (dashboards, bar_quote_join):
+        add(run, "bar-topic", "quote-topic", "output")
+    command = add(backfill, "source", "archive", streams=False)
+    command.add_argument("kind", choices=_KINDS)
+    command.add_argument("--gaps-only", action="store_true", help="only the symbols' days that lack messages")
+    for run in (compact, unused):
+        add(run, "archive", streams=False).add_argument("kind", choices=_ARCHIVES)
     command = add(query, "data", streams=False)
     command.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     command.add_argument("--output")

@@ -2,9 +2,10 @@
 
 Spark's parsers stop at the end of the first value and overlook what follows. To see such
 leftovers, text is parsed inside brackets with a marker behind it: the marker is only found in its
-place if the text was exactly one value.
+place if the text was exactly one value. It is drawn at random, so that no text can forge it.
 """
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,7 @@ MALFORMED = "malformed"
 MEMBERS = "map<string,variant>"
 
 _UNPARSED = "_unparsed"
+_MARKER = f"m{uuid.uuid4().hex[:16]}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,11 +37,11 @@ def utf8_text(value: Column | str) -> Column:
 
 def json_value(text: Column, kind: str = "variant", path: str = "") -> Column:
     """The text, or its part at ``path``, as ``kind``; null unless all the text is one JSON value."""
-    bracketed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    bracketed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
     return _bind(
         bracketed,
         lambda items: F.when(
-            F.try_variant_get(items, "$[1]", "string") == "end",
+            F.try_variant_get(items, "$[1]", "string") == _MARKER,
             F.try_variant_get(items, f"$[0]{path}", kind),
         ),
     )
@@ -76,12 +78,12 @@ def parse_payload(text: Column, fields: Fields) -> Column:
     text is parsed once. Only text that the typed parser faults is parsed again, to learn whether
     the fault was a field's type or the syntax.
     """
-    bracketed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    schema = f"items array<struct<{ddl(fields)}>>, {_UNPARSED} string"
+    bracketed = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"{_MARKER} array<struct<{ddl(fields)}, {_MARKER} boolean>>, {_UNPARSED} string"
 
     def with_status(parsed: Column) -> Column:
-        body = F.get(parsed["items"], 0)
-        clean = parsed[_UNPARSED].isNull() & (F.size(parsed["items"]) == 2) & body.isNotNull()
+        body, behind = F.get(parsed[_MARKER], 0).dropFields(_MARKER), F.get(parsed[_MARKER], 1)
+        clean = parsed[_UNPARSED].isNull() & behind[_MARKER] & body.isNotNull()
         status = F.when(clean, OBJECT).otherwise(_bind(json_value(text), value_status))
         return _bind(
             status, lambda s: F.struct(s.alias("status"), F.when(s == OBJECT, body).alias("body"))

@@ -4,6 +4,7 @@ They start from ``minute_candles``, which leaves one row per symbol and minute.
 symbol's day therefore holds at most 1,440 rows, however often its bars were repeated.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -13,8 +14,9 @@ from marketlens.functions import market
 from marketlens.functions.clock import MINUTE, period_number, period_start, shifted, utc_day
 from marketlens.operators.bars import valid_bars
 from marketlens.operators.quotes import timed
-from marketlens.operators.running import with_position, with_trailing
+from marketlens.operators.running import RunningFigures, previous, with_position, with_trailing
 from marketlens.schemas import OHLCV
+from marketlens.session import materialize
 
 # Positions are counted in blocks of 2**14 minutes, about eleven days.
 _MINUTE_BLOCKS = (14,)
@@ -44,6 +46,39 @@ def gaps(candles: DataFrame) -> DataFrame:
     )
 
 
+def minute_grid(candles: DataFrame) -> DataFrame:
+    """Every symbol on one gap-free clock, from its first candle on, with ``stale_minutes``.
+
+    A UTC day's session runs from the first to the last candle of any symbol. A minute without a candle
+    repeats the last close, however old, and has no volume. Each candle spells out the minutes up to
+    its symbol's next one, so nothing is joined; the sessions, one row per day, go along as a literal.
+    """
+    clocked = materialize(_on_the_clock(candles))
+    bounds = clocked.groupBy(utc_day("minute")).agg(F.min("clock"), F.max("clock")).collect()
+    sessions = F.from_json(
+        F.lit(json.dumps([{"open": first, "close": last} for _, first, last in bounds])),
+        "array<struct<open: bigint, close: bigint>>",
+    )
+    backwards = RunningFigures(["symbol"], "_back", {"_next": previous(F.col("clock"))}, _MINUTE_BLOCKS)
+    until = F.coalesce(F.col("_next") - 1, F.lit(max((last for _, _, last in bounds), default=0)))
+    covered = F.filter(sessions, lambda session: (session["close"] >= F.col("clock")) & (session["open"] <= until))
+    minutes = F.sequence(F.greatest("clock", "_session.open"), F.least(until, F.col("_session.close")))
+    stale = F.col("_minute") - F.col("clock")
+    prices = [F.when(stale == 0, F.col(name)).otherwise(F.col("close_price")).alias(name) for name in list(OHLCV)[:4]]
+    return (
+        backwards.attach(clocked.withColumn("_back", -F.col("clock")))
+        .withColumn("_session", F.explode(covered))
+        .withColumn("_minute", F.explode(minutes))
+        .select(
+            "symbol",
+            F.timestamp_micros(F.col("_minute") * MINUTE).alias("minute"),
+            *prices,
+            F.when(stale == 0, F.col("volume")).otherwise(0.0).alias("volume"),
+            stale.alias("stale_minutes"),
+        )
+    )
+
+
 def resample(candles: DataFrame, widths: Sequence[int] = (5, 15, 60, 1440)) -> DataFrame:
     """Wider candles, aligned to UTC midnight, for each width in minutes that divides a day."""
     if any(width < 1 or 1440 % width for width in widths):

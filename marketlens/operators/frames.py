@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from marketlens.functions import documents
 from marketlens.functions.market import random_tag
 from marketlens.operators.columns import names_where, with_costly_column
+from marketlens.operators.running import RunningFigures, sum_so_far
 from marketlens.schemas import KINDS, QUOTES, MessageKind
 
 TYPE_KEY = "T"
 SYMBOL_KEY = "S"
 TIME_KEY = "t"
-# Arrival numbers set aside for each frame when all its messages are published.
-MESSAGES_PER_FRAME = 2**16
+MESSAGE_COUNT = {"messages": "bigint"}
 
 
 def unpack(frames: DataFrame, first_only: bool = False) -> DataFrame:
@@ -36,12 +36,16 @@ def unpack(frames: DataFrame, first_only: bool = False) -> DataFrame:
     return frames.select(*carried, F.posexplode(elements).alias("pos", "message"))
 
 
-def number_messages(messages: DataFrame) -> DataFrame:
-    """Give each message a ``seq`` of its own, in the order of frames and then of ``pos``."""
-    own = F.try_add(F.try_multiply("seq", F.lit(MESSAGES_PER_FRAME)), "pos")
-    fits = own.isNotNull() & (F.col("pos") < MESSAGES_PER_FRAME)
-    failure = F.raise_error(F.format_string("The messages of frame %d cannot be numbered.", "seq"))
-    return messages.withColumn("seq", F.when(fits, own).otherwise(failure))
+def number_messages(messages: DataFrame, carried: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Give each message a ``seq`` of its own, counting in the order of frames and then of ``pos``.
+
+    Also returns the ``MESSAGE_COUNT`` reached, from which later frames go on if it is ``carried``.
+    """
+    sizes = messages.groupBy("seq").agg((F.max("pos") + 1).cast("bigint").alias("size"))
+    counter = RunningFigures([], "seq", {"messages": sum_so_far(F.col("size"))})
+    starts = counter.attach(sizes, carried).select("seq", (F.col("messages") - F.col("size")).alias("first"))
+    numbered = messages.join(starts, "seq").withColumn("seq", F.col("first") + F.col("pos"))
+    return numbered.drop("first"), counter.closing(sizes, carried)
 
 
 def text_under(key: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import log_text
+from marketlens.functions.clock import SECOND, period_start
 from marketlens.functions.log_text import RECORD_PREFIX
 from marketlens.operators.columns import with_costly_column
 from marketlens.operators.running import LINE_NUMBERS, with_position
@@ -99,8 +100,8 @@ def of_kind(records: DataFrame, *kinds: str) -> DataFrame:
 
 
 def number_records(records: DataFrame) -> DataFrame:
-    """Add ``record_no``, which counts each file's records from 1."""
-    numbered = with_position(records, ["file"], "first_line", "record_no", LINE_NUMBERS)
+    """Add ``record_no``, which counts each file's records from 1. The records are assembled only once."""
+    numbered = with_position(materialize(records), ["file"], "first_line", "record_no", LINE_NUMBERS)
     return numbered.withColumn("record_no", F.col("record_no") + 1)
 
 
@@ -121,22 +122,22 @@ def with_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def alert_digests(records: DataFrame, seconds: int = 1, keep_open: str | None = None) -> DataFrame:
-    """The full texts of the errors, and of the warnings, of each window of log time as one text.
+def alert_digests(records: DataFrame, seconds: int = 1) -> DataFrame:
+    """The full texts of the errors, and of the warnings, of each window of log time as one text."""
+    return join_alerts(windowed_alerts(records, seconds))
 
-    Works on streams, where ``keep_open`` (such as ``"1 day"``) lets go of windows that much older
-    than the newest record, and of any record that is later still. By default none is let go.
-    """
-    alerts = with_headers(of_kind(records, log_text.ERROR, log_text.WARN))
-    alerts = alerts.filter(F.col("log_time").isNotNull())
-    if keep_open:
-        alerts = alerts.withWatermark("log_time", keep_open)
+
+def windowed_alerts(records: DataFrame, seconds: int) -> DataFrame:
+    """The errors and warnings that have a log time, with the ``window_start`` of that."""
+    alerts = with_headers(of_kind(records, log_text.ERROR, log_text.WARN)).filter(F.col("log_time").isNotNull())
+    return alerts.withColumn("window_start", period_start("log_time", seconds * SECOND))
+
+
+def join_alerts(alerts: DataFrame) -> DataFrame:
+    """Per window and kind, the number of ``records`` and their texts in order as one ``digest``."""
     in_order = F.struct(F.unix_micros("log_time"), "file", "first_line")
-    return (
-        alerts.groupBy(F.window("log_time", f"{seconds} seconds"), "kind")
-        .agg(F.count("*").alias("records"), _joined(in_order, "record").alias("digest"))
-        .select(F.col("window.start").alias("window_start"), "kind", "records", "digest")
-    )
+    windows = alerts.groupBy("window_start", "kind")
+    return windows.agg(F.count("*").alias("records"), _joined(in_order, "record").alias("digest"))
 
 
 def _joined(order: Column | str, text: str) -> Column:

@@ -9,6 +9,7 @@ from marketlens.functions.clock import event_time
 from marketlens.functions.market import bid_ask_spread, dqi, is_complete_quote, order_imbalance
 from marketlens.operators.columns import subtotals, summed_count, with_costly_column
 from marketlens.operators.running import RunningFigures, count_so_far, with_position
+from marketlens.session import materialize
 
 # The values that each chart draws against the quote's timestamp.
 CHARTS = {
@@ -48,7 +49,7 @@ def timed(rows: DataFrame) -> DataFrame:
 
 def series(quotes: DataFrame) -> DataFrame:
     """Complete quotes numbered in arrival order, across symbols and within their own."""
-    overall = with_position(complete_quotes(quotes))
+    overall = materialize(with_position(complete_quotes(quotes)))
     return with_position(overall, ["symbol"], name="symbol_position")
 
 

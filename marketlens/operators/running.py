@@ -1,41 +1,46 @@
 """Running figures in arrival order, for keys of any size.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, and a window without a key does so
-with the whole table. Here the order column is cut into blocks by its high bits instead:
+with the whole table. Here the order column is cut into blocks instead:
 
 1. every (key, block) is folded to one summary row, mostly before the shuffle;
-2. the summaries are accumulated by the same method, with wider blocks;
+2. the summaries are accumulated along each key;
 3. what the earlier blocks add up to enters each block as an extra first row, and an ordinary
    window runs inside the block.
 
-Since the order is unique within a key, a block of ``n`` bits holds at most ``2**n`` rows however
-skewed the keys or clustered the values. Nothing is sampled, joined or broadcast, and a retried
-task sees the same blocks. A stream continues from its last batch by passing that batch's closing
-values as the very first row of each key.
+Arrival numbers may be dense, sparse or clustered, so their blocks end at quantiles: each holds about
+an equal share of all rows, and a key has at most one summary per block. Line numbers and times have
+a known density, and are cut by their high bits without looking. Nothing is joined or broadcast, and
+a retried task sees the same blocks. A stream continues from its last batch by passing that batch's
+closing values as the very first row of each key.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 
-# Block widths in bits, innermost first. The outermost window covers the remaining bits. Many keys
-# share a block, so keyed blocks are wider: that keeps their summaries well below the rows in number.
-KEYED = (22, 21)
-UNKEYED = (18, 23)
-# Line numbers and times do not range over all 64 bits, so one level of blocks is enough: a key's
-# outermost window has a row per 65,536 lines, or per four and a half minutes.
+# A few blocks per task even out the tasks, since blocks are dealt to them by hash.
+BLOCKS_PER_PARTITION = 4
+# Block widths in bits, innermost first. The outermost window covers the remaining bits: a key has a
+# row there per 65,536 lines, or per four and a half minutes.
 LINE_NUMBERS = (16,)
 MICROSECONDS = (28,)
 
 _ORDER = "_order"
 _BLOCK = "_block"
+_PLACE = "_place"
 _SEED = "_seed"
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
 
+# Adds a block number that never falls as the order rises.
+Cutter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -78,10 +83,11 @@ def previous(value: Column) -> Figure:
 
 @dataclass(frozen=True)
 class RunningFigures:
-    """Named figures per key ``by``, along an integer ``order`` that is non-null and unique there.
+    """Named figures per key ``by``, along a numeric ``order`` that is non-null and unique there.
 
-    A null key is a group like any other. The input is read once for the summaries and once for the
-    rows, so persist or materialize it if it is costly to compute.
+    A null key is a group like any other. The input is read for the summaries and for the rows, and
+    without ``block_bits`` its order is read at once for the quantiles. So persist or materialize it if
+    it is costly to compute.
     """
 
     by: Sequence[str]
@@ -96,8 +102,9 @@ class RunningFigures:
         returns them.
         """
         before = {name for name, figure in self.figures.items() if figure.before}
-        bits = self.block_bits or (KEYED if self.by else UNKEYED)
-        return self._accumulate(self._terms(rows), before, bits, carried).drop(_ORDER)
+        terms = self._terms(rows)
+        cutters = [_by_high_bits(bits) for bits in self.block_bits] if self.block_bits else [_by_quantiles]
+        return self._accumulate(terms, before, cutters, carried).drop(_ORDER)
 
     def closing(self, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
         """One row per key with each figure folded over ``carried`` and all of ``rows``."""
@@ -108,7 +115,7 @@ class RunningFigures:
 
     def _terms(self, rows: DataFrame) -> DataFrame:
         values = {name: figure.value for name, figure in self.figures.items()}
-        return rows.withColumns({_ORDER: F.col(self.order).cast("bigint")} | values)
+        return rows.withColumns({_ORDER: F.col(self.order)} | values)
 
     def _summaries(self) -> list[Column]:
         def summary(name: str, fold: str) -> Column:
@@ -119,14 +126,14 @@ class RunningFigures:
         return [summary(name, figure.fold).alias(name) for name, figure in self.figures.items()]
 
     def _accumulate(
-        self, terms: DataFrame, before: set[str], bits: Sequence[int], carried: DataFrame | None
+        self, terms: DataFrame, before: set[str], cutters: Sequence[Cutter], carried: DataFrame | None
     ) -> DataFrame:
         keys, seeds = list(self.by), carried
-        if bits:
+        if cutters:
             keys.append(_BLOCK)
-            terms = terms.withColumn(_BLOCK, F.shiftright(_ORDER, bits[0]))
+            terms = cutters[0](terms)
             blocks = terms.groupBy(*keys).agg(*self._summaries()).withColumnRenamed(_BLOCK, _ORDER)
-            seeds = self._accumulate(blocks, set(self.figures), bits[1:], carried)
+            seeds = self._accumulate(blocks, set(self.figures), cutters[1:], carried)
             seeds = seeds.withColumnRenamed(_ORDER, _BLOCK)
 
         terms = terms.withColumn(_SEED, F.lit(False))
@@ -144,6 +151,19 @@ class RunningFigures:
         return terms.withColumns(folded).filter(~F.col(_SEED)).drop(_SEED, _BLOCK)
 
 
+def _by_high_bits(bits: int) -> Cutter:
+    return lambda terms: terms.withColumn(_BLOCK, F.shiftright(_ORDER, bits))
+
+
+def _by_quantiles(terms: DataFrame) -> DataFrame:
+    blocks = BLOCKS_PER_PARTITION * int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = terms.withColumn(_PLACE, F.col(_ORDER).cast("double"))
+    quantiles = placed.approxQuantile(_PLACE, [number / blocks for number in range(1, blocks)], 0.25 / blocks)
+    cuts = [-math.inf, *sorted(set(quantiles) or {0.0}), math.inf]
+    numbered = Bucketizer(splits=cuts, inputCol=_PLACE, outputCol=_BLOCK, handleInvalid="keep").transform(placed)
+    return numbered.withColumn(_BLOCK, F.col(_BLOCK).cast("bigint")).drop(_PLACE)
+
+
 def with_position(
     rows: DataFrame,
     by: Sequence[str] = (),

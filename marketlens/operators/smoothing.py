@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 from marketlens.operators.running import RunningFigures, count_so_far, max_so_far, min_so_far
+from marketlens.session import materialize
 
 # A chunk ends before weights have decayed by more than this, which keeps them clear of underflow.
 _SMALLEST_WEIGHT = 1e-100
@@ -40,7 +41,7 @@ def with_ema(rows: DataFrame, value: str = "close_price", span: int = 20) -> Dat
     offset = F.pmod(F.col("_count") - 1, F.lit(length))
     to_chunk_end = F.pow(1 - share, length - 1 - offset)
     weight = F.when(F.col("_count") == 1, 1.0).otherwise(share) * to_chunk_end
-    terms = (
+    terms = materialize(
         RunningFigures(["symbol"], "seq", figures)
         .attach(rows)
         .withColumns({"_chunk": F.col("_count") - offset, "_term": weight * F.col(value)})

@@ -72,6 +72,11 @@ def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.gaps(_candles(spark, data_dir))
 
 
+def bar_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All symbols on one gap-free minute clock, with the last close carried forward."""
+    return candles.minute_grid(_candles(spark, data_dir))
+
+
 def bar_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute, fifteen-minute, hourly and daily candles."""
     return candles.resample(_candles(spark, data_dir))

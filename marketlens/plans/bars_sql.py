@@ -75,6 +75,17 @@ SELECT symbol, minute + INTERVAL 1 MINUTE AS gap_start, next - INTERVAL 1 MINUTE
 FROM (SELECT *, lead(minute) OVER (PARTITION BY symbol, day ORDER BY minute) AS next FROM candles)
 WHERE missing_minutes > 0"""
 
+BAR_MINUTE_GRID = f"""
+WITH {CANDLES},
+clock AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS tick FROM candles GROUP BY day),
+grid AS (SELECT symbol, tick FROM (SELECT DISTINCT symbol FROM candles), clock)
+SELECT grid.symbol, tick AS minute,
+    if(tick = candles.minute, open_price, close_price) AS open_price,
+    if(tick = candles.minute, high_price, close_price) AS high_price,
+    if(tick = candles.minute, low_price, close_price) AS low_price, close_price,
+    if(tick = candles.minute, volume, 0) AS volume, date_diff('minute', candles.minute, tick) AS stale_minutes
+FROM grid ASOF JOIN candles ON grid.symbol = candles.symbol AND tick >= candles.minute"""
+
 BAR_RESAMPLE = f"""
 WITH {CANDLES}
 SELECT symbol, width_minutes, time_bucket(to_minutes(width_minutes), minute) AS period_start,

@@ -1,5 +1,8 @@
 """The streaming jobs, each run over a capture to its end and read back from its outputs."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from marketlens.sources.log_folder import LogFolder
 from marketlens.sources.topics import FolderTopic
 from marketlens.streaming.boards import BarBoard, QuoteBoard
 from marketlens.streaming.ingest import start_ingest
-from marketlens.streaming.job import ONCE, start_together
+from marketlens.streaming.job import ONCE, Job, start_together
 from marketlens.streaming.logs import LogMonitor
 from marketlens.streaming.paths import MarketPath
 from marketlens.streaming.trends import start_bar_analytics
@@ -60,6 +63,23 @@ def bar_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.messages().select("seq", "status", *BAR, *history)
 
 
+def dashboard_catchup_job(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+    """Relay both raw topics, then work off the processed ones in arrival order, a quarter at a time."""
+    folder = new_run_folder(spark, "dashboard-catchup")
+    quotes, bars = (MarketPath(spark, k, f"{folder}/{k.name}", raw=captured_topic(data_dir, k)) for k in KINDS)
+    start_together(lambda: quotes.start_relay(ONCE), lambda: bars.start_relay(ONCE)).wait()
+
+    def catch_up(path: MarketPath) -> Job:
+        limit = math.ceil(path.processed.read(spark).count() / steps)
+        return path.board.start(path.processed, replace(ONCE, step_messages=limit))
+
+    start_together(lambda: catch_up(quotes), lambda: catch_up(bars)).wait()
+    shown = union_all(p.board.messages_by_step().withColumn("kind", F.lit(p.kind.name)) for p in (quotes, bars))
+    accepted = F.col("status").isin("complete", "valid").alias("accepted")
+    batch_no = F.col("step").alias("batch_no")
+    return shown.select("kind", "seq", "symbol", batch_no, accepted, "position", "dqi", "max_volume")
+
+
 def feed_to_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole quote path; each quote as the dashboard saw it, and whether it is archived."""
     path = _run_path(spark, data_dir, QUOTES)

@@ -57,6 +57,19 @@ SELECT seq,
     position, max_volume, max_volume / 2 AS volume_axis_max
 FROM bars LEFT JOIN history USING (seq)"""
 
+DASHBOARD_CATCHUP_JOB = f"""
+WITH {quotes_from(TOPIC_QUOTES)}, {bars_from(TOPIC_BARS)},
+messages AS (
+    SELECT 'quote' AS kind, seq, symbol, is_complete AS accepted, NULL AS series, NULL AS volume FROM quotes
+    UNION ALL SELECT 'bar', seq, symbol, is_valid, symbol, volume FROM bars)
+SELECT kind, seq, symbol,
+    (row_number() OVER of_kind - 1) // ((count(*) OVER (PARTITION BY kind) + 3) // 4) AS batch_no, accepted,
+    CASE WHEN accepted THEN row_number() OVER of_series - 1 END AS position,
+    CASE WHEN kind = 'quote' THEN avg((NOT accepted)::INT) OVER of_kind END AS dqi,
+    CASE WHEN accepted THEN max(volume) OVER of_series END AS max_volume
+FROM messages
+WINDOW of_kind AS (PARTITION BY kind ORDER BY seq), of_series AS (PARTITION BY kind, series, accepted ORDER BY seq)"""
+
 FEED_TO_QUOTE_BOARD = f"""
 WITH {MESSAGES}, {quotes_from("(SELECT * FROM feed_quotes WHERE pos = 0)")}
 SELECT seq, symbol, timestamp, bid_price, ask_price, bid_ask_spread, order_imbalance, is_complete,

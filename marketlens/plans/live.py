@@ -83,7 +83,7 @@ def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.table.read()
 
 
-def _kept(aggregate: aggregates.LiveAggregate, rows: DataFrame) -> DataFrame:
+def _kept(aggregate: aggregates.LiveAggregate | aggregates.WindowedAggregate, rows: DataFrame) -> DataFrame:
     folder = new_run_folder(rows.sparkSession, "live-aggregate")
     aggregate.start(rows, folder, ONCE).wait()
     return aggregate.read(rows.sparkSession, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import quote_analytics, quotes, sketches
+from marketlens.operators import price_response, quote_analytics, quotes, sketches
 from marketlens.schemas import ENRICHED_QUOTE, QUOTE_MEASURES
 from marketlens.sources.captures import load
 
@@ -58,6 +58,11 @@ def quote_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_analytics.lateness(_ticks(spark, data_dir))
 
 
+def imbalance_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mid price moves in the seconds and minutes after a quote, by band of order imbalance."""
+    return price_response.by_imbalance(_ticks(spark, data_dir))
+
+
 def quote_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and minute: DQI, spread, imbalance and the closing bid and ask."""
     return quote_analytics.minute_summary(_ticks(spark, data_dir))

@@ -56,6 +56,27 @@ SELECT symbol, count(*) AS quotes, min(delay) AS min_delay_us, max(delay) AS max
     max(behind) AS max_behind_us
 FROM timed GROUP BY symbol"""
 
+IMBALANCE_PRICE_RESPONSE = f"""
+WITH {STORED_QUOTES},
+used AS (
+    SELECT seq, symbol, event_time, (ask_price + bid_price) / 2 AS mid,
+        (10 * ask_size::BIGINT // (ask_size::BIGINT + bid_size))::INT AS band,
+        max(event_time) OVER (PARTITION BY symbol, event_time::DATE) AS day_end
+    FROM quotes
+    WHERE symbol IS NOT NULL AND event_time IS NOT NULL AND ask_price >= bid_price AND bid_price > 0
+        AND ask_size > 0 AND bid_size > 0),
+mids AS (SELECT symbol, event_time, arg_max(mid, seq) AS later FROM used GROUP BY ALL),
+targets AS (
+    SELECT *, event_time + to_seconds(horizon_seconds) AS target
+    FROM (SELECT *, unnest([1, 10, 60, 300]) AS horizon_seconds FROM used)),
+moves AS (
+    SELECT targets.symbol, horizon_seconds, band, (later - mid) / mid * 10000 AS move
+    FROM targets ASOF JOIN mids ON targets.symbol = mids.symbol AND target >= mids.event_time
+    WHERE target <= day_end)
+SELECT symbol, horizon_seconds, band, count(*) AS quotes, count(*) FILTER (move > 0) AS ups,
+    count(*) FILTER (move < 0) AS downs, median(move) AS median_move_bps
+FROM moves GROUP BY ALL"""
+
 QUOTE_MINUTE_SUMMARY = f"""
 WITH {STORED_QUOTES}
 SELECT symbol, date_trunc('minute', event_time) AS minute, {QUALITY_COUNTS},

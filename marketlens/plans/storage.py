@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.clock import utc_day
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.schemas import ENRICHED_QUOTE, OHLCV, QUOTES
 from marketlens.session import materialize, new_run_folder
-from marketlens.sources.archive import bar_archive, daily_quote_archive, quote_archive
+from marketlens.sources.archive import bar_archive, quote_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import captured_topic, in_deliveries, load
 from marketlens.sources.topics import FolderTopic
-from marketlens.streaming.relays import backfill_quotes
+from marketlens.streaming.relays import backfill
 
 
 def quote_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def archive_symbol_slice(spark: SparkSession, data_dir: str, symbol: str = "ZORV
 
 def quote_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the quote archive from the raw topic, twice over; what it then holds per day."""
-    archive = daily_quote_archive(new_run_folder(spark, "quote-backfill"))
+    archive = quote_archive(new_run_folder(spark, "quote-backfill"))
     for _ in range(2):
-        backfill_quotes(spark, captured_topic(data_dir, QUOTES), archive)
+        backfill(spark, captured_topic(data_dir, QUOTES), QUOTES, archive)
     return (
         archive.read(spark)
-        .groupBy("symbol", "day")
+        .groupBy("symbol", utc_day("received_at").alias("day"))
         .agg(
             F.count("*").alias("quotes"),
             F.min("seq").alias("first_seq"),
@@ -49,16 +50,15 @@ def quote_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_archive_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Archive the bars in several appends and compact them; rows and files per symbol."""
-    folder = new_run_folder(spark, "bar-compaction")
-    scattered = bar_archive(f"{folder}/appended")
-    for delivery in in_deliveries(load(spark, data_dir, "minute_bars"), F.col("seq"), appends):
-        scattered.append(delivery)
-    compacted = scattered.compact_into(spark, f"{folder}/compacted")
+    """Archive the bars in several batches, as their job does, and compact in place; rows and files per symbol."""
+    archive = bar_archive(new_run_folder(spark, "bar-compaction"))
+    for batch_id, delivery in enumerate(in_deliveries(load(spark, data_dir, "minute_bars"), F.col("seq"), appends)):
+        archive.append_batch(delivery, batch_id)
+    before = archive.inventory(spark).select("symbol", F.col("files").alias("files_before"))
+    archive.compact(spark)
 
     contents = {"first_seq": F.min("seq"), "last_seq": F.max("seq"), "total_volume": F.sum("volume")}
-    before = scattered.inventory(spark).select("symbol", F.col("files").alias("files_before"))
-    after = compacted.inventory(spark, *(value.alias(name) for name, value in contents.items()))
+    after = archive.inventory(spark, *(value.alias(name) for name, value in contents.items()))
     return after.join(before, "symbol").select(
         "symbol", F.col("rows").alias("bars"), *contents, "files_before", F.col("files").alias("files_after")
     )

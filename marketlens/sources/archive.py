@@ -1,28 +1,29 @@
-"""Parquet archives of quotes or bars. Rows without a symbol have no place in them and are left out.
+"""Parquet archives of quotes or bars, separated by symbol. Rows without a symbol are left out.
 
-``SymbolArchive`` has one folder per symbol and is only appended to. ``DailyArchive`` is for history
-that gets rebuilt: a folder per symbol and day would mean millions of tiny files, so it groups each
-day's symbols into a few buckets.
+One archive serves the job that streams into it, compaction and backfill. Each of them writes new
+files first and then commits (see ``committed``), so none can lose or double a row by crashing.
 """
 
-from dataclasses import dataclass, replace
+import math
+from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import named
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
-from marketlens.session import cached, materialize, with_defaults
+from marketlens.session import cached, materialize
 from marketlens.sources import files
+from marketlens.sources.committed import CommittedTable, partition_value
 
 KEY = "symbol_key"
 ROWS_PER_FILE = 5_000_000
-# A small batch of many symbols costs by the file, not by the byte, so it should not be coalesced
-# into a single task.
-WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+# Notes in the commits: the job's last archived batch, and the highest seq that a backfill has seen.
+_LAST_BATCH, _BACKFILLED = "last_batch", "backfilled_through"
+_CELL = ["symbol", "day"]
 
 
 def symbol_key(symbol: Column) -> Column:
@@ -37,9 +38,9 @@ def symbol_key(symbol: Column) -> Column:
 
 @dataclass(frozen=True)
 class SymbolArchive:
-    """Rows of ``seq``, ``fields`` and ``received_at``, separated by symbol.
+    """Rows of ``seq``, ``fields`` and ``received_at``. One streaming job at most may feed an archive.
 
-    One archive is fed in one way: by ``append``, by ``appender`` or by ``append_batch``.
+    The driver handles lists of folders, as for any scan, and never rows.
     """
 
     path: str
@@ -52,112 +53,116 @@ class SymbolArchive:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All archived rows."""
-        return self._scan(spark).drop(KEY)
+        return self.table(spark).read().select(*self.columns)
 
     def read_symbol(self, spark: SparkSession, symbol: str) -> DataFrame:
-        """The rows of exactly one symbol. No other symbol's files are opened."""
-        is_wanted = (F.col(KEY) == symbol_key(F.lit(symbol))) & (F.col("symbol") == symbol)
-        return self._scan(spark).filter(is_wanted).drop(KEY)
+        """The rows of exactly one symbol. No other symbol's folders are even listed."""
+        table, key = self.table(spark), spark.range(1).select(symbol_key(F.lit(symbol))).first()[0]
+        return table.read(table.version().folders_of([key])).filter(F.col("symbol") == symbol).select(*self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add a table of rows."""
-        _write(self._arranged(rows), self.path, "append", KEY)
-
-    def appender(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds a stream of rows exactly once. Start it under ``WRITE_SETTINGS``."""
-        return self._arranged(rows).writeStream.partitionBy(KEY).format("parquet").option("path", self.path)
+        table = self.table(rows.sparkSession)
+        added = table.write(self._arranged(rows))
+        table.commit(table.version(), dict.fromkeys(added, False))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch in sub-folders of its own, which redoing the batch replaces."""
-        numbered = self._arranged(rows).withColumn("batch_id", F.lit(batch_id))
-        _write(numbered, self.path, "overwrite", KEY, "batch_id")
+        """Add a job's batch, unless it is there already. Rows that a backfill has brought are left out."""
+        table = self.table(rows.sparkSession)
+        seen = table.version()
+        if batch_id <= seen.notes.get(_LAST_BATCH, -1):
+            return
+        if _BACKFILLED in seen.notes:
+            rows = rows.filter(F.col("seq") > seen.notes[_BACKFILLED])
+        added = dict.fromkeys(table.write(self._arranged(rows)), False)
+        table.commit(seen, added, notes={_LAST_BATCH: batch_id}, still_holds=lambda now: now.notes == seen.notes)
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
-        """Fail if a job with a new checkpoint is pointed at an archive that holds rows.
+        """Fail if a job with a new checkpoint is pointed at an archive that a job has fed.
 
         Its batch ids would start over, and be taken for batches that are archived already.
         """
-        if not files.exists(spark, checkpoint) and not self.read(spark).isEmpty():
+        if not files.exists(spark, checkpoint) and _LAST_BATCH in self.table(spark).version().notes:
             raise ValueError(f"{self.path} holds rows that {checkpoint} knows nothing of.")
 
     def inventory(self, spark: SparkSession, *aggregates: Column) -> DataFrame:
         """Per symbol, its number of ``rows`` and of data ``files``, and any further aggregates."""
-        return _inventory(self._scan(spark), *aggregates)
+        return _inventory(self.table(spark).read(), "symbol", *aggregates)
 
-    def compact_into(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> "SymbolArchive":
-        """Write the same rows to a new archive, in files of roughly ``rows_per_file``.
+    def compact(self, spark: SparkSession, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Merge each symbol's small files in place, into files of roughly ``rows_per_file``.
 
-        No symbol ends up with more files than it had, and a busy one is dealt over many tasks.
-        This archive stays as it is, so readers can switch when they are ready.
+        Files that came out half full or more are never read again, and nor is a symbol with a single
+        small folder, so the work follows what was appended since the last time. No symbol ends up with
+        more files than it had, and a busy one is dealt over many tasks. The job may run meanwhile.
+        """
+        table = self.table(spark)
+        seen = table.version()
+        small = [folder for folder, is_full in seen.folders.items() if not is_full]
+        folder_counts = Counter(map(partition_value, small))
+        stock = _inventory(table.read(f for f in small if folder_counts[partition_value(f)] > 1), KEY).collect()
+        sizes = {key: rows for key, rows, count in stock if math.ceil(rows / rows_per_file) < count}
+        full = {key for key, rows, count in stock if 2 * rows >= rows_per_file}
+        old = [folder for folder in small if partition_value(folder) in sizes]
+        new = []
+        if old:
+            wanted = [(key, math.ceil(rows / rows_per_file)) for key, rows in sizes.items()]
+            # Twice as many tasks as full files makes it rare for two of those to share a task.
+            tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(sizes.values()) // rows_per_file)
+            rows = join_lookup(table.read(old), spark.createDataFrame(wanted, f"{KEY} string, files long"), [KEY])
+            dealt = rows.repartition(tasks, KEY, F.pmod(F.xxhash64("seq"), "files"))
+            new = table.write(dealt.sortWithinPartitions(KEY, "seq"))
+        already_full = [folder for folder in small if partition_value(folder) in full - sizes.keys()]
+        if old or already_full:
+            table.commit(seen, {f: partition_value(f) in full for f in new + already_full}, old + already_full)
+
+    def gaps(self, replay: DataFrame) -> DataFrame:
+        """``(symbol, day, missing)`` wherever the archive lacks rows of a replay. Days are those of arrival."""
+        archived = self.read(replay.sparkSession).select("seq")
+        lacking = _dated(named(replay)).select("seq", *_CELL).join(archived, "seq", "left_anti")
+        return lacking.groupBy(*_CELL).agg(F.count("*").alias("missing"))
+
+    def fill_gaps(self, replay: DataFrame) -> DataFrame:
+        """Replace only those symbols' days of a whole replay that lack rows; returns the ``gaps`` found."""
+        with cached(replay):
+            found = materialize(self.gaps(replay))
+            self.replace_days(join_lookup(_dated(replay), found.select(*_CELL), _CELL, "left_semi"))
+        return found
+
+    def replace_days(self, replay: DataFrame) -> None:
+        """Replace the symbols' days that a replay has rows for, and keep all other rows.
+
+        Only the folders that hold such a day are rewritten; other symbols' are not opened. The job takes
+        everything up to the replay's highest ``seq`` as archived from then on.
         """
-        scan = self._scan(spark)
-        stock = materialize(_inventory(scan))
-        wanted = F.least("files", F.ceil(F.col("rows") / rows_per_file)).alias("files")
-        # Twice as many tasks as full files makes it rare for two of those to share a task.
-        full_files = (stock.agg(F.sum("rows")).first()[0] or 0) // rows_per_file
-        tasks = max(spark.sparkContext.defaultParallelism, 2 * full_files)
-        dealt = (
-            join_lookup(scan, stock.select("symbol", wanted), ["symbol"])
-            .repartition(tasks, KEY, F.pmod(F.xxhash64("seq"), "files"))
-            .sortWithinPartitions(KEY, "seq")
-            .select(*self.columns, KEY)
-        )
-        _write(dealt, path, "errorifexists", KEY)
-        return replace(self, path=path)
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return files.read_table(spark, self.path, self.columns | {KEY: "string"})
+        table = self.table(replay.sparkSession)
+        seen = table.version()
+        with cached(_dated(self._keyed(replay))) as incoming:
+            newest = dict(incoming.groupBy(KEY).agg(F.max("seq")).collect())
+            if not newest:
+                return
+            nearby, cells = seen.folders_of(newest), incoming.select(*_CELL).distinct()
+            rows, old = incoming, []
+            if nearby:
+                stored = _dated(table.read(nearby))
+                hit = join_lookup(stored, cells, _CELL, "left_semi").select("folder").distinct()
+                old = [row.folder for row in hit.collect()]
+                others = join_lookup(_dated(table.read(old)), cells, _CELL, "left_anti")
+                rows = incoming.unionByName(others.drop("folder"))
+            added = dict.fromkeys(table.write(rows.hint("rebalance", KEY)), False)
+        through = max(*newest.values(), seen.notes.get(_BACKFILLED, -(2**63)))
+        table.commit(seen, added, old, {_BACKFILLED: through}, lambda now: now.folders_of(newest) == nearby)
+
+    def table(self, spark: SparkSession) -> CommittedTable:
+        """The files behind the archive."""
+        return CommittedTable(spark, self.path, self.columns | {KEY: "string"}, KEY)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return named(rows).select(*self.columns, symbol_key(F.col("symbol")).alias(KEY))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Gathers each symbol's rows for few files; adaptive execution splits the busy ones."""
-        return named(rows).select(*self.columns, symbol_key(F.col("symbol")).alias(KEY)).hint("rebalance", KEY)
-
-
-@dataclass(frozen=True)
-class DailyArchive:
-    """Rows of ``seq``, ``fields`` and ``received_at``, by UTC day of arrival and bucket of symbols.
-
-    Files are sorted by symbol. Keep the number of ``buckets`` the same over the archive's life.
-    """
-
-    path: str
-    fields: Fields
-    buckets: int = 16
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All archived rows, with their ``day``."""
-        return self._scan(spark).drop("bucket")
-
-    def read_symbol(self, spark: SparkSession, symbol: str) -> DataFrame:
-        """The rows of exactly one symbol, from its bucket alone."""
-        is_wanted = (F.col("bucket") == self._bucket(F.lit(symbol))) & (F.col("symbol") == symbol)
-        return self._scan(spark).filter(is_wanted).drop("bucket")
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the symbols' days that ``rows`` has rows for, and keep all others.
-
-        Only the buckets that those fall in are rewritten, with the other symbols they hold. They are
-        swapped once all new files are written, so a retried task still finds the old ones.
-        """
-        spark = rows.sparkSession
-        places = {"day": utc_day("received_at"), "bucket": self._bucket(F.col("symbol"))}
-        with cached(named(rows).withColumns(places).select(*self._layout())) as incoming:
-            rewritten = incoming
-            if files.exists(spark, self.path):
-                nearby = files.partitions_shared_with(incoming, self._scan(spark), *places)
-                replaced = incoming.select("symbol", "day").distinct()
-                rewritten = incoming.unionByName(join_lookup(nearby, replaced, replaced.columns, "left_anti"))
-            arranged = rewritten.hint("rebalance", *places).sortWithinPartitions(*places, "symbol", "seq")
-            _write(arranged, self.path, "overwrite", *places)
-
-    def _bucket(self, symbol: Column) -> Column:
-        return F.pmod(F.hash(symbol), F.lit(self.buckets))
-
-    def _layout(self) -> Fields:
-        return SEQ | self.fields | RECEIVED_AT | {"day": "date", "bucket": "int"}
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return files.read_table(spark, self.path, self._layout())
+        return self._keyed(rows).hint("rebalance", KEY)
 
 
 def quote_archive(path: str) -> SymbolArchive:
@@ -175,20 +180,13 @@ def trend_archive(path: str) -> SymbolArchive:
     return SymbolArchive(path, BAR | BAR_TRENDS)
 
 
-def daily_quote_archive(path: str) -> DailyArchive:
-    """The daily archive of enriched quotes at a path."""
-    return DailyArchive(path, ENRICHED_QUOTE)
-
-
-def _write(rows: DataFrame, path: str, mode: str, *partitions: str) -> None:
-    files.refuse_streaming_output(rows.sparkSession, path)
-    with with_defaults(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.mode(mode).options(**files.OWN_PARTITIONS_ONLY).partitionBy(*partitions).parquet(path)
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", utc_day("received_at"))
 
 
-def _inventory(scan: DataFrame, *aggregates: Column) -> DataFrame:
+def _inventory(scan: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return (
         scan.withColumn("file", F.input_file_name())
-        .groupBy("symbol")
+        .groupBy(key)
         .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), *aggregates)
     )

@@ -11,6 +11,7 @@ from marketlens.operators.candles import minute_candles
 from marketlens.schemas import BAR, OHLCV, SEQ
 from marketlens.session import materialize
 from marketlens.sources import files
+from marketlens.sources.committed import CommittedTable, Version, partition_value
 
 HISTORY = {"origin": "string"} | SEQ | BAR | {"position": "bigint"}
 CANDLES = (
@@ -39,7 +40,7 @@ class BarHistory:
 
 @dataclass(frozen=True)
 class CandleTable:
-    """One bar per symbol and minute, in one folder per UTC day.
+    """One bar per symbol and minute, split by UTC day. A merge takes effect at once or not at all.
 
     ``action`` tells how a row got its values: ``kept`` from the first load, or ``inserted`` or
     ``replaced`` by a merge.
@@ -49,11 +50,14 @@ class CandleTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table."""
-        return files.read_table(spark, self.path, CANDLES)
+        return self._table(spark).read().drop("folder")
 
     def create(self, bars: DataFrame) -> None:
         """Write the first load. Fails if the table exists."""
-        self._write(_dated_candles(bars).withColumn("action", F.lit("kept")), "errorifexists")
+        version = self._table(bars.sparkSession).version()
+        if version.commits:
+            raise ValueError(f"The table at {self.path} already exists.")
+        self._replace(version, [], _dated_candles(bars).withColumn("action", F.lit("kept")))
 
     def merge(self, bars: DataFrame) -> None:
         """Insert or replace by symbol and minute. Merging the same bars again changes nothing.
@@ -61,7 +65,10 @@ class CandleTable:
         Only the days that the bars fall on are read and rewritten.
         """
         incoming = materialize(_dated_candles(bars))
-        stored = files.partitions_shared_with(incoming, self.read(bars.sparkSession), "day")
+        days = [row[0] for row in incoming.select(F.col("day").cast("string")).distinct().collect()]
+        table = self._table(bars.sparkSession)
+        version = table.version()
+        stored = table.read(version.folders_of(days))
         key, values = ["symbol", "minute", "day"], F.struct("seq", *OHLCV)
         old, new, action = F.col("old"), F.col("new"), F.col("action")
         merged = stored.select(*key, values.alias("old"), "action").join(
@@ -73,12 +80,16 @@ class CandleTable:
             .otherwise("replaced")
         )
         winners = merged.select(*key, F.coalesce(new, old).alias("bar"), outcome.alias("action"))
-        # The days are swapped only once all new files are written, so retries still find the old.
-        self._write(winners.select(*key, "bar.*", "action"), "overwrite")
+        self._replace(version, days, winners.select(*key, "bar.*", "action"))
 
-    def _write(self, candles: DataFrame, mode: str) -> None:
-        writer = candles.select(*CANDLES).hint("rebalance", "day").write.mode(mode)
-        writer.options(**files.OWN_PARTITIONS_ONLY).partitionBy("day").parquet(self.path)
+    def _replace(self, seen: Version, days: list[str], candles: DataFrame) -> None:
+        table, old = self._table(candles.sparkSession), seen.folders_of(days)
+        new = table.write(candles.hint("rebalance", "day"))
+        touched = [partition_value(folder) for folder in new]
+        table.commit(seen, dict.fromkeys(new, True), old, still_holds=lambda now: now.folders_of(touched) == old)
+
+    def _table(self, spark: SparkSession) -> CommittedTable:
+        return CommittedTable(spark, self.path, CANDLES, "day")
 
 
 def _dated_candles(bars: DataFrame) -> DataFrame:

@@ -32,13 +32,13 @@ def table_path(folder: str, name: str) -> str:
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One captured table, read with its declared schema."""
     path = table_path(folder, name)
-    return _ready_to_parse(spark.read.schema(ddl(TABLES[name])).parquet(path), path, name)
+    return _ready_to_parse(spark.read.schema(ddl(TABLES[name])).parquet(path), name)
 
 
 def replay(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One captured table as a stream."""
     path = table_path(folder, name)
-    return _ready_to_parse(stream_files(spark, path, TABLES[name]), path, name)
+    return _ready_to_parse(stream_files(spark, path, TABLES[name]), name)
 
 
 def captured_topic(folder: str, kind: MessageKind) -> FolderTopic:
@@ -65,13 +65,12 @@ class FrameSource:
     def read(self, spark: SparkSession) -> DataFrame:
         """The frames captured so far."""
         frames = spark.read.format(self.file_format).schema(ddl(schemas.FRAME)).load(self.path)
-        return spread(frames, self.path, "seq")
+        return spread(frames, "seq")
 
-    def read_stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        """The frames so far and those to come, at most ``batch_limit`` files per batch."""
-        frames = stream_files(spark, self.path, schemas.FRAME, self.file_format, batch_limit)
-        return spread(frames, self.path, "seq")
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        """The frames so far and those to come. A batch takes all new files, since they may overlap in ``seq``."""
+        return spread(stream_files(spark, self.path, schemas.FRAME, self.file_format), "seq")
 
 
-def _ready_to_parse(rows: DataFrame, path: str, name: str) -> DataFrame:
-    return spread(rows, path, _RAW_TEXT_KEYS[name]) if name in _RAW_TEXT_KEYS else rows
+def _ready_to_parse(rows: DataFrame, name: str) -> DataFrame:
+    return spread(rows, _RAW_TEXT_KEYS[name]) if name in _RAW_TEXT_KEYS else rows

@@ -1,7 +1,8 @@
 """Paths on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.schemas import Fields, ddl
 
@@ -11,11 +12,8 @@ SINK_LOG = "_spark_metadata"
 # default. The second has an overwrite touch only the partitions that it has rows for.
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 OWN_PARTITIONS_ONLY = {"partitionOverwriteMode": "dynamic"}
-# In bytes. Spark does not cut files into smaller splits than the second by default.
-WORTH_SPREADING = 256 * 2**10
-SMALLEST_SPLIT = 4 * 2**20
-# A write that touches more partitions than this looks at the whole stored table instead.
-MOST_LISTED_PARTITIONS = 10_000
+# A read option: take the files of sub-folders too.
+NESTED = {"recursiveFileLookup": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +41,50 @@ def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[s
     return [found.getPath().getParent().getName() for found in system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    system, location = _open(spark, folder)
+    return sorted(found.getPath().getName() for found in system.listStatus(location)) if system.exists(location) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _open(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Have a small file appear whole, unless the path is taken; says whether it did."""
+    draft = hidden_beside(path)
+    system, location = _open(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return put_in_place(spark, draft, path)
+
+
+def hidden_beside(path: str) -> str:
+    """An unused path in the same folder, which readers of that folder pass over."""
+    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> bool:
+    """Rename a file or folder that this run wrote. If the path is taken, discard the draft and say no."""
+    system, location = _open(spark, path)
+    if not system.exists(location) and system.rename(_open(spark, draft)[1], location):
+        return True
+    remove_folder(spark, draft)
+    if not system.exists(location):
+        raise OSError(f"Could not rename {draft} to {path}.")
+    return False
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder. Callers may only pass folders that they wrote in this run."""
     system, location = _open(spark, path)
@@ -61,18 +103,11 @@ def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def read_table(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+def read_table(spark: SparkSession, path: str, fields: Fields, **options: str) -> DataFrame:
     """A Parquet table with a declared schema; empty if nothing has been written there yet."""
     if not exists(spark, path):
         return no_rows(spark, fields)
-    return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
-
-
-def partitions_shared_with(incoming: DataFrame, stored: DataFrame, *partitions: str) -> DataFrame:
-    """A stored table pruned to the partitions that ``incoming`` has rows for, unless those are very many."""
-    folder = F.concat_ws("/", *partitions)
-    folders = [row[0] for row in incoming.select(folder).distinct().take(MOST_LISTED_PARTITIONS + 1)]
-    return stored.filter(folder.isin(folders)) if len(folders) <= MOST_LISTED_PARTITIONS else stored
+    return spark.read.schema(ddl(fields)).options(**options).parquet(path).select(*fields)
 
 
 def stream_files(
@@ -96,17 +131,13 @@ def stream_files(
     return reader.schema(ddl(fields)).load(path)
 
 
-def spread(rows: DataFrame, path: str, key: str) -> DataFrame:
-    """Deal out raw text by ``key`` if the files at ``path`` are too few to keep all cores parsing.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out raw text by ``key`` so that all cores parse it, which takes far longer than reading it.
 
-    Compressed text can take far longer to parse than its size suggests. Once there is enough of it
-    for every core, the scan's own splits do the job and nothing is shuffled.
+    A table whose scan has a split for every core is left alone. A batch of a stream is a few files.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    system, location = _open(spark, path)
-    size = system.getContentSummary(location).getLength() if system.exists(location) else 0
-    return rows.repartition(cores, key) if WORTH_SPREADING <= size < cores * SMALLEST_SPLIT else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
 
 
 def remembered(rows: DataFrame, path: str) -> DataFrame:

@@ -4,14 +4,18 @@ Spark's file source reads a file once and never looks at it again. This source k
 byte position after the last complete line. Each batch is the bytes added since, cut into ranges
 that executors read side by side, so a large backlog in one file does not fall to one task.
 
-Files must be UTF-8 with LF or CRLF line ends, and may only grow. A line's ``line_no`` is the
-position of its first byte, from 1: that orders and identifies it without counting the lines before.
+Files must be UTF-8 with LF or CRLF line ends. A line's ``place`` is the position of its first byte,
+which orders a file's lines within a batch. A file is recognised by its first line. If that changes or
+the file shrinks, it was rotated or truncated, and is read from its start. If it turns up under another
+name that matches the pattern, reading goes on there where it had stopped.
 """
 
+import hashlib
 import io
 import json
 import os
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatch
 
@@ -22,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from marketlens.schemas import LOG_LINE, ddl
 from marketlens.shipping import shipped
 from marketlens.sources import files
 from marketlens.sources.topics import EARLIEST, skips_existing
 
 _LOOK_BACK_BYTES = 64 * 2**10
+_HEAD_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -55,7 +59,7 @@ class GrowingLogs:
             origin = noted.first().positions
         spark.dataSource.register(_LineSource)
         options = {"folder": self.path, "pattern": self.pattern, "split": self.bytes_per_task}
-        reader = spark.readStream.format(_LineSource.name()).schema(ddl(LOG_LINE))
+        reader = spark.readStream.format(_LineSource.name()).schema("file string, place bigint, line string")
         return reader.options(origin=origin, **options).load()
 
 
@@ -64,6 +68,7 @@ class _ByteRange(InputPartition):
     """Stands for the lines that begin in it."""
 
     file: str
+    head: str
     start: int
     end: int
 
@@ -72,60 +77,69 @@ class _LineReader(DataSourceStreamReader):
     def __init__(self, folder: str, pattern: str, split: int = 0, origin: str = "{}"):
         self.system, root = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
         self.root, self.pattern, self.split, self.origin = root.rstrip("/"), pattern, split, origin
-        self.line_ends: dict[tuple[str, int], int] = {}
+        self.marks: dict[tuple[str, int, int], list] = {}
 
     def initialOffset(self) -> dict:
         return json.loads(self.origin)
 
     def latestOffset(self) -> dict:
+        """Per file, the position after its last complete line and a digest of its first line."""
         listing = self.system.get_file_info(fs.FileSelector(self.root, allow_not_found=True, recursive=True))
-        sizes = sorted(
-            (found.path.removeprefix(f"{self.root}/"), found.size)
+        states = sorted(
+            (found.path.removeprefix(f"{self.root}/"), found.size, found.mtime_ns)
             for found in listing
             if found.is_file and fnmatch(found.base_name, self.pattern)
         )
-        # Only files whose size has changed are opened.
-        self.line_ends = {state: self.line_ends.get(state) or self._last_line_end(*state) for state in sizes}
-        return {file: end for (file, _), end in self.line_ends.items()}
+        # Only files that have changed are opened.
+        self.marks = {state: self.marks.get(state) or self._mark(*state[:2]) for state in states}
+        return {state[0]: mark for state, mark in self.marks.items() if mark[0]}
 
     def partitions(self, start: dict, end: dict) -> list[_ByteRange]:
+        def has_grown(file: str) -> bool:
+            return file in start and file in end and start[file][1] == end[file][1] and start[file][0] <= end[file][0]
+
+        moved_away = {head: position for file, (position, head) in start.items() if not has_grown(file)}
         ranges = []
-        for file, until in end.items():
-            since = start.get(file, 0)
-            if until < since:
-                raise ValueError(f"{file} shrank from {since} to {until} bytes; logs may only grow.")
-            ranges += [_ByteRange(file, at, min(at + self.split, until)) for at in range(since, until, self.split)]
-        return ranges or [_ByteRange("", 0, 0)]
+        for file, (until, head) in end.items():
+            since = start[file][0] if has_grown(file) else moved_away.get(head, 0)
+            for at in range(since if since <= until else 0, until, self.split):
+                ranges.append(_ByteRange(file, head, at, min(at + self.split, until)))
+        return ranges or [_ByteRange("", "", 0, 0)]
 
     def read(self, partition: _ByteRange) -> Iterator[pa.RecordBatch]:
-        if not partition.file:
-            return
-        with io.BufferedReader(self._open(partition.file)) as stream:
-            if partition.start:
-                # The line that is under way at the start belongs to the range before.
-                stream.seek(partition.start - 1)
-                stream.readline()
-            first = stream.tell()
-            if first >= partition.end:
-                return
-            data = stream.read(partition.end - first - 1) + stream.readline()
-        if first + len(data) < partition.end:
-            raise EOFError(f"{partition.file} ends before byte {partition.end}.")
+        first, data = self._whole_lines(partition) if partition.file else (0, b"")
         line_ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
-        starts = first + np.concatenate([[0], line_ends[:-1] + 1])
-        lines = data.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
-        yield pa.record_batch({"file": pa.repeat(partition.file, len(lines)), "line_no": starts + 1, "line": lines})
+        if len(line_ends):
+            places = first + np.concatenate([[0], line_ends[:-1] + 1])
+            lines = data.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
+            yield pa.record_batch({"file": pa.repeat(partition.file, len(lines)), "place": places, "line": lines})
+
+    def _whole_lines(self, wanted: _ByteRange) -> tuple[int, bytes]:
+        """The lines of a range and their position. A file that is gone or replaced by now has none."""
+        with suppress(FileNotFoundError), io.BufferedReader(self._open(wanted.file)) as stream:
+            if _digest_of_head(stream.read(_HEAD_BYTES)) == wanted.head and stream.seek(0, io.SEEK_END) > wanted.start:
+                stream.seek(max(wanted.start - 1, 0))
+                if wanted.start:
+                    # The line that is under way at the start belongs to the range before.
+                    stream.readline()
+                if (first := stream.tell()) < wanted.end:
+                    return first, stream.read(wanted.end - first - 1) + stream.readline()
+        return 0, b""
 
     def _open(self, file: str) -> pa.NativeFile:
         return self.system.open_input_file(f"{self.root}/{file}")
 
-    def _last_line_end(self, file: str, size: int) -> int:
-        with self._open(file) as stream:
-            for end in range(size, 0, -_LOOK_BACK_BYTES):
+    def _mark(self, file: str, size: int) -> list:
+        with suppress(FileNotFoundError), self._open(file) as stream:
+            for end in range(min(size, stream.size()), 0, -_LOOK_BACK_BYTES):
                 start = max(0, end - _LOOK_BACK_BYTES)
                 if (found := stream.read_at(end - start, start).rfind(b"\n")) >= 0:
-                    return start + found + 1
-        return 0
+                    return [start + found + 1, _digest_of_head(stream.read_at(_HEAD_BYTES, 0))]
+        return [0, ""]
+
+
+def _digest_of_head(head: bytes) -> str:
+    return hashlib.blake2b(head.partition(b"\n")[0], digest_size=8).hexdigest()
 
 
 @shipped

@@ -78,15 +78,17 @@ class PartitionedTable(_BatchFolders):
         """All rows so far."""
         return files.read_table(self.spark, self.path, self.fields)
 
+    def read_with_batch(self) -> DataFrame:
+        """All rows so far, each with the id of its batch."""
+        return files.read_table(self.spark, self.path, self.fields | {BATCH: "bigint"})
+
     def earlier_rows(self, batch_id: int, like: DataFrame) -> DataFrame:
         """What earlier batches wrote to the integer partitions that ``like`` has rows for."""
         if batch_id == 0:
             return files.no_rows(self.spark, self.fields)
-        wanted = like.select(self.partition).dropna().distinct().take(files.MOST_LISTED_PARTITIONS + 1)
-        folders = [f"{self.path}/{self.partition}={row[0]}" for row in wanted]
-        if len(folders) > files.MOST_LISTED_PARTITIONS:
-            folders = [self.path]
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        # Partitions are periods of time, so the calendar bounds their number.
+        wanted = {f"{self.partition}={row[0]}" for row in like.select(self.partition).dropna().distinct().collect()}
+        present = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path) if name in wanted]
         return self._load(present).filter(F.col(BATCH) < batch_id).select(*self.fields)
 
 

@@ -14,8 +14,6 @@ from marketlens.schemas import LOG_FILE, ddl
 from marketlens.sources import files
 from marketlens.sources.topics import EARLIEST, skips_existing
 
-_NESTED = {"recursiveFileLookup": "true"}
-
 
 @dataclass(frozen=True)
 class LogFolder:
@@ -28,7 +26,7 @@ class LogFolder:
         """One row ``(file, content, closed_at)`` per file."""
         if self.file_format != "text":
             return spark.read.format(self.file_format).schema(ddl(LOG_FILE)).load(self.path)
-        return self._as_files(spark.read.options(**_NESTED).text(self.path, wholetext=True))
+        return self._as_files(spark.read.options(**files.NESTED).text(self.path, wholetext=True))
 
     def read_stream(
         self,
@@ -43,7 +41,7 @@ class LogFolder:
         kept in the ``bookmark`` folder, so files that appear during a later pause are not skipped.
         """
         if self.file_format == "text":
-            options = _NESTED | {"wholetext": "true"}
+            options = files.NESTED | {"wholetext": "true"}
             texts = files.stream_files(
                 spark, self.path, {"value": "string"}, "text", batch_limit, **options
             )
@@ -51,7 +49,7 @@ class LogFolder:
         else:
             arriving = files.stream_files(spark, self.path, LOG_FILE, self.file_format, batch_limit)
         if not skips_existing(start, bookmark):
-            return files.spread(arriving, self.path, "file")
+            return files.spread(arriving, "file")
         skipped = files.remembered(self.read(spark).select("file"), bookmark)
         return arriving.join(skipped, "file", "left_anti")
 
@@ -61,7 +59,7 @@ class LogFolder:
         Spark reads a large file in splits. A line's place is its split's byte offset plus its rank
         in the split; the offset is doubled because a split may own one line more than it has bytes.
         """
-        lines = spark.read.options(**_NESTED).text(self.path).select(
+        lines = spark.read.options(**files.NESTED).text(self.path).select(
             self._file_name(spark).alias("file"),
             F.col("value").alias("line"),
             F.col("_metadata.file_block_start").alias("split"),

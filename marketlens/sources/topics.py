@@ -4,6 +4,7 @@ A message is ``(seq, value, received_at)``. ``seq`` is its arrival order. It tra
 payload from hop to hop, because parallel writers do not keep rows in order.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -39,8 +40,8 @@ class Topic(Source, Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """A bounded replay, from the earliest message to the newest."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send a table of messages, from the executors."""
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        """Send a table of messages, from the executors. A topic that can takes each ``label`` only once."""
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages, from the executors."""
@@ -48,9 +49,10 @@ class Topic(Source, Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. ``batch_limit`` counts files.
+    """A topic kept as Parquet files. Each send is written exactly once, and readers see it whole.
 
-    A streaming publisher writes exactly once, and readers see each of its batches whole. It must
+    The files of one send overlap in ``seq``, so a batch takes all new files whatever ``batch_limit``
+    says; ``RunOptions.step_messages`` cuts a backlog in arrival order. A streaming ``publisher`` must
     be the folder's only writer.
     """
 
@@ -58,7 +60,7 @@ class FolderTopic:
     name: str = ""
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return files.spread(files.read_table(spark, self.path, TOPIC_RECORD), self.path, "seq")
+        return files.spread(files.read_table(spark, self.path, TOPIC_RECORD, **files.NESTED), "seq")
 
     def read_stream(
         self,
@@ -67,15 +69,19 @@ class FolderTopic:
         bookmark: str | None = None,
         batch_limit: int | None = None,
     ) -> DataFrame:
-        records = files.stream_files(spark, self.path, TOPIC_RECORD, files_per_batch=batch_limit)
+        records = files.spread(files.stream_files(spark, self.path, TOPIC_RECORD, **files.NESTED), "seq")
         if not skips_existing(start, bookmark):
-            return files.spread(records, self.path, "seq")
+            return records
         newest = files.remembered(self.read(spark).agg(F.max("seq").alias("seq")), bookmark).first()
         return records if newest.seq is None else records.filter(F.col("seq") > newest.seq)
 
-    def publish(self, messages: DataFrame) -> None:
-        files.refuse_streaming_output(messages.sparkSession, self.path)
-        self._records(messages).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        spark, folder = messages.sparkSession, f"{self.path}/{label or uuid.uuid4().hex}"
+        files.refuse_streaming_output(spark, self.path)
+        if not files.exists(spark, folder):
+            draft = files.hidden_beside(folder)
+            self._records(messages).write.parquet(draft)
+            files.put_in_place(spark, draft, folder)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return self._records(messages).writeStream.format("parquet").option("path", self.path)
@@ -110,7 +116,7 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka(messages, self.name).write.format("kafka").options(**self._cluster()).save()
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:

@@ -1,34 +1,41 @@
 """Live tables that hold one current row per key of a streaming aggregate.
 
-Spark keeps the state and combines rows before they are shuffled, so a busy key costs no more than
-a quiet one. The order and the size of batches do not affect the result.
+Rows are combined before they are shuffled, so a busy key costs no more than a quiet one. The order
+and the size of batches do not affect the result. Aggregates per symbol keep their state in Spark.
+Windows of time would add to that state for ever, so those keep none; see ``WindowedAggregate``.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import market
-from marketlens.operators import bars, quotes
-from marketlens.operators.log_records import alert_digests
+from marketlens.functions.clock import HOUR, period_number
+from marketlens.operators import bars, log_records, quotes
+from marketlens.operators.columns import summed_count
 from marketlens.schemas import QUOTE, QUOTE_MEASURES, Fields
-from marketlens.sources.live import UpsertTable, latest_by
+from marketlens.sources.live import PartitionedTable, UpsertTable, latest_by
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
 _SYMBOL = {"symbol": "string"}
 _WINDOW = {"window_start": "timestamp"}
-_QUALITY = {"total_quotes": "bigint", "missing_quotes": "bigint", "dqi": "double"}
+_COUNTS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
 
 
 @dataclass(frozen=True)
 class LiveAggregate:
-    """An aggregation with its key and value columns. Each batch stores the rows that it changed."""
+    """An aggregation with its key and value columns. Each batch stores the rows that it changed.
+
+    ``shown`` makes the stored rows into those that a reader gets.
+    """
 
     aggregate: Callable[[DataFrame], DataFrame]
     key: Fields
     values: Fields
+    shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW) -> Job:
         """Keep the table under ``folder`` current over a stream of rows."""
@@ -38,15 +45,52 @@ class LiveAggregate:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The current rows of the table under ``folder``."""
-        return self._table(spark, folder).read()
+        return self.shown(self._table(spark, folder).read())
 
     def _table(self, spark: SparkSession, folder: str) -> UpsertTable:
         return UpsertTable(spark, f"{folder}/table", self.key | self.values, latest_by(*self.key))
 
 
+@dataclass(frozen=True)
+class WindowedAggregate:
+    """An aggregation over windows of time that never close, so that a row days late still counts.
+
+    Each batch appends its own ``partial`` rows of the windows it touches, by hour, and reads nothing.
+    ``merge`` combines the batches' rows when the table is read.
+    """
+
+    partial: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    stored: Fields
+
+    def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW) -> Job:
+        """Keep the table under ``folder`` current over a stream of rows."""
+        table = self._table(rows.sparkSession, folder)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            windows = self.partial(batch).withColumn("hour", period_number("window_start", HOUR))
+            table.append(windows.hint("rebalance", "hour"), batch_id)
+
+        return start_writers({"windows": rows.writeStream.foreachBatch(append)}, f"{folder}/checkpoint", options)
+
+    def read(self, spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
+        """The current rows of all windows, or of those from ``since`` on, for which earlier hours are not read."""
+        rows = self._table(spark, folder).read()
+        if since:
+            rows = rows.filter((F.col("hour") >= period_number(F.lit(since), HOUR)) & (F.col("window_start") >= since))
+        return self.merge(rows)
+
+    def _table(self, spark: SparkSession, folder: str) -> PartitionedTable:
+        return PartitionedTable(spark, f"{folder}/table", _WINDOW | self.stored | {"hour": "bigint"}, "hour")
+
+
 def overall_quality() -> LiveAggregate:
-    """Over quotes: the counts of all and of incomplete ones, and their DQI. They never reset."""
-    return LiveAggregate(quotes.quality, {}, _QUALITY)
+    """Over quotes: one row with the counts of all and of incomplete ones, and their DQI. They never reset."""
+
+    def one_row(stored: DataFrame) -> DataFrame:
+        return stored.agg(*map(summed_count, _COUNTS)).withColumn("dqi", market.dqi())
+
+    return LiveAggregate(quotes.quality, {}, _COUNTS | {"dqi": "double"}, one_row)
 
 
 def symbol_state() -> LiveAggregate:
@@ -82,32 +126,27 @@ def latest_quotes() -> LiveAggregate:
     return LiveAggregate(aggregate, _SYMBOL, values)
 
 
-def sliding_quality(
-    length: str = "5 minutes", step: str = "1 minute", keep_open: str | None = None
-) -> LiveAggregate:
-    """Over quotes: each symbol's DQI and mean spread in sliding windows of arrival time.
+def sliding_quality(length: str = "5 minutes", step: str = "1 minute") -> WindowedAggregate:
+    """Over quotes: each symbol's DQI and mean spread in sliding windows of arrival time."""
 
-    ``keep_open`` (such as ``"1 hour"``) bounds the state by closing windows that much older than
-    the newest arrival, at the price of ignoring rows that are later still. By default none closes.
-    """
+    def partial(rows: DataFrame) -> DataFrame:
+        spread_sum = F.sum(quotes.if_complete(market.bid_ask_spread())).alias("spread_sum")
+        windows = rows.groupBy("symbol", F.window("received_at", length, step))
+        return windows.agg(*quotes.quality_counts(), spread_sum).withColumn("window_start", F.col("window.start"))
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        if keep_open:
-            rows = rows.withWatermark("received_at", keep_open)
-        mean_spread = F.avg(quotes.if_complete(market.bid_ask_spread())).alias("mean_spread")
-        return (
-            rows.groupBy("symbol", F.window("received_at", length, step))
-            .agg(*quotes.quality_counts(), mean_spread)
-            .withColumns({"window_start": F.col("window.start"), "dqi": market.dqi()})
-        )
+    def merge(parts: DataFrame) -> DataFrame:
+        complete = F.sum(F.col("total_quotes") - F.col("missing_quotes"))
+        mean_spread = F.try_divide(F.sum("spread_sum"), complete).alias("mean_spread")
+        windows = parts.groupBy("symbol", "window_start").agg(*map(summed_count, _COUNTS), mean_spread)
+        return windows.select("symbol", "window_start", *_COUNTS, market.dqi().alias("dqi"), "mean_spread")
 
-    return LiveAggregate(aggregate, _SYMBOL | _WINDOW, _QUALITY | {"mean_spread": "double"})
+    return WindowedAggregate(partial, merge, _SYMBOL | _COUNTS | {"spread_sum": "double"})
 
 
-def alert_digest(seconds: int = 1, keep_open: str | None = None) -> LiveAggregate:
+def alert_digest(seconds: int = 1) -> WindowedAggregate:
     """Over log records: the errors, and the warnings, of each window of log time as one text."""
-    return LiveAggregate(
-        lambda records: alert_digests(records, seconds, keep_open),
-        _WINDOW | {"kind": "string"},
-        {"records": "bigint", "digest": "string"},
+    return WindowedAggregate(
+        lambda records: log_records.windowed_alerts(records, seconds),
+        log_records.join_alerts,
+        {"kind": "string", "log_time": "timestamp", "file": "string", "first_line": "bigint", "record": "string"},
     )

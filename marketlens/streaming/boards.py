@@ -1,7 +1,7 @@
 """The last hop: the tables behind the quote dashboard and the bar dashboard.
 
-Both number and count messages in arrival order: batch by batch, and by ``seq`` within a batch.
-What a batch hands to the next is a snapshot of its running figures. Keeping that in a table rather
+Both number and count messages in arrival order, step by step (see ``ordered``).
+What a step hands to the next is a snapshot of its running figures. Keeping that in a table rather
 than in keyed operator state lets one symbol's rows, or a count over all symbols, use every task.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import market
 from marketlens.functions.documents import MALFORMED, NOT_OBJECT, OBJECT
 from marketlens.operators import bars, payloads, quotes
+from marketlens.operators.columns import summed_count
 from marketlens.operators.running import (
     RunningFigures,
     count_so_far,
@@ -22,9 +23,10 @@ from marketlens.operators.running import (
     with_position,
 )
 from marketlens.schemas import BAR, QUOTE, QUOTE_MEASURES, SEQ, Fields
-from marketlens.sources.live import PartitionedTable, SnapshotTable
+from marketlens.sources.live import BATCH, PartitionedTable, SnapshotTable
 from marketlens.sources.topics import Topic
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
+from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_together
+from marketlens.streaming.ordered import start_in_order
 
 _STATUS = SEQ | {"status": "string"}
 _COUNTERS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
@@ -64,6 +66,10 @@ class _Board(ABC):
         """One row per message, whatever its status."""
         return self._messages.read()
 
+    def messages_by_step(self) -> DataFrame:
+        """``messages`` with the number of the ``step`` that took each in."""
+        return self._messages.read_with_batch().withColumnRenamed(BATCH, "step")
+
     def errors(self) -> DataFrame:
         """The payloads that are not JSON objects, with their original bytes."""
         return self._with_status(MALFORMED, NOT_OBJECT).select("seq", "status", "value")
@@ -81,7 +87,7 @@ class _Board(ABC):
             F.when(is_object, verdict).otherwise(F.col("payload_status")).alias("status"),
             F.when(~is_object, F.col("value")).alias("value"),
         )
-        return start_batches(checked, self._process, checkpoint, options)
+        return start_in_order(checked, self._process, checkpoint, options)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         figures, carried = self._figures(), self._state.before(batch_id)
@@ -117,8 +123,8 @@ class QuoteBoard(_Board):
         return self._with_status("incomplete").drop("status", "position", "value")
 
     def current_dqi(self) -> DataFrame:
-        """Both counters and the DQI after the latest batch."""
-        return self._state.read().withColumn("dqi", market.dqi())
+        """One row: both counters and the DQI after the latest step, which is null before any quote."""
+        return self._state.read().agg(*map(summed_count, _COUNTERS)).withColumn("dqi", market.dqi())
 
     def _figures(self) -> RunningFigures:
         status = F.col("status")
@@ -194,3 +200,17 @@ class BarBoard(_Board):
             "max_volume": F.when(is_valid, F.col("max_volume")),
         }
         return rows.withColumns(shown).withColumn("volume_axis_max", market.volume_axis_max())
+
+
+class Dashboards:
+    """Both boards under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.quotes = QuoteBoard(spark, f"{folder}/quotes")
+        self.bars = BarBoard(spark, f"{folder}/bars")
+
+    def start(self, quote_topic: Topic, bar_topic: Topic, options: RunOptions = FOLLOW) -> Job:
+        """Work off both topics' backlogs in steps of ``options.step_messages``, then follow them."""
+        return start_together(
+            lambda: self.quotes.start(quote_topic, options), lambda: self.bars.start(bar_topic, options)
+        )

@@ -1,20 +1,23 @@
 """Passing each quote on once, however late its copies come.
 
 Copies share their timestamp, so they fall in the same hour of event time. The output table is split
-by that hour and serves as the memory: a batch is checked against the hours it touches and no
-others. Operator state would have to hold every quote ever seen.
+by that hour and serves as the memory: a step is checked against the hours it touches and no others,
+and within them the files' statistics skip all but the minutes it touches. Operator state would have
+to hold every quote ever seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.clock import HOUR, event_time, period_number
+from marketlens.functions.clock import HOUR, MINUTE, event_time, period_number
+from marketlens.operators.columns import with_costly_column
 from marketlens.schemas import QUOTE, RECEIVED_AT, SEQ
 from marketlens.session import cached
 from marketlens.sources.live import PartitionedTable
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.job import FOLLOW, Job, RunOptions
+from marketlens.streaming.ordered import start_in_order
 
-_PASSED = SEQ | QUOTE | RECEIVED_AT | {"hour": "bigint"}
+_PASSED = SEQ | QUOTE | RECEIVED_AT | {"minute": "bigint", "hour": "bigint"}
 
 
 class QuoteDeduplicator:
@@ -29,12 +32,11 @@ class QuoteDeduplicator:
 
     def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
         """Follow a stream of decoded quotes."""
-        writer = quotes.writeStream.foreachBatch(self._process)
-        return start_writers({"batches": writer}, f"{self.folder}/checkpoint", options)
+        return start_in_order(quotes, self._process, f"{self.folder}/checkpoint", options)
 
     def read(self) -> DataFrame:
         """The quotes that have passed."""
-        return self._table.read().drop("hour")
+        return self._table.read().drop("minute", "hour")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         firsts = _first_copies(batch)
@@ -42,18 +44,20 @@ class QuoteDeduplicator:
             self._table.append(firsts.hint("rebalance", "hour"), batch_id)
             return
         with cached(firsts):
-            passed = self._table.earlier_rows(batch_id, like=firsts)
-            is_copy = [firsts["hour"] == passed["hour"], *(firsts[name].eqNullSafe(passed[name]) for name in QUOTE)]
+            minutes = [row.minute for row in firsts.select("minute").dropna().distinct().collect()]
+            passed = self._table.earlier_rows(batch_id, like=firsts).filter(F.col("minute").isin(minutes))
+            is_copy = [firsts["minute"] == passed["minute"], *(firsts[c].eqNullSafe(passed[c]) for c in QUOTE)]
             self._table.append(firsts.join(passed, is_copy, "left_anti").hint("rebalance", "hour"), batch_id)
 
 
 def _first_copies(quotes: DataFrame) -> DataFrame:
-    """The first of each set of copies, with its ``hour``, which is null if it cannot be identified."""
-    hour = F.when(F.col("symbol").isNotNull(), period_number(event_time(), HOUR))
+    """The first of each set of copies, with its minute and hour, or nulls if it cannot be identified."""
+    time = F.when(F.col("symbol").isNotNull(), event_time())
     kept_apart = F.when(F.col("hour").isNull(), F.col("seq"))
     return (
-        quotes.withColumn("hour", hour)
-        .groupBy(*QUOTE, "hour", kept_apart)
+        with_costly_column(quotes, "time", time)
+        .withColumns({"minute": period_number("time", MINUTE), "hour": period_number("time", HOUR)})
+        .groupBy(*QUOTE, "minute", "hour", kept_apart)
         .agg(F.min("seq").alias("seq"), F.min_by("received_at", "seq").alias("received_at"))
         .select(*_PASSED)
     )

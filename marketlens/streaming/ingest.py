@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import frames
 from marketlens.operators.subscriptions import keep_subscribed
 from marketlens.schemas import BARS, QUOTES
+from marketlens.session import cached
 from marketlens.sources.captures import FrameSource
+from marketlens.sources.live import AppendTable, SnapshotTable
 from marketlens.sources.topics import Topic
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.job import FOLLOW, Job, RunOptions
+from marketlens.streaming.ordered import job_id, start_in_order
 
 
 def start_ingest(
@@ -25,21 +28,24 @@ def start_ingest(
 
     A frame that is broken, or whose first message lacks a key or has another type, is written to
     the ``quarantine`` table if there is one. With ``watchlists``, only subscribed symbols are
-    published. With ``every_message``, so are the messages behind the first, each under a ``seq`` of
-    its own. A kind without a topic is passed over.
+    published. With ``every_message``, so are the messages behind the first, and all are numbered
+    anew from 0. A kind without a topic is passed over. Frames are parsed once for both topics.
     """
-    captured = source.read_stream(spark, options.batch_limit)
-    messages = frames.unpack(captured, first_only=not every_message)
-    if every_message:
-        messages = frames.number_messages(messages)
-    if watchlists is not None:
-        messages = keep_subscribed(frames.route(messages), watchlists)
-    writers = {
-        kind.name: topic.publisher(frames.raw_topic_messages(messages, kind))
-        for kind, topic in ((QUOTES, quote_topic), (BARS, bar_topic))
-        if topic is not None
-    }
-    if quarantine:
-        rejected = frames.rejects(captured).writeStream
-        writers["quarantine"] = rejected.format("parquet").option("path", quarantine)
-    return start_writers(writers, checkpoint, options)
+    arriving, job = source.read_stream(spark), job_id(spark, checkpoint)
+    numbered = SnapshotTable(spark, f"{checkpoint}/numbered", frames.MESSAGE_COUNT)
+    rejected = quarantine and AppendTable(spark, quarantine, dict(frames.rejects(arriving).dtypes))
+
+    def publish(captured: DataFrame, step: int) -> None:
+        with cached(frames.unpack(captured, first_only=not every_message)) as messages:
+            if every_message:
+                messages, count = frames.number_messages(messages, numbered.before(step))
+                numbered.replace(count, step)
+            if watchlists is not None:
+                messages = keep_subscribed(frames.route(messages), watchlists)
+            for kind, topic in ((QUOTES, quote_topic), (BARS, bar_topic)):
+                if topic is not None:
+                    topic.publish(frames.raw_topic_messages(messages, kind), f"{job}-{step}")
+        if rejected:
+            rejected.append(frames.rejects(captured), step)
+
+    return start_in_order(arriving, publish, checkpoint, options)

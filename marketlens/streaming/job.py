@@ -19,13 +19,17 @@ class RunOptions:
     start            where its very first run begins: ``earliest`` or ``latest``
     once             process what is there and end, rather than follow the input
     trigger_seconds  the time between batches; by default each starts when the last has ended
-    batch_limit      the most files, or Kafka messages, per batch
+    batch_limit      the most log files, or Kafka messages, that are fetched per batch
+    step_messages    the most messages that a job which follows arrival order takes in at once
+    drop_replayed    such a job passes over messages that are behind it, rather than fail
     """
 
     start: str = EARLIEST
     once: bool = False
     trigger_seconds: float | None = None
     batch_limit: int | None = None
+    step_messages: int | None = None
+    drop_replayed: bool = False
 
     def follow(self, spark: SparkSession, source: Source, checkpoint: str) -> DataFrame:
         """The source as a stream."""

@@ -9,14 +9,18 @@ from marketlens.functions.log_text import ERROR, PROGRESS, RECORD_PREFIX, WARN
 from marketlens.operators import progress
 from marketlens.operators.log_records import assemble_records, classify, of_kind, split_records
 from marketlens.operators.progress import RECORD_KEY
+from marketlens.operators.running import RunningFigures, count_so_far
 from marketlens.schemas import LOG_LINE, QUOTES
 from marketlens.session import cached
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.live import AppendTable, SnapshotTable
 from marketlens.sources.log_folder import LogFolder
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches, start_writers
+from marketlens.streaming.ordered import OutOfOrder
 
 _RECORD = RECORD_KEY | {"record": "string"}
+# Lines are counted in blocks of 2**24 bytes.
+_BYTE_BLOCKS = (24,)
 
 
 class RecordAssembler:
@@ -30,40 +34,67 @@ class RecordAssembler:
     def __init__(
         self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame, int], None] | None = None
     ):
-        self.folder = folder
+        self.spark, self.folder = spark, folder
         self.records = AppendTable(spark, f"{folder}/records", RECORD_KEY | {"kind": "string"} | _RECORD)
         self._deliver = deliver or self.records.append
         self._open = SnapshotTable(spark, f"{folder}/open", _RECORD)
 
     def start(self, lines: DataFrame, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX) -> Job:
-        """Follow a stream of ``(file, line_no, line)``."""
+        """Follow a stream of ``(file, line_no, line)``. A line behind one that was taken is an error."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            waiting = self._open.before(batch_id).toDF(*LOG_LINE)
-            with cached(assemble_records(batch.unionByName(waiting), prefix)) as records:
-                last = F.max_by(F.struct("first_line", "record"), "first_line").alias("last")
-                self._open.replace(records.groupBy("file").agg(last).select("file", "last.*"), batch_id)
-                still_open = self._open.before(batch_id + 1)
-                self._deliver(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id)
+            if batch_id:
+                firsts = batch.groupBy("file").agg(F.min("line_no").alias("line_no"))
+                for file, line_no, _ in firsts.join(self._taken(batch_id), "file").filter("line_no <= taken").take(1):
+                    raise OutOfOrder(f"Line {line_no} of {file} arrived after later lines had been assembled.")
+            self._assemble(batch, batch_id, prefix)
 
-        writer = lines.select(*LOG_LINE).writeStream.foreachBatch(process)
-        return start_writers({"batches": writer}, f"{self.folder}/checkpoint", options)
+        return start_batches(lines.select(*LOG_LINE), process, f"{self.folder}/checkpoint", options)
 
-    def flush(self) -> None:
-        """Emit each file's last record. Call this when the input has ended and the job with it.
+    def follow(self, logs: GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX) -> Job:
+        """Follow growing files, showing each one's newest record after every read.
 
-        The records take the place of the next batch. Should the logs grow after all, that batch
-        replaces them, and each still comes out once and whole.
+        Lines count from the first that is read, and on through rotations, so a record's key stays unique.
         """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            counter = RunningFigures(["file"], "place", {"taken": count_so_far()}, _BYTE_BLOCKS)
+            lines = counter.attach(batch, self._taken(batch_id)).select("file", F.col("taken").alias("line_no"), "line")
+            self._assemble(lines, batch_id, prefix)
+            self._show_open(batch_id)
+
+        checkpoint = f"{self.folder}/checkpoint"
+        return start_batches(options.follow(self.spark, logs, checkpoint), process, checkpoint, options)
+
+    def flush(self) -> None:
+        """Emit each file's last record. Call this when a stream of lines has ended and its job with it."""
         for last in self._open.finished_batches()[-1:]:
-            self._deliver(classify(self._open.before(last + 1)), last + 1)
+            self._show_open(last)
+
+    def _assemble(self, lines: DataFrame, batch_id: int, prefix: str) -> None:
+        waiting = self._open.before(batch_id).toDF(*LOG_LINE)
+        with cached(assemble_records(lines.unionByName(waiting), prefix)) as records:
+            last = F.max_by(F.struct("first_line", "record"), "first_line").alias("last")
+            self._open.replace(records.groupBy("file").agg(last).select("file", "last.*"), batch_id)
+            still_open = self._open.before(batch_id + 1)
+            self._deliver(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id)
+
+    def _show_open(self, batch_id: int) -> None:
+        """The open records stand in for the next batch, which replaces them. So each comes out once."""
+        self._deliver(classify(self._open.before(batch_id + 1)), batch_id + 1)
+
+    def _taken(self, batch_id: int) -> DataFrame:
+        """Per file, the number of the last line that earlier batches have ``taken``."""
+        last_line = F.col("first_line") + F.regexp_count("record", F.lit("\n"))
+        return self._open.before(batch_id).select("file", last_line.alias("taken"))
 
 
 class LogMonitor:
     """Live tables of batch metrics, source metrics, errors and warnings, under one folder.
 
     All log text is taken exactly once, across restarts too. A broken report adds no row. The
-    source table shows the offsets of one ``topic`` and ``partition``.
+    source table shows the offsets of one ``topic`` and ``partition``. A growing file's newest record
+    is shown as far as it is written, and its rows are replaced as it grows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = QUOTES.raw_topic, partition: str = "0"):
@@ -78,17 +109,13 @@ class LogMonitor:
         self, logs: LogFolder | GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX
     ) -> Job:
         """Pick up rolled files as they appear, or lines as they are added to growing ones."""
+        if isinstance(logs, GrowingLogs):
+            return self._assembler.follow(logs, options, prefix)
         checkpoint = f"{self.folder}/checkpoint"
         arriving = options.follow(self.spark, logs, checkpoint)
-        if isinstance(logs, GrowingLogs):
-            return self._assembler.start(arriving, options, prefix)
         writer = split_records(arriving, prefix).writeStream.foreachBatch(self._tabulate)
         return start_writers({"batches": writer}, checkpoint, options)
 
-    def flush(self) -> None:
-        """Take in the last record of each growing log. Call this once the job has stopped."""
-        self._assembler.flush()
-
     def _tabulate(self, records: DataFrame, batch_id: int) -> None:
         parsed = progress.with_report(of_kind(records, PROGRESS, ERROR, WARN))
         alert_text = F.when(F.col("kind") != PROGRESS, F.col("record"))

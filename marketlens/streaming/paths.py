@@ -40,8 +40,7 @@ class MarketPath:
 
     def start(self, frames: FrameSource, options: RunOptions = FOLLOW) -> Job:
         """Start all stages. With ``options.once``, each runs to its end before the next starts."""
-        # Later stages take whole batches of the stage before, which keeps them in arrival order.
-        onward = replace(options, start=EARLIEST, batch_limit=None)
+        onward = replace(options, start=EARLIEST)
 
         def feeding(job: Job) -> Job:
             if options.once:

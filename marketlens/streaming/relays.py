@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
-from marketlens.session import with_defaults
-from marketlens.sources.archive import WRITE_SETTINGS, DailyArchive, SymbolArchive
+from marketlens.schemas import BARS, QUOTES, MessageKind
+from marketlens.sources.archive import SymbolArchive
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
@@ -24,7 +24,7 @@ def start_quote_relay(
 ) -> Job:
     """Decode raw quotes, add spread and order imbalance, archive them and republish them."""
     archive.require_checkpoint(spark, checkpoint)
-    quotes = enrich(payloads.decode_quotes(options.follow(spark, source, checkpoint)))
+    quotes = archived_form(options.follow(spark, source, checkpoint), QUOTES)
     return _fan_out(quotes, archive, processed, checkpoint, options)
 
 
@@ -38,13 +38,23 @@ def start_bar_relay(
 ) -> Job:
     """Decode raw bars, archive them and republish them."""
     archive.require_checkpoint(spark, checkpoint)
-    bars = payloads.decode_bars(options.follow(spark, source, checkpoint))
+    bars = archived_form(options.follow(spark, source, checkpoint), BARS)
     return _fan_out(bars, archive, processed, checkpoint, options)
 
 
-def backfill_quotes(spark: SparkSession, source: Topic, archive: DailyArchive) -> None:
+def archived_form(records: DataFrame, kind: MessageKind) -> DataFrame:
+    """Records of a raw topic as the relay of their kind archives them."""
+    return enrich(payloads.decode_quotes(records)) if kind is QUOTES else payloads.decode_bars(records)
+
+
+def backfill(spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive) -> None:
     """Replay the raw topic to its end and replace the symbols' days it covers. Safe to repeat."""
-    archive.replace_days(enrich(payloads.decode_quotes(source.read(spark))))
+    archive.replace_days(archived_form(source.read(spark), kind))
+
+
+def fill_gaps(spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive) -> DataFrame:
+    """Backfill only the symbols' days that lack messages of the raw topic, and report which those were."""
+    return archive.fill_gaps(archived_form(source.read(spark), kind))
 
 
 def _fan_out(
@@ -52,8 +62,7 @@ def _fan_out(
 ) -> Job:
     """Two queries side by side: a slow archive does not hold up the dashboard."""
     writers = {
-        "archive": archive.appender(rows),
+        "archive": rows.writeStream.foreachBatch(archive.append_batch),
         "topic": topic.publisher(payloads.encode(rows, archive.fields)),
     }
-    with with_defaults(rows.sparkSession, WRITE_SETTINGS):
-        return start_writers(writers, checkpoint, options)
+    return start_writers(writers, checkpoint, options)

@@ -1,7 +1,7 @@
 """Running VWAP and percentage change on the bar stream.
 
-Bars count as they arrive: batch by batch, and by ``seq`` within a batch. Each symbol's sums and
-last close are carried from one batch to the next in a snapshot table.
+Bars count in arrival order, step by step (see ``ordered``). Each symbol's sums and last close are
+carried from one step to the next in a snapshot table.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,8 @@ from marketlens.session import cached
 from marketlens.sources.archive import SymbolArchive
 from marketlens.sources.live import AppendTable, SnapshotTable
 from marketlens.sources.topics import Topic
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
+from marketlens.streaming.job import FOLLOW, Job, RunOptions
+from marketlens.streaming.ordered import job_id, start_in_order
 
 _STATE = {
     "symbol": "string",
@@ -40,14 +41,15 @@ def start_bar_analytics(
 ) -> Job:
     """Extend valid bars by VWAP and percentage change, archive them once and republish them.
 
-    A batch that is redone may be sent to the topic again, under the same ``seq``.
+    A step that is redone may be sent to a Kafka topic again, under the same ``seq``.
     """
     archive.require_checkpoint(spark, checkpoint)
+    job = job_id(spark, checkpoint)
 
     def deliver(extended: DataFrame, batch_id: int) -> None:
         with cached(extended):
             archive.append_batch(extended, batch_id)
-            processed.publish(payloads.encode(extended, archive.fields))
+            processed.publish(payloads.encode(extended, archive.fields), f"{job}-{batch_id}")
 
     return _start_trends(spark, source, deliver, checkpoint, options)
 
@@ -80,4 +82,4 @@ def _start_trends(
         state.replace(trend_figures().closing(bars, carried), batch_id)
 
     bars = valid_bars(payloads.decode_bars(options.follow(spark, source, checkpoint)))
-    return start_batches(bars, process, checkpoint, options)
+    return start_in_order(bars, process, checkpoint, options)

@@ -7,6 +7,7 @@ from marketlens.sources.archive import bar_archive
 from marketlens.sources.captures import table_path
 from marketlens.streaming import aggregates
 from marketlens.streaming.boards import BarBoard
+from marketlens.streaming.logs import LogMonitor
 from tests.support import assert_same_rows, run_sql
 
 
@@ -21,13 +22,24 @@ def test_bars_travel_from_frames_to_the_board_command_by_command(spark, run, awk
     run(f"ingest --frames {frames} --quote-topic {out}/q --bar-topic {out}/b --checkpoint {out}/1 --once")
     run(f"bars --source {out}/b --archive {out}/archive --topic {out}/shown --checkpoint {out}/2 --once")
     run(f"bar-board --source {out}/shown --output {out}/board --once")
-    run(f"compact bar --archive {out}/archive --into {out}/compacted")
+    run(f"compact bar --archive {out}/archive")
+    run(f"backfill bar --source {out}/b --archive {out}/archive --gaps-only")
 
-    archived = bar_archive(f"{out}/compacted").read(spark).groupBy("symbol").count()
+    archived = bar_archive(f"{out}/archive").read(spark).groupBy("symbol").count()
     state = BarBoard(spark, f"{out}/board").symbols().join(archived.toDF("symbol", "archived_bars"), "symbol")
     assert_same_rows(state, run_sql(jobs_sql.FEED_TO_BAR_BOARD, awkward_capture))
 
 
+def test_the_log_monitor_shows_a_growing_logs_last_record(spark, run, tmp_path):
+    # A made-up log that ends in a stack trace.
+    (tmp_path / "job.log").write_text("2024 INFO up\n2024 ERROR down\n\tat a.b\n")
+
+    run(f"log-monitor --logs {tmp_path} --growing *.log --output {tmp_path}/out --once")
+
+    errors = LogMonitor(spark, f"{tmp_path}/out").errors.read()
+    assert_same_rows(errors, [{"file": "job.log", "first_line": 2, "record": "2024 ERROR down\n\tat a.b"}])
+
+
 def test_an_aggregate_is_kept_over_a_topic(spark, run, awkward_capture, tmp_path):
     run(f"aggregate vwap --source {table_path(awkward_capture, 'bar_topic')} --output {tmp_path} --once")
 

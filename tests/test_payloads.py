@@ -32,6 +32,9 @@ def test_decoding_and_triage_agree_on_what_is_an_object(spark):
         b'{"symbol": "A"} and more': "malformed",
         b'{"symbol": "A"}, {"symbol": "B"}': "malformed",
         b'{"symbol": "A"}]}': "malformed",
+        b'{"symbol":"A"},"end"': "malformed",
+        b'{"symbol":"A"},null]} x': "malformed",
+        b'{"symbol":"A"},{}],"items":[{"symbol":"A"}': "malformed",
         b"{'symbol': 'A'}": "malformed",
         b'{"symbol": "A", "ask_price": NaN}': "malformed",
         b'{"symbol": "\xff"}': "malformed",

@@ -52,7 +52,7 @@ def test_log_text_is_scanned_and_shuffled_by_block_once(spark, awkward_capture,
     assert (final.count("FileScan"), final.count("ReusedExchange")) == (1, 1)
 
 
-def test_running_figures_scan_twice_however_many_levels_of_blocks(spark, awkward_capture, plan_of):
+def test_running_figures_scan_once_for_summaries_and_once_for_rows(spark, awkward_capture, plan_of):
     running = quotes.running_dqi_by_symbol(spark, awkward_capture)
 
     running.collect()
@@ -60,14 +60,20 @@ def test_running_figures_scan_twice_however_many_levels_of_blocks(spark, awkward
     assert plan_of(running).partition("== Initial Plan ==")[0].count("FileScan") == 2
 
 
+@pytest.mark.parametrize("query", [bars.close_ema, logs.log_records])
+def test_costly_inputs_of_running_figures_are_not_computed_again(spark, awkward_capture, plan_of, query):
+    assert "FileScan" not in plan_of(query(spark, awkward_capture))
+
+
 def test_top_movers_are_limited_before_the_shuffle(spark, awkward_capture, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(bars.daily_top_movers(spark, awkward_capture)))
 
 
+@pytest.mark.parametrize("seq", ["id", "id * 10000", "id * 100000000000", "id * id * id + sign(id) * 1e17"])
 @pytest.mark.parametrize("by", [[], ["symbol"]])
-def test_one_symbols_running_dqi_is_spread_over_tasks(spark, by):
-    hot = spark.range(0, 4 * 10**8, 10**4).select(
-        F.col("id").alias("seq"),
+def test_one_symbols_running_dqi_is_spread_over_tasks_however_seq_is_spaced(spark, by, seq):
+    hot = spark.range(40_000).select(
+        F.expr(seq).cast("bigint").alias("seq"),
         *(F.lit("x").alias(name) for name in ("symbol", "timestamp")),
         *(F.lit(1).alias(f"{side}_{part}") for side in ("ask", "bid") for part in ("price", "size")),
     )

@@ -5,14 +5,17 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich, named
 from marketlens.plans import storage
-from marketlens.schemas import BAR, QUOTE
-from marketlens.sources import live, topics
-from marketlens.sources.archive import DailyArchive, bar_archive, quote_archive
+from marketlens.schemas import BAR, BARS, QUOTE
+from marketlens.sources import committed, live, topics
+from marketlens.sources.archive import bar_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import load
-from marketlens.streaming.job import ONCE, start_writers
+from marketlens.streaming.job import ONCE
+from marketlens.streaming.paths import MarketPath
+from marketlens.streaming.relays import fill_gaps
 from tests.support import OPENING, assert_same_rows, bars_table, feed_time, rows_of, table, values_of
 
 COUNTS = {"key": "string", "count": "bigint"}
@@ -30,29 +33,29 @@ def test_every_symbol_reads_back_exactly_from_its_own_folder(spark, tmp_path):
     archive.append(rows)
 
     assert_same_rows(archive.read(spark), named(rows))
-    folders = {folder.name.lower() for folder in tmp_path.glob("symbol_key=*")}
+    folders = {folder.name.lower() for folder in tmp_path.glob("write=*/symbol_key=*")}
     assert len(folders) == len(symbols) - 1
     assert values_of(archive.read_symbol(spark, ""), "seq") == [3]
     assert archive.read_symbol(spark, "UNKNOWN").isEmpty()
     # With all other symbols' files ruined on purpose, only a pruned read can succeed.
-    for file in tmp_path.glob("symbol_key=x*/*.parquet"):
+    for file in tmp_path.glob("write=*/symbol_key=x*/*.parquet"):
         file.write_bytes(b"ruined")
     assert values_of(archive.read_symbol(spark, "A"), "seq") == [0]
 
 
-@pytest.mark.parametrize("buckets", [1, 16])
-def test_replacing_days_leaves_other_symbols_and_days(spark, tmp_path, buckets):
+def test_replacing_days_leaves_other_symbols_and_days(spark, tmp_path):
     tomorrow = OPENING + timedelta(days=1)
-    archive = DailyArchive(str(tmp_path / "archive"), BAR, buckets)
+    archive = bar_archive(str(tmp_path / "archive"))
     archive.replace_days(bars_table(spark, [{}, {}, {"received_at": tomorrow}, {"symbol": ""}, {"symbol": None}]))
-    untouched = set(tmp_path.glob("archive/day=2024-02-28/*/*.parquet"))
+    archive.append(bars_table(spark, [{"seq": 7, "received_at": tomorrow}]))
+    untouched = set(archive.read(spark).inputFiles()) - set(archive.read_symbol(spark, "A").inputFiles())
 
     for _ in range(2):
         archive.replace_days(bars_table(spark, [{"seq": 9}]))
 
-    assert values_of(archive.read(spark), "seq") == [2, 3, 9]
+    assert values_of(archive.read(spark), "seq") == [2, 3, 7, 9]
     assert values_of(archive.read_symbol(spark, ""), "seq") == [3]
-    assert untouched and untouched == set(tmp_path.glob("archive/day=2024-02-28/*/*.parquet"))
+    assert untouched and untouched < set(archive.read(spark).inputFiles())
 
 
 def test_compaction_keeps_rows_and_merges_files(spark, awkward, awkward_capture):
@@ -73,30 +76,84 @@ def test_compaction_keeps_rows_and_merges_files(spark, awkward, awkward_capture)
 
 def test_compaction_splits_a_busy_symbol_but_never_adds_files(spark, tmp_path):
     archive = bar_archive(str(tmp_path / "scattered"))
-    for start in (0, 100, 200):
+    for start in (0, 100, 200, 300):
         archive.append(bars_table(spark, [{"seq": start + n} for n in range(50)] + [{"symbol": "B"}]))
+    before = archive.read(spark)
 
-    compacted = archive.compact_into(spark, str(tmp_path / "compacted"), rows_per_file=10)
+    archive.compact(spark, rows_per_file=70)
 
-    assert_same_rows(compacted.read(spark), archive.read(spark))
-    busy, quiet = values_of(compacted.inventory(spark), "files", order="symbol")
+    assert_same_rows(archive.read(spark), before)
+    busy, quiet = values_of(archive.inventory(spark), "files", order="symbol")
     assert 1 < busy <= 3 and quiet == 1
-    with pytest.raises(Exception, match="already exists"):
-        archive.compact_into(spark, archive.path)
-
-
-def test_a_streamed_archive_can_be_compacted_but_not_written_to(spark, awkward_capture, tmp_path):
-    quotes = enrich(load(spark, awkward_capture, "quote_ticks"))
-    quotes.write.parquet(str(tmp_path / "in"))
-    archive = quote_archive(str(tmp_path / "archive"))
-    stream = spark.readStream.schema(quotes.schema).parquet(str(tmp_path / "in"))
-    start_writers({"archive": archive.appender(stream)}, str(tmp_path / "checkpoint"), ONCE).wait()
-
-    compacted = archive.compact_into(spark, str(tmp_path / "compacted"))
-
-    assert_same_rows(compacted.read(spark), named(quotes))
-    with pytest.raises(ValueError, match="streaming job"):
-        archive.append(quotes)
+    settled = set(archive.read(spark).inputFiles())
+    archive.append(bars_table(spark, [{"seq": 999}]))
+    archive.compact(spark, rows_per_file=70)
+    assert settled < set(archive.read(spark).inputFiles())
+
+
+def test_one_archive_is_streamed_to_compacted_and_backfilled_despite_crashes(spark, tmp_path, monkeypatch):
+    path, whole_topic = MarketPath(spark, BARS, str(tmp_path)), topics.FolderTopic(str(tmp_path / "whole"))
+    bars = [{"symbol": "AB"[n % 2], "received_at": OPENING + timedelta(days=n // 4)} for n in range(12)]
+    messages = payloads.encode(bars_table(spark, bars), BAR)
+    whole_topic.publish(messages.filter("seq < 11"))
+
+    def stream(condition):
+        path.raw.publish(messages.filter(condition))
+        path.start_relay(ONCE).wait()
+
+    def crashing(work):
+        before = values_of(path.archive.read(spark), "seq")
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(committed.CommittedTable, "commit", lambda *_, **__: 1 / 0)
+            work()
+        assert values_of(path.archive.read(spark), "seq") == before
+
+    stream("seq < 2")
+    stream("seq IN (2, 3, 4)")
+    crashing(lambda: path.archive.compact(spark))
+    path.archive.compact(spark)
+    assert values_of(path.archive.inventory(spark), "files", order="symbol") == [1, 1]
+    stream("seq IN (5, 7, 8, 9)")
+    other_files = set(path.archive.read_symbol(spark, "B").inputFiles())
+    crashing(lambda: fill_gaps(spark, whole_topic, BARS, path.archive))
+    gaps = fill_gaps(spark, whole_topic, BARS, path.archive)
+    assert other_files == set(path.archive.read_symbol(spark, "B").inputFiles())
+    # The backfill got to message 10 before the job did.
+    stream("seq >= 10")
+
+    assert [(symbol, day.day, n) for symbol, day, n in values_of(gaps, *gaps.columns, order="day")] == [
+        ("A", 28, 1),
+        ("A", 29, 1),
+    ]
+    assert values_of(path.archive.read(spark), "seq") == list(range(12))
+    assert path.archive.table(spark).unused_folders()
+
+
+def test_commits_go_after_those_of_others_unless_they_clash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(committed, "FULL_LIST_EVERY", 2)
+    stored = committed.CommittedTable(spark, str(tmp_path), COUNTS, "key")
+    # More partitions than a query could name one by one.
+    many = {f"write=w0/key=k{n}": True for n in range(25_000)}
+    stored.commit(stored.version(), many, notes={"first": 1})
+    stale = stored.version()
+
+    for number in range(1, 5):
+        stored.commit(stale, {f"write=w{number}/key=k7": False}, [f"write=w0/key=k{number}"])
+    with pytest.raises(committed.ConcurrentChange):
+        stored.commit(stale, {}, ["write=w0/key=k1"])
+
+    now = stored.version()
+    assert (now.commits, len(now.folders), now.notes) == (5, 25_000, {"first": 1})
+    assert now.folders_of(["k1", "k7"]) == [f"write=w{number}/key=k7" for number in range(5)]
+
+
+def test_earlier_rows_are_pruned_however_many_partitions_are_asked_for(spark, tmp_path):
+    stored = live.PartitionedTable(spark, str(tmp_path), COUNTS, "count")
+    stored.append(counts(spark, wanted=11_000, other=-1), 0)
+
+    found = stored.earlier_rows(1, like=spark.range(12_000).toDF("count"))
+
+    assert values_of(found, "key", order="key") == ["wanted"] and len(found.inputFiles()) == 1
 
 
 def test_published_json_decodes_to_the_stored_quotes(spark, awkward_capture):
@@ -124,7 +181,7 @@ def test_history_refuses_the_same_load_twice(spark, tmp_path):
 def test_merging_twice_changes_nothing_and_other_days_are_not_rewritten(spark, tmp_path):
     candles = CandleTable(str(tmp_path / "candles"))
     candles.create(bars_table(spark, [{"timestamp": feed_time(at)} for at in (-1440, 0, 1)]))
-    untouched = set(tmp_path.glob("candles/day=2024-02-26/*.parquet"))
+    untouched = {file for file in candles.read(spark).inputFiles() if "day=2024-02-26" in file}
     incoming = bars_table(spark, [{"timestamp": feed_time(at), "volume": 7.0} for at in (1, 2)])
 
     for _ in range(2):
@@ -135,7 +192,7 @@ def test_merging_twice_changes_nothing_and_other_days_are_not_rewritten(spark, t
             ("replaced", 7.0),
             ("inserted", 7.0),
         ]
-    assert untouched and untouched == set(tmp_path.glob("candles/day=2024-02-26/*.parquet"))
+    assert untouched and untouched < set(candles.read(spark).inputFiles())
 
 
 def test_seq_survives_the_kafka_layout_and_falls_back_to_the_offset(spark):

@@ -1,12 +1,14 @@
 """The streaming jobs, fed the awkward capture in several deliveries.
 
-Each job is started anew for every delivery, and its second batch is redone as after a crash. What
-its outputs hold in the end must be what the SQL statement gives for the whole capture.
+A delivery is several files that overlap in ``seq``. Each job is started anew for every delivery, and
+its second batch is redone as after a crash. What its outputs hold in the end must be what the SQL
+statement gives for the whole capture.
 """
 
 import json
 import random
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -30,12 +32,13 @@ from marketlens.streaming.dedup import QuoteDeduplicator
 from marketlens.streaming.ingest import start_ingest
 from marketlens.streaming.job import FOLLOW, ONCE, start_writers
 from marketlens.streaming.logs import LogMonitor, RecordAssembler
+from marketlens.streaming.ordered import OutOfOrder, start_in_order
 from marketlens.streaming.paths import MarketPath
 from marketlens.streaming.relays import start_quote_relay
 from marketlens.streaming.sessions import QuoteSessions
 from marketlens.streaming.trends import PriceChanges, start_bar_analytics
 from tests.awkward import write_table
-from tests.support import assert_same_rows, rows_of, run_sql, values_of
+from tests.support import OPENING, assert_same_rows, quotes_table, rows_of, run_sql, values_of
 
 DELIVERIES = 3
 
@@ -62,7 +65,8 @@ class Rig:
         if shuffled:
             rows = random.Random(1).sample(rows, len(rows))
         start, end = (len(rows) * at // DELIVERIES for at in (number, number + 1))
-        write_table(rows[start:end], name, f"{self.path(name)}/{number}.parquet")
+        for part in (1, 0):
+            write_table(rows[start:end][part::2], name, f"{self.path(name)}/{number}-{part}.parquet")
 
     def run(self, start, *names: str, shuffled: bool = False) -> None:
         for number in range(DELIVERIES):
@@ -76,7 +80,7 @@ class Rig:
         """Leave the checkpoints as a crash just after writing batch 1 would."""
         commits = [file for file in self.folder.glob("**/commits/*") if "1" in file.name.split(".")]
         assert commits
-        for file in commits:
+        for file in [*commits, *self.folder.glob("**/steps/1/*done-*")]:
             file.unlink()
 
     def expect(self, result, statement: str, columns: list[str] | None = None) -> None:
@@ -110,6 +114,37 @@ def test_live_aggregates_take_rows_in_any_order(rig, define, name, prepare, stat
     rig.expect(define().read(rig.spark, rig.out), statement)
 
 
+def test_windows_keep_no_state_read_no_history_and_take_rows_days_late(rig):
+    aggregate, folder, later = aggregates.sliding_quality(), rig.path("quote_ticks"), OPENING + timedelta(days=9)
+
+    def deliver(*changes):
+        quotes_table(rig.spark, list(changes)).write.mode("append").parquet(folder)
+        (job := aggregate.start(rig.stream("quote_ticks"), rig.out, ONCE)).wait()
+        assert not job.queries[0].lastProgress["stateOperators"]
+
+    deliver({}, {"received_at": later})
+    # With all earlier files ruined on purpose, only a batch that reads none of them can succeed.
+    history = {file: file.read_bytes() for file in Path(rig.out).glob("table/**/*.parquet")}
+    for file in history:
+        file.write_bytes(b"ruined")
+    deliver({"ask_price": None})
+    for file, content in history.items():
+        file.write_bytes(content)
+
+    windows = aggregate.read(rig.spark, rig.out)
+    assert values_of(windows, "total_quotes", "dqi", order="window_start") == [(2, 0.5)] * 5 + [(1, 0.0)] * 5
+    assert aggregate.read(rig.spark, rig.out, since=later).count() == 1
+
+
+def test_the_dqi_has_its_row_before_any_message(rig):
+    board, quotes = QuoteBoard(rig.spark, f"{rig.out}/board"), payloads.decode_quotes(rig.stream("quote_topic"))
+
+    aggregates.overall_quality().start(quotes, rig.out, ONCE).wait()
+
+    nothing = [{"total_quotes": 0, "missing_quotes": 0, "dqi": None}]
+    assert rows_of(aggregates.overall_quality().read(rig.spark, rig.out)) == rows_of(board.current_dqi()) == nothing
+
+
 def test_late_rows_join_sessions(rig):
     sessions = QuoteSessions(rig.spark, rig.out)
 
@@ -146,18 +181,42 @@ def test_records_come_out_whole_even_after_an_early_flush(rig):
     rig.expect(assembler.records.read(), live_sql.STREAM_LOG_RECORDS)
 
 
-def test_price_changes_reach_back_into_earlier_batches(rig):
-    changes = PriceChanges(rig.spark, rig.out)
+@pytest.mark.parametrize(("batch_limit", "steps"), [(None, 1), (1, 1), (2, 3)])
+def test_price_changes_do_not_depend_on_how_the_relays_topic_is_cut(rig, batch_limit, steps):
+    path, changes = MarketPath(rig.spark, BARS, rig.out, raw=rig.topic(BARS)), PriceChanges(rig.spark, f"{rig.out}/c")
     for number in range(DELIVERIES):
         rig.deliver("bar_topic", number)
+    path.start_relay(replace(ONCE, batch_limit=batch_limit)).wait()
+    valid = len(run_sql(live_sql.STREAM_PERCENTAGE_CHANGE, rig.capture))
 
-    changes.start(rig.topic(BARS), replace(ONCE, batch_limit=1)).wait()
+    changes.start(path.processed, replace(ONCE, batch_limit=batch_limit, step_messages=-(-valid // steps))).wait()
 
-    assert changes.table.finished_batches() == list(range(DELIVERIES))
+    assert changes.table.finished_batches() == list(range(steps))
     rig.expect(changes.table.read(), live_sql.STREAM_PERCENTAGE_CHANGE)
 
 
-def test_bar_analytics_archives_once_and_publishes_at_least_once(rig):
+def test_steps_resume_after_a_crash_and_a_message_behind_them_is_an_error(rig):
+    topic, taken, crashes = rig.topic(BARS), [], [1]
+
+    def process(rows, step):
+        if step in crashes:
+            raise RuntimeError(f"crash in step {crashes.pop()}")
+        taken.append((step, values_of(rows, "seq")))
+
+    def send_and_run(*numbers, **choices):
+        topic.publish(payloads.encode(quotes_table(rig.spark, [{"seq": seq} for seq in numbers]), ["symbol"]))
+        start_in_order(topic.read_stream(rig.spark), process, rig.out, replace(ONCE, **choices)).wait()
+
+    with pytest.raises(StreamingQueryException, match="crash in step 1"):
+        send_and_run(9, -(2**60), 5, 2**60, 7, step_messages=2)
+    with pytest.raises(StreamingQueryException, match=OutOfOrder.__name__):
+        send_and_run(6, 2**61, step_messages=9)
+    send_and_run(drop_replayed=True)
+
+    assert taken == [(0, [-(2**60), 5]), (1, [7, 9]), (2, [2**60]), (3, [2**61])]
+
+
+def test_bar_analytics_archives_and_publishes_once(rig):
     archive, processed = trend_archive(f"{rig.out}/archive"), FolderTopic(f"{rig.out}/processed")
     arguments = (rig.spark, rig.topic(BARS), archive, processed, f"{rig.out}/checkpoint", ONCE)
 
@@ -165,7 +224,7 @@ def test_bar_analytics_archives_once_and_publishes_at_least_once(rig):
 
     rig.expect(archive.read(rig.spark), jobs_sql.BAR_ANALYTICS_JOB)
     published = payloads.decode(processed.read(rig.spark), archive.fields)
-    rig.expect(published.dropDuplicates(["seq"]), jobs_sql.BAR_ANALYTICS_JOB)
+    rig.expect(published, jobs_sql.BAR_ANALYTICS_JOB)
 
 
 def test_quote_board_counts_on_across_batches(rig):
@@ -250,7 +309,6 @@ def test_growing_logs_give_the_same_tables_wherever_writes_and_tasks_cut_them(ri
                 log.write(text[len(text) * number // DELIVERIES : len(text) * (number + 1) // DELIVERIES])
         with monitor.start(logs) as job:
             job.catch_up()
-    monitor.flush()
 
     rig.expect(monitor.errors.read(), logs_sql.ERROR_FEED, ["file", "record"])
     rig.expect(monitor.warnings.read(), logs_sql.WARN_FEED, ["file", "record"])
@@ -265,13 +323,31 @@ def test_a_growing_log_can_be_joined_at_its_end(rig):
         with file.open("a") as log:
             log.write(text)
         monitor.start(GrowingLogs(rig.path("logs")), replace(ONCE, start=LATEST)).wait()
-    monitor.flush()
 
     assert values_of(monitor.errors.read(), "first_line", "record", order="first_line") == [
-        (16, "2024 ERROR new\n\tat a.b")
+        (1, "2024 ERROR new\n\tat a.b")
     ]
 
 
+def test_the_newest_record_shows_at_once_and_rotation_loses_nothing(rig):
+    file, monitor = Path(rig.path("logs"), "job.log"), LogMonitor(rig.spark, rig.out)
+
+    def errors_after(text, mode="a"):
+        with file.open(mode) as log:
+            log.write(text)
+        monitor.start(GrowingLogs(rig.path("logs")), ONCE).wait()
+        return sorted(values_of(monitor.errors.read(), "file", "first_line", "record", order="first_line"))
+
+    # Made-up log entries.
+    assert errors_after("2024 INFO up\n2024 ERROR a\n") == [("job.log", 2, "2024 ERROR a")]
+    with file.open("a") as log:
+        log.write("2024 ERROR b\n")
+    file.rename(file.with_name("job.1.log"))
+    rotated = [("job.1.log", 1, "2024 ERROR b"), ("job.log", 2, "2024 ERROR a")]
+    assert errors_after("2024 ERROR c\n\tat c.d\n") == [*rotated, ("job.log", 3, "2024 ERROR c\n\tat c.d")]
+    assert errors_after("2024 ERROR e\n", "w")[3:] == [("job.log", 5, "2024 ERROR e")]
+
+
 def test_a_latest_start_skips_old_logs_but_not_those_of_a_later_pause(rig):
     logs, monitor = Path(rig.path("logs")), LogMonitor(rig.spark, rig.out)
 
@@ -310,15 +386,20 @@ def test_ingest_reads_json_lines_filters_by_watchlist_and_quarantines(rig):
 
 
 def test_ingest_can_publish_every_message_in_order(rig):
-    frames = [frame | {"seq": seq} for seq, frame in enumerate(rig.tables["feed_frames"], -50)]
-    write_table(frames, "feed_frames", f"{rig.path('frames')}/all.parquet")
-    source, topic = FrameSource(rig.path("frames")), FolderTopic(f"{rig.out}/bars")
+    source, topic = FrameSource(rig.path("feed_frames")), FolderTopic(f"{rig.out}/bars")
+    last = dict.fromkeys("ohlcvt") | {"T": "b", "S": "LAST"}
+    huge = {"seq": 2**63 - 1, "value": json.dumps([0] * 70_000 + [last]), "received_at": OPENING}
+
+    def start():
+        return start_ingest(rig.spark, source, None, topic, f"{rig.out}/c", ONCE, every_message=True)
 
-    start_ingest(rig.spark, source, None, topic, f"{rig.out}/c", ONCE, every_message=True).wait()
+    rig.run(start, "feed_frames")
+    write_table([huge], "feed_frames", f"{source.path}/huge.parquet")
+    start().wait()
 
-    expected = run_sql(f"{feed_sql.FEED_BARS_ALL} ORDER BY seq, pos", rig.capture)
+    expected = [*run_sql(f"{feed_sql.FEED_BARS_ALL} ORDER BY seq, pos", rig.capture), {"symbol": "LAST"}]
     published = payloads.decode_bars(topic.read(rig.spark))
-    assert values_of(published, *BAR) == [tuple(bar[name] for name in BAR) for bar in expected]
+    assert values_of(published, *BAR) == [tuple(map(bar.get, BAR)) for bar in expected]
 
 
 def test_the_failure_of_any_output_stops_the_job_and_is_raised(rig):
