@@ -1,119 +1,49 @@
 """Sigma clipping: each symbol's normal spread, found by removing outliers until none is left.
 
-Quotes are first reduced to distinct spreads with their counts. Prices move in ticks, so even a
-very busy symbol usually has few of those, and all its steps then run inside one task. A symbol
-with more distinct spreads than a task should hold takes each step as a Spark aggregation instead.
+What a symbol keeps is always an interval, so a step only narrows two numbers per symbol. Each step
+is one aggregation over the spreads of the symbols that have not settled yet. It combines rows before
+the shuffle, so a busy symbol costs no more than a quiet one.
 """
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import complete_quotes, named
-from marketlens.schemas import ddl
 from marketlens.session import materialize
-from marketlens.shipping import shipped
-
-SPREADS_PER_TASK = 1_000_000
 
-RESULT = {
-    "symbol": "string",
-    "kept": "bigint",
-    "removed": "bigint",
-    "rounds": "int",
-    "mean_spread": "double",
-    "stddev_spread": "double",
-    "min_spread": "double",
-    "max_spread": "double",
-}
 # A value that lies exactly on the limit stays, whichever way the arithmetic errs.
 _LEEWAY = 1 + 1e-12
 
 
-def clip_spreads(
-    quotes: DataFrame, deviations: float = 3.5, spreads_per_task: int = SPREADS_PER_TASK
-) -> DataFrame:
+def clip_spreads(quotes: DataFrame, deviations: float = 3.5) -> DataFrame:
     """Per symbol, what remains after repeatedly removing spreads over ``deviations`` off the mean."""
     if deviations < 1:
         raise ValueError(f"Under one deviation every value could go, got {deviations}.")
-    spreads = materialize(
-        complete_quotes(named(quotes))
-        .groupBy("symbol", F.col("bid_ask_spread").alias("spread"))
-        .agg(F.count("*").alias("quotes"))
-    )
-    large = materialize(
-        spreads.groupBy("symbol")
-        .agg(F.count("*").alias("spreads"), F.sum("quotes").alias("total"))
-        .filter(F.col("spreads") > spreads_per_task)
-    )
-    reach = deviations * _LEEWAY
-    results = []
-    if not large.isEmpty():
-        results = _clip_across_tasks(materialize(_with(spreads, large, "left_semi")), large, reach)
-        spreads = _with(spreads, large, "left_anti")
-    small = spreads.groupBy("symbol").applyInArrow(partial(_clip_in_task, reach), ddl(RESULT))
-    return union_all([small, *results])
-
-
-@shipped
-def _clip_in_task(reach, group):
-    values, counts = (group[name].to_numpy() for name in ("spread", "quotes"))
-    total, steps = counts.sum(), 0
-    while True:
-        mean = np.average(values, weights=counts)
-        deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
-        outlying = np.abs(values - mean) > reach * deviation
-        if not outlying.any():
-            break
-        values, counts, steps = values[~outlying], counts[~outlying], steps + 1
-    kept = counts.sum()
-    row = [group["symbol"][0].as_py(), kept, total - kept, np.int32(steps)]
-    row += [mean, deviation, values.min(), values.max()]
-    return pa.table({name: [value] for name, value in zip(RESULT, row)})
-
-
-def _clip_across_tasks(spreads: DataFrame, symbols: DataFrame, reach: float) -> list[DataFrame]:
-    """What is kept is always an interval, so a step only narrows two numbers per symbol."""
-    spread, weight, mean = F.col("spread"), F.col("quotes"), F.col("mean_spread")
-    lowest, highest = F.col("min_spread"), F.col("max_spread")
-    low, high = (mean + sign * reach * F.col("stddev_spread") for sign in (-1, 1))
-    has_outliers = ~F.isnan(low) & ((lowest < low) | (highest > high))
-
-    bounds = symbols.select(
-        "symbol", "total", F.lit(-np.inf).alias("low"), F.lit(np.inf).alias("high")
-    )
+    spread, lowest, highest = F.col("spread"), F.col("min_spread"), F.col("max_spread")
+    low, high = (F.col("mean_spread") + sign * deviations * _LEEWAY * F.col("stddev_spread") for sign in (-1, 1))
+    has_outliers = (lowest < highest) & ~F.isnan(low) & ((lowest < low) | (highest > high))
+    figures = [
+        F.count("*").alias("kept"),
+        F.avg(spread).alias("mean_spread"),
+        F.stddev_pop(spread).alias("stddev_spread"),
+        F.min(spread).alias("min_spread"),
+        F.max(spread).alias("max_spread"),
+    ]
+
+    complete = complete_quotes(named(quotes))
+    spreads = materialize(complete.select("seq", "symbol", F.col("bid_ask_spread").alias("spread")))
+    moments = materialize(spreads.groupBy("symbol").agg(F.count("*").alias("total"), *figures))
     settled = []
-    while not bounds.isEmpty():
-        centres = (
-            _with(spreads, bounds)
-            .filter(spread.between(F.col("low"), F.col("high")))
-            .groupBy("symbol", "total")
-            .agg(
-                F.sum(weight).alias("kept"),
-                (F.sum(spread * weight) / F.sum(weight)).alias("mean_spread"),
-                F.min(spread).alias("min_spread"),
-                F.max(spread).alias("max_spread"),
-            )
-        )
-        variance = F.sum(weight * (spread - mean) * (spread - mean)) / F.sum(weight)
-        moments = materialize(
-            _with(spreads, centres)
-            .filter(spread.between(lowest, highest))
-            .groupBy(*centres.columns)
-            .agg(F.sqrt(variance).alias("stddev_spread"))
-        )
-        tally = {"removed": F.col("total") - F.col("kept"), "rounds": F.lit(len(settled))}
-        settled.append(moments.filter(~has_outliers).withColumns(tally).select(*RESULT))
+    while True:
+        settled.append(moments.filter(~has_outliers).withColumn("rounds", F.lit(len(settled))))
         bounds = moments.filter(has_outliers).select(
             "symbol", "total", F.greatest(lowest, low).alias("low"), F.least(highest, high).alias("high")
         )
-    return settled
-
-
-def _with(spreads: DataFrame, per_symbol: DataFrame, how: str = "inner") -> DataFrame:
-    return join_lookup(spreads, per_symbol, ["symbol"], how, spread_by=["spread"])
+        if bounds.isEmpty():
+            break
+        inside = join_lookup(spreads, bounds, ["symbol"]).filter(spread.between(F.col("low"), F.col("high")))
+        moments = materialize(inside.groupBy("symbol", "total").agg(*figures))
+    removed = (F.col("total") - F.col("kept")).alias("removed")
+    return union_all(settled).select("symbol", "kept", removed, "rounds", *moments.columns[3:])

@@ -1,10 +1,11 @@
 """Groups of symbols whose minute-to-minute price changes are correlated.
 
 Each pair is compared over the minutes it has in common, so no bound can rule a pair out unseen. The
-work is done as a blocked matrix product: symbols are dealt into tiles of bounded size, and a task
-takes two tiles and gets all their correlations from six products of dense matrices. Pairs never
-leave the task, not even linked ones. It returns, per symbol, a count of links and one edge that
-keeps the symbol's group connected.
+work is done as a blocked matrix product: symbols are dealt into tiles, which are bounded in size and
+enough for every core to have a pair of them. Symbols with too few changes to be linked stay out. A task
+takes two tiles and gets all their correlations from six products of dense matrices. Pairs never leave
+the task, not even linked ones. It returns, per symbol, a count of links and one edge that keeps the
+symbol's group connected.
 """
 
 import math
@@ -21,7 +22,7 @@ from marketlens.operators.candles import with_minute_before
 from marketlens.session import materialize
 from marketlens.shipping import shipped
 
-SYMBOLS_PER_TILE = 1_000
+SYMBOLS_PER_TILE = 1_500
 CHANGES_PER_TILE = 8_000_000
 _MINUTES_PER_PRODUCT = 2_048
 # Below this share of the sum of squares, a variance is only the noise of a constant series.
@@ -45,13 +46,19 @@ def comoving_groups(
         .filter((close > 0) & (before > 0))
         .groupBy("symbol", utc_day("minute").alias("day"))
         .agg(F.collect_list(F.struct("clock", (close / before - 1).alias("change"))).alias("series"))
+        # Two arrays of plain numbers take half the space of one array of pairs.
+        .select("symbol", F.col("series.clock").alias("clocks"), F.col("series.change").alias("moves"))
     )
-    symbols, changes = days.agg(F.count_distinct("symbol"), F.sum(F.size("series"))).first()
-    tiles = max(1, math.ceil(symbols / symbols_per_tile), math.ceil((changes or 0) / CHANGES_PER_TILE))
+    sizes = materialize(days.groupBy("symbol").agg(F.sum(F.size("moves")).alias("changes")))
+    linkable = sizes.filter(F.col("changes") >= min_minutes)
+    symbols, changes = linkable.agg(F.count("*"), F.sum("changes")).first()
+    for_all_cores = math.sqrt(2 * candles.sparkSession.sparkContext.defaultParallelism)
+    tiles = math.ceil(max(for_all_cores, symbols / symbols_per_tile, (changes or 0) / CHANGES_PER_TILE))
 
     own, other = F.col("tile"), F.col("other")
     tasks = (
-        days.withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
+        days.join(linkable, "symbol", "left_semi")
+        .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .select(
             F.least(own, other).alias("row_tile"),
@@ -59,8 +66,11 @@ def comoving_groups(
             (own <= other).alias("in_rows"),
             (own >= other).alias("in_columns"),
             "symbol",
-            "series",
+            "clocks",
+            "moves",
         )
+        # Adaptive execution would merge these tasks by their bytes, which say little about their work.
+        .repartition(tiles * (tiles + 1), "row_tile", "column_tile")
     )
     found = materialize(
         tasks.groupBy("row_tile", "column_tile").applyInArrow(
@@ -70,13 +80,15 @@ def comoving_groups(
     )
 
     roots = connected_components(found.select("symbol", "anchor")).toDF("symbol", "root")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))
+    members = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))
     return (
-        found.groupBy("symbol")
+        found.select("symbol", "links")
+        .union(sizes.select("symbol", F.lit(0)))
+        .groupBy("symbol")
         .agg(F.sum("links").alias("links"))
         .join(roots, "symbol", "left")
         .withColumn("group_id", F.coalesce("root", "symbol"))
-        .join(sizes, "group_id", "left")
+        .join(members, "group_id", "left")
         .select("symbol", "links", "group_id", F.coalesce("size", F.lit(1)).alias("group_size"))
     )
 
@@ -85,11 +97,10 @@ def comoving_groups(
 def _link_tiles(min_correlation, min_minutes, days):
     names, owner = np.unique(days["symbol"].to_numpy(), return_inverse=True)
     rows, columns = (np.unique(owner[days[side].to_numpy()]) for side in ("in_rows", "in_columns"))
-    series = days["series"].combine_chunks()
-    points = series.flatten()
-    symbol = np.repeat(owner, series.value_lengths().to_numpy())
-    _, minute = np.unique(points.field("clock").to_numpy(), return_inverse=True)
-    change = points.field("change").to_numpy()
+    clocks, moves = (days[name].combine_chunks() for name in ("clocks", "moves"))
+    symbol = np.repeat(owner, clocks.value_lengths().to_numpy())
+    _, minute = np.unique(clocks.flatten().to_numpy(), return_inverse=True)
+    change = moves.flatten().to_numpy()
 
     n, x, y, xx, yy, xy = _common_sums(symbol, minute, change, len(names), rows, columns)
     with np.errstate(all="ignore"):

@@ -26,9 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its smallest neighbour, if that is below itself."""
     below = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(below, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
+    # A star's hub may be the root of most links, so they are dealt over tasks, and its answer to each.
+    salts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(salts)))
+    answers = salted.select("root", "salt").distinct().join(below, "root")
+    return salted.join(answers, ["root", "salt"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

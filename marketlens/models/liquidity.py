@@ -1,10 +1,14 @@
-"""Liquidity tiers: k-means over each symbol's typical spread and quote activity."""
+"""Liquidity tiers: k-means over each symbol's typical spread and quote activity.
 
-import math
+The start comes from the data: the tier with the most scatter is split across its widest axis until
+there are enough. That needs no seed, does not depend on partitions, and leaves no tier empty. Each
+step is one aggregation, which returns a row per tier.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import warnings
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketlens.functions.market import bid_ask_spread
@@ -12,9 +16,9 @@ from marketlens.operators.quotes import named
 from marketlens.session import materialize
 
 TRAITS = ("log_spread", "log_quotes")
-# Further seeds are tried while a tier is empty or the tiers explain under half of the variance.
-SEEDS = range(10)
-_SYMBOLS_PER_PARTITION = 100_000
+# Steps go on until the centres stand still. Only rounding could make them circle instead.
+_MOST_STEPS = 1_000
+_NOISE = 1e-12
 
 
 def liquidity_traits(quotes: DataFrame) -> DataFrame:
@@ -28,47 +32,58 @@ def liquidity_traits(quotes: DataFrame) -> DataFrame:
 
 
 def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
-    """The traits with a ``cluster``, numbered from 0 for the tightest spreads."""
+    """The traits with a ``cluster``, numbered from 0 for the tightest spreads.
+
+    There are fewer tiers only if there are fewer distinct points. Warns if the tiers leave more than
+    half of the variance, since the symbols then do not fall into so few groups.
+    """
     points = _standardized(materialize(liquidity_traits(quotes)))
-    wanted = points.select("point").distinct().limit(tiers).count()
-    if wanted < 2:
-        return points.select("symbol", *TRAITS, F.lit(0).alias("cluster"))
-
-    vectors = points.withColumn("features", array_to_vector("point"))
-    total = vectors.agg(F.sum(sum(F.col("point")[i] ** 2 for i in range(len(TRAITS))))).first()[0]
-    attempts = []
-    for seed in SEEDS:
-        model = KMeans(k=wanted, seed=seed, initSteps=3, maxIter=500, tol=1e-9).fit(vectors)
-        empty = wanted - sum(size > 0 for size in model.summary.clusterSizes)
-        attempts.append((empty, round(model.summary.trainingCost, 6), seed, model))
-        if not empty and model.summary.trainingCost <= total / 2:
+    centres, scatters = [(0.0, 0.0)], []
+    for _ in range(_MOST_STEPS):
+        groups = sorted(_groups(points, centres), key=lambda group: group.centre)
+        moved = [tuple(group.centre) for group in groups]
+        scatters.append(sum(map(_scatter, groups)))
+        if len(groups) < tiers and scatters[-1] > _NOISE:
+            widest = max(groups, key=_scatter)
+            moved = sorted([centre for centre in moved if centre != tuple(widest.centre)] + _halves(widest))
+        if moved == centres or not moved:
             break
-    best = min(attempts)[-1]
+        centres = moved
+    if tiers > 1 and scatters[-1] > scatters[0] / 2 + _NOISE:
+        warnings.warn(f"{tiers} tiers leave {scatters[-1] / scatters[0]:.0%} of the variance.", stacklevel=2)
+    return points.select("symbol", *TRAITS, _nearest(centres).alias("cluster"))
+
+
+def _nearest(centres: list[tuple[float, float]]) -> Column:
+    distances = [(F.col("x") - x) ** 2 + (F.col("y") - y) ** 2 for x, y in centres]
+    return F.array_min(F.array(*(F.struct(d.alias("d"), F.lit(n).alias("n")) for n, d in enumerate(distances))))["n"]
 
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    by_spread = sorted(range(len(centres)), key=centres.__getitem__)
-    numbers = F.array(*(F.lit(by_spread.index(label)) for label in range(len(centres))))
-    return best.transform(vectors).select(
-        "symbol", *TRAITS, F.get(numbers, "prediction").alias("cluster")
-    )
+
+def _groups(points: DataFrame, centres: list[tuple[float, float]]) -> list[Row]:
+    """The size, centre and covariance of the points nearest to each centre, cut so that reruns agree."""
+    covariance = [F.round(F.covar_pop(a, b), 15) for a in "xy" for b in "xy"]
+    centre = F.array(*(F.round(F.avg(axis), 10) for axis in "xy"))
+    groups = points.groupBy(_nearest(centres))
+    return groups.agg(F.count("*").alias("size"), centre.alias("centre"), F.array(*covariance).alias("cov")).collect()
+
+
+def _scatter(group: Row) -> float:
+    return group.size * (group.cov[0] + group.cov[3])
+
+
+def _halves(group: Row) -> list[tuple[float, float]]:
+    """Two centres, one to each side of the group's own along its widest axis."""
+    variances, axes = np.linalg.eigh(np.reshape(group.cov, (2, 2)))
+    step = 0.8 * np.sqrt(variances[-1]) * axes[:, -1]
+    return [tuple((group.centre + sign * step).round(10).tolist()) for sign in (-1, 1)]
 
 
 def _standardized(traits: DataFrame) -> DataFrame:
-    """Add ``point``: the traits at mean 0 and variance 1.
+    """Add ``x`` and ``y``: the traits at mean 0 and variance 1, or 0 if they are constant."""
+    summary = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
 
-    Values are cut to nine decimals and rows put in a fixed order, because the seeded start of
-    k-means depends on both and reruns should agree.
-    """
-    summary = traits.agg(
-        F.count("*").alias("symbols"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS),
-    ).first()
-
-    def scaled(name: str) -> Column:
-        mean, deviation = summary[name]
-        is_constant = not deviation or deviation < 1e-12
+    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
+        is_constant = not deviation or deviation < _NOISE
         return F.lit(0.0) if is_constant else F.round((F.col(name) - mean) / deviation, 9)
 
-    partitions = max(1, math.ceil(summary["symbols"] / _SYMBOLS_PER_PARTITION))
-    points = traits.withColumn("point", F.array(*map(scaled, TRAITS)))
-    return materialize(points.repartition(partitions, "symbol").sortWithinPartitions("symbol"))
+    return traits.withColumns({axis: scaled(name, *moments) for axis, name, moments in zip("xy", TRAITS, summary)})

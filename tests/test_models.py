@@ -29,8 +29,7 @@ def smallest_connected(nodes, edges):
     return {node: (min(members), len(members)) for node, members in group.items()}
 
 
-@pytest.mark.parametrize("spreads_per_task", [10**6, 50])
-def test_clipping_matches_a_plain_loop_in_one_task_or_many(spark, spreads_per_task):
+def test_clipping_matches_a_plain_loop(spark):
     draw = random.Random(3)
     bids = {
         "A": [round(draw.gauss(99, 0.2), 2) for _ in range(400)] + [-1e9, 20.0, 104.0, 104.0],
@@ -55,7 +54,7 @@ def test_clipping_matches_a_plain_loop_in_one_task_or_many(spark, spreads_per_ta
             | {"min_spread": min(kept), "max_spread": max(kept)}
         )
 
-    result = clip_spreads(quotes_table(spark, changes + odd), spreads_per_task=spreads_per_task)
+    result = clip_spreads(quotes_table(spark, changes + odd))
 
     assert expected[0]["rounds"] >= 3
     assert_same_rows(result, expected)
@@ -72,7 +71,7 @@ def test_components_follow_long_chains(spark):
     assert found == {node: root for node, (root, _) in groups.items() if node != root}
 
 
-@pytest.mark.parametrize("symbols_per_tile", [1000, 4])
+@pytest.mark.parametrize("symbols_per_tile", [1000, 3])
 def test_comoving_groups_match_all_pairs_however_symbols_are_tiled(spark, symbols_per_tile):
     draw, minutes = np.random.default_rng(5), [*range(530, 620), *range(5000, 5040)]
     factors = draw.normal(0, 0.01, (4, len(minutes)))
