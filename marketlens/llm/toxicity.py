@@ -1,9 +1,10 @@
 """Toxicity from abusive terms, found also when misspelled, and weighed by their context.
 
-The lexicon is learned: a word gets in when toxic examples hold it far more often than clean ones.
-Words match a term through ``levenshtein.LexiconMatcher``. A window around each match tells whether
-the term is quoted or reported, which counts for less, or aimed at the reader, which counts for more.
-A logistic model turns the amount, density and densest stretch of matches into a score.
+The lexicon is learned: a word gets in when toxic examples hold it, or the words that share its stem,
+far more often than clean ones. Words match a term through ``levenshtein.LexiconMatcher``. A window
+around each match tells whether the term is quoted or reported, which counts for less, or aimed at the
+reader, which counts for more. A logistic model turns the amount, density and densest stretch of
+matches into a score.
 """
 
 import math
@@ -44,6 +45,9 @@ _DISGUISES = "$'*@!"
 _SEPARATORS = byte_class("".join(c for c in map(chr, range(128)) if not c.isalnum() and c not in _DISGUISES))
 # Before the evidence, one word in 1,000 is abusive; such a word makes a text's odds 60 times worse.
 _TERM_LOG_ODDS, _SEED_LOG_ODDS, _ODDS_RATIO = math.log(1e-3), math.log(20), 60
+# Insults inflect, so words that begin alike pool their evidence. The words of one text are not
+# independent, so a stem needs far more of it than a word; its words then start at even odds.
+_STEM_LENGTHS, _STEM_EVIDENCE, _STEM_WORDS = (4, 5, 6, 7, 8), 16, 4
 _LEAST_WEIGHT = 0.15
 _PRIOR_STRENGTH = 0.3
 _SIGNATURES = 5
@@ -122,7 +126,7 @@ def fit_toxicity_model(
     most_terms: int = 2_000,
     seed_terms: Sequence[str] = SEED_TERMS,
 ) -> ToxicityModel:
-    """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, using at most ``examples_per_class`` labels of each kind.
+    """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, using at most ``examples_per_class`` of each label.
 
     Labels that are not 0 or 1, or that name no document, teach nothing. An id labelled both ways is
     toxic. Without any label, the model is the seed terms with the prior coefficients.
@@ -148,7 +152,8 @@ def fit_toxicity_model(
     schema = f"{examples.select('doc_id', 'toxic', 'weight').schema.toDDL()}, features array<double>"
     described = examples.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     features = np.asarray(pc.list_flatten(described["features"])).reshape(-1, len(PRIOR_COEFFICIENTS))
-    return replace(model, coefficients=_fit_logistic(features, *(np.asarray(described[c]) for c in ("toxic", "weight"))))
+    answers, weights = (np.asarray(described[name]) for name in ("toxic", "weight"))
+    return replace(model, coefficients=_fit_logistic(features, answers, weights))
 
 
 def _plain_marks(texts: pa.Array) -> pa.Array:
@@ -219,10 +224,11 @@ def _lexicon(counts: DataFrame, share: float, most_terms: int, seed_terms: Seque
     """The words that are likely abusive, given that ``share`` of an ordinary word's texts are toxic."""
     abusive_share = _ODDS_RATIO * share / (_ODDS_RATIO * share + 1 - share)
     per_toxic, per_clean = math.log(abusive_share / share), math.log((1 - abusive_share) / (1 - share))
-    is_seed = F.col("word").isin(*seed_terms)
-    prior = F.when(is_seed, _SEED_LOG_ODDS).otherwise(_TERM_LOG_ODDS)
-    log_odds = F.round(prior + per_toxic * F.col("toxic") + per_clean * F.col("clean"), 6).alias("log_odds")
-    rated = counts.filter(F.length("word").between(2, 40)).select("word", log_odds)
+    evidence = (per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("evidence")
+    words = counts.filter(F.length("word").between(2, 40)).select("word", evidence)
+    is_seed, stems = F.col("word").isin(*seed_terms), _abusive_stems(words, most_terms)
+    prior = F.when(is_seed, _SEED_LOG_ODDS).when(F.exists(_stems(), lambda stem: stem.isin(stems)), 0.0)
+    rated = words.select("word", F.round(prior.otherwise(_TERM_LOG_ODDS) + F.col("evidence"), 6).alias("log_odds"))
     likely = rated.filter(is_seed | (F.col("log_odds") > math.log(_LEAST_WEIGHT / (1 - _LEAST_WEIGHT))))
     best = likely.orderBy(is_seed.desc(), F.desc("log_odds"), "word").take(most_terms)
     odds = dict.fromkeys(seed_terms, _SEED_LOG_ODDS) | dict(best)
@@ -230,6 +236,18 @@ def _lexicon(counts: DataFrame, share: float, most_terms: int, seed_terms: Seque
     return ToxicityModel(terms, _logistic(np.array([odds[term] for term in terms])), np.ones(len(terms)))
 
 
+def _stems() -> Column:
+    return F.array_distinct(F.array(*(F.substring("word", 1, length) for length in _STEM_LENGTHS)))
+
+
+def _abusive_stems(words: DataFrame, most: int) -> list[str]:
+    """Beginnings of several words that lean towards toxic texts, also without the strongest of them."""
+    pooled = F.round(F.sum("evidence") - F.greatest(F.max("evidence"), F.lit(0)), 6).alias("pooled")
+    stems = words.select(F.explode(_stems()).alias("stem"), "evidence").groupBy("stem")
+    strong = stems.agg(pooled, F.count("*").alias("n")).filter(f"pooled > {_STEM_EVIDENCE} and n >= {_STEM_WORDS}")
+    return [row.stem for row in strong.orderBy(F.desc("pooled"), "stem").take(most)]
+
+
 def _with_near_spellings(model: ToxicityModel, counts: DataFrame, share: float, most: int) -> ToxicityModel:
     """Learn which near spellings are innocent, and from the rare ones, what to make of unseen ones."""
 
