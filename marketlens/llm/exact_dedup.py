@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import stored, with_group_totals
+from marketlens.llm.tables import stored, with_group_totals, with_maybe_listed
 from marketlens.llm.texts import whole_text
 from marketlens.session import materialize
 
@@ -33,38 +33,40 @@ def find_copies(documents: DataFrame, chunk_hash: ChunkHash = F.xxhash64) -> Dat
     share only the id are different ones. A null id is smaller than any other. Other columns are
     ignored. The result does not depend on ``chunk_hash``, however often that collides.
     """
-    groups = with_group_totals(
-        materialize(recipes(documents, chunk_hash)),
-        ["recipe"],
-        "doc_id",
-        keep_id=(F.max, "doc_id"),
-        group_size=(F.sum, F.lit(1)),
-    )
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return groups.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+    return _groups(documents, chunk_hash).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each distinct text: the one that ``find_copies`` keeps."""
-    kept = find_copies(documents).filter("kept").select(_identity(F.col("text_sha256")).alias("identity"))
-    rows = documents.select(_identity(_sha256()).alias("identity"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["identity"]).join(kept, "identity", "semi").select("row.*")
+    """One row, with all its columns, for each distinct text: the one that ``find_copies`` keeps.
+
+    Rows whose text occurs once, which are most, pass without being shuffled.
+    """
+    crowded = stored(_groups(documents, F.xxhash64).filter("group_rows > 1"), "copies")
+    dropped = crowded.filter("not kept").select(_identity(F.col("text_sha256")))
+    rows = with_maybe_listed(documents.select("doc_id", "text", F.struct("*").alias("row")), crowded)
+    doubtful = rows.filter("maybe_listed").select(_identity(_sha256()), "row").dropDuplicates(["identity"])
+    kept = doubtful.join(dropped, "identity", "anti").select("row")
+    return rows.filter("not maybe_listed").select("row").union(kept).select("row.*")
+
+
+def _groups(documents: DataFrame, chunk_hash: ChunkHash) -> DataFrame:
+    totals = {"keep_id": (F.max, "doc_id"), "group_size": (F.sum, F.lit(1)), "group_rows": (F.sum, "n_rows")}
+    groups = with_group_totals(materialize(recipes(documents, chunk_hash)), ["recipe"], "doc_id", **totals)
+    return groups.drop("recipe").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def recipes(documents: DataFrame, chunk_hash: ChunkHash = F.xxhash64) -> DataFrame:
-    """``(doc_id, text_sha256, recipe)``: the verified identifiers of each text's chunks, in order."""
+    """``(doc_id, text_sha256, n_rows, recipe)``: the verified identifiers of each text's chunks, in order."""
     hashed = chunks(documents).withColumn("hash", chunk_hash(F.col("chunk")))
     contents = hashed.groupBy("hash").agg(F.array_sort(F.collect_set("chunk")).alias("variants"))
     # Usually empty. Once written it has a true size, so the join below moves no chunk unless it is large.
     collisions = stored(contents.filter(F.size("variants") > 1), "chunk-collisions")
     variant = F.coalesce(F.array_position("variants", F.col("chunk")), F.lit(1)).alias("variant")
-    listed = (
-        hashed.join(collisions, "hash", "left")
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "hash", variant))).alias("parts"))
-    )
+    parts = F.sort_array(F.collect_set(F.struct("position", "hash", variant))).alias("parts")
+    n_rows = F.count_if(F.col("position") == 0).alias("n_rows")
+    listed = hashed.join(collisions, "hash", "left").groupBy("doc_id", "text_sha256").agg(parts, n_rows)
     recipe = F.transform("parts", lambda part: part.dropFields("position"))
-    return listed.select("doc_id", "text_sha256", recipe.alias("recipe"))
+    return listed.select("doc_id", "text_sha256", "n_rows", recipe.alias("recipe"))
 
 
 def chunks(documents: DataFrame) -> DataFrame:
@@ -96,4 +98,4 @@ def _sha256() -> Column:
 
 
 def _identity(sha256: Column) -> Column:
-    return F.concat_ws(":", F.col("doc_id").cast("string"), sha256)
+    return F.concat_ws(":", F.col("doc_id").cast("string"), sha256).alias("identity")

@@ -12,6 +12,8 @@ from marketlens.sources.files import remove_folder
 
 _SALT = "_salt"
 MOST_CLASSES = 1_000
+# 64-bit words, and so the most rows that ``with_maybe_listed`` broadcasts.
+BITMAP_WORDS = 2**20
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -73,6 +75,19 @@ def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 
+def with_maybe_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``maybe_listed``, which is true at least for the rows whose ``doc_id`` is among ``ids``.
+
+    The ids are hashed into a bitmap of fixed size, which is broadcast. So the wide rows that cannot
+    match are known without moving them, and an exact join need only shuffle the others. The more ids
+    there are, the more rows are marked needlessly.
+    """
+    word, bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP_WORDS)).alias("_word"), F.pmod(F.hash("doc_id"), F.lit(64))
+    bitmap = ids.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    return marked.select(*rows.columns, F.getbit("_bits", bit).eqNullSafe(1).alias("maybe_listed"))
+
+
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` distinct rows for each non-null ``label``, chosen by a hash of ``doc_id``.
 

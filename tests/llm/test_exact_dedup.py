@@ -43,12 +43,14 @@ def test_chunks_spell_the_text_and_survive_an_insertion(spark):
 
 def test_dropping_keeps_one_whole_row_per_text_and_runs_no_python(spark):
     rows = documents(spark, ["a", "a", None, "", "b"])
-    rows = with_clashes(rows.union(rows))
+    rows = with_clashes(rows.union(rows).union(documents(spark, ["once, under a repeated id"])))
 
     kept = exact_dedup.drop_copies(rows)
 
     assert kept.columns == rows.columns
-    assert tuples(kept, "doc_id", "text", "row") == [(1, "a", "extra"), (3, "", "extra"), (4, "b", "extra")]
+    assert tuples(kept, "doc_id", "text", "row") == [
+        (0, "once, under a repeated id", "extra"), (1, "a", "extra"), (3, "", "extra"), (4, "b", "extra")
+    ]
     assert exact_dedup.drop_copies(rows.limit(0)).collect() == []
     plan = exact_dedup.recipes(spark.range(1).selectExpr("id doc_id", "'a' text"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
