@@ -38,7 +38,8 @@ def fit_trees(
     cuts[:, 0] = columns.min(axis=1)
     binned = np.array([np.searchsorted(*pair) for pair in zip(cuts, columns)])
     random = np.random.default_rng(0)
-    model = BoostedTrees(np.zeros((trees, depth), int), np.zeros((trees, depth), np.float32), np.zeros((trees, 2**depth)))
+    levels = (trees, depth)
+    model = BoostedTrees(np.zeros(levels, int), np.zeros(levels, np.float32), np.zeros((trees, 2**depth)))
     total = np.zeros(len(answers))
     for tree in range(trees):
         fitted = 1 / (1 + np.exp(-total))

@@ -38,6 +38,8 @@ WORD_KINDS = {
 _KINDS = [*TAG_KINDS, *WORD_KINDS]
 _TAG_BITS = {tag: 1 << _KINDS.index(kind) for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _WORD_BITS = {word: 1 << _KINDS.index(kind) for kind, words in WORD_KINDS.items() for word in words.split()}
+_BOILERPLATE = {"navigation", "footer", "aside", "form", *WORD_KINDS} - {"content"}
+_ANY_BOILERPLATE = sum(1 << _KINDS.index(kind) for kind in _BOILERPLATE)
 _IS_TEXT, _IS_MAIN, _IS_NOT_MAIN, _IS_HIDDEN = (1 << len(_KINDS) + extra for extra in range(4))
 
 _INLINE = frozenset(
@@ -46,17 +48,14 @@ _INLINE = frozenset(
 )
 _BREAKS = frozenset("area base body br col embed head hr html param track".split())
 # Elements whose content is never text of the page.
-_OPAQUE = {
-    tag: re.compile(rf"</{tag}\s*>|\Z", re.I)
-    for tag in "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-}
+_OPAQUE_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video"
+_OPAQUE = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in _OPAQUE_TAGS.split()}
 # Opening a key closes the innermost element, as long as that is one of the values.
 _CLOSES = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "tr": ("p", "td", "th", "tr")}
 _CLOSES |= dict.fromkeys(("td", "th"), ("p", "td", "th"))
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
-    re.S,
-)
+# A tag as (slash, name, attributes), a comment, or a declaration. Nothing backtracks, so broken pages stay cheap.
+_TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
+_MARKUP = re.compile(rf"<(?:{_TAG}|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -92,12 +91,11 @@ class Forest:
         in_article = (self._own | self._above) & 1 << _KINDS.index("article") > 0
         titles = self._own & 1 << _KINDS.index("title") > 0
         ends = self._subtree_ends()
-        chars, links, marks, blocks, prose, article_chars, title_count = (
+        chars, links, marks, blocks, article_chars, title_count = (
             _range_sums(values, nodes, ends)
-            for values in (
-                own_chars, self._link_chars, stops, is_text, own_chars - self._link_chars, own_chars * in_article, titles
-            )
+            for values in (own_chars, self._link_chars, stops, is_text, own_chars * in_article, titles)
         )
+        prose = chars - links
         largest_sibling = np.zeros(len(nodes))
         np.maximum.at(largest_sibling, parents[parents != nodes], prose[parents != nodes])
         siblings = np.bincount(parents, minlength=len(nodes))[parents]
@@ -124,8 +122,7 @@ class Forest:
             article_chars[roots] > 0,
             is_text,
         ]
-        unwanted = sum(1 << _KINDS.index(kind) for kind in ("navigation", "footer", "aside", "form", *list(WORD_KINDS)[1:]))
-        kinds = [1 << kind for kind in range(len(_KINDS))] + [unwanted]
+        kinds = [*(1 << kind for kind in range(len(_KINDS))), _ANY_BOILERPLATE]
         flags = [bits & kind > 0 for bits in (self._own, self._above) for kind in kinds]
         return np.array([*measures, *flags], np.float32)
 

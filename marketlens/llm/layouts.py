@@ -94,7 +94,8 @@ class _Layout:
         if part == "menu":
             return self._links()
         if part == "header":
-            return self._random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self._text(2)) + self._some("menu")
+            site = self._random.choice(("<h1>{}</h1>", "<div>{}</div>", "{}")).format(self._text(2))
+            return site + self._some("menu")
         if part == "comments":
             return heading + "".join(self._comment() for _ in range(self._random.randint(1, 6)))
         if part == "side":
@@ -105,8 +106,8 @@ class _Layout:
         tag = self._random.choice(("div", "div", "li", "article" if self._semantic else "div"))
         author = self._random.choice(("", f"<div>{self._link()}</div>", f"<b>{self._text(1)}</b>"))
         name = self._name("comments") if self._chance(0.6) else ""
-        body = f"<p{self._name('content') if self._chance(0.2) else ''}>{self._prose(self._random.choice((10, 40)))}</p>"
-        return f"<{tag}{name}>{author}{body}</{tag}>"
+        body_name = self._name("content") if self._chance(0.2) else ""
+        return f"<{tag}{name}>{author}<p{body_name}>{self._prose(self._random.choice((10, 40)))}</p></{tag}>"
 
     def _some(self, *parts: str, share: float = 0.5) -> str:
         return "".join(self._part(part) for part in parts if self._chance(share))

@@ -10,7 +10,9 @@ LONG = ".\n".join(prose(line, 9) for line in range(4_000))
 
 
 def test_sample_documents_match_sql(spark, sample_capture):
-    assert_matches_sql(queries.exact_copies(spark, sample_capture), queries_sql.EXACT_COPIES, sample_capture, "documents")
+    result = queries.exact_copies(spark, sample_capture)
+
+    assert_matches_sql(result, queries_sql.EXACT_COPIES, sample_capture, "documents")
 
 
 @pytest.mark.parametrize("chunk_hash", [F.xxhash64, lambda chunk: F.length(chunk) % 2], ids=["usual", "colliding"])

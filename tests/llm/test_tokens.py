@@ -15,7 +15,8 @@ ODD_TEXTS = [
     None, "", " ", "  two  spaces  ", "\n\ttabs\r\n", "<s>special</s> <unk> <0x41>", "\0 😀 𠀀 �",
     "日本語のテキスト" * 40, " " * 300 + "x", "ab" * 5_000, prose(0, 400_000),
 ]
-TEXTS = st.lists(st.text(st.sampled_from("  \n\raeinst.)é😀") | st.characters(codec="utf-8"), max_size=90), max_size=5)
+CHARACTERS = st.sampled_from("  \n\raeinst.)é😀") | st.characters(codec="utf-8")
+TEXTS = st.lists(st.text(CHARACTERS, max_size=90), max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,8 @@ def test_only_strings_that_merge_into_one_token_take_the_shortcut(tmp_path):
 
 def test_odd_rows_are_counted(spark, library):
     texts = [*ODD_TEXTS, "a▁b ▁"]
-    rows = documents(spark, texts).union(spark.createDataFrame([(None, "x", None, None), (2, " ", None, None)], DOCUMENT))
+    nameless_and_repeated = spark.createDataFrame([(None, "x", None, None), (2, " ", None, None)], DOCUMENT)
+    rows = documents(spark, texts).union(nameless_and_repeated)
     sizes = [(len((text or "").encode()), len(library.encode(text or ""))) for text in ["x", *texts]]
     expected = [(n, size, count, count > 4096) for n, (size, count) in zip([None, *range(len(texts))], sizes)]
 
@@ -87,13 +89,14 @@ def test_sample_documents_are_counted_as_the_library_does(spark, sample_capture,
 def plain_agenda(model, encoder, word, key):
     """Takes the best candidate that has not been skipped, again and again."""
     symbols, skipped = list(enumerate(word)), set()
+    word_key = piece_codec.mix(np.array([key], np.uint64))
     while True:
         pairs = [(at, a + b, n) for n, ((at, a), (_, b)) in enumerate(zip(symbols, symbols[1:]))]
         offers = [(-model.scores[model.pieces[p]], at, p, n) for at, p, n in pairs if p in model.pieces]
         if not (offers := [offer for offer in offers if offer[1:3] not in skipped]):
             return [model.pieces[piece] for _, piece in symbols]
         _, at, piece, n = min(offers)
-        if encoder._skipped(piece_codec.mix(np.array([key], np.uint64)), np.array([at]), np.array([model.pieces[piece]])):
+        if encoder._skipped(word_key, np.array([at]), np.array([model.pieces[piece]])):
             skipped.add((at, piece))
         else:
             symbols[n : n + 2] = [(at, piece)]
