@@ -6,6 +6,7 @@ models      fitted and iterative analyses
 sources     topics, archives, live tables and log folders
 streaming   long-running jobs
 plans       ready-made queries over a folder of captured tables
+llm         optional: operators that prepare text for training language models
 """
 
 __version__ = "0.1.0"

@@ -77,7 +77,8 @@ WHERE missing_minutes > 0"""
 
 BAR_MINUTE_GRID = f"""
 WITH {CANDLES},
-clock AS (SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS tick FROM candles GROUP BY day),
+clock AS (
+    SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS tick FROM candles GROUP BY day),
 grid AS (SELECT symbol, tick FROM (SELECT DISTINCT symbol FROM candles), clock)
 SELECT grid.symbol, tick AS minute,
     if(tick = candles.minute, open_price, close_price) AS open_price,

@@ -38,10 +38,7 @@ def symbol_key(symbol: Column) -> Column:
 
 @dataclass(frozen=True)
 class SymbolArchive:
-    """Rows of ``seq``, ``fields`` and ``received_at``. One streaming job at most may feed an archive.
-
-    The driver handles lists of folders, as for any scan, and never rows.
-    """
+    """Rows of ``seq``, ``fields`` and ``received_at``. One streaming job at most may feed an archive."""
 
     path: str
     fields: Fields

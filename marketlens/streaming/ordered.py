@@ -46,7 +46,7 @@ class _Steps:
 
     def __init__(self, spark: SparkSession, path: str, process: Callable[[DataFrame, int], None], options: RunOptions):
         self.spark, self.path, self.process, self.options = spark, path, process, options
-        self._planned_in_this_run: set[int] = set()
+        self._made_in_this_run: set[int] = set()
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.path}/{batch_id}"
@@ -55,16 +55,17 @@ class _Steps:
             batch = batch.filter(F.col("seq") > before["last_seq"])
         with cached(batch):
             if not files.exists(self.spark, f"{folder}/plan"):
+                if not files.exists(self.spark, folder):
+                    self._made_in_this_run.add(batch_id)
                 files.create_text(self.spark, f"{folder}/plan", json.dumps(self._plan(batch, folder, before)))
-                self._planned_in_this_run.add(batch_id)
             plan = self._plan_of(batch_id)
             for number in range(plan["steps"]):
                 if not files.exists(self.spark, mark := f"{folder}/done-{number}"):
                     rows = self._cut(batch, plan, number) if plan["steps"] > 1 else batch
                     self.process(rows, plan["first_step"] + number)
                     files.create_text(self.spark, mark, "")
-        if batch_id - 2 in self._planned_in_this_run:
-            self._planned_in_this_run.remove(batch_id - 2)
+        if batch_id - 2 in self._made_in_this_run:
+            self._made_in_this_run.remove(batch_id - 2)
             files.remove_folder(self.spark, f"{self.path}/{batch_id - 2}")
 
     def _plan(self, batch: DataFrame, folder: str, before: dict) -> dict:
