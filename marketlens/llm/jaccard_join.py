@@ -2,7 +2,7 @@
 
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (2017).
 
-1. A screen sets aside the documents that provably have no link. Equal sets become one.
+1. Equal sets become one, and a screen sets aside those that provably have no link to another.
 2. A set that is linked to a *pivot* joins its *family*, and is kept as its differences from it.
    A family's members form up to two *units*: the core, so close to the pivot that they must all be
    linked to each other, and the others. Units are cut into *blocks* of bounded size.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import opens_run
 from marketlens.llm.set_relations import Block, link_summary, prefix_postings, probe_lists
 from marketlens.llm.shingles import screen, with_shingles
-from marketlens.llm.tables import join_salted, parts_for, scratch_tables, stored, with_group_totals
+from marketlens.llm.tables import join_salted, parts_for, scratch_tables, stored, with_group_totals, with_maybe_listed
 from marketlens.llm.texts import whole_text
 from marketlens.models.components import connected_components
 from marketlens.session import materialize
@@ -54,13 +54,12 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 75)
         raise ValueError("width must be positive and percent within (0, 100].")
     texts = _versions(documents).select("doc_id", "version", "text").filter(F.col("doc_id").isNotNull())
     screened = screen(texts, width, percent)
-    suspects = screened.filter("may_link").drop("may_link")
-    copies = materialize(
-        with_group_totals(suspects, ["digest"], "doc_id", set_id=(F.min, "doc_id"), copies=(F.sum, F.lit(1)))
-    )
+    totals = {"set_id": (F.min, "doc_id"), "copies": (F.sum, F.lit(1)), "suspect": (F.min, "may_link")}
     with scratch_tables(documents.sparkSession, "jaccard-join") as store:
-        firsts = store(copies.filter("doc_id = set_id").select("doc_id", "version", "copies"), "firsts")
-        chosen = texts.join(firsts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+        copies = materialize(with_group_totals(screened.filter("n_shingles > 0"), ["digest"], "doc_id", **totals))
+        firsts = store(copies.filter("suspect and doc_id = set_id").select("doc_id", "version", "copies"), "firsts")
+        likely = with_maybe_listed(texts, firsts).filter("maybe_listed")
+        chosen = likely.join(firsts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
         sets = store(with_shingles(chosen.select(F.col("doc_id").alias("set_id"), "copies", "text"), width), "sets")
         links = materialize(_link_summaries(sets, percent, store))
     roots = connected_components(links.select("set_id", "root"))
@@ -72,7 +71,7 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 75)
         F.coalesce("root", "set_id").alias("component_id"),
         (F.coalesce("other_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return linked.union(screened.filter(~F.col("may_link")).select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+    return linked.union(screened.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id", F.lit(0)))
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -193,7 +192,8 @@ def _candidates(postings: DataFrame) -> DataFrame:
     as_probe = entries(False, rows, lambda row: (row, F.pmod(F.hash("unit"), columns)))
     as_indexed = entries(True, columns, lambda column: (F.pmod(F.hash("unit"), rows), column))
     roles = F.when(is_indexed, F.concat(as_probe, as_indexed)).otherwise(as_probe)
-    buckets = max(parts_for(postings.count(), LIST_ENTRIES), postings.sparkSession.sparkContext.defaultParallelism)
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(parts_for(postings.count(), LIST_ENTRIES), tasks)
     cells = lists.select("unit", "size", "reach", F.inline(roles)).withColumn("bucket", F.pmod("cell", F.lit(buckets)))
     return cells.groupBy("bucket").applyInArrow(_distinct_pairs, "left long, right long")
 

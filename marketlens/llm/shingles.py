@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import expand, mix, offsets_of, opens_run, owners_of, to_lists
-from marketlens.llm.tables import parts_for, scratch_tables
+from marketlens.llm.tables import join_salted, parts_for, scratch_tables
 from marketlens.llm.texts import byte_class, split_words, text_slices
 from marketlens.session import materialize
 
@@ -20,7 +20,7 @@ WHITE_SPACE = byte_class(" \t\n\x0b\x0c\r")
 SHINGLES_PER_BUCKET = 3_000_000
 _BYTES_PER_WORD = 6
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SUMMARY = "doc_id long, version long, n_shingles long, digest binary, n_alone long"
+_SUMMARY = "doc_id long, version long, n_shingles long, digest binary, owner long, n_alone long"
 _PACKET = "bucket int, keys binary, owners binary, common binary"
 
 
@@ -64,10 +64,11 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
 def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """From ``(doc_id, version, text)`` to one ``(doc_id, version, n_shingles, digest, may_link)`` per id.
 
-    A set reaches a similarity of ``percent`` with another only if it shares that much of itself.
-    So a document that holds enough shingles of its own is proved to have no link. Looking at the
-    shingles of one half of the hash range is enough to prove that of most documents, and so is a
-    short key: shingles that collide only look shared, which leaves their documents to the join.
+    ``digest`` names a document's set. A set reaches a similarity of ``percent`` with a different one
+    only if it shares that much of itself, so one with enough shingles of its own is proved to have no
+    such link. Looking at one half of the hash range is enough to prove that of most sets, and so is a
+    short key: shingles that collide only look shared, which leaves their sets to the join. The proof
+    holds for all copies of a set, but may succeed for only some of them.
 
     Keys travel packed, about four bytes each. A shingle that is frequent travels once per slice.
     """
@@ -82,58 +83,66 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def report_shared(packets: pa.Table) -> pa.Table:
         owners = _owners_of_shared(packets)
-        return _packed(mix(owners.view(np.uint64)) % reply_buckets, reply_buckets, owners=owners)
+        return _packed(owners % reply_buckets, reply_buckets, owners=owners)
 
     with scratch_tables(spark, "shingle-screen") as store:
         mixed = store(texts.mapInArrow(summarise, f"{_SUMMARY}, {_PACKET}"), "slices")
         packets = mixed.filter(F.col("bucket").isNotNull()).select("bucket", "keys", "owners", "common")
         replies = packets.groupBy("bucket").applyInArrow(report_shared, "bucket int, owners binary")
-        shared = replies.groupBy("bucket").applyInArrow(_count_owners, "doc_id long, n_shared long")
+        shared = replies.groupBy("bucket").applyInArrow(_count_owners, "owner long, n_shared long")
         versions = mixed.filter(F.col("bucket").isNull()).groupBy("doc_id")
-        summaries = versions.agg(F.max(F.struct("n_shingles", "version", "digest", "n_alone")).alias("largest"))
+        largest = F.max(F.struct("n_shingles", "version", "digest", "owner", "n_alone")).alias("largest")
+        summaries = store(versions.agg(largest).select("doc_id", "largest.*"), "summaries")
         own = F.col("n_alone") - F.coalesce("n_shared", F.lit(0))
         size = F.col("n_shingles")
         may_link = (size > 0) & (100 * (size - own) >= percent * size)
-        joined = summaries.select("doc_id", "largest.*").join(shared, "doc_id", "left")
+        joined = join_salted(summaries, shared, "owner", "doc_id", "left")
         return materialize(joined.select("doc_id", "version", "n_shingles", "digest", may_link.alias("may_link")))
 
 
 def _summarise(rows: pa.RecordBatch, width: int, buckets: int) -> list[pa.Table]:
-    """A summary of each document of a slice, and the slice's packet for each bucket."""
+    """A summary of each document of a slice, and the slice's packets. A key's owner is half a digest."""
     hashes, offsets = shingle_sets(rows["text"], width)
     digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in zip(offsets, offsets[1:])]
-    looked_at = hashes < 0
-    keys, owners = hashes[looked_at], owners_of(offsets)[looked_at]
-    order = np.argsort(keys)
-    opens = np.append(opens_run(keys[order]), True)
+    owners = np.frombuffer(b"".join(digests), np.int64)[::2]
+    _, firsts, copy_of = np.unique(owners, return_index=True, return_inverse=True)
+    holders = owners_of(offsets)
+    looked_at = (hashes < 0) & (firsts[copy_of] == np.arange(len(rows)))[holders]
+    homes, keys, holders = (hashes[looked_at] >> 32) % buckets, hashes[looked_at].astype(np.uint32), holders[looked_at]
+    order = np.argsort(homes << 32 | keys)
+    opens = np.append(opens_run(homes[order], keys[order]), True)
     alone, common = np.sort(order[opens[:-1] & opens[1:]]), order[opens[:-1] & ~opens[1:]]
-    homes = (keys >> 32) % buckets
-    short = keys.astype(np.uint32)
-    ids = np.asarray(rows["doc_id"])
-    packets = _packed(homes[alone], buckets, keys=short[alone], owners=ids[owners[alone]])
     summaries = {
-        "doc_id": ids,
+        "doc_id": rows["doc_id"],
         "version": rows["version"],
         "n_shingles": np.diff(offsets),
         "digest": pa.array(digests, pa.binary()),
-        "n_alone": np.bincount(owners[alone], minlength=len(rows)),
+        "owner": owners.copy(),
+        "n_alone": np.bincount(holders[alone], minlength=len(rows))[firsts[copy_of]],
     }
-    return [pa.table(summaries), packets, _packed(homes[common], buckets, common=short[common])]
+    packets = _packed(homes[alone], buckets, keys=keys[alone], owners=owners[holders[alone]])
+    return [pa.table(summaries), packets, _packed(homes[common], buckets, common=keys[common])]
 
 
 def _owners_of_shared(packets: pa.Table) -> np.ndarray:
-    """The owner of each key that was alone in its slice, but is not among all slices."""
-    owners = _unpacked(packets["owners"], np.int64)
-    keys = np.append(_unpacked(packets["keys"], np.uint32), _unpacked(packets["common"], np.uint32))
+    """Once per key, the owners of those that were alone in their slice but are not among all slices."""
+    owners, common = _unpacked(packets["owners"], np.int64), _unpacked(packets["common"], np.uint32)
+    keys = np.append(_unpacked(packets["keys"], np.uint32), common)
     ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     opens = np.append(opens_run(ordered >> 32), True)
-    places = ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
-    return owners[np.sort(places[places < len(owners)])]
+    repeated = ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
+    repeated = repeated[repeated < len(owners)]
+    keys, owners = keys[repeated], owners[repeated]
+    # Copies of one set in several slices do not share a key with anyone else.
+    order = np.lexsort((owners, keys))
+    order = order[opens_run(keys[order], owners[order])]
+    opens = np.append(opens_run(keys[order]), True)
+    return np.sort(owners[order[~(opens[:-1] & opens[1:]) | np.isin(keys[order], common)]])
 
 
 def _count_owners(replies: pa.Table) -> pa.Table:
-    ids, counts = np.unique(_unpacked(replies["owners"], np.int64), return_counts=True)
-    return pa.table({"doc_id": ids, "n_shared": counts})
+    owners, counts = np.unique(_unpacked(replies["owners"], np.int64), return_counts=True)
+    return pa.table({"owner": owners, "n_shared": counts})
 
 
 def _packed(homes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:

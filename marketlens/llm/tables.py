@@ -7,13 +7,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import new_run_folder
+from marketlens.session import new_run_folder, with_defaults
 from marketlens.sources.files import remove_folder
 
 _SALT = "_salt"
 MOST_CLASSES = 1_000
 # 64-bit words, and so the most rows that ``with_maybe_listed`` broadcasts.
 BITMAP_WORDS = 2**20
+# Without this, a shuffle's files stay on the executors' disks until the JVM happens to collect garbage.
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -27,10 +29,14 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Gives a function like ``stored``, whose tables are removed at the end of the block."""
+    """Gives a function like ``stored``, whose tables are removed at the end of the block.
+
+    Within the block, the shuffle files behind a table go as soon as it is written.
+    """
     folder = new_run_folder(spark, label)
     try:
-        yield lambda rows, name: _write_and_read(rows, f"{folder}/{name}")
+        with with_defaults(spark, _SHUFFLE_CLEANUP):
+            yield lambda rows, name: _write_and_read(rows, f"{folder}/{name}")
     finally:
         remove_folder(spark, folder)
 
