@@ -31,7 +31,7 @@ class BoostedTrees:
 
 
 def fit_trees(
-    columns: np.ndarray, answers: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3, ridge: float = 2.0
+    columns: np.ndarray, answers: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3, ridge: float = 2.0
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss on histograms. Each tree sees a random part of the features."""
     cuts = np.quantile(columns, np.arange(1, _BINS) / _BINS, axis=1, method="lower").T

@@ -5,6 +5,7 @@ boxes or table cells; boilerplate around the article, inside it, and longer than
 matter to the features, so the text is filler.
 """
 
+import re
 from random import Random
 
 from marketlens.llm.dom import ANNOTATION, WORD_KINDS
@@ -35,7 +36,10 @@ class _Layout:
         self._wordiness = random.choice((4, 12, 25, 50, 90))
 
     def page(self) -> str:
-        before, after = self._some("menu", "advert", share=0.15), self._some("notice", "side", "comments", share=0.25)
+        if self._chance(0.12):
+            return self._some("menu", share=0.3) + self._bare_article() + self._some("footer", share=0.3)
+        before = self._some("menu", "advert", share=0.15)
+        after = self._some("notice", "side", share=0.25) + self._some("comments", share=0.4)
         column = self._wrapped(before + self._article() + after)
         if self._semantic and self._chance(0.4):
             column = f"<main>{column}</main>"
@@ -46,7 +50,15 @@ class _Layout:
             middle = f"<table><tr>{''.join(f'<td>{cell}</td>' for cell in columns)}</tr></table>"
         top = self._some("notice", share=0.3) + self._some("header", "menu", "advert", share=0.6)
         bottom = self._some("advert", "form", "notice", share=0.2) + self._some("footer", share=0.9)
-        return f"<html><body>{self._wrapped(top + self._wrapped(middle) + bottom)}</body></html>"
+        body = self._wrapped(top + self._wrapped(middle) + bottom)
+        # Some web frameworks put the whole page into one form.
+        return f"<form>{body}</form>" if self._chance(0.06) else body
+
+    def _bare_article(self) -> str:
+        """A title and paragraphs with no element around them."""
+        paragraphs = "".join(f"<p>{self._prose(self._wordiness)}</p>" for _ in range(self._random.randint(1, 8)))
+        title = self._text(self._random.randint(1, 12))
+        return re.sub("<(h1|p)>", rf'<\1 {ANNOTATION}="1">', f"<h1>{title}</h1>{paragraphs}")
 
     def _article(self) -> str:
         count = self._random.choice((1, 1, 2, 3, 5, 8, 12, 25))

@@ -79,7 +79,7 @@ def composed_pages(spark: SparkSession, count: int = 1_000) -> DataFrame:
     return spark.range(count).select(page("id").alias("html"))
 
 
-def fit_extractor(annotated: DataFrame, most_nodes: int = 25_000) -> BoostedTrees:
+def fit_extractor(annotated: DataFrame, most_nodes: int = 40_000) -> BoostedTrees:
     """Learn from pages whose ``html`` marks the main text with the attribute ``dom.ANNOTATION``.
 
     Features are worked out by tasks for all pages; at most ``most_nodes`` nodes, drawn by hash, are

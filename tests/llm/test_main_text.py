@@ -27,6 +27,9 @@ LAYOUTS = {
         <div class="commentList"><div><b>Sam</b><p>{OTHER}</p></div></div><div id="foot">All ours, 2031.</div>""",
     "tables": f"""<table><tr><td><ul>{MENU}</ul><td><div><h1>Title</h1>{ONE}<br><br>{TWO}</div></table>
         <div>Example Ltd. <a href="/imprint">Imprint</a></div>""",
+    "one form": f"""<form><div class="nav"><ul>{MENU}</ul></div><div class="post"><h1>Title</h1><p>{ONE}<p>{TWO}</div>
+        <div class="footer">All ours, 2031.</div></form>""",
+    "bare": f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>",
 }
 
 
