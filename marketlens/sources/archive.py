@@ -17,12 +17,12 @@ from marketlens.operators.quotes import named
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
 from marketlens.session import cached, materialize
 from marketlens.sources import files
-from marketlens.sources.committed import CommittedTable, partition_value
+from marketlens.sources.committed import CommittedTable, ConcurrentChange, partition_value
 
 KEY = "symbol_key"
 ROWS_PER_FILE = 5_000_000
-# Notes in the commits: the job's last archived batch, and the highest seq that a backfill has seen.
-_LAST_BATCH, _BACKFILLED = "last_batch", "backfilled_through"
+# Notes in the commits: the job's last archived batch, and the last backfill's commit and the highest seq of any.
+_LAST_BATCH, _LAST_BACKFILL, _BACKFILLED = "last_batch", "last_backfill", "backfilled_through"
 _CELL = ["symbol", "day"]
 
 
@@ -69,10 +69,17 @@ class SymbolArchive:
         seen = table.version()
         if batch_id <= seen.notes.get(_LAST_BATCH, -1):
             return
-        if _BACKFILLED in seen.notes:
-            rows = rows.filter(F.col("seq") > seen.notes[_BACKFILLED])
-        added = dict.fromkeys(table.write(self._arranged(rows)), False)
-        table.commit(seen, added, notes={_LAST_BATCH: batch_id}, still_holds=lambda now: now.notes == seen.notes)
+        new, through = rows, seen.notes.get(_BACKFILLED)
+        lowest = None if through is None else rows.agg(F.min("seq")).first()[0]
+        if lowest is not None and lowest <= through:
+            brought = table.read(seen.folders).filter(F.col("seq").between(lowest, through))
+            new = rows.join(brought.select("seq"), "seq", "left_anti")
+        added = dict.fromkeys(table.write(self._arranged(new)), False)
+        try:
+            table.commit(seen, added, notes={_LAST_BATCH: batch_id}, still_holds=lambda now: now.notes == seen.notes)
+        except ConcurrentChange:
+            # A backfill came in between, and may have brought some of these rows.
+            self.append_batch(rows, batch_id)
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Fail if a job with a new checkpoint is pointed at an archive that a job has fed.
@@ -129,8 +136,8 @@ class SymbolArchive:
     def replace_days(self, replay: DataFrame) -> None:
         """Replace the symbols' days that a replay has rows for, and keep all other rows.
 
-        Only the folders that hold such a day are rewritten; other symbols' are not opened. The job takes
-        everything up to the replay's highest ``seq`` as archived from then on.
+        Only the folders that hold such a day are rewritten; other symbols' are not opened. If the job
+        adds to one of these symbols meanwhile, this raises ``ConcurrentChange`` and changes nothing.
         """
         table = self.table(replay.sparkSession)
         seen = table.version()
@@ -148,7 +155,8 @@ class SymbolArchive:
                 rows = incoming.unionByName(others.drop("folder"))
             added = dict.fromkeys(table.write(rows.hint("rebalance", KEY)), False)
         through = max(*newest.values(), seen.notes.get(_BACKFILLED, -(2**63)))
-        table.commit(seen, added, old, {_BACKFILLED: through}, lambda now: now.folders_of(newest) == nearby)
+        notes = {_LAST_BACKFILL: seen.commits, _BACKFILLED: through}
+        table.commit(seen, added, old, notes, lambda now: now.folders_of(newest) == nearby)
 
     def table(self, spark: SparkSession) -> CommittedTable:
         """The files behind the archive."""

@@ -129,6 +129,16 @@ def test_one_archive_is_streamed_to_compacted_and_backfilled_despite_crashes(spa
     assert path.archive.table(spark).unused_folders()
 
 
+def test_a_job_behind_a_backfill_of_one_symbol_still_archives_the_others(spark, tmp_path):
+    archive, bars = bar_archive(str(tmp_path)), bars_table(spark, [{"symbol": "B"}, {}, {}, {}])
+    archive.replace_days(bars.filter("seq IN (1, 2)"))
+
+    for _ in range(2):
+        archive.append_batch(bars, 0)
+
+    assert values_of(archive.read(spark), "seq") == [0, 1, 2, 3]
+
+
 def test_commits_go_after_those_of_others_unless_they_clash(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(committed, "FULL_LIST_EVERY", 2)
     stored = committed.CommittedTable(spark, str(tmp_path), COUNTS, "key")
