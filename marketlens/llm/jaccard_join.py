@@ -3,7 +3,7 @@
 After Wang, Qin, Lin, Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (2017).
 
 1. Equal sets become one, and a screen sets aside those that provably have no link to another.
-2. A set that is linked to a *pivot* joins its *family*, and is kept as its differences from it.
+2. A set that is close to a *pivot* joins its *family*, and is kept as its differences from it.
    A family's members form up to two *units*: the core, so close to the pivot that they must all be
    linked to each other, and the others. Units are cut into *blocks* of bounded size.
 3. Units post the shingles of their members' prefixes. Probing the index lists, and skipping blocks
@@ -29,8 +29,12 @@ from marketlens.llm.texts import whole_text
 from marketlens.models.components import connected_components
 from marketlens.session import materialize
 
-# A set looks for a pivot among the sets that hold one of its so many smallest hashes.
-ANCHORS = 3
+# A set looks for a pivot among the sets that hold one of its so many smallest hashes. Of those it is
+# offered the most typical: the one whose smallest so many hashes are the most widely held.
+ANCHORS, TYPICAL_HASHES = 3, 32
+# Even a typical pivot is not quite its group's centre, so this share of the threshold is close enough.
+# A set that stays outside then shares too little of the centre to be indexed.
+CLOSE_ENOUGH = 0.85
 # A block's load is its changed shingles, and so much more per member: about 1,000 members at most.
 BLOCK_LOAD, MEMBER_LOAD = 2**16, 64
 # Longer index lists are cut into pieces of this many entries, and so are their probes.
@@ -108,13 +112,11 @@ def _link_summaries(sets: DataFrame, percent: int, store: Store) -> DataFrame:
 
 def _members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each set as its differences from a pivot, which may be itself, with its unit and block."""
-    anchors = sets.select("set_id", F.explode(F.slice("shingles", 1, ANCHORS)).alias("anchor"))
-    offers = with_group_totals(anchors, ["anchor"], "set_id", pivot=(F.min, "set_id"))
-    offers = materialize(offers.filter("pivot != set_id").select("set_id", "pivot").distinct())
-    differences = join_salted(offers, _bases(sets), "pivot", "set_id").join(sets, "set_id")
+    differences = join_salted(_offers(sets), _bases(sets), "pivot", "set_id").join(sets, "set_id")
     differences = differences.select(
         "set_id",
         "pivot",
+        "typicality",
         F.size("base").cast("long").alias("n_base"),
         F.array_except("shingles", "base").alias("added"),
         F.array_except("base", "shingles").alias("removed"),
@@ -122,10 +124,12 @@ def _members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     # Two members are linked whatever their differences are, if their strains add up to 100 - percent.
     strain = 100 * F.size("removed").cast("long") + percent * F.size("added").cast("long")
     slack = (100 - percent) * F.col("n_base")
-    close = differences.filter(strain <= slack).withColumn("core", 2 * strain <= slack).drop("n_base")
+    similarity = (F.col("n_base") - F.size("removed")) / (F.col("n_base") + F.size("added"))
+    close = differences.filter(100 * similarity >= CLOSE_ENOUGH * percent)
+    close = close.withColumn("core", 2 * strain <= slack).drop("n_base")
     nothing = F.array().cast("array<long>")
-    alone = sets.select("set_id", F.col("set_id").alias("pivot"), nothing, nothing, F.lit(True))
-    choice = F.min_by(F.struct("pivot", "core", "added", "removed"), "pivot")
+    alone = sets.select("set_id", F.col("set_id").alias("pivot"), F.lit(-1), nothing, nothing, F.lit(True))
+    choice = F.max_by(F.struct("pivot", "core", "added", "removed"), F.struct("typicality", "pivot"))
     chosen = close.union(alone).groupBy("set_id").agg(choice.alias("choice")).select("set_id", "choice.*")
     members = with_group_totals(
         store(chosen.join(sets.select("set_id", "copies"), "set_id"), "differences"),
@@ -139,6 +143,19 @@ def _members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     return members.withColumns({"parts": parts, "part": F.pmod(F.hash("set_id"), parts)})
 
 
+def _offers(sets: DataFrame) -> DataFrame:
+    """``(set_id, pivot, typicality)``: for each anchor of a set, the most typical set, if that is another."""
+    smallest = sets.select("set_id", F.posexplode(F.slice("shingles", 1, TYPICAL_HASHES)).alias("place", "anchor"))
+    held = with_group_totals(smallest, ["anchor"], "set_id", holders=(F.sum, F.lit(1)))
+    typicality = F.avg(F.floor(1_000 * F.ln("holders"))).cast("int").alias("typicality")
+    anchors = F.collect_list(F.when(F.col("place") < ANCHORS, F.col("anchor")))
+    rated = materialize(held.groupBy("set_id").agg(typicality, anchors.alias("anchors")))
+    rank = F.struct("typicality", F.col("set_id").alias("pivot"))
+    rated = rated.withColumn("anchor", F.explode("anchors"))
+    offers = with_group_totals(rated, ["anchor"], "set_id", best=(F.max, rank))
+    return materialize(offers.select("set_id", "best.pivot", "best.typicality").filter("pivot != set_id").distinct())
+
+
 def _bases(sets: DataFrame) -> DataFrame:
     return sets.select(F.col("set_id").alias("pivot"), F.col("shingles").alias("base"))
 
