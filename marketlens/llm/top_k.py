@@ -6,7 +6,8 @@ whose bounds together stay below the k-th score are non-essential: they cannot l
 results on their own. Only the essential lists are traversed. The others are probed term by term,
 and only for rows that are still competitive. The shards' results are then merged.
 
-Rows and queries are both cut into blocks of bounded size, so neither has to fit in one task.
+Rows and queries are both cut into blocks of bounded size, so neither has to fit in one task. Each is
+shuffled once per block of the other, so a task takes many queries and works through them in portions.
 """
 
 import numpy as np
@@ -19,9 +20,12 @@ from marketlens.llm.tables import parts_for, stored
 
 # Rows that a shard traverses before it raises the queries' thresholds and splits their terms anew.
 ROWS_PER_STEP = 1024
+# Queries that go through a shard together; a step has a partial score for each of them and each row.
+QUERIES_AT_ONCE = 1024
 # Below this squared length, no inner product of two vectors overflows 64 bits.
 LONGEST_SQUARED = 2.0**62
 _NO_THRESHOLD = np.iinfo(np.int64).min
+_NOTHING = (np.empty(0, np.int64),) * 3
 _RESULT = "query_id long, vec_id long, score long"
 
 
@@ -41,7 +45,7 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 32_768, block_queries: int = 2_048
+    vectors: DataFrame, queries: DataFrame, k: int = 10, shard_rows: int = 32_768, block_queries: int = 32_768
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best rows for each query, or all if there are fewer.
 
@@ -71,13 +75,21 @@ def search(
 
 def _search_tile(rows: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best ``k`` of one shard for each of a block of queries, as (query id, id, score)."""
-    best = (np.empty(0, np.int64),) * 3
     if not len(rows) or not len(asked):
-        return best
+        return _NOTHING
     rows = rows.sort_by("vec_id")
     ids, query_ids = np.asarray(rows["vec_id"]), np.asarray(asked["vec_id"])
     matrix, queries = _matrices(rows["vector"], asked["vector"])
-    thresholds = np.full(len(queries), _NO_THRESHOLD)
+    portions = (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(queries), QUERIES_AT_ONCE))
+    found = [_traverse(ids, matrix, query_ids[portion], queries[portion], k) for portion in portions]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _traverse(
+    ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take rows by rising id, so that a later one must beat a query's k-th score to replace it."""
+    best, thresholds = _NOTHING, np.full(len(queries), _NO_THRESHOLD)
     start = 0
     while start < len(ids):
         # Steps start small, since the first has no threshold to prune by.

@@ -39,6 +39,19 @@ def test_many_shards_with_ties_and_negative_scores_match_brute_force(spark):
     assert tuples(found) == [(q, r, n, -s) for q in range(0, 600, 50) for r, (s, n) in enumerate(best(q), 1)]
 
 
+def test_a_block_of_more_queries_than_go_at_once_matches_brute_force(spark):
+    matrix = np.random.default_rng(1).integers(-50, 50, (2 * top_k.QUERIES_AT_ONCE + 100, 6))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, vector array<long>")
+
+    # With a shard for every core, all queries form one block.
+    found = top_k.search(vectors, vectors, k=2, shard_rows=len(matrix) // spark.sparkContext.defaultParallelism)
+
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -(2**62))
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :2].tolist()
+    assert tuples(found) == [(q, r, n, scores[q, n]) for q, ids in enumerate(best) for r, n in enumerate(ids, 1)]
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(0, [1.0, -0.0001]), (1, [-1.0]), (2, []), (3, [0.0, 0.0, 9.0]), (3, [0.5, 2.0]), (3, [0.5, 2.0])]
     unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("inf")]), (8, [1e30]), (None, [1.0])]
