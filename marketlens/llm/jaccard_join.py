@@ -24,7 +24,15 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import opens_run
 from marketlens.llm.set_relations import Block, link_summary, prefix_postings, probe_lists
 from marketlens.llm.shingles import screen, with_shingles
-from marketlens.llm.tables import join_salted, parts_for, scratch_tables, stored, with_group_totals, with_maybe_listed
+from marketlens.llm.tables import (
+    join_frequencies,
+    join_salted,
+    parts_for,
+    scratch_tables,
+    stored,
+    with_group_totals,
+    with_maybe_listed,
+)
 from marketlens.llm.texts import whole_text
 from marketlens.models.components import connected_components
 from marketlens.session import materialize
@@ -162,7 +170,9 @@ def _bases(sets: DataFrame) -> DataFrame:
 
 def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("set_id", "copies", "added", "removed")).alias("members")
-    blocks = members.groupBy("pivot", "core", "unit", "parts", "part").agg(listed).join(_bases(sets), "pivot")
+    gathered = members.groupBy("pivot", "core", "unit", "parts", "part").agg(listed)
+    # All blocks of a huge family have the same pivot.
+    blocks = join_salted(gathered, _bases(sets), "pivot", "part")
     return blocks.select("pivot", "core", "unit", "parts", "part", F.struct("base", "members").alias("block"))
 
 
@@ -174,7 +184,7 @@ def _postings(blocks: DataFrame, percent: int, store: Store) -> DataFrame:
     counted = holdings.groupBy("shingle").agg(F.count("*").alias("frequency"), spread)
     shared = store(counted.filter("spread").drop("spread"), "frequencies")
     listed = F.sort_array(F.collect_list(F.struct("shingle", "frequency"))).alias("shared")
-    per_block = holdings.drop("pivot").join(shared, "shingle").groupBy("unit", "part").agg(listed)
+    per_block = join_frequencies(holdings.drop("pivot"), shared, "shingle").groupBy("unit", "part").agg(listed)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def of_block(unit, block, shingles, frequencies) -> dict:

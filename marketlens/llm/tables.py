@@ -14,6 +14,8 @@ _SALT = "_salt"
 MOST_CLASSES = 1_000
 # 64-bit words, and so the most rows that ``with_maybe_listed`` broadcasts.
 BITMAP_WORDS = 2**20
+# The most keys that ``join_frequencies`` broadcasts.
+HOT_KEYS = 2**16
 # Without this, a shuffle's files stay on the executors' disks until the JVM happens to collect garbage.
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -76,6 +78,18 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, ho
     return salted.join(asked, [key, _SALT], how).drop(_SALT)
 
 
+def join_frequencies(rows: DataFrame, frequencies: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """Inner join of ``rows`` to a stored table that gives some of their keys' ``frequency`` among them.
+
+    Fewer than ``hot_keys`` keys can each have more than that share of the total. These are broadcast,
+    and their rows stay where they are. So no key in the shuffle has more. Reads ``rows`` twice.
+    """
+    total = frequencies.agg(F.sum("frequency")).first()[0] or 0
+    is_hot = F.col("frequency") > total // hot_keys
+    hot = F.broadcast(frequencies.filter(is_hot))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "anti").join(frequencies.filter(~is_hot), key))
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
