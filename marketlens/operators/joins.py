@@ -4,6 +4,7 @@ None of the time joins pairs a probe with the points around it. Points and probe
 one time line per key, the answer is read off at each distinct probe instant, and only that answer
 is joined back. Many probes may share an instant, so they are salted. Each instant notes in a bit mask
 which salts asked for it, and its answer is copied for just those: never more often than it has probes.
+A join that would read its probes more than twice computes them once beforehand.
 """
 
 from collections.abc import Sequence
@@ -59,7 +60,7 @@ def join_latest_before(
     Ties go to the highest ``seq``. The point arrives as the struct column ``latest``, which is
     null if there is none, however far back one looks. Times and keys must not be null.
     """
-    at = F.unix_micros(probe_time)
+    probes, at = materialize(probes), F.unix_micros(probe_time)
     asked = _asking(probes, by, at)
     point = F.struct(*(name for name in points.columns if name not in by))
     candidates = _snap(points.withColumn("latest", point), asked, by, point_time).select(
@@ -83,7 +84,7 @@ def sum_over_next_minute(
     Such a span is the tail of one clock minute plus the head of the next. Both are added up
     directly, never as a difference of totals, so a wild value outside the span cannot blur it.
     """
-    at = F.unix_micros(probe_time)
+    probes, at = materialize(probes), F.unix_micros(probe_time)
     starts = _asking(probes, by, at)
     ends = probes.select(*by, (at + MINUTE).alias(_AT), F.lit(True).alias("_ends_span"))
     terms = _snap(points, union_all([starts, ends]), by, point_time).withColumns(sums).select(*by, _AT, *sums)
