@@ -108,10 +108,14 @@ def trend_figures() -> RunningFigures:
     return RunningFigures(["symbol"], "seq", figures)
 
 
-def with_trends(valid: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+def with_trends(valid: DataFrame) -> DataFrame:
     """Add the running VWAP, the previous close and the change from it to valid bars."""
+    return with_trend_ratios(trend_figures().attach(valid))
+
+
+def with_trend_ratios(running: DataFrame) -> DataFrame:
+    """Add the VWAP and the percentage change to bars that have their ``trend_figures``."""
     change = market.percentage_change("close_price", "prev_close_price")
-    running = trend_figures().attach(valid, carried)
     return running.withColumns({"vwap": market.vwap(), "percentage_change": change})
 
 

@@ -16,7 +16,8 @@ closing values as the very first row of each key.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
+from marketlens.session import cached
 
 # A few blocks per task even out the tasks, since blocks are dealt to them by hash.
 BLOCKS_PER_PARTITION = 4
@@ -101,14 +103,36 @@ class RunningFigures:
         ``carried`` holds at most one row per key with the values to start from, as ``closing``
         returns them.
         """
-        before = {name for name, figure in self.figures.items() if figure.before}
-        terms = self._terms(rows)
-        cutters = [_by_high_bits(bits) for bits in self.block_bits] if self.block_bits else [_by_quantiles]
-        return self._accumulate(terms, before, cutters, carried).drop(_ORDER)
+        return self._accumulate(self._terms(rows), self._before(), self._cutters(), carried).drop(_ORDER)
 
     def closing(self, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
         """One row per key with each figure folded over ``carried`` and all of ``rows``."""
-        terms = self._terms(rows).select(*self.by, _ORDER, *self.figures)
+        return self._folded(self._terms(rows), carried)
+
+    @contextmanager
+    def advance(self, rows: DataFrame, carried: DataFrame | None = None) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """What ``attach`` and ``closing`` give, for use within the block.
+
+        Both start from the same summaries, which spares a stream's step one pass over its rows.
+        """
+        cutter, *outer = self._cutters()
+        terms = cutter(self._terms(rows))
+        with cached(self._blocks(terms)) as blocks:
+            attached = self._within_blocks(terms, blocks, self._before(), outer, carried)
+            yield attached.drop(_ORDER), self._folded(blocks, carried)
+
+    def _before(self) -> set[str]:
+        return {name for name, figure in self.figures.items() if figure.before}
+
+    def _cutters(self) -> list[Cutter]:
+        return [_by_high_bits(bits) for bits in self.block_bits] if self.block_bits else [_by_quantiles]
+
+    def _blocks(self, terms: DataFrame) -> DataFrame:
+        """A summary per key and block, in the shape of a term whose order is the block's number."""
+        return terms.groupBy(*self.by, _BLOCK).agg(*self._summaries()).withColumnRenamed(_BLOCK, _ORDER)
+
+    def _folded(self, terms: DataFrame, carried: DataFrame | None) -> DataFrame:
+        terms = terms.select(*self.by, _ORDER, *self.figures)
         if carried is not None:
             terms = union_all([terms, carried.withColumn(_ORDER, F.lit(-(2**63)))])
         return terms.groupBy(*self.by).agg(*self._summaries())
@@ -128,14 +152,18 @@ class RunningFigures:
     def _accumulate(
         self, terms: DataFrame, before: set[str], cutters: Sequence[Cutter], carried: DataFrame | None
     ) -> DataFrame:
-        keys, seeds = list(self.by), carried
-        if cutters:
-            keys.append(_BLOCK)
-            terms = cutters[0](terms)
-            blocks = terms.groupBy(*keys).agg(*self._summaries()).withColumnRenamed(_BLOCK, _ORDER)
-            seeds = self._accumulate(blocks, set(self.figures), cutters[1:], carried)
-            seeds = seeds.withColumnRenamed(_ORDER, _BLOCK)
+        if not cutters:
+            return self._scan(terms, self.by, before, carried)
+        terms = cutters[0](terms)
+        return self._within_blocks(terms, self._blocks(terms), before, cutters[1:], carried)
+
+    def _within_blocks(
+        self, terms: DataFrame, blocks: DataFrame, before: set[str], outer: Sequence[Cutter], carried: DataFrame | None
+    ) -> DataFrame:
+        seeds = self._accumulate(blocks, set(self.figures), outer, carried).withColumnRenamed(_ORDER, _BLOCK)
+        return self._scan(terms, [*self.by, _BLOCK], before, seeds)
 
+    def _scan(self, terms: DataFrame, keys: Sequence[str], before: set[str], seeds: DataFrame | None) -> DataFrame:
         terms = terms.withColumn(_SEED, F.lit(False))
         if seeds is not None:
             terms = union_all([terms, seeds.withColumn(_SEED, F.lit(True))])

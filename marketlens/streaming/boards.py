@@ -90,9 +90,9 @@ class _Board(ABC):
         return start_in_order(checked, self._process, checkpoint, options)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        figures, carried = self._figures(), self._state.before(batch_id)
-        self._messages.append(self._finish(figures.attach(batch, carried)), batch_id)
-        self._state.replace(figures.closing(batch, carried), batch_id)
+        with self._figures().advance(batch, self._state.before(batch_id)) as (counted, closing):
+            self._messages.append(self._finish(counted), batch_id)
+            self._state.replace(closing, batch_id)
 
     @abstractmethod
     def _figures(self) -> RunningFigures:

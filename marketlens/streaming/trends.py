@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import payloads
-from marketlens.operators.bars import trend_figures, valid_bars, with_trends
+from marketlens.operators.bars import trend_figures, valid_bars, with_trend_ratios
 from marketlens.schemas import BAR, BAR_TRENDS, SEQ
 from marketlens.session import cached
 from marketlens.sources.archive import SymbolArchive
@@ -77,9 +77,9 @@ def _start_trends(
     state = SnapshotTable(spark, f"{checkpoint}/trends", _STATE)
 
     def process(bars: DataFrame, batch_id: int) -> None:
-        carried = state.before(batch_id)
-        deliver(with_trends(bars, carried), batch_id)
-        state.replace(trend_figures().closing(bars, carried), batch_id)
+        with trend_figures().advance(bars, state.before(batch_id)) as (running, closing):
+            deliver(with_trend_ratios(running), batch_id)
+            state.replace(closing, batch_id)
 
     bars = valid_bars(payloads.decode_bars(options.follow(spark, source, checkpoint)))
     return start_in_order(bars, process, checkpoint, options)

@@ -1,7 +1,9 @@
 """Blocked running figures against plain loops, with blocks so small that every row is near an edge."""
 
 from collections import defaultdict
+from dataclasses import replace
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,6 +55,19 @@ def test_two_batches_with_carried_values_equal_one_loop(spark, contents, by, cut
     assert values_of(result, *NAMES) == by_loop(rows, by)
 
 
+@pytest.mark.parametrize("block_bits", [None, (2, 2)], ids=["quantiles", "bits"])
+def test_steps_that_close_from_their_summaries_equal_one_loop(spark, block_bits):
+    rows = [{"seq": n**3, "key": ["hot", "hot", None][n % 3], "value": n % 7 or None} for n in range(-30, 30)]
+    scan, carried, found = replace(figures(["key"]), block_bits=block_bits), None, []
+
+    for step in (rows[:25], [], rows[25:26], rows[26:]):
+        with scan.advance(table(spark, FIELDS, step), carried) as (attached, closing):
+            found += values_of(attached, *NAMES)
+            carried = spark.createDataFrame(closing.collect(), closing.schema)
+
+    assert found == by_loop(rows, ["key"])
+
+
 def test_runs_cross_blocks_and_include_the_row_that_ends_them(spark):
     flags = "1111110011011111"
     rows = table(
