@@ -14,6 +14,7 @@ Two writers are safe wherever a rename does not overwrite, as on HDFS.
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -38,10 +39,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass
 class Version:
-    """A table after ``commits`` commits: its folders, each with a flag of its writer's, and notes."""
+    """A table after ``commits`` commits: its folders, each with a mark of its writer's, and notes."""
 
     commits: int = 0
-    folders: dict[str, bool] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
 
     def folders_of(self, values: Iterable[str]) -> list[str]:
@@ -101,7 +102,7 @@ class CommittedTable:
     def commit(
         self,
         seen: Version,
-        added: dict[str, bool],
+        added: dict[str, int],
         removed: Iterable[str] = (),
         notes: dict[str, int] | None = None,
         still_holds: Callable[[Version], bool] = lambda version: True,
@@ -124,6 +125,23 @@ class CommittedTable:
             if not (version.folders.keys() >= set(change["removed"]) and still_holds(version)):
                 raise ConcurrentChange(f"{self.path} was changed meanwhile.")
 
+    def merge_tiers(self, arrange: Callable[[DataFrame], DataFrame], fan_in: int) -> None:
+        """Wherever a partition has ``fan_in`` folders of one mark, replace them by one of the next mark.
+
+        If appends are marked 0, both a partition's folders and the times that a row is rewritten grow
+        with the logarithm of their number. ``arrange`` lays the merged rows out for writing.
+        """
+        while True:
+            seen, tiers = self.version(), defaultdict(list)
+            for folder, mark in seen.folders.items():
+                tiers[mark, partition_value(folder)].append(folder)
+            crowded = [(mark, folders) for (mark, _), folders in tiers.items() if len(folders) >= fan_in]
+            if not crowded:
+                return
+            lowest = min(mark for mark, _ in crowded)
+            old = [folder for mark, folders in crowded if mark == lowest for folder in folders]
+            self.commit(seen, dict.fromkeys(self.write(arrange(self.read(old))), lowest + 1), old)
+
     def unused_folders(self) -> list[str]:
         """The paths that were replaced or never committed. Remove them only while nothing is writing."""
         current = self.version().folders

@@ -2,8 +2,8 @@
 
 Copies share their timestamp, so they fall in the same hour of event time. The output table is split
 by that hour and serves as the memory: a step is checked against the hours it touches and no others,
-and within them the files' statistics skip all but the minutes it touches. Operator state would have
-to hold every quote ever seen.
+and within them the files' statistics skip all but the minutes it touches. An hour's folders are merged
+as they pile up, so a step opens few. Operator state would have to hold every quote ever seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,41 +13,61 @@ from marketlens.functions.clock import HOUR, MINUTE, event_time, period_number
 from marketlens.operators.columns import with_costly_column
 from marketlens.schemas import QUOTE, RECEIVED_AT, SEQ
 from marketlens.session import cached
-from marketlens.sources.live import PartitionedTable
+from marketlens.sources import files
+from marketlens.sources.committed import CommittedTable, Version
 from marketlens.streaming.job import FOLLOW, Job, RunOptions
 from marketlens.streaming.ordered import start_in_order
 
 _PASSED = SEQ | QUOTE | RECEIVED_AT | {"minute": "bigint", "hour": "bigint"}
+_LAST_STEP = "last_step"
 
 
 class QuoteDeduplicator:
     """Quotes are copies if all their fields are equal; the first to arrive passes.
 
-    A quote without a symbol or an event time cannot be identified, and always passes.
+    A quote without a symbol or an event time cannot be identified, and always passes. Folders are
+    merged ``fan_in`` at a time; ``table.unused_folders`` lists the replaced ones, which stay for readers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self._table = PartitionedTable(spark, f"{folder}/passed", _PASSED, "hour")
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("A merge takes at least two folders.")
+        self.folder, self.fan_in = folder, fan_in
+        self.table = CommittedTable(spark, f"{folder}/passed", _PASSED, "hour")
 
     def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
-        """Follow a stream of decoded quotes."""
-        return start_in_order(quotes, self._process, f"{self.folder}/checkpoint", options)
+        """Follow a stream of decoded quotes. Fails if the table has outlived its checkpoint."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if not files.exists(self.table.spark, checkpoint) and self.table.version().commits:
+            raise ValueError(f"{self.table.path} holds rows that {checkpoint} knows nothing of.")
+        return start_in_order(quotes, self._process, checkpoint, options)
 
     def read(self) -> DataFrame:
         """The quotes that have passed."""
-        return self._table.read().drop("minute", "hour")
+        return self.table.read().drop("minute", "hour", "folder")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_copies(batch)
-        if batch_id == 0:
-            self._table.append(firsts.hint("rebalance", "hour"), batch_id)
-            return
+    def _process(self, batch: DataFrame, step: int) -> None:
+        seen = self.table.version()
+        if step > seen.notes.get(_LAST_STEP, -1):
+            added = self._write_new(_first_copies(batch), seen)
+            self.table.commit(seen, dict.fromkeys(added, 0), notes={_LAST_STEP: step})
+        self.table.merge_tiers(_by_time, self.fan_in)
+
+    def _write_new(self, firsts: DataFrame, seen: Version) -> list[str]:
+        if not seen.folders:
+            return self.table.write(_by_time(firsts))
         with cached(firsts):
-            minutes = [row.minute for row in firsts.select("minute").dropna().distinct().collect()]
-            passed = self._table.earlier_rows(batch_id, like=firsts).filter(F.col("minute").isin(minutes))
+            # The calendar bounds the number of minutes.
+            touched = firsts.select("hour", "minute").dropna().distinct().collect()
+            passed = self.table.read(seen.folders_of(str(row.hour) for row in touched))
+            passed = passed.filter(F.col("minute").isin([row.minute for row in touched]))
             is_copy = [firsts["minute"] == passed["minute"], *(firsts[c].eqNullSafe(passed[c]) for c in QUOTE)]
-            self._table.append(firsts.join(passed, is_copy, "left_anti").hint("rebalance", "hour"), batch_id)
+            return self.table.write(_by_time(firsts.join(passed, is_copy, "left_anti")))
+
+
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Few files for each hour, however large it is, whose row groups hold few minutes each."""
+    return rows.hint("rebalance", "hour").sortWithinPartitions("hour", "minute")
 
 
 def _first_copies(quotes: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from marketlens.plans import feed_sql, jobs_sql, live_sql, logs_sql
 from marketlens.schemas import BAR, BARS, ENRICHED_QUOTE, QUOTES
 from marketlens.sources.archive import trend_archive
 from marketlens.sources.captures import TABLES, FrameSource, load
+from marketlens.sources.committed import partition_value
 from marketlens.sources.files import stream_files
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
@@ -170,6 +171,26 @@ def test_copies_are_dropped_across_batches(rig):
     rig.expect(dedup.read(), live_sql.STREAM_QUOTE_DEDUP)
 
 
+def test_merging_keeps_few_folders_an_hour_and_still_knows_every_quote(rig):
+    dedup = QuoteDeduplicator(rig.spark, rig.out, fan_in=2)
+    two_steps_a_delivery = replace(ONCE, step_messages=len(rig.tables["quote_ticks"]) // (2 * DELIVERIES) + 1)
+
+    rig.run(lambda: dedup.start(rig.stream("quote_ticks"), two_steps_a_delivery), "quote_ticks")
+
+    rig.expect(dedup.read(), live_sql.STREAM_QUOTE_DEDUP)
+    tiers = [(partition_value(folder), mark) for folder, mark in dedup.table.version().folders.items()]
+    assert len(tiers) == len(set(tiers)) and max(mark for _, mark in tiers) == 2
+    assert dedup.table.unused_folders()
+
+
+def test_passed_quotes_without_their_checkpoint_are_refused(rig):
+    dedup = QuoteDeduplicator(rig.spark, rig.out)
+    dedup.table.commit(dedup.table.version(), {})
+
+    with pytest.raises(ValueError, match="knows nothing of"):
+        dedup.start(rig.stream("quote_ticks"), ONCE)
+
+
 def test_records_come_out_whole_even_after_an_early_flush(rig):
     assembler = RecordAssembler(rig.spark, rig.out)
 
