@@ -87,10 +87,15 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 75)
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """The rows, with all their columns, of the smallest id of each class. Rows without an id stay too."""
+    """The rows, with all their columns, of the smallest id of each class. Rows without an id stay too.
+
+    Rows that are surely not dropped pass without being shuffled.
+    """
     classes = similarity_classes(documents, width, percent)
     dropped = stored(classes.filter("doc_id != component_id").select("doc_id"), "near-copies")
-    return documents.join(dropped, "doc_id", "anti").select(documents["*"])
+    rows = with_maybe_listed(documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")), dropped)
+    spared = rows.filter("maybe_listed").join(dropped, "doc_id", "anti").select("row")
+    return rows.filter("not maybe_listed").select("row").union(spared).select("row.*")
 
 
 def _versions(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketlens.llm import jaccard_join, queries, queries_sql, set_relations, shingles
+from marketlens.llm import jaccard_join, queries, queries_sql, set_relations, shingles, tables
 from tests.llm.support import DOCUMENT, assert_matches_sql, documents, prose, tuples, with_clashes
 
 
@@ -65,6 +65,16 @@ def test_dropping_handles_repeated_and_missing_ids_and_empty_tables(spark):
     assert jaccard_join.similarity_classes(table.limit(0)).collect() == []
 
 
+def test_dropping_spares_the_rows_that_a_full_bitmap_marks_needlessly(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BITMAP_WORDS", 1)
+    texts = [prose(n, 60) for n in range(100)]
+    table = documents(spark, texts + [f"{text} more" for text in texts])
+
+    kept = jaccard_join.drop_near_copies(table.withColumn("doc_id", table["doc_id"].cast("int")))
+
+    assert tuples(kept, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_the_screen_clears_unrelated_texts_and_their_copies_but_no_near_copy(spark):
     texts = [prose(n, 200) + " " + prose(-1, 20) for n in range(100)]
     texts += [edited(text, random.Random(0), 3) for text in texts[:10]] + texts[8:15] * 3
