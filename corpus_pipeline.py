@@ -14,6 +14,7 @@ from marketlens.llm import queries
 from marketlens.llm.exact_dedup import drop_copies
 from marketlens.llm.jaccard_join import drop_near_copies
 from marketlens.llm.tables import stored
+from marketlens.llm.texts import use_small_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row whose own ``lang`` is null is judged like any other, and so is each of repeated rows.
     """
+    use_small_batches(spark)
     return docs.filter(~queries.language_model(docs).verdict("text")["rejected"])
 
 
@@ -43,6 +45,7 @@ def keep_one_per_near_copy_group(spark: SparkSession, docs: DataFrame, sf_dir: s
 
     Rows without words or without an id are linked to nothing, and stay.
     """
+    use_small_batches(spark)
     return drop_near_copies(docs, width=5, percent=75)
 
 
@@ -51,6 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a piece of no tokens. Repeated rows are packed once.
     """
+    use_small_batches(spark)
     return queries.training_sequences(docs)
 
 

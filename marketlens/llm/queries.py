@@ -21,7 +21,7 @@ from marketlens.llm import (
     toxicity,
 )
 from marketlens.llm.pieces import model_path
-from marketlens.llm.texts import whole_text
+from marketlens.llm.texts import use_small_batches, whole_text
 from marketlens.sources.captures import table_path
 
 CONTEXT_TOKENS = 4096
@@ -29,7 +29,8 @@ TOXIC_FROM = 0.3
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

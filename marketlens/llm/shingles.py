@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import expand, mix, offsets_of, opens_run, owners_of, to_lists
 from marketlens.llm.tables import join_salted, parts_for, scratch_tables
-from marketlens.llm.texts import byte_class, split_words, text_slices
+from marketlens.llm.texts import byte_class, release_memory, split_words, text_slices
 from marketlens.session import materialize
 
 WHITE_SPACE = byte_class(" \t\n\x0b\x0c\r")
@@ -83,6 +83,7 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     def report_shared(packets: pa.Table) -> pa.Table:
         owners = _owners_of_shared(packets)
+        release_memory()
         return _packed(owners % reply_buckets, reply_buckets, owners=owners)
 
     with scratch_tables(spark, "shingle-screen") as store:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import offsets_of, spans
@@ -14,6 +14,23 @@ from marketlens.llm.arrays import offsets_of, spans
 # Working arrays are some tens of times the text they describe, so this bounds a worker's memory.
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 8192
+# A batch on its way to Python lies several times outside the JVM's heap, so it should be a few slices.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send text to Python ``BATCH_BYTES`` at a time, unless the user has set a size.
+
+    The setting stays, since results are computed later. No text is cut to fit a batch.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would each keep their peak for life."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_text(text: Column | str) -> Column:
@@ -23,7 +40,8 @@ def whole_text(text: Column | str) -> Column:
 
 def text_spans(texts: pa.Array, most_bytes: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Portions of a column to work on at once. Texts are never cut."""
-    return spans(np.asarray(pc.binary_length(texts)), most_bytes, most_rows)
+    yield from spans(np.asarray(pc.binary_length(texts)), most_bytes, most_rows)
+    release_memory()
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], **bounds: int) -> Iterator[pa.RecordBatch]:
