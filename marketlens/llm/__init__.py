@@ -10,6 +10,9 @@ language        language identification that can say "none of these"
 main_text       the article of a web page
 top_k           exact inner-product search
 packing         documents into training sequences, keeping duplicates apart
+byte_codec      byte-level BPE by a finite-state transducer, and streaming decoding
+periodic_runs   stretches that repeat word for word, and texts without the repeats
+clustering      exact k-means on embeddings
 queries         each of them applied to a folder of tables
 
 Nothing else in ``marketlens`` depends on this package.

@@ -6,20 +6,28 @@ embeddings  vec_id, embedding
 pages       page_id, url, html
 """
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    byte_codec,
+    clustering,
     exact_dedup,
     jaccard_join,
     language,
     main_text,
     packing,
+    periodic_runs,
     piece_codec,
     token_counts,
     top_k,
     toxicity,
 )
+from marketlens.llm.arrays import from_lists
 from marketlens.llm.pieces import model_path
 from marketlens.llm.texts import use_small_batches, whole_text
 from marketlens.sources.captures import table_path
@@ -110,5 +118,46 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training_sequences(read(spark, sf_dir, "documents"))
 
 
+def byte_level_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again: its number of tokens, and digests of both."""
+    encoded = byte_codec.encode(read(spark, sf_dir, "documents"), byte_codec.ranks_path())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digests_of_ids, "string")("ids").alias("ids_sha256"),
+        F.sha2(byte_codec.decoded_text("ids", byte_codec.ranks_path()), 256).alias("decoded_sha256"),
+    )
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest, and digests of all and of the text without repeats."""
+    found = periodic_runs.find_runs(documents, periodic_runs.RunRules(least_words=6, least_repeats=4))
+    # Runs come by start and then period, so the first of the longest wins a tie.
+    lengths = F.col("runs.length")
+    longest = F.get("runs", F.array_position(lengths, F.array_max(lengths)).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster after ten rounds of k-means with eight centroids, and how tight the clusters are."""
+    embeddings = read(spark, sf_dir, "embeddings")
+    return clustering.cluster(embeddings, dimensions=64, clusters=8, rounds=10, scale=1024, seed=3).report()
+
+
+def _digests_of_ids(ids: pa.Array) -> pa.Array:
+    """The SHA-256 of each list, written as little-endian unsigned 32-bit integers."""
+    values, offsets = from_lists(ids)
+    rows = np.split(values.astype("<u4"), offsets[1:])[:-1]
+    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
+
+
 def _with_fold(results: DataFrame) -> DataFrame:
     return results.select("doc_id", held_out().alias("held_out"), *results.columns[1:])

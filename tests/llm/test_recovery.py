@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketlens.llm import exact_dedup, jaccard_join, licenses, queries, top_k
+from marketlens.llm import clustering, exact_dedup, jaccard_join, licenses, queries, top_k
 from tests.llm.support import documents, prose
 
 
@@ -20,6 +20,11 @@ def nearest_lengths(docs):
     return top_k.search(vectors, vectors, k=3)
 
 
+def clustered_lengths(docs):
+    vectors = docs.selectExpr("doc_id AS vec_id", "array(length(text) / 100, doc_id / 100) AS embedding")
+    return clustering.cluster(vectors, dimensions=2, rounds=3).report()
+
+
 def filed_licenses(docs):
     return licenses.scan_licenses(docs.selectExpr("doc_id", "concat(source, '/', doc_id) AS path", "text"))
 
@@ -32,6 +37,7 @@ def filed_licenses(docs):
         queries.training_sequences,
         nearest_lengths,
         filed_licenses,
+        clustered_lengths,
     ],
 )
 def test_results_are_the_same_after_all_executors_are_lost(spark, operator):
