@@ -53,13 +53,6 @@ def history(bars: DataFrame) -> DataFrame:
     )
 
 
-def continue_history(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """Valid bars whose ``position`` goes on from where each symbol's ``stored`` history ends."""
-    lengths = stored.groupBy("symbol").agg(F.count("*").alias("position"))
-    counted = RunningFigures(["symbol"], "seq", {"position": count_so_far()})
-    return counted.attach(valid_bars(bars), lengths).withColumn("position", F.col("position") - 1)
-
-
 def chart_series(valid: DataFrame, chart: str) -> DataFrame:
     """The columns of valid bars that one of the ``CHARTS`` draws."""
     return valid.select("seq", "symbol", "timestamp", *CHARTS[chart])

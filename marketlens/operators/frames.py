@@ -5,6 +5,7 @@ differ only by case, and a missing key must be told from one that holds null.
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -88,12 +89,18 @@ def normalize(messages: DataFrame, kind: MessageKind) -> DataFrame:
     )
 
 
-def raw_topic_messages(messages: DataFrame, kind: MessageKind) -> DataFrame:
-    """The usable messages of one kind, ready for its raw topic.
+def raw_topic_messages(messages: DataFrame, kinds: Sequence[MessageKind] = KINDS) -> DataFrame:
+    """The usable messages of the given kinds, routed, with the ``value`` for their raw topic.
 
     Values are passed on as the feed sent them, nulls and wrong types included; checking them is
     left to the consumers. Quotes also get a random tag.
     """
+    usable = route(messages.filter(reduce(operator.or_, map(is_usable, kinds))))
+    payloads = (F.when(F.col("kind") == kind.name, _raw_payload(kind)) for kind in kinds)
+    return usable.withColumn("value", F.coalesce(*payloads)).drop("message")
+
+
+def _raw_payload(kind: MessageKind) -> Column:
     fields = [F.lit(kind.tag).alias("message_type")]
     for key, name in kind.wire_keys.items():
         value = _under(key)
@@ -104,8 +111,7 @@ def raw_topic_messages(messages: DataFrame, kind: MessageKind) -> DataFrame:
         fields.append(value.alias(name))
     if kind is QUOTES:
         fields.append(random_tag().alias("random"))
-    payload = documents.encode_json(fields, keep_nulls=True)
-    return messages.filter(is_usable(kind)).select("seq", payload.alias("value"), "received_at")
+    return documents.encode_json(fields, keep_nulls=True)
 
 
 def rejects(frames: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def assemble_records(
         return rows.groupBy("file", "block", "opened").agg(
             F.min("line_no").alias("first_line"),
             F.count("*").alias("line_count"),
-            _joined("line_no", "line").alias("record"),
+            joined_in_order("line_no", "line").alias("record"),
         )
 
     is_inner = F.coalesce(F.col("opened") < F.col("last_opened"), F.lit(False))
@@ -82,7 +82,7 @@ def assemble_records(
         .agg(
             F.min("first_line").alias("first_line"),
             F.sum("line_count").alias("line_count"),
-            _joined("first_line", "record").alias("record"),
+            joined_in_order("first_line", "record").alias("record"),
         )
     )
     inner = pieces(marked.filter(is_inner)).drop("block")
@@ -137,8 +137,9 @@ def join_alerts(alerts: DataFrame) -> DataFrame:
     """Per window and kind, the number of ``records`` and their texts in order as one ``digest``."""
     in_order = F.struct(F.unix_micros("log_time"), "file", "first_line")
     windows = alerts.groupBy("window_start", "kind")
-    return windows.agg(F.count("*").alias("records"), _joined(in_order, "record").alias("digest"))
+    return windows.agg(F.count("*").alias("records"), joined_in_order(in_order, "record").alias("digest"))
 
 
-def _joined(order: Column | str, text: str) -> Column:
+def joined_in_order(order: Column | str, text: str) -> Column:
+    """An aggregate: the group's texts in the given order, joined by LF."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")

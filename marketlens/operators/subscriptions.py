@@ -1,18 +1,21 @@
 """Watchlists: which symbols were asked for, and which of them the feed delivers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 from marketlens.operators.joins import join_lookup
+from marketlens.operators.running import RunningFigures, sum_so_far
 from marketlens.schemas import BARS, KINDS, QUOTES
+from marketlens.session import materialize
 
 
-def requests(watchlists: DataFrame) -> DataFrame:
-    """One row per ``list_id``, ``kind`` and ``symbol`` named, repeats included."""
+def requests(watchlists: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``list_id``, ``kind`` and ``symbol`` named, repeats included, with any ``carried`` columns."""
     per_kind = (
         watchlists.select(
             "list_id",
+            *carried,
             F.lit(kind.name).alias("kind"),
             F.explode(f"{kind.name}_symbols").alias("symbol"),
         )
@@ -27,6 +30,32 @@ def keep_subscribed(messages: DataFrame, watchlists: DataFrame) -> DataFrame:
     return join_lookup(messages, subscribed, ["kind", "symbol"], "left_semi", ("seq", "pos"))
 
 
+def periods_in_force(changes: DataFrame) -> DataFrame:
+    """Per list, kind and symbol, the periods ``from_seq`` up to ``until_seq``, or for good, in which it is named.
+
+    A change says what its list names from its ``from_seq`` on, so one that names nothing withdraws the
+    list. Changes of one list at the same ``seq`` count as one that names all their symbols.
+    """
+    requested = requests(changes, "from_seq").distinct()
+    next_change = F.lead("from_seq").over(Window.partitionBy("list_id").orderBy("from_seq"))
+    versions = changes.select("list_id", "from_seq").distinct().withColumn("until_seq", next_change)
+    return requested.join(versions, ["list_id", "from_seq"])
+
+
+def with_list_counts(messages: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add to routed messages the number of ``lists`` that name their symbol for their kind at their ``seq``.
+
+    No message is paired with periods. Each period counts up where it starts and down where it ends, half
+    a step before any message there, and a running sum carries that along each symbol's messages.
+    """
+    key = ["kind", "symbol"]
+    ends = periods.select(*key, F.expr("stack(2, from_seq, 1, until_seq, -1) AS (seq, lists)")).dropna()
+    steps = ends.groupBy(*key, F.expr("seq - 0.5").alias("_at")).agg(F.sum("lists").alias("lists"))
+    line = union_all([messages.withColumns({"_at": F.expr("seq + 0.0"), "lists": F.lit(0)}), steps])
+    counted = RunningFigures(key, "_at", {"lists": sum_so_far(F.col("lists"))}).attach(materialize(line))
+    return counted.filter(F.col("seq").isNotNull()).drop("_at")
+
+
 def coverage(watchlists: DataFrame, quotes: DataFrame, bars: DataFrame) -> DataFrame:
     """Per kind and symbol, whether it is ``live``, ``silent`` or ``unsubscribed``."""
     arrivals = [

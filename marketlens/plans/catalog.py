@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import bars, feed, jobs, learning, live, logs, quotes, storage
+from marketlens.plans import bars, feed, jobs, learning, live, logs, operations, quotes, storage
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: function
-        for module in (feed, quotes, bars, logs, storage, jobs, live, learning)
+        for module in (feed, quotes, bars, logs, storage, jobs, live, operations, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

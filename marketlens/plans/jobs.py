@@ -70,7 +70,7 @@ def dashboard_catchup_job(spark: SparkSession, data_dir: str, steps: int = 4) ->
     start_together(lambda: quotes.start_relay(ONCE), lambda: bars.start_relay(ONCE)).wait()
 
     def catch_up(path: MarketPath) -> Job:
-        limit = math.ceil(path.processed.read(spark).count() / steps)
+        limit = max(math.ceil(path.processed.read(spark).count() / steps), 1)
         return path.board.start(path.processed, replace(ONCE, step_messages=limit))
 
     start_together(lambda: catch_up(quotes), lambda: catch_up(bars)).wait()

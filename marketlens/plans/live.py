@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.log_records import split_records
 from marketlens.operators.payloads import decode_bars, decode_quotes
-from marketlens.schemas import BARS
-from marketlens.session import new_run_folder
+from marketlens.operators.quotes import complete_quotes
+from marketlens.schemas import BARS, QUOTE_MEASURES
+from marketlens.session import new_run_folder, new_table_name
 from marketlens.sources.captures import captured_topic, replay
 from marketlens.streaming import aggregates
 from marketlens.streaming.bar_quote_join import BarQuoteJoin
+from marketlens.streaming.best_quotes import BestBidOffer
 from marketlens.streaming.dedup import QuoteDeduplicator
-from marketlens.streaming.job import ONCE
+from marketlens.streaming.job import ONCE, start_table
 from marketlens.streaming.logs import RecordAssembler
 from marketlens.streaming.sessions import QuoteSessions
 from marketlens.streaming.trends import PriceChanges
@@ -83,6 +85,21 @@ def stream_quote_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.table.read()
 
 
+def best_bid_offer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's best bid and offer over all exchanges, with their spread and imbalance, after every quote."""
+    market = BestBidOffer(spark, new_run_folder(spark, "best-bid-offer"))
+    market.start(replay(spark, data_dir, "quote_ticks"), ONCE).wait()
+    return market.table.read()
+
+
+def stream_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of the three quote charts, appended to a catalog table as raw quotes arrive and read by its name."""
+    points = complete_quotes(decode_quotes(replay(spark, data_dir, "quote_topic")))
+    name, columns = new_table_name("chart_points"), ("seq", "symbol", "timestamp", "bid_price", "ask_price")
+    start_table(points.select(*columns, *QUOTE_MEASURES), name, new_run_folder(spark, "chart-points"), ONCE).wait()
+    return spark.table(name)
+
+
 def _kept(aggregate: aggregates.LiveAggregate | aggregates.WindowedAggregate, rows: DataFrame) -> DataFrame:
     folder = new_run_folder(rows.sparkSession, "live-aggregate")
     aggregate.start(rows, folder, ONCE).wait()

@@ -72,3 +72,29 @@ numbered AS (
 SELECT symbol, min(arrived) AS first_at, max(arrived) AS last_at, count(*) AS total_quotes,
     count(*) FILTER (NOT is_complete) AS missing_quotes
 FROM numbered GROUP BY symbol, session"""
+
+STREAM_CHART_POINTS = f"""
+WITH {quotes_from(TOPIC_QUOTES)}
+SELECT seq, symbol, timestamp, bid_price, ask_price, bid_ask_spread, order_imbalance FROM quotes WHERE is_complete"""
+
+
+def _best(side: str, direction: str) -> str:
+    """Per quote, the best price and its size, from every offer that was not yet replaced."""
+    return f"""(
+    SELECT quote.seq, price AS best_{side}, sum(size)::BIGINT AS best_{side}_size
+    FROM quote_ticks quote JOIN (
+        SELECT symbol, seq, received_at, {side}_price AS price, {side}_size AS size,
+            lead(seq) OVER (PARTITION BY symbol, {side}_exchange_code ORDER BY seq) AS replaced_at
+        FROM quote_ticks WHERE {side}_exchange_code IS NOT NULL AND price IS NOT NULL AND size IS NOT NULL) offer
+    ON offer.symbol = quote.symbol AND offer.seq <= quote.seq
+    WHERE coalesce(quote.seq < replaced_at, true) AND price > 0 AND size > 0
+        AND epoch_us(quote.received_at) - epoch_us(offer.received_at) <= 10000000
+    GROUP BY quote.seq, price QUALIFY row_number() OVER (PARTITION BY quote.seq ORDER BY price {direction}) = 1)"""
+
+
+BEST_BID_OFFER_JOB = f"""
+SELECT seq, symbol, best_bid, best_bid_size, best_ask, best_ask_size,
+    (best_ask - best_bid) / best_ask AS bid_ask_spread,
+    (best_ask_size - best_bid_size) / (best_ask_size + best_bid_size) AS order_imbalance
+FROM quote_ticks LEFT JOIN {_best("bid", "DESC")} USING (seq) LEFT JOIN {_best("ask", "ASC")} USING (seq)
+WHERE symbol IS NOT NULL"""

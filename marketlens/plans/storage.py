@@ -7,7 +7,7 @@ from marketlens.functions.clock import utc_day
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.schemas import ENRICHED_QUOTE, OHLCV, QUOTES
-from marketlens.session import materialize, new_run_folder
+from marketlens.session import materialize, new_run_folder, new_table_name
 from marketlens.sources.archive import bar_archive, quote_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import captured_topic, in_deliveries, load
@@ -49,6 +49,14 @@ def quote_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all quotes; the rows and range of seq of each symbol and day, from the index alone."""
+    archive = quote_archive(new_run_folder(spark, "quote-index"))
+    archive.append(enrich(load(spark, data_dir, "quote_ticks")))
+    ranges = (F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq"))
+    return archive.entries(spark).groupBy("symbol", "day").agg(F.sum("rows").alias("quotes"), *ranges)
+
+
 def bar_archive_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
     """Archive the bars in several batches, as their job does, and compact in place; rows and files per symbol."""
     archive = bar_archive(new_run_folder(spark, "bar-compaction"))
@@ -69,7 +77,7 @@ def bar_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     history = BarHistory(new_run_folder(spark, "bar-history"))
     history.append(load(spark, data_dir, "minute_bars"), origin="stored")
     history.append(materialize(payloads.decode_bars(load(spark, data_dir, "bar_topic"))), origin="new")
-    return history.read(spark)
+    return history.declare(spark, new_table_name("bar_history"))
 
 
 def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

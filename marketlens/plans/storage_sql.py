@@ -36,3 +36,8 @@ SELECT symbol, minute, open_price, high_price, low_price, close_price, volume,
         WHEN is_new THEN 'inserted' ELSE 'kept' END AS action
 FROM (SELECT *, false AS is_new FROM candles UNION ALL BY NAME SELECT *, true AS is_new FROM incoming)
 QUALIFY row_number() OVER (PARTITION BY symbol, minute ORDER BY is_new DESC) = 1"""
+
+ARCHIVE_DAY_INDEX = f"""
+WITH {STORED_QUOTES}
+SELECT symbol, arrived::DATE AS day, count(*) AS quotes, min(seq) AS first_seq, max(seq) AS last_seq
+FROM quotes WHERE symbol IS NOT NULL GROUP BY ALL"""

@@ -48,6 +48,7 @@ TOPIC_RECORD = SEQ | {"topic": "string", "value": "binary"} | RECEIVED_AT
 LOG_LINE = {"file": "string", "line_no": "bigint", "line": "string"}
 LOG_FILE = {"file": "string", "content": "string", "closed_at": "timestamp"}
 WATCHLIST = {"list_id": "bigint", "quote_symbols": "array<string>", "bar_symbols": "array<string>"}
+WATCHLIST_CHANGE = WATCHLIST | {"from_seq": "bigint"}
 
 
 @dataclass(frozen=True)

@@ -55,6 +55,11 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/marketlens/{label}-{uuid.uuid4().hex}"
 
 
+def new_table_name(label: str) -> str:
+    """An unused name in the session's catalog."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)

@@ -1,197 +1,306 @@
-"""Parquet archives of quotes or bars, separated by symbol. Rows without a symbol are left out.
+"""Parquet archives of quotes or bars, separated by day of arrival and by symbol. Rows without a symbol are left out.
+
+    <path>/write_id=<id>/period=<day>/symbol_key=<symbol>/*.parquet
+    <path>/index/
 
 One archive serves the job that streams into it, compaction and backfill. Each of them writes new
-files first and then commits (see ``committed``), so none can lose or double a row by crashing.
+files first and then commits a change to the index (see ``archive_index`` and ``committed``), so none
+can lose or double a row by crashing. Each opens only the folders whose entries concern it.
 """
 
-import math
-from collections import Counter
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import named
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
-from marketlens.session import cached, materialize
-from marketlens.sources import files
-from marketlens.sources.committed import CommittedTable, ConcurrentChange, partition_value
+from marketlens.session import cached, materialize, with_defaults
+from marketlens.sources import archive_index, files
+from marketlens.sources.archive_index import CELL, ENTRY, FOLDER, KEY, MIXED, PERIOD, WRITE, symbol_key
+from marketlens.sources.committed import WRITE_SETTINGS, CommittedTable, ConcurrentChange, Version
 
-KEY = "symbol_key"
 ROWS_PER_FILE = 5_000_000
 # Notes in the commits: the job's last archived batch, and the last backfill's commit and the highest seq of any.
 _LAST_BATCH, _LAST_BACKFILL, _BACKFILLED = "last_batch", "last_backfill", "backfilled_through"
-_CELL = ["symbol", "day"]
-
-
-def symbol_key(symbol: Column) -> Column:
-    """A symbol's folder name: an ordinary ticker as it is, any other symbol as a hash.
-
-    A symbol may be empty, very long, or differ from another only by case, so it is not always fit
-    to name a folder. The symbol itself stays in the files.
-    """
-    is_plain = symbol.rlike(r"\A[A-Z](?:[A-Z0-9.-]{0,22}[A-Z0-9])?\z")
-    return F.when(is_plain, symbol).otherwise(F.concat(F.lit("x"), F.sha2(symbol, 224)))
 
 
-@dataclass(frozen=True)
 class SymbolArchive:
-    """Rows of ``seq``, ``fields`` and ``received_at``. One streaming job at most may feed an archive."""
+    """Rows of ``seq``, ``fields`` and ``received_at``. One streaming job at most may feed an archive.
 
-    path: str
-    fields: Fields
-
-    @property
-    def columns(self) -> Fields:
-        """The columns of an archived row."""
-        return SEQ | self.fields | RECEIVED_AT
+    fan_in          the job merges a day's batches whenever it has so many, then so many of those, and so on
+    symbol_buckets  with thousands of symbols, have a batch write this many folders and its merge separate them
+    least_day_rows  where one write holds several days with fewer rows, those share their folders
+    grace_seconds   how long the job leaves its own merged batches for readers, before it removes them
+    """
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All archived rows."""
-        return self.table(spark).read().select(*self.columns)
+    def __init__(
+        self,
+        path: str,
+        fields: Fields,
+        fan_in: int = 16,
+        symbol_buckets: int | None = None,
+        least_day_rows: int = 100_000,
+        grace_seconds: float = 3_600,
+    ):
+        if fan_in < 2:
+            raise ValueError("A merge takes at least two folders.")
+        self.path, self.fields, self.columns = path, fields, SEQ | fields | RECEIVED_AT
+        self.fan_in, self.symbol_buckets, self.least_day_rows = fan_in, symbol_buckets, least_day_rows
+        self._own = files.OwnFolders(grace_seconds)
+
+    def read(
+        self,
+        spark: SparkSession,
+        days: Collection[date] | None = None,
+        seq_range: tuple[int, int] | None = None,
+        version: Version | None = None,
+    ) -> DataFrame:
+        """The archived rows: all, or those of some UTC ``days`` of arrival and of an inclusive range of ``seq``."""
+        entries, wanted = self.entries(spark, days, version), F.lit(True)
+        if days is not None:
+            wanted &= utc_day("received_at").isin(list(days))
+        if seq_range is not None:
+            entries = entries.filter((F.col("last_seq") >= seq_range[0]) & (F.col("first_seq") <= seq_range[1]))
+            wanted &= F.col("seq").between(*seq_range)
+        return self._scan(entries).filter(wanted)
 
     def read_symbol(self, spark: SparkSession, symbol: str) -> DataFrame:
-        """The rows of exactly one symbol. No other symbol's folders are even listed."""
-        table, key = self.table(spark), spark.range(1).select(symbol_key(F.lit(symbol))).first()[0]
-        return table.read(table.version().folders_of([key])).filter(F.col("symbol") == symbol).select(*self.columns)
+        """The rows of exactly one symbol. No folder without it is even listed."""
+        is_wanted = F.col("symbol") == symbol
+        return self._scan(self.entries(spark).filter(is_wanted)).filter(is_wanted)
+
+    def entries(
+        self, spark: SparkSession, days: Collection[date] | None = None, version: Version | None = None
+    ) -> DataFrame:
+        """The index: what each folder holds of each symbol and day."""
+        index = self.index(spark)
+        entries = index.read(archive_index.parts_for(version or index.version(), days)).select(*ENTRY)
+        return entries if days is None else entries.filter(F.col("day").isin(list(days)))
+
+    def inventory(self, spark: SparkSession, *aggregates: Column) -> DataFrame:
+        """Per symbol, its number of ``rows`` and of data ``files``, and any further aggregates."""
+        return (
+            self.read(spark)
+            .withColumn("file", F.input_file_name())
+            .groupBy("symbol")
+            .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), *aggregates)
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Add a table of rows."""
-        table = self.table(rows.sparkSession)
-        added = table.write(self._arranged(rows))
-        table.commit(table.version(), dict.fromkeys(added, False))
+        index = self.index(rows.sparkSession)
+        added = self._store(index, rows)
+        index.commit(index.version(), dict.fromkeys(added, 0))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a job's batch, unless it is there already. Rows that a backfill has brought are left out."""
-        table = self.table(rows.sparkSession)
-        seen = table.version()
-        if batch_id <= seen.notes.get(_LAST_BATCH, -1):
-            return
-        new, through = rows, seen.notes.get(_BACKFILLED)
-        lowest = None if through is None else rows.agg(F.min("seq")).first()[0]
-        if lowest is not None and lowest <= through:
-            brought = table.read(seen.folders).filter(F.col("seq").between(lowest, through))
-            new = rows.join(brought.select("seq"), "seq", "left_anti")
-        added = dict.fromkeys(table.write(self._arranged(new)), False)
-        try:
-            table.commit(seen, added, notes={_LAST_BATCH: batch_id}, still_holds=lambda now: now.notes == seen.notes)
-        except ConcurrentChange:
-            # A backfill came in between, and may have brought some of these rows.
-            self.append_batch(rows, batch_id)
+        """Add a job's batch unless it is there, and merge what has piled up. Rows that a backfill brought stay out."""
+        index = self.index(rows.sparkSession)
+        seen = index.version()
+        if batch_id > seen.notes.get(_LAST_BATCH, -1):
+            added = dict.fromkeys(self._store(index, self._unless_backfilled(rows, seen), self.symbol_buckets), 0)
+            try:
+                index.commit(seen, added, (), {_LAST_BATCH: batch_id}, lambda now: now.notes == seen.notes)
+            except ConcurrentChange:
+                # A backfill came in between, and may have brought some of these rows.
+                return self.append_batch(rows, batch_id)
+        self._merge_tiers(index)
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Fail if a job with a new checkpoint is pointed at an archive that a job has fed.
 
         Its batch ids would start over, and be taken for batches that are archived already.
         """
-        if not files.exists(spark, checkpoint) and _LAST_BATCH in self.table(spark).version().notes:
+        if not files.exists(spark, checkpoint) and _LAST_BATCH in self.index(spark).version().notes:
             raise ValueError(f"{self.path} holds rows that {checkpoint} knows nothing of.")
 
-    def inventory(self, spark: SparkSession, *aggregates: Column) -> DataFrame:
-        """Per symbol, its number of ``rows`` and of data ``files``, and any further aggregates."""
-        return _inventory(self.table(spark).read(), "symbol", *aggregates)
-
-    def compact(self, spark: SparkSession, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Merge each symbol's small files in place, into files of roughly ``rows_per_file``.
+    def compact(
+        self, spark: SparkSession, rows_per_file: int = ROWS_PER_FILE, days: Collection[date] | None = None
+    ) -> None:
+        """Merge each symbol's small files of each day, or of the given ones, into files of about ``rows_per_file``.
 
         Files that came out half full or more are never read again, and nor is a symbol with a single
         small folder, so the work follows what was appended since the last time. No symbol ends up with
-        more files than it had, and a busy one is dealt over many tasks. The job may run meanwhile.
+        more folders than it had, and a busy one is dealt over many tasks. The job may run meanwhile; if it
+        merges the same batches first, this raises ``ConcurrentChange`` and changes nothing.
         """
-        table = self.table(spark)
-        seen = table.version()
-        small = [folder for folder, is_full in seen.folders.items() if not is_full]
-        folder_counts = Counter(map(partition_value, small))
-        stock = _inventory(table.read(f for f in small if folder_counts[partition_value(f)] > 1), KEY).collect()
-        sizes = {key: rows for key, rows, count in stock if math.ceil(rows / rows_per_file) < count}
-        full = {key for key, rows, count in stock if 2 * rows >= rows_per_file}
-        old = [folder for folder in small if partition_value(folder) in sizes]
-        new = []
-        if old:
-            wanted = [(key, math.ceil(rows / rows_per_file)) for key, rows in sizes.items()]
-            # Twice as many tasks as full files makes it rare for two of those to share a task.
-            tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(sizes.values()) // rows_per_file)
-            rows = join_lookup(table.read(old), spark.createDataFrame(wanted, f"{KEY} string, files long"), [KEY])
-            dealt = rows.repartition(tasks, KEY, F.pmod(F.xxhash64("seq"), "files"))
-            new = table.write(dealt.sortWithinPartitions(KEY, "seq"))
-        already_full = [folder for folder in small if partition_value(folder) in full - sizes.keys()]
-        if old or already_full:
-            table.commit(seen, {f: partition_value(f) in full for f in new + already_full}, old + already_full)
+        index = self.index(spark)
+        seen = index.version()
+        self._merge(index, seen, archive_index.parts_for(seen, days), rows_per_file, everything=False)
 
     def gaps(self, replay: DataFrame) -> DataFrame:
         """``(symbol, day, missing)`` wherever the archive lacks rows of a replay. Days are those of arrival."""
-        archived = self.read(replay.sparkSession).select("seq")
-        lacking = _dated(named(replay)).select("seq", *_CELL).join(archived, "seq", "left_anti")
-        return lacking.groupBy(*_CELL).agg(F.count("*").alias("missing"))
+        return _per_cell(self._lacking(replay, self.index(replay.sparkSession).version()))
 
     def fill_gaps(self, replay: DataFrame) -> DataFrame:
-        """Replace only those symbols' days of a whole replay that lack rows; returns the ``gaps`` found."""
+        """Add the rows of a replay whose ``seq`` the archive lacks, and return the ``gaps`` found.
+
+        No archived row is touched, so the replay may begin and end anywhere.
+        """
+        index = self.index(replay.sparkSession)
+        seen = index.version()
         with cached(replay):
-            found = materialize(self.gaps(replay))
-            self.replace_days(join_lookup(_dated(replay), found.select(*_CELL), _CELL, "left_semi"))
-        return found
+            lacking = materialize(self._lacking(replay, seen))
+        if extents := _extents(lacking):
+            self._commit_backfill(index, seen, extents, self._store(index, lacking), [])
+        return _per_cell(lacking)
 
     def replace_days(self, replay: DataFrame) -> None:
         """Replace the symbols' days that a replay has rows for, and keep all other rows.
 
-        Only the folders that hold such a day are rewritten; other symbols' are not opened. If the job
-        adds to one of these symbols meanwhile, this raises ``ConcurrentChange`` and changes nothing.
+        A folder is opened only if it holds both such a day and rows that stay. If the job adds to one of
+        these days meanwhile, this raises ``ConcurrentChange`` and changes nothing.
         """
-        table = self.table(replay.sparkSession)
-        seen = table.version()
-        with cached(_dated(self._keyed(replay))) as incoming:
-            newest = dict(incoming.groupBy(KEY).agg(F.max("seq")).collect())
-            if not newest:
+        index = self.index(replay.sparkSession)
+        seen = index.version()
+        with cached(_dated(named(replay).select(*self.columns))) as incoming:
+            if not (extents := _extents(incoming)):
+                return
+            rows, kept = incoming, None
+            if old := archive_index.parts_for(seen, extents):
+                cells = incoming.select(*CELL).distinct()
+                marked = index.read(old).join(cells.withColumn("goes", F.lit(True)), CELL, "left")
+                entries = materialize(marked.withColumn("is_hit", F.count("goes").over(Window.partitionBy(FOLDER)) > 0))
+                neighbours = _dated(self._scan(entries.filter(F.col("is_hit") & F.isnull("goes"))))
+                rows = incoming.unionByName(join_lookup(neighbours, cells, CELL, "left_anti"))
+                kept = entries.filter(~F.col("is_hit"))
+            self._commit_backfill(index, seen, extents, self._store(index, rows, kept=kept), old)
+
+    def unused_folders(self, spark: SparkSession) -> list[str]:
+        """The paths that were replaced or never committed. Remove them only while nothing is writing."""
+        current = {f"{self.path}/{path}" for path in archive_index.paths_of(self.entries(spark))}
+        parents = {path.rsplit("/", depth)[0] for path in current for depth in (1, 2)}
+
+        def unused_below(folder: str) -> list[str]:
+            paths = {f"{folder}/{name}" for name in files.names_in(spark, folder) if "=" in name} - current
+            return [unused for path in sorted(paths) for unused in (unused_below(path) if path in parents else [path])]
+
+        return unused_below(self.path) + self.index(spark).unused_folders()
+
+    def index(self, spark: SparkSession) -> CommittedTable:
+        """The table behind ``entries``, whose commits are the archive's."""
+        return CommittedTable(spark, f"{self.path}/index", ENTRY, PERIOD)
+
+    def _scan(self, entries: DataFrame) -> DataFrame:
+        paths = [f"{self.path}/{path}" for path in archive_index.paths_of(entries)]
+        return files.read_folders(entries.sparkSession, paths, self.columns, **files.NESTED)
+
+    def _lacking(self, replay: DataFrame, version: Version) -> DataFrame:
+        rows = _dated(named(replay).select(*self.columns))
+        if not (extents := _extents(rows)):
+            return rows
+        firsts, lasts = zip(*extents.values())
+        archived = self.read(replay.sparkSession, extents, (min(firsts), max(lasts)), version)
+        return rows.join(archived.select("seq"), "seq", "left_anti")
+
+    def _unless_backfilled(self, rows: DataFrame, seen: Version) -> DataFrame:
+        through = seen.notes.get(_BACKFILLED)
+        is_behind = through is not None and not rows.filter(F.col("seq") <= through).isEmpty()
+        return self._lacking(rows, seen) if is_behind else rows
+
+    def _store(
+        self, index: CommittedTable, rows: DataFrame, buckets: int | None = None, kept: DataFrame | None = None
+    ) -> list[str]:
+        """Write rows, and their entries with any that are ``kept``. Returns the index folders to commit."""
+        key = archive_index.bucket_key(F.col("symbol"), buckets) if buckets else symbol_key(F.col("symbol"))
+        with cached(_dated(named(rows).select(*self.columns, key.alias(KEY)))) as keyed:
+            # The calendar bounds the number of days.
+            if not (days := keyed.groupBy("day").count().collect()):
+                return []
+            small = [day for day, count in days if count < self.least_day_rows]
+            is_mixed = F.col("day").isin(small if len(small) > 1 else [])
+            period = F.when(is_mixed, MIXED).otherwise(F.col("day").cast("string"))
+            # Gathers each folder's rows for few files; adaptive execution splits the busy ones.
+            arranged = keyed.withColumn(PERIOD, period).hint("rebalance", PERIOD, KEY)
+            entries = archive_index.entries_for(keyed, self.columns).withColumn(PERIOD, period)
+            return self._write(index, arranged, entries, kept)
+
+    def _write(self, index: CommittedTable, rows: DataFrame, entries: DataFrame, kept: DataFrame | None) -> list[str]:
+        write_id = f"w{uuid.uuid4().hex}"
+        with with_defaults(rows.sparkSession, WRITE_SETTINGS):
+            in_order = rows.select(*self.columns, PERIOD, KEY).sortWithinPartitions(PERIOD, KEY, "symbol", "seq")
+            in_order.write.partitionBy(PERIOD, KEY).parquet(self._data_path(write_id))
+        entries = archive_index.of_write(entries, write_id)
+        if kept is not None:
+            entries = entries.unionByName(kept.select(*ENTRY)).hint("rebalance", PERIOD)
+        added = index.write(entries)
+        for path in {self._data_path(write_id), *map(index.write_path, added)}:
+            self._own.made(path)
+        return added
+
+    def _merge(self, index: CommittedTable, seen: Version, old: list[str], file_rows: int, everything: bool) -> None:
+        with cached(archive_index.merge_plan(index.read(old), file_rows, self.least_day_rows, everything)) as plan:
+            moving, staying = plan.filter(F.isnotnull("files")), plan.filter(F.isnull("files"))
+            if total := moving.agg(F.sum("rows")).first()[0]:
+                # Twice as many tasks as full files makes it rare for two of those to share a task.
+                tasks = max(index.spark.sparkContext.defaultParallelism, 2 * total // file_rows)
+                added = self._write(index, self._dealt(moving, tasks), archive_index.merged_entries(moving), staying)
+            elif everything:
+                added = index.write(staying.hint("rebalance", PERIOD))
+            else:
                 return
-            nearby, cells = seen.folders_of(newest), incoming.select(*_CELL).distinct()
-            rows, old = incoming, []
-            if nearby:
-                stored = _dated(table.read(nearby))
-                hit = join_lookup(stored, cells, _CELL, "left_semi").select("folder").distinct()
-                old = [row.folder for row in hit.collect()]
-                others = join_lookup(_dated(table.read(old)), cells, _CELL, "left_anti")
-                rows = incoming.unionByName(others.drop("folder"))
-            added = dict.fromkeys(table.write(rows.hint("rebalance", KEY)), False)
-        through = max(*newest.values(), seen.notes.get(_BACKFILLED, -(2**63)))
-        notes = {_LAST_BACKFILL: seen.commits, _BACKFILLED: through}
-        table.commit(seen, added, old, notes, lambda now: now.folders_of(newest) == nearby)
-
-    def table(self, spark: SparkSession) -> CommittedTable:
-        """The files behind the archive."""
-        return CommittedTable(spark, self.path, self.columns | {KEY: "string"}, KEY)
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return named(rows).select(*self.columns, symbol_key(F.col("symbol")).alias(KEY))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gathers each symbol's rows for few files; adaptive execution splits the busy ones."""
-        return self._keyed(rows).hint("rebalance", KEY)
-
-
-def quote_archive(path: str) -> SymbolArchive:
+        index.commit(seen, dict.fromkeys(added, max(seen.folders[folder] for folder in old) + 1), old)
+
+    def _dealt(self, moving: DataFrame, tasks: int) -> DataFrame:
+        """The rows of a merge, dealt to tasks so that each symbol and period makes as many files as planned."""
+        period = F.regexp_extract("_metadata.file_path", f"/{PERIOD}=([^/]+)/[^/]+/[^/]+$", 1)
+        rows, key = _dated(self._scan(moving).withColumn(PERIOD, period)), [PERIOD, *CELL]
+        planned = join_lookup(rows, moving.select(*key, "target", "files").distinct(), key)
+        placed = planned.withColumns({PERIOD: F.col("target"), KEY: symbol_key(F.col("symbol"))})
+        return placed.repartition(tasks, PERIOD, KEY, F.pmod(F.xxhash64("seq"), "files"))
+
+    def _merge_tiers(self, index: CommittedTable) -> None:
+        while old := (seen := index.version()).crowded_tier(self.fan_in)[1]:
+            try:
+                self._merge(index, seen, old, ROWS_PER_FILE, everything=True)
+            except ConcurrentChange:
+                # A compaction or a backfill has taken these batches.
+                continue
+            now = index.version()
+            in_use = self.entries(index.spark, version=now).select(WRITE).distinct().collect()
+            current = [*(self._data_path(row[WRITE]) for row in in_use), *map(index.write_path, now.folders)]
+            self._own.keep_only(index.spark, current, time.monotonic())
+
+    def _commit_backfill(
+        self, index: CommittedTable, seen: Version, extents: dict, added: list[str], removed: list[str]
+    ) -> None:
+        through = max(*(last for _, last in extents.values()), seen.notes.get(_BACKFILLED, -(2**63)))
+        notes, nearby = {_LAST_BACKFILL: seen.commits, _BACKFILLED: through}, archive_index.parts_for(seen, extents)
+        marks = dict.fromkeys(added, max((seen.folders[folder] + 1 for folder in removed), default=0))
+        index.commit(seen, marks, removed, notes, lambda now: archive_index.parts_for(now, extents) == nearby)
+
+    def _data_path(self, write_id: str) -> str:
+        return f"{self.path}/{WRITE}={write_id}"
+
+
+def quote_archive(path: str, **settings) -> SymbolArchive:
     """The archive of enriched quotes at a path."""
-    return SymbolArchive(path, ENRICHED_QUOTE)
+    return SymbolArchive(path, ENRICHED_QUOTE, **settings)
 
 
-def bar_archive(path: str) -> SymbolArchive:
+def bar_archive(path: str, **settings) -> SymbolArchive:
     """The archive of bars at a path."""
-    return SymbolArchive(path, BAR)
+    return SymbolArchive(path, BAR, **settings)
 
 
-def trend_archive(path: str) -> SymbolArchive:
+def trend_archive(path: str, **settings) -> SymbolArchive:
     """The archive of bars with their running figures at a path."""
-    return SymbolArchive(path, BAR | BAR_TRENDS)
+    return SymbolArchive(path, BAR | BAR_TRENDS, **settings)
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day("received_at"))
 
 
-def _inventory(scan: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    return (
-        scan.withColumn("file", F.input_file_name())
-        .groupBy(key)
-        .agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), *aggregates)
-    )
+def _extents(dated: DataFrame) -> dict[date, tuple[int, int]]:
+    """The lowest and highest ``seq`` of each day. The calendar bounds their number."""
+    return {day: (first, last) for day, first, last in dated.groupBy("day").agg(F.min("seq"), F.max("seq")).collect()}
+
+
+def _per_cell(dated: DataFrame) -> DataFrame:
+    return dated.groupBy(*CELL).agg(F.count("*").alias("missing"))

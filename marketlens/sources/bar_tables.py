@@ -1,41 +1,109 @@
 """Stored bars that later loads add to: the arrival-order history and the one-per-minute table."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import utc_day
-from marketlens.operators.bars import continue_history
+from marketlens.operators.bars import valid_bars
 from marketlens.operators.candles import minute_candles
+from marketlens.operators.running import RunningFigures, count_so_far
 from marketlens.schemas import BAR, OHLCV, SEQ
-from marketlens.session import materialize
-from marketlens.sources import files
-from marketlens.sources.committed import CommittedTable, Version, partition_value
+from marketlens.session import materialize, new_table_name
+from marketlens.sources import catalog, files
+from marketlens.sources.committed import CommittedTable, ConcurrentChange, Version, partition_value
 
 HISTORY = {"origin": "string"} | SEQ | BAR | {"position": "bigint"}
 CANDLES = (
     {"symbol": "string", "minute": "timestamp"} | SEQ | OHLCV | {"action": "string", "day": "date"}
 )
+_LENGTHS = {"symbol": "string", "bars": "bigint"}
+_LOAD = "load"
+# Readers of a load's folder pass over this one in it.
+_STATE = "_state"
 
 
 @dataclass(frozen=True)
 class BarHistory:
-    """Each symbol's valid bars, numbered in the order of loading and then of arrival."""
+    """Each symbol's valid bars, numbered in the order of loading and then of arrival.
+
+    A load is a folder that appears whole. Its files are bucketed by symbol and sorted by position, and
+    beside them lies the length that each symbol's history then has, from which the next load counts on.
+    Keep ``buckets`` the same over the table's life.
+    """
 
     path: str
+    buckets: int = 16
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole history."""
         return files.read_table(spark, self.path, HISTORY)
 
+    def declare(self, spark: SparkSession, name: str) -> DataFrame:
+        """Name the history as it stands in the session's catalog, and return it.
+
+        Through the name Spark knows of the buckets: it reads one for a symbol, and groups by symbol
+        without a shuffle.
+        """
+        buckets = self._notes(spark, self._loads(spark))["buckets"]
+        clustering = f"CLUSTERED BY (symbol) SORTED BY (symbol, position) INTO {buckets} BUCKETS"
+        catalog.declare_table(spark, name, self.path, HISTORY | {_LOAD: "int"}, [_LOAD], clustering)
+        return spark.table(name).select(*HISTORY)
+
+    def lengths(self, spark: SparkSession) -> DataFrame:
+        """The number of ``bars`` of each symbol, for which no bar is read."""
+        return self._lengths(spark, self._loads(spark))
+
     def append(self, bars: DataFrame, origin: str) -> None:
-        """Add a load under a new name. Stored rows are never rewritten, and duplicates are kept."""
-        stored = self.read(bars.sparkSession)
-        if not stored.filter(F.col("origin") == origin).isEmpty():
-            raise ValueError(f"The history at {self.path} already holds the load {origin!r}.")
-        added = continue_history(bars, stored).withColumn("origin", F.lit(origin))
-        added.select(*HISTORY).write.mode("append").partitionBy("origin").parquet(self.path)
+        """Add a load under a new name. No stored bar is read or rewritten, and duplicates are kept.
+
+        Repeating a load changes nothing, whether or not it had crashed. Other bars under a used name are refused.
+        """
+        spark, valid = bars.sparkSession, valid_bars(bars).select(*SEQ, *BAR)
+        loads = self._loads(spark)
+        notes, lengths = self._notes(spark, loads), self._lengths(spark, loads)
+        contents = list(valid.agg(F.count("*"), F.bit_xor(F.xxhash64(*valid.columns))).first())
+        if notes["origins"].get(origin) == contents:
+            return
+        if origin in notes["origins"]:
+            raise ValueError(f"The history at {self.path} already holds the load {origin!r}, with other bars.")
+        if notes["buckets"] != self.buckets:
+            raise ValueError(f"The history at {self.path} has {notes['buckets']} buckets, not {self.buckets}.")
+
+        folder = f"{self.path}/{_LOAD}={loads}"
+        draft = files.hidden_beside(folder)
+        with RunningFigures(["symbol"], "seq", {"bars": count_so_far()}).advance(valid, lengths) as (counted, after):
+            self._write_buckets(counted.withColumns({"origin": F.lit(origin), "position": F.col("bars") - 1}), draft)
+            after.select(*_LENGTHS).write.parquet(f"{draft}/{_STATE}/lengths")
+        notes["origins"][origin] = contents
+        files.create_text(spark, f"{draft}/{_STATE}/notes.json", json.dumps(notes))
+        if not files.put_in_place(spark, draft, folder):
+            raise ConcurrentChange(f"{self.path} got another load meanwhile.")
+
+    def _write_buckets(self, rows: DataFrame, folder: str) -> None:
+        """Spark writes buckets only for a table, so the folder is an external one for the moment."""
+        spark, name = rows.sparkSession, new_table_name("history_load")
+        # Gathers each bucket for few files; adaptive execution splits that of a busy symbol.
+        dealt = rows.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(self.buckets))).hint("rebalance", "bucket")
+        writer = dealt.select(*HISTORY).write.bucketBy(self.buckets, "symbol").sortBy("symbol", "position")
+        writer.saveAsTable(name, "parquet", path=files.qualified(spark, folder))
+        spark.sql(f"DROP TABLE {name}")
+
+    def _loads(self, spark: SparkSession) -> int:
+        return sum(name.startswith(f"{_LOAD}=") for name in files.names_in(spark, self.path))
+
+    def _lengths(self, spark: SparkSession, loads: int) -> DataFrame:
+        return files.read_folders(spark, [f"{self._state(loads)}/lengths"] if loads else [], _LENGTHS)
+
+    def _notes(self, spark: SparkSession, loads: int) -> dict:
+        if not loads:
+            return {"buckets": self.buckets, "origins": {}}
+        return json.loads(files.read_text(spark, f"{self._state(loads)}/notes.json"))
+
+    def _state(self, loads: int) -> str:
+        return f"{self.path}/{_LOAD}={loads - 1}/{_STATE}"
 
 
 @dataclass(frozen=True)

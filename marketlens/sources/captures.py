@@ -1,5 +1,6 @@
 """Captured data: a folder with one Parquet table, a file or a folder, per ``<name>.parquet``."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.schemas import RECEIVED_AT, SEQ, MessageKind, ddl
-from marketlens.sources.files import spread, stream_files
+from marketlens.sources.backlog import Backlog, Stretch
+from marketlens.sources.files import NESTED, spread, stream_files, stream_paths
 from marketlens.sources.topics import FolderTopic
 
 TABLES = {
@@ -57,19 +59,30 @@ def in_deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFram
 
 @dataclass(frozen=True)
 class FrameSource:
-    """Captured feed frames ``(seq, value, received_at)`` as Parquet or as JSON lines."""
+    """Captured feed frames ``(seq, value, received_at)`` as Parquet or as JSON lines.
+
+    Files that overlap in ``seq`` must appear together, as they do in a folder that is renamed into place.
+    """
 
     path: str
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The frames captured so far."""
-        frames = spark.read.format(self.file_format).schema(ddl(schemas.FRAME)).load(self.path)
-        return spread(frames, "seq")
+        reader = spark.read.format(self.file_format).schema(ddl(schemas.FRAME))
+        return spread(reader.load(self.path, **NESTED), "seq")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The frames so far and those to come. A batch takes all new files, since they may overlap in ``seq``."""
-        return spread(stream_files(spark, self.path, schemas.FRAME, self.file_format), "seq")
+        return spread(stream_files(spark, self.path, schemas.FRAME, self.file_format, **NESTED), "seq")
+
+    def new_files(self, spark: SparkSession) -> DataFrame:
+        """A stream of the ``path`` of each file."""
+        return stream_paths(spark, self.path, **NESTED)
+
+    def backlog(self, spark: SparkSession, paths: Iterable[str], within: Sequence[Stretch] | None = None) -> Backlog:
+        """The frames of those files, or the ones ``within`` any of the stretches."""
+        return Backlog.of_files(paths, spark.read.format(self.file_format).schema(ddl(schemas.FRAME)).load, within)
 
 
 def _ready_to_parse(rows: DataFrame, name: str) -> DataFrame:

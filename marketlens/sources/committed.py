@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.schemas import Fields, ddl
+from marketlens.schemas import Fields
 from marketlens.session import with_defaults
 from marketlens.sources import files
 
@@ -29,7 +29,7 @@ from marketlens.sources import files
 FULL_LIST_EVERY = 20
 # A small batch of many partitions costs by the file, not by the byte, so it should not be coalesced
 # into a single task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 _WRITE = "write"
 
 
@@ -50,6 +50,15 @@ class Version:
         wanted = set(values)
         return [folder for folder in self.folders if partition_value(folder) in wanted]
 
+    def crowded_tier(self, fan_in: int) -> tuple[int, list[str]]:
+        """The lowest mark that ``fan_in`` folders of one partition share, and all such folders; maybe none."""
+        tiers = defaultdict(list)
+        for folder, mark in self.folders.items():
+            tiers[mark, partition_value(folder)].append(folder)
+        crowded = [(mark, folders) for (mark, _), folders in tiers.items() if len(folders) >= fan_in]
+        lowest = min((mark for mark, _ in crowded), default=0)
+        return lowest, [folder for mark, folders in crowded if mark == lowest for folder in folders]
+
     def apply(self, commit: dict) -> None:
         """Move on by one commit."""
         for folder in commit["removed"]:
@@ -87,18 +96,20 @@ class CommittedTable:
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of some folders, by default of all current ones, each with its ``folder``."""
         paths = [f"{self.path}/{folder}" for folder in (self.version().folders if folders is None else folders)]
-        fields = self.fields | {_WRITE: "string"}
-        reader = self.spark.read.schema(ddl(fields)).option("basePath", self.path)
-        rows = reader.parquet(*paths) if paths else files.no_rows(self.spark, fields)
+        rows = files.read_folders(self.spark, paths, self.fields | {_WRITE: "string"}, basePath=self.path)
         return rows.select(*self.fields, self._folder().alias("folder"))
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader sees them yet, and name their folders."""
         name = f"{_WRITE}=w{uuid.uuid4().hex}"
-        with with_defaults(self.spark, _WRITE_SETTINGS):
+        with with_defaults(self.spark, WRITE_SETTINGS):
             rows.select(*self.fields).write.partitionBy(self.partition).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in files.names_in(self.spark, f"{self.path}/{name}") if "=" in part]
 
+    def write_path(self, folder: str) -> str:
+        """The path of the write that a folder belongs to."""
+        return f"{self.path}/{folder.partition('/')[0]}"
+
     def commit(
         self,
         seen: Version,
@@ -132,15 +143,11 @@ class CommittedTable:
         with the logarithm of their number. ``arrange`` lays the merged rows out for writing.
         """
         while True:
-            seen, tiers = self.version(), defaultdict(list)
-            for folder, mark in seen.folders.items():
-                tiers[mark, partition_value(folder)].append(folder)
-            crowded = [(mark, folders) for (mark, _), folders in tiers.items() if len(folders) >= fan_in]
-            if not crowded:
+            seen = self.version()
+            mark, old = seen.crowded_tier(fan_in)
+            if not old:
                 return
-            lowest = min(mark for mark, _ in crowded)
-            old = [folder for mark, folders in crowded if mark == lowest for folder in folders]
-            self.commit(seen, dict.fromkeys(self.write(arrange(self.read(old))), lowest + 1), old)
+            self.commit(seen, dict.fromkeys(self.write(arrange(self.read(old))), mark + 1), old)
 
     def unused_folders(self) -> list[str]:
         """The paths that were replaced or never committed. Remove them only while nothing is writing."""

@@ -1,17 +1,19 @@
 """Paths on whatever file system Spark is set up for: local, HDFS or an object store."""
 
 import uuid
+from collections import deque
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.schemas import Fields, ddl
+from marketlens.session import with_defaults
 
 # The log in which a streaming file sink lists its committed files. Readers see no other files.
 SINK_LOG = "_spark_metadata"
-# Write options. The first has a finished write leave a _SUCCESS file, whatever the cluster's
-# default. The second has an overwrite touch only the partitions that it has rows for.
+# A write option: have a finished write leave a _SUCCESS file, whatever the cluster's default.
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-OWN_PARTITIONS_ONLY = {"partitionOverwriteMode": "dynamic"}
 # A read option: take the files of sub-folders too.
 NESTED = {"recursiveFileLookup": "true"}
 
@@ -35,10 +37,10 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
-def folders_holding(spark: SparkSession, pattern: str, file_name: str) -> list[str]:
-    """The names of the folders that match a glob pattern and hold a file of the given name."""
-    system, location = _open(spark, f"{pattern}/{file_name}")
-    return [found.getPath().getParent().getName() for found in system.globStatus(location) or []]
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as it reads from anywhere."""
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -47,6 +49,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(found.getPath().getName() for found in system.listStatus(location)) if system.exists(location) else []
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def on_one_system(spark: SparkSession, paths: Iterable[str]) -> bool:
+    """Whether a rename can take a file from any of the paths to any other."""
+    return len({_open(spark, path)[0].getUri().toString() for path in paths}) == 1
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _open(spark, path)
@@ -85,12 +98,42 @@ def put_in_place(spark: SparkSession, draft: str, path: str) -> bool:
     return False
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder to an unused path, whose parent is made if need be."""
+    system, location = _open(spark, to)
+    make_folder(spark, location.getParent().toString())
+    if system.exists(location) or not system.rename(_open(spark, path)[1], location):
+        raise OSError(f"Could not rename {path} to {to}.")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder. Callers may only pass folders that they wrote in this run."""
     system, location = _open(spark, path)
     system.delete(location, True)
 
 
+class OwnFolders:
+    """The folders that this run wrote. Once replaced, each stays for a ``grace`` and is then removed.
+
+    The grace is for readers that are under way, and is counted on whatever clock gives ``now``.
+    """
+
+    def __init__(self, grace: float):
+        self._grace, self._made, self._replaced = grace, set(), deque()
+
+    def made(self, path: str) -> None:
+        """Note a folder as this run's own."""
+        self._made.add(path)
+
+    def keep_only(self, spark: SparkSession, current: Iterable[str], now: float) -> None:
+        """Take all own folders but the ``current`` ones as replaced, and remove those whose grace is over."""
+        replaced = self._made.difference(current)
+        self._made -= replaced
+        self._replaced.extend((now, path) for path in replaced)
+        while self._replaced and self._replaced[0][0] + self._grace <= now:
+            remove_folder(spark, self._replaced.popleft()[1])
+
+
 def refuse_streaming_output(spark: SparkSession, path: str) -> None:
     """Fail if a streaming sink owns the folder, since readers would not see a batch write there."""
     if exists(spark, f"{path}/{SINK_LOG}"):
@@ -103,6 +146,23 @@ def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def one_row(spark: SparkSession, fields: Fields, values: dict) -> DataFrame:
+    """A table of one row. Fields without a value are null."""
+    return spark.range(1, numPartitions=1).select(
+        *(F.lit(values.get(name)).cast(kind).alias(name) for name, kind in fields.items())
+    )
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], fields: Fields, **options: str) -> DataFrame:
+    """The Parquet files at the given paths as one table, which is empty if there are none."""
+    if not paths:
+        return no_rows(spark, fields)
+    # By default, Spark would list each of many folders in a task of its own.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with with_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return spark.read.schema(ddl(fields)).options(**options).parquet(*paths)
+
+
 def read_table(spark: SparkSession, path: str, fields: Fields, **options: str) -> DataFrame:
     """A Parquet table with a declared schema; empty if nothing has been written there yet."""
     if not exists(spark, path):
@@ -131,6 +191,12 @@ def stream_files(
     return reader.schema(ddl(fields)).load(path)
 
 
+def stream_paths(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Follow a folder like ``stream_files``, but give only each file's ``path``, without opening it."""
+    listing = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+    return stream_files(spark, path, listing, "binaryFile", **options).select("path")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal out raw text by ``key`` so that all cores parse it, which takes far longer than reading it.
 

@@ -1,145 +1,149 @@
-"""Logs that are still being written, followed as a stream of lines.
+"""Logs that are still being written and rotated, followed as a stream of lines.
 
-Spark's file source reads a file once and never looks at it again. This source keeps, per file, the
-byte position after the last complete line. Each batch is the bytes added since, cut into ranges
-that executors read side by side, so a large backlog in one file does not fall to one task.
+Spark's file source reads a file once and never looks at it again. The offsets of this source hold a
+cursor per log (see ``rotation``). A batch is the bytes between two offsets, up to a limit, packed into
+tasks of even size, so neither a large backlog in one file nor many small files make poor tasks. Files
+are found by their content when a task reads them, so a rotation at any moment loses no line.
 
-Files must be UTF-8 with LF or CRLF line ends. A line's ``place`` is the position of its first byte,
-which orders a file's lines within a batch. A file is recognised by its first line. If that changes or
-the file shrinks, it was rotated or truncated, and is read from its start. If it turns up under another
-name that matches the pattern, reading goes on there where it had stopped.
+Files must be UTF-8; LF, CRLF and CR each end a line. A line's ``file`` is the name of its log's live
+file, whichever file it is read from, and its ``place`` orders the lines of a log.
 """
 
-import hashlib
-import io
 import json
-import os
+import logging
+import math
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import suppress
-from dataclasses import dataclass
-from fnmatch import fnmatch
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from marketlens.shipping import shipped
 from marketlens.sources import files
-from marketlens.sources.topics import EARLIEST, skips_existing
+from marketlens.sources.rotation import Cursor, Piece, RotatingLogs
 
-_LOOK_BACK_BYTES = 64 * 2**10
-_HEAD_BYTES = 1024
+# Smaller tasks would cost more to start than to run.
+_LEAST_TASK_BYTES = 2**20
+
+
+class LostLines(OSError):
+    """A file was removed or truncated before lines that were known to be in it had been read."""
 
 
 @dataclass(frozen=True)
 class GrowingLogs:
-    """The files under ``path``, a shared folder or a URI, whose names match ``pattern``."""
+    """The logs under ``path``, a shared folder or a URI, whose live files' names match ``pattern``.
+
+    A batch takes the lines that begin in at most ``bytes_per_batch``. Lines that are gone before they are
+    read stop the job if ``fail_on_loss``, and else are passed over with a warning.
+    """
 
     path: str
     pattern: str = "*.log"
     bytes_per_task: int = 32 * 2**20
+    bytes_per_batch: int = 8 * 2**30
+    fail_on_loss: bool = False
 
     def read_stream(
-        self,
-        spark: SparkSession,
-        start: str = EARLIEST,
-        bookmark: str | None = None,
-        batch_limit: int | None = None,
+        self, spark: SparkSession, checkpoint: str, from_end: bool = False, once: bool = False
     ) -> DataFrame:
-        """Lines as they are completed. A ``latest`` start skips those there at the very first start."""
-        if batch_limit:
-            raise ValueError("Batches of growing logs cannot be limited.")
-        origin = "{}"
-        if skips_existing(start, bookmark):
-            present = json.dumps(_LineReader(self.path, self.pattern).latestOffset())
-            noted = files.remembered(spark.range(1).select(F.lit(present).alias("positions")), bookmark)
-            origin = noted.first().positions
+        """``(file, place, line)`` as lines are completed, for the query that has the given checkpoint.
+
+        ``from_end`` skips the lines that are there at the very first start. With ``once``, the stream
+        stands still after the first batch that leaves nothing waiting.
+        """
+        origin = f"{checkpoint}-origin.json"
+        if not files.exists(spark, origin):
+            skipped = RotatingLogs(self.path, self.pattern).advance({})[0] if from_end else {}
+            files.create_text(spark, origin, json.dumps(skipped))
+        first = files.read_text(spark, origin)
         spark.dataSource.register(_LineSource)
-        options = {"folder": self.path, "pattern": self.pattern, "split": self.bytes_per_task}
+        options = {
+            "settings": json.dumps(asdict(self)),
+            "origin": first,
+            "planned": _last_offset(spark, checkpoint) or first,
+            "cores": spark.sparkContext.defaultParallelism,
+            "once": once,
+        }
         reader = spark.readStream.format(_LineSource.name()).schema("file string, place bigint, line string")
-        return reader.options(origin=origin, **options).load()
-
+        return reader.options(**options).load()
 
-@dataclass
-class _ByteRange(InputPartition):
-    """Stands for the lines that begin in it."""
 
-    file: str
-    head: str
-    start: int
-    end: int
+class LineReader(DataSourceStreamReader):
+    """Plans the batches on the driver, from the offset that was ``planned`` last, and reads them in tasks.
 
+    ``settings`` are the fields of a ``GrowingLogs``.
+    """
 
-class _LineReader(DataSourceStreamReader):
-    def __init__(self, folder: str, pattern: str, split: int = 0, origin: str = "{}"):
-        self.system, root = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
-        self.root, self.pattern, self.split, self.origin = root.rstrip("/"), pattern, split, origin
-        self.marks: dict[tuple[str, int, int], list] = {}
+    def __init__(self, settings: dict, origin: dict, planned: dict, cores: int = 1, once: bool = False):
+        self.settings, self.logs = settings, RotatingLogs(settings["path"], settings["pattern"])
+        self.origin, self.planned, self.cores, self.once = origin, planned, cores, once
+        self._final: dict | None = None
 
     def initialOffset(self) -> dict:
-        return json.loads(self.origin)
+        return self.origin
 
     def latestOffset(self) -> dict:
-        """Per file, the position after its last complete line and a digest of its first line."""
-        listing = self.system.get_file_info(fs.FileSelector(self.root, allow_not_found=True, recursive=True))
-        states = sorted(
-            (found.path.removeprefix(f"{self.root}/"), found.size, found.mtime_ns)
-            for found in listing
-            if found.is_file and fnmatch(found.base_name, self.pattern)
-        )
-        # Only files that have changed are opened.
-        self.marks = {state: self.marks.get(state) or self._mark(*state[:2]) for state in states}
-        return {state[0]: mark for state, mark in self.marks.items() if mark[0]}
-
-    def partitions(self, start: dict, end: dict) -> list[_ByteRange]:
-        def has_grown(file: str) -> bool:
-            return file in start and file in end and start[file][1] == end[file][1] and start[file][0] <= end[file][0]
-
-        moved_away = {head: position for file, (position, head) in start.items() if not has_grown(file)}
-        ranges = []
-        for file, (until, head) in end.items():
-            since = start[file][0] if has_grown(file) else moved_away.get(head, 0)
-            for at in range(since if since <= until else 0, until, self.split):
-                ranges.append(_ByteRange(file, head, at, min(at + self.split, until)))
-        return ranges or [_ByteRange("", "", 0, 0)]
-
-    def read(self, partition: _ByteRange) -> Iterator[pa.RecordBatch]:
-        first, data = self._whole_lines(partition) if partition.file else (0, b"")
-        line_ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
-        if len(line_ends):
-            places = first + np.concatenate([[0], line_ends[:-1] + 1])
-            lines = data.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
-            yield pa.record_batch({"file": pa.repeat(partition.file, len(lines)), "place": places, "line": lines})
-
-    def _whole_lines(self, wanted: _ByteRange) -> tuple[int, bytes]:
-        """The lines of a range and their position. A file that is gone or replaced by now has none."""
-        with suppress(FileNotFoundError), io.BufferedReader(self._open(wanted.file)) as stream:
-            if _digest_of_head(stream.read(_HEAD_BYTES)) == wanted.head and stream.seek(0, io.SEEK_END) > wanted.start:
-                stream.seek(max(wanted.start - 1, 0))
-                if wanted.start:
-                    # The line that is under way at the start belongs to the range before.
-                    stream.readline()
-                if (first := stream.tell()) < wanted.end:
-                    return first, stream.read(wanted.end - first - 1) + stream.readline()
-        return 0, b""
-
-    def _open(self, file: str) -> pa.NativeFile:
-        return self.system.open_input_file(f"{self.root}/{file}")
-
-    def _mark(self, file: str, size: int) -> list:
-        with suppress(FileNotFoundError), self._open(file) as stream:
-            for end in range(min(size, stream.size()), 0, -_LOOK_BACK_BYTES):
-                start = max(0, end - _LOOK_BACK_BYTES)
-                if (found := stream.read_at(end - start, start).rfind(b"\n")) >= 0:
-                    return [start + found + 1, _digest_of_head(stream.read_at(_HEAD_BYTES, 0))]
-        return [0, ""]
-
-
-def _digest_of_head(head: bytes) -> str:
-    return hashlib.blake2b(head.partition(b"\n")[0], digest_size=8).hexdigest()
+        if self._final is not None:
+            return self._final
+        cursors, is_behind = self.logs.advance(_cursors(self.planned), self.settings["bytes_per_batch"])
+        if self.once and not is_behind:
+            self._final = cursors
+        return cursors
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self.planned, start, end = end, _cursors(start), _cursors(end)
+        pieces = self.logs.pieces(start, end)
+        missing = Counter({log: end[log].offset - (start[log].offset if log in start else 0) for log in end})
+        size = max(math.ceil(missing.total() / self.cores), _LEAST_TASK_BYTES)
+        for piece in pieces:
+            missing[piece.log] -= piece.end - piece.start
+        for log, count in (+missing).items():
+            self._report_loss(log, count)
+        return [InputPartition(task) for task in _packed(pieces, min(size, self.settings["bytes_per_task"]))]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        pieces = [Piece(log, Cursor(*cursor), start, end) for log, cursor, start, end in partition.value]
+        for piece, lines in self.logs.lines(pieces).items():
+            if lines is None:
+                self._report_loss(piece.log, piece.end - piece.start)
+            elif lines:
+                texts = b"\n".join(lines).decode(errors="replace").split("\n")
+                places = piece.offset + np.arange(len(lines))
+                yield pa.record_batch({"file": pa.repeat(piece.log, len(lines)), "place": places, "line": texts})
+
+    def _report_loss(self, log: str, count: int) -> None:
+        message = f"{count} bytes of {log} were removed or overwritten before they could be read."
+        if self.settings["fail_on_loss"]:
+            raise LostLines(message)
+        logging.getLogger(__name__).warning(message)
+
+
+def _cursors(offset: dict) -> dict[str, Cursor]:
+    return {log: Cursor(*cursor) for log, cursor in offset.items()}
+
+
+def _packed(pieces: list[Piece], size: int) -> list[list[tuple]]:
+    """Pieces cut and gathered into tasks of ``size`` bytes, as plain values. There is always one task."""
+    tasks, room = [[]], size
+    for log, cursor, start, end in pieces:
+        while start < end:
+            if not room:
+                tasks.append([])
+                room = size
+            step = min(room, end - start)
+            tasks[-1].append((log, tuple(cursor), start, start + step))
+            start, room = start + step, room - step
+    return tasks
+
+
+def _last_offset(spark: SparkSession, checkpoint: str) -> str | None:
+    """Spark does not tell a restarted source where it stood. Its log does, in the last line of the last entry."""
+    batches = [int(name) for name in files.names_in(spark, f"{checkpoint}/offsets") if name.isdigit()]
+    return files.read_text(spark, f"{checkpoint}/offsets/{max(batches)}").splitlines()[-1] if batches else None
 
 
 @shipped
@@ -148,6 +152,6 @@ class _LineSource(DataSource):
     def name(cls) -> str:
         return "marketlens_growing_logs"
 
-    def streamReader(self, schema) -> _LineReader:
-        options = self.options
-        return _LineReader(options["folder"], options["pattern"], int(options["split"]), options["origin"])
+    def streamReader(self, schema) -> LineReader:
+        names = ("settings", "origin", "planned", "cores", "once")
+        return LineReader(*(json.loads(self.options[name]) for name in names))

@@ -1,121 +1,175 @@
-"""Parquet tables that streaming jobs write and anyone may read meanwhile.
+"""Parquet tables that streaming jobs write and anyone may read meanwhile, by path or by name.
 
-Each micro-batch writes folders named by its id. Spark redoes an unfinished batch with the same id
-and the same input, and the second attempt replaces the first, so no row is ever there twice.
+Spark redoes an unfinished batch with the same id and the same input. Every table here takes an id
+once, so no row is ever there twice.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.schemas import Fields, ddl
-from marketlens.sources import files
+from marketlens.schemas import Fields
+from marketlens.sources import catalog, files
 
 BATCH = "batch_id"
 # Superseded batches stay for this many more, for the sake of readers that are under way.
 GRACE_BATCHES = 10
+FAN_IN = 8
+# Folders that are larger than this together are not worth merging, and would hold up their job.
+MOST_MERGED_BYTES = 4 * 2**30
+_SPAN = "batches"
+_PROVISIONAL = "provisional"
 
 
-class _BatchFolders:
-    def __init__(self, spark: SparkSession, path: str, fields: Fields):
-        self.spark, self.path, self.fields = spark, path, fields
-        self._written_in_this_run: set[int] = set()
+class _Span(NamedTuple):
+    """The batches whose rows one folder holds."""
 
-    def finished_batches(self, before: int | None = None) -> list[int]:
-        """The ids of the completely written batches, ascending."""
-        names = files.folders_holding(self.spark, f"{self.path}/{BATCH}=*", "_SUCCESS")
-        ids = sorted(int(name.partition("=")[2]) for name in names)
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+    first: int
+    last: int
+    is_provisional: bool = False
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={batch_id}"
+    @classmethod
+    def named(cls, folder: str) -> "_Span":
+        first, last = folder.partition("=")[2].split("_")
+        return cls(int(first), int(first), True) if last == _PROVISIONAL else cls(int(first), int(last))
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.select(*self.fields).write.options(**files.SUCCESS_MARKER)
-        writer.mode("overwrite").parquet(self._folder(batch_id))
+    def __str__(self) -> str:
+        return f"{self.first}_{_PROVISIONAL if self.is_provisional else self.last}"
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        fields = self.fields | {BATCH: "bigint"}
-        if not folders:
-            return files.no_rows(self.spark, fields)
-        return self.spark.read.schema(ddl(fields)).option("basePath", self.path).parquet(*folders)
 
-    def _retire(self, batch_id: int, needed_from: int) -> None:
-        """Note a batch as this run's own, and remove this run's batches that nobody needs."""
-        self._written_in_this_run.add(batch_id)
-        for old in sorted(old for old in self._written_in_this_run if old < needed_from):
-            files.remove_folder(self.spark, self._folder(old))
-            self._written_in_this_run.remove(old)
+class LiveTable:
+    """A table that grows by each batch's rows, and keeps few folders however many batches there are.
 
+    A folder appears whole, and is named by the batches that it holds. Each ``fan_in`` batches are merged
+    into one folder, each ``fan_in`` of those again, and so on, so both the number of folders and the
+    times that a row is rewritten grow with the logarithm of the number of batches. A merged folder hides
+    those that it covers. They are then removed if this run wrote them, and else are ``unused_folders``.
 
-class AppendTable(_BatchFolders):
-    """A table that grows by each batch's rows."""
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows."""
-        self._write(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return files.read_table(self.spark, self.path, self.fields)
-
-
-class PartitionedTable(_BatchFolders):
-    """A growing table that is split by one column, so that a part can be read on its own."""
-
-    def __init__(self, spark: SparkSession, path: str, fields: Fields, partition: str):
-        super().__init__(spark, path, fields)
-        self.partition = partition
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows."""
-        numbered = rows.select(*self.fields, F.lit(batch_id).alias(BATCH))
-        writer = numbered.write.mode("overwrite").options(**files.OWN_PARTITIONS_ONLY)
-        writer.partitionBy(self.partition, BATCH).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return files.read_table(self.spark, self.path, self.fields)
+    Within a folder, rows are split by the ``partition`` column if there is one. With a ``name``, every
+    session that shares the catalog sees the current rows under it.
+    """
 
-    def read_with_batch(self) -> DataFrame:
-        """All rows so far, each with the id of its batch."""
-        return files.read_table(self.spark, self.path, self.fields | {BATCH: "bigint"})
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: Fields,
+        partition: str | None = None,
+        name: str | None = None,
+        fan_in: int = FAN_IN,
+    ):
+        if fan_in < 2:
+            raise ValueError("A merge takes at least two folders.")
+        self.spark, self.path, self.fields, self.name, self.fan_in = spark, path, fields, name, fan_in
+        self._partitions = [partition] if partition else []
+        self._stored = fields | {BATCH: "bigint"}
+        self._own, self._sizes = files.OwnFolders(GRACE_BATCHES), {}
+        self._declare()
+
+    def append(self, rows: DataFrame, batch_id: int, provisional: bool = False) -> None:
+        """Add a batch's rows unless they are there. ``provisional`` rows stand in until the batch itself comes."""
+        span, present = _Span(batch_id, batch_id, provisional), self._spans()
+        if span not in present and batch_id >= _next_id(present):
+            self._write(rows.select(*self.fields, F.lit(batch_id).cast("bigint").alias(BATCH)), span)
+        if not provisional:
+            self._merge_before(batch_id)
+        self._declare()
+        self._own.keep_only(self.spark, map(self._folder, self._spans()), batch_id)
+
+    def next_batch(self) -> int:
+        """The id after that of the last batch."""
+        return _next_id(self._spans())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows so far, or those that the newest or the next batch, ``before``, starts from."""
+        return self.read_with_batch(before).drop(BATCH)
+
+    def read_with_batch(self, before: int | None = None) -> DataFrame:
+        """The rows as they are stored, each with the id of its batch."""
+        return self._load(self._spans(before))
 
     def earlier_rows(self, batch_id: int, like: DataFrame) -> DataFrame:
         """What earlier batches wrote to the integer partitions that ``like`` has rows for."""
-        if batch_id == 0:
-            return files.no_rows(self.spark, self.fields)
         # Partitions are periods of time, so the calendar bounds their number.
-        wanted = {f"{self.partition}={row[0]}" for row in like.select(self.partition).dropna().distinct().collect()}
-        present = [f"{self.path}/{name}" for name in files.names_in(self.spark, self.path) if name in wanted]
-        return self._load(present).filter(F.col(BATCH) < batch_id).select(*self.fields)
-
-
-class SnapshotTable(_BatchFolders):
-    """A small table, such as a job's state per symbol, that each batch writes anew."""
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the table as it stands after a batch."""
-        self._write(rows, batch_id)
-        self._retire(batch_id, needed_from=batch_id - GRACE_BATCHES)
-
-    def read(self) -> DataFrame:
-        """The table after the last finished batch."""
-        newest = self.finished_batches()[-1:]
-        return self._load([self._folder(batch_id) for batch_id in newest]).drop(BATCH)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The table that a batch starts from. Fails rather than restart from nothing if it is lost."""
-        return self._load([self._folder(batch_id - 1)] if batch_id else []).drop(BATCH)
-
-
-class UpsertTable(_BatchFolders):
-    """A table whose batches hold changed rows only, and are merged when it is read.
-
-    ``merge`` reduces rows of several batches, with their ``batch_id``, to the current ones. Every
-    ``fold_every``-th batch stores the whole table, which bounds the number of folders to read;
-    keep that number the same over the table's life.
+        wanted = {f"{self._partitions[0]}={row[0]}" for row in like.select(*self._partitions).distinct().collect()}
+        folders = map(self._folder, self._spans(batch_id))
+        paths = [f"{folder}/{name}" for folder in folders for name in wanted & set(files.names_in(self.spark, folder))]
+        return self._scan(paths).drop(BATCH)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that others have replaced. Remove them once no reader from before is under way."""
+        return sorted(map(self._folder, set(self._listed()) - set(self._spans())))
+
+    def _listed(self) -> list[_Span]:
+        return [_Span.named(name) for name in files.names_in(self.spark, self.path) if name.startswith(f"{_SPAN}=")]
+
+    def _spans(self, before: int | None = None) -> list[_Span]:
+        current = []
+        for span in sorted(self._listed(), key=lambda span: (span.first, -span.last, span.is_provisional)):
+            if (not current or span.first > current[-1].last) and (before is None or span.last < before):
+                current.append(span)
+        if before is not None and _next_id(current) != before:
+            raise FileNotFoundError(f"{self.path} lacks batch {before - 1}, which batch {before} starts from.")
+        return current
+
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/{_SPAN}={span}"
+
+    def _load(self, spans: Sequence[_Span]) -> DataFrame:
+        return self._scan([self._folder(span) for span in spans])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        rows = files.read_folders(self.spark, paths, self._stored | {_SPAN: "string"}, basePath=self.path)
+        return rows.select(*self._stored)
+
+    def _write(self, rows: DataFrame, span: _Span) -> None:
+        draft = files.hidden_beside(self._folder(span))
+        rows.write.partitionBy(*self._partitions).parquet(draft)
+        if files.put_in_place(self.spark, draft, self._folder(span)):
+            self._own.made(self._folder(span))
+
+    def _merge_before(self, batch_id: int) -> None:
+        """The newest batch is left alone: it may be redone, and then needs the table as it was before."""
+        width = 1
+        while width * self.fan_in <= batch_id:
+            width *= self.fan_in
+        while width > 1:
+            complete = [span for span in self._spans() if span.last < batch_id - batch_id % width]
+            for block in [list(spans) for _, spans in groupby(complete, lambda span: span.first // width)]:
+                if len(block) > 1 and self._is_worth_merging(block):
+                    merged = self._reduced(self._load(block)).hint("rebalance", *self._partitions)
+                    self._write(merged, _Span(block[0].first, block[-1].last))
+            width //= self.fan_in
+
+    def _is_worth_merging(self, block: list[_Span]) -> bool:
+        sizes = {span: self._sizes.pop(span, None) or files.size_of(self.spark, self._folder(span)) for span in block}
+        if sum(sizes.values()) <= MOST_MERGED_BYTES:
+            return True
+        self._sizes |= sizes
+        return False
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _declare(self) -> None:
+        """A table of all folders, and a view of the current ones that can be swapped in one step."""
+        if self.name:
+            folders, columns = f"{self.name}_{_SPAN}", ", ".join(f"`{field}`" for field in self.fields)
+            fields = self._stored | {_SPAN: "string"}
+            current = ", ".join(catalog.quoted(str(span)) for span in self._spans()) or "NULL"
+            catalog.declare_table(self.spark, folders, self.path, fields, [_SPAN, *self._partitions])
+            query = f"SELECT {columns} FROM {folders} WHERE {_SPAN} IN ({current})"
+            catalog.declare_view(self.spark, self.name, self.path, query)
+
+
+class UpsertTable(LiveTable):
+    """A live table whose batches hold changed rows only, so that a batch writes just the keys it touches.
+
+    ``merge`` reduces rows of several batches to the current ones, each with a ``batch_id`` of theirs. It
+    runs when folders are merged and when the table is read. A ``name`` holds in this session only.
     """
 
     def __init__(
@@ -124,43 +178,75 @@ class UpsertTable(_BatchFolders):
         path: str,
         fields: Fields,
         merge: Callable[[DataFrame], DataFrame],
-        fold_every: int = 100,
+        name: str | None = None,
+        fan_in: int = FAN_IN,
     ):
-        super().__init__(spark, path, fields)
-        self.merge, self.fold_every = merge, fold_every
+        self.merge = merge
+        super().__init__(spark, path, fields, name=name, fan_in=fan_in)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or update a batch's rows."""
-        if batch_id and batch_id % self.fold_every == 0:
-            newest = changes.select(*self.fields, F.lit(batch_id).alias(BATCH))
-            changes = self.merge(self.versions(before=batch_id).unionByName(newest))
-        self._write(changes, batch_id)
-        self._retire(batch_id, needed_from=self._last_fold(batch_id - GRACE_BATCHES))
+        self.append(changes, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that the newest or the next batch, ``before``, starts from."""
+        spans = self._spans(before)
+        return (self.merge(self._load(spans)) if len(spans) > 1 else self._load(spans)).select(*self.fields)
+
+    def _is_worth_merging(self, block: list[_Span]) -> bool:
+        return True
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(*self._stored)
+
+    def _declare(self) -> None:
+        if self.name:
+            self.read().createOrReplaceTempView(self.name)
+
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The unmerged rows since the last fold."""
-        return self._load(self._current_folders(before))
+class SnapshotTable:
+    """A small table, such as a job's counters, that each batch writes anew."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Fields):
+        self.spark, self.path, self.fields = spark, path, fields
+        self._own = files.OwnFolders(GRACE_BATCHES)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table as it stands after a batch, unless that is there."""
+        folder = self._folder(batch_id)
+        if not files.exists(self.spark, folder):
+            rows.select(*self.fields).write.parquet(draft := files.hidden_beside(folder))
+            if files.put_in_place(self.spark, draft, folder):
+                self._own.made(folder)
+        self._own.keep_only(self.spark, [self._folder(batch_id - 1), folder], batch_id)
+
+    def next_batch(self) -> int:
+        """The id after that of the last batch."""
+        names = (name.partition("=") for name in files.names_in(self.spark, self.path))
+        return max((int(batch_id) + 1 for key, _, batch_id in names if key == BATCH), default=0)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._current_folders()
-        rows = self._load(folders)
-        return (self.merge(rows) if len(folders) > 1 else rows).select(*self.fields)
+        """The table after the last finished batch."""
+        return self.before(self.next_batch())
 
-    def _last_fold(self, batch_id: int) -> int:
-        return batch_id - batch_id % self.fold_every
+    def before(self, batch_id: int) -> DataFrame:
+        """The table that a batch starts from. Fails rather than restart from nothing if it is lost."""
+        return files.read_folders(self.spark, [self._folder(batch_id - 1)] if batch_id else [], self.fields)
 
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        ids = self.finished_batches(before)
-        return [self._folder(batch_id) for batch_id in ids if batch_id >= self._last_fold(ids[-1])]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
 
 def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     """The merge that keeps, per key, the row of the latest batch."""
 
     def merge(versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in versions.columns if name not in (*key, BATCH)))
+        values = F.struct(*(name for name in versions.columns if name not in key))
         latest = versions.groupBy(*key).agg(F.max_by(values, BATCH).alias("_latest"))
         return latest.filter(F.col("_latest").isNotNull()).select(*key, "_latest.*")
 
     return merge
+
+
+def _next_id(spans: Sequence[_Span]) -> int:
+    return max((span.last + 1 for span in spans if not span.is_provisional), default=0)

@@ -5,18 +5,22 @@ payload from hop to hop, because parallel writers do not keep rows in order.
 """
 
 import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from marketlens.schemas import TOPIC_RECORD
+from marketlens.session import cached, materialize
 from marketlens.sources import files
+from marketlens.sources.backlog import Backlog, Extent, Stretch, in_any
 
 EARLIEST = "earliest"
 LATEST = "latest"
+_ROUTE = "route"
 
 
 class Source(Protocol):
@@ -32,6 +36,20 @@ class Source(Protocol):
         """The input as a stream. A ``latest`` start may note its place in the ``bookmark`` folder."""
 
 
+@runtime_checkable
+class StoredSource(Protocol):
+    """An input whose messages lie in files, so that a job can leave them there until it needs them."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages so far."""
+
+    def new_files(self, spark: SparkSession) -> DataFrame:
+        """A stream of the ``path`` of each file."""
+
+    def backlog(self, spark: SparkSession, paths: Iterable[str], within: Sequence[Stretch] | None = None) -> Backlog:
+        """The messages of those files, or the ones ``within`` any of the stretches."""
+
+
 class Topic(Source, Protocol):
     """What the jobs need from a topic."""
 
@@ -40,20 +58,20 @@ class Topic(Source, Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """A bounded replay, from the earliest message to the newest."""
 
+    def seek(self, spark: SparkSession, stretches: Sequence[Stretch]) -> Backlog:
+        """The messages that lie in any of the stretches, to be replayed in order."""
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send a table of messages, from the executors. A topic that can takes each ``label`` only once."""
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of messages, from the executors."""
-
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. Each send is written exactly once, and readers see it whole.
 
     The files of one send overlap in ``seq``, so a batch takes all new files whatever ``batch_limit``
-    says; ``RunOptions.step_messages`` cuts a backlog in arrival order. A streaming ``publisher`` must
-    be the folder's only writer.
+    says; ``RunOptions.step_messages`` cuts a backlog in arrival order. Sends are named by what they
+    cover (see ``backlog``), so a step or a replay opens only those that it needs.
     """
 
     path: str
@@ -70,24 +88,21 @@ class FolderTopic:
         batch_limit: int | None = None,
     ) -> DataFrame:
         records = files.spread(files.stream_files(spark, self.path, TOPIC_RECORD, **files.NESTED), "seq")
-        if not skips_existing(start, bookmark):
-            return records
-        newest = files.remembered(self.read(spark).agg(F.max("seq").alias("seq")), bookmark).first()
-        return records if newest.seq is None else records.filter(F.col("seq") > newest.seq)
+        skipped = newest_skipped(spark, self, start, bookmark)
+        return records if skipped is None else records.filter(F.col("seq") > skipped)
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        spark, folder = messages.sparkSession, f"{self.path}/{label or uuid.uuid4().hex}"
-        files.refuse_streaming_output(spark, self.path)
-        if not files.exists(spark, folder):
-            draft = files.hidden_beside(folder)
-            self._records(messages).write.parquet(draft)
-            files.put_in_place(spark, draft, folder)
+    def new_files(self, spark: SparkSession) -> DataFrame:
+        return files.stream_paths(spark, self.path, **files.NESTED)
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return self._records(messages).writeStream.format("parquet").option("path", self.path)
+    def backlog(self, spark: SparkSession, paths: Iterable[str], within: Sequence[Stretch] | None = None) -> Backlog:
+        return Backlog.of_files(paths, lambda chosen: files.read_folders(spark, chosen, TOPIC_RECORD), within)
 
-    def _records(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("topic", F.lit(self.name)).select(*TOPIC_RECORD)
+    def seek(self, spark: SparkSession, stretches: Sequence[Stretch]) -> Backlog:
+        listed = files.read_table(spark, self.path, TOPIC_RECORD, **files.NESTED).inputFiles()
+        return self.backlog(spark, map(unquote, listed), stretches)
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        _publish_to_folders(messages.withColumn(_ROUTE, F.lit(0)), [self], label)
 
 
 @dataclass(frozen=True)
@@ -95,7 +110,7 @@ class KafkaTopic:
     """A Kafka topic; needs the spark-sql-kafka package. ``batch_limit`` counts messages.
 
     Sending is at least once. ``seq`` travels in a header. A message without that header takes its
-    offset, which is an arrival order only if the topic has one partition.
+    offset, which is an arrival order only if the topic has one partition. ``seek`` reads the whole topic once.
     """
 
     servers: str
@@ -116,12 +131,12 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(batch_limit)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
+    def seek(self, spark: SparkSession, stretches: Sequence[Stretch]) -> Backlog:
+        return Backlog.of_table(materialize(self.read(spark).filter(in_any(stretches))))
+
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka(messages, self.name).write.format("kafka").options(**self._cluster()).save()
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        return to_kafka(messages, self.name).writeStream.format("kafka").options(**self._cluster())
-
     def _cluster(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers}
 
@@ -139,6 +154,51 @@ def skips_existing(start: str, bookmark: str | None) -> bool:
     return start == LATEST
 
 
+def newest_skipped(spark: SparkSession, source: StoredSource, start: str, bookmark: str | None) -> int | None:
+    """The highest ``seq`` that a source held at a job's very first start, if the job passes over those."""
+    if not skips_existing(start, bookmark):
+        return None
+    return files.remembered(source.read(spark).agg(F.max("seq").alias("seq")), bookmark).first().seq
+
+
+def publish_routed(messages: DataFrame, by: str, topics: dict[str, Topic], label: str | None = None) -> None:
+    """Send each message to the topic that its column ``by`` names, if any, computing the messages once.
+
+    Folder topics on one file system are served by a single write.
+    """
+    places = (F.when(F.col(by) == value, number) for number, value in enumerate(topics))
+    routed = messages.withColumn(_ROUTE, F.coalesce(*places, F.lit(None))).dropna(subset=_ROUTE)
+    targets = list(topics.values())
+    are_folders = all(isinstance(topic, FolderTopic) for topic in targets)
+    if are_folders and files.on_one_system(messages.sparkSession, (topic.path for topic in targets)):
+        return _publish_to_folders(routed, targets, label)
+    with cached(routed):
+        for number, topic in enumerate(targets):
+            topic.publish(routed.filter(F.col(_ROUTE) == number), label)
+
+
+def _publish_to_folders(routed: DataFrame, topics: list[FolderTopic], label: str | None) -> None:
+    """Write a draft that is split by topic, measure it, and rename each part into its topic."""
+    spark, label = routed.sparkSession, label or uuid.uuid4().hex
+    sends = [f"{topic.path}/{label}" for topic in topics]
+    for topic in topics:
+        files.refuse_streaming_output(spark, topic.path)
+    if all(files.exists(spark, send) for send in sends):
+        return
+    draft, name = files.hidden_beside(sends[0]), F.lit([topic.name for topic in topics])[F.col(_ROUTE)]
+    records = routed.withColumn("topic", name).select(*TOPIC_RECORD, _ROUTE)
+    try:
+        # In files that are sorted, Parquet's statistics spare a step all but its own pages.
+        records.sortWithinPartitions(_ROUTE, "seq").write.partitionBy(_ROUTE).parquet(draft)
+        written = files.read_folders(spark, [draft], TOPIC_RECORD | {_ROUTE: "int"})
+        for number, *extent in written.groupBy(_ROUTE).agg(*Extent.aggregates()).collect():
+            ready = files.hidden_beside(sends[number])
+            files.move(spark, f"{draft}/{_ROUTE}={number}", f"{ready}/{Extent(*extent).folder_name()}")
+            files.put_in_place(spark, ready, sends[number])
+    finally:
+        files.remove_folder(spark, draft)
+
+
 def to_kafka(messages: DataFrame, topic: str) -> DataFrame:
     """Messages in the layout of the Kafka sink."""
     seq = F.col("seq").cast("string").cast("binary")

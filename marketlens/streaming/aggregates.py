@@ -17,7 +17,7 @@ from marketlens.functions.clock import HOUR, period_number
 from marketlens.operators import bars, log_records, quotes
 from marketlens.operators.columns import summed_count
 from marketlens.schemas import QUOTE, QUOTE_MEASURES, Fields
-from marketlens.sources.live import PartitionedTable, UpsertTable, latest_by
+from marketlens.sources.live import LiveTable, UpsertTable, latest_by
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
 _SYMBOL = {"symbol": "string"}
@@ -37,25 +37,32 @@ class LiveAggregate:
     values: Fields
     shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW) -> Job:
-        """Keep the table under ``folder`` current over a stream of rows."""
-        table = self._table(rows.sparkSession, folder)
-        writer = self.aggregate(rows).writeStream.outputMode("update").foreachBatch(table.upsert)
+    def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW, name: str | None = None) -> Job:
+        """Keep the table under ``folder``, and under a ``name`` in this session, current over a stream of rows."""
+        table = self._table(rows.sparkSession, folder, name)
+
+        def upsert(changes: DataFrame, batch_id: int) -> None:
+            if batch_id < table.next_batch():
+                # The table has this batch, but Spark's state moves on only if its rows are computed.
+                changes.write.format("noop").mode("append").save()
+            table.upsert(changes, batch_id)
+
+        writer = self.aggregate(rows).writeStream.outputMode("update").foreachBatch(upsert)
         return start_writers({"aggregate": writer}, f"{folder}/checkpoint", options)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The current rows of the table under ``folder``."""
         return self.shown(self._table(spark, folder).read())
 
-    def _table(self, spark: SparkSession, folder: str) -> UpsertTable:
-        return UpsertTable(spark, f"{folder}/table", self.key | self.values, latest_by(*self.key))
+    def _table(self, spark: SparkSession, folder: str, name: str | None = None) -> UpsertTable:
+        return UpsertTable(spark, f"{folder}/table", self.key | self.values, latest_by(*self.key), name)
 
 
 @dataclass(frozen=True)
 class WindowedAggregate:
     """An aggregation over windows of time that never close, so that a row days late still counts.
 
-    Each batch appends its own ``partial`` rows of the windows it touches, by hour, and reads nothing.
+    Each batch appends its own ``partial`` rows of the windows it touches, by hour, and needs no earlier ones.
     ``merge`` combines the batches' rows when the table is read.
     """
 
@@ -80,8 +87,8 @@ class WindowedAggregate:
             rows = rows.filter((F.col("hour") >= period_number(F.lit(since), HOUR)) & (F.col("window_start") >= since))
         return self.merge(rows)
 
-    def _table(self, spark: SparkSession, folder: str) -> PartitionedTable:
-        return PartitionedTable(spark, f"{folder}/table", _WINDOW | self.stored | {"hour": "bigint"}, "hour")
+    def _table(self, spark: SparkSession, folder: str) -> LiveTable:
+        return LiveTable(spark, f"{folder}/table", _WINDOW | self.stored | {"hour": "bigint"}, "hour")
 
 
 def overall_quality() -> LiveAggregate:

@@ -15,7 +15,8 @@ from marketlens.operators.cross_market import quotes_during_bars
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import complete_quotes, timed
 from marketlens.schemas import QUOTE_MEASURES, SEQ
-from marketlens.sources.live import PartitionedTable, UpsertTable, latest_by
+from marketlens.session import materialize
+from marketlens.sources.live import LiveTable, UpsertTable, latest_by
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
 
 _EVENT = SEQ | {"symbol": "string", "event_time": "timestamp", "minute": "bigint", "hour": "bigint"}
@@ -31,11 +32,11 @@ _JOINED = SEQ | {
 class BarQuoteJoin:
     """A live table with one row per valid bar that has an event time."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.folder = folder
-        self.table = UpsertTable(spark, f"{folder}/joined", _JOINED, latest_by("seq"))
-        self._bars = PartitionedTable(spark, f"{folder}/bars", _EVENT, "hour")
-        self._quotes = PartitionedTable(spark, f"{folder}/quotes", _EVENT | QUOTE_MEASURES, "hour")
+        self.table = UpsertTable(spark, f"{folder}/joined", _JOINED, latest_by("seq"), name)
+        self._bars = LiveTable(spark, f"{folder}/bars", _EVENT, "hour")
+        self._quotes = LiveTable(spark, f"{folder}/quotes", _EVENT | QUOTE_MEASURES, "hour")
 
     def start(self, bars: DataFrame, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
         """Follow a stream of decoded bars and a stream of decoded quotes."""
@@ -64,9 +65,11 @@ def _clock(time: Column) -> dict[str, Column]:
     return {"minute": period_number(time, MINUTE), "hour": period_number(time, HOUR)}
 
 
-def _stored_near(table: PartitionedTable, batch_id: int, rows: DataFrame, step: int) -> DataFrame:
+def _stored_near(table: LiveTable, batch_id: int, rows: DataFrame, step: int) -> DataFrame:
     """Earlier batches' rows in the symbols' minutes of ``rows``, or in those ``step`` away."""
     times = F.explode(F.array("event_time", shifted("event_time", step)))
     cells = rows.select("symbol", times.alias("time")).withColumns(_clock(F.col("time")))
-    cells = cells.drop("time").distinct()
-    return join_lookup(table.earlier_rows(batch_id, like=cells), cells, cells.columns, "left_semi")
+    cells = materialize(cells.drop("time").distinct())
+    # Within an hour, the files' statistics skip the batches that ended before the first of these minutes.
+    nearby = table.earlier_rows(batch_id, like=cells).filter(F.col("minute") >= cells.agg(F.min("minute")).first()[0])
+    return join_lookup(nearby, cells, cells.columns, "left_semi")

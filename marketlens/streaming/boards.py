@@ -23,10 +23,10 @@ from marketlens.operators.running import (
     with_position,
 )
 from marketlens.schemas import BAR, QUOTE, QUOTE_MEASURES, SEQ, Fields
-from marketlens.sources.live import BATCH, PartitionedTable, SnapshotTable
+from marketlens.sources.live import BATCH, LiveTable, SnapshotTable
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_together
-from marketlens.streaming.ordered import start_in_order
+from marketlens.streaming.ordered import follow_in_order
 
 _STATUS = SEQ | {"status": "string"}
 _COUNTERS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
@@ -55,11 +55,14 @@ _SYMBOLS = {
 
 
 class _Board(ABC):
-    """Every message lands once in a table split by ``status``; the views read their own part."""
+    """Every message lands once in a table split by ``status``; the views read their own part.
 
-    def __init__(self, spark: SparkSession, folder: str, messages: Fields, state: Fields):
+    With a ``name``, that table is in the session's catalog.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, messages: Fields, state: Fields, name: str | None):
         self.spark, self.folder = spark, folder
-        self._messages = PartitionedTable(spark, f"{folder}/messages", messages, "status")
+        self._messages = LiveTable(spark, f"{folder}/messages", messages, "status", name)
         self._state = SnapshotTable(spark, f"{folder}/state", state)
 
     def messages(self) -> DataFrame:
@@ -78,16 +81,16 @@ class _Board(ABC):
         return self.messages().filter(F.col("status").isin(*statuses))
 
     def _start(self, topic: Topic, fields: Fields, verdict: Column, options: RunOptions) -> Job:
-        checkpoint = f"{self.folder}/checkpoint"
-        decoded = payloads.decode(options.follow(self.spark, topic, checkpoint), fields)
-        is_object = F.col("payload_status") == OBJECT
-        checked = decoded.select(
-            "seq",
-            *fields,
-            F.when(is_object, verdict).otherwise(F.col("payload_status")).alias("status"),
-            F.when(~is_object, F.col("value")).alias("value"),
-        )
-        return start_in_order(checked, self._process, checkpoint, options)
+        def checked(records: DataFrame) -> DataFrame:
+            is_object = F.col("payload_status") == OBJECT
+            return payloads.decode(records, fields).select(
+                "seq",
+                *fields,
+                F.when(is_object, verdict).otherwise(F.col("payload_status")).alias("status"),
+                F.when(~is_object, F.col("value")).alias("value"),
+            )
+
+        return follow_in_order(self.spark, topic, checked, self._process, f"{self.folder}/checkpoint", options)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self._figures().advance(batch, self._state.before(batch_id)) as (counted, closing):
@@ -106,8 +109,8 @@ class _Board(ABC):
 class QuoteBoard(_Board):
     """The spread, bid-ask and imbalance series and the DQI, kept under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _QUOTE_MESSAGES, _COUNTERS)
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        super().__init__(spark, folder, _QUOTE_MESSAGES, _COUNTERS, name)
 
     def start(self, topic: Topic, options: RunOptions = FOLLOW) -> Job:
         """Replay a raw or processed quote topic, then follow it."""
@@ -148,8 +151,8 @@ class QuoteBoard(_Board):
 class BarBoard(_Board):
     """The symbol registry and each symbol's candlestick and volume history, under one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, _BAR_MESSAGES, _SYMBOLS)
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        super().__init__(spark, folder, _BAR_MESSAGES, _SYMBOLS, name)
 
     def start(self, topic: Topic, options: RunOptions = FOLLOW) -> Job:
         """Replay a raw or processed bar topic, then follow it."""

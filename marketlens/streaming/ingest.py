@@ -1,16 +1,19 @@
 """The first hop: from captured feed frames to the raw topics."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import frames
 from marketlens.operators.subscriptions import keep_subscribed
-from marketlens.schemas import BARS, QUOTES
+from marketlens.schemas import BARS, KINDS, QUOTES, SEQ
 from marketlens.session import cached
 from marketlens.sources.captures import FrameSource
-from marketlens.sources.live import AppendTable, SnapshotTable
-from marketlens.sources.topics import Topic
-from marketlens.streaming.job import FOLLOW, Job, RunOptions
-from marketlens.streaming.ordered import job_id, start_in_order
+from marketlens.sources.live import LiveTable, SnapshotTable
+from marketlens.sources.topics import Topic, publish_routed
+from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.ordered import Step, Steps, job_id
+from marketlens.streaming.subscriptions import LiveSubscriptions
 
 
 def start_ingest(
@@ -20,32 +23,43 @@ def start_ingest(
     bar_topic: Topic | None,
     checkpoint: str,
     options: RunOptions = FOLLOW,
-    watchlists: DataFrame | None = None,
+    watchlists: DataFrame | LiveSubscriptions | None = None,
     quarantine: str | None = None,
     every_message: bool = False,
 ) -> Job:
     """Publish the first message of each frame, under long names, to the topic of its kind.
 
     A frame that is broken, or whose first message lacks a key or has another type, is written to
-    the ``quarantine`` table if there is one. With ``watchlists``, only subscribed symbols are
-    published. With ``every_message``, so are the messages behind the first, and all are numbered
+    the ``quarantine`` table if there is one. With ``watchlists``, fixed or live, only subscribed symbols
+    are published. With ``every_message``, so are the messages behind the first, and all are numbered
     anew from 0. A kind without a topic is passed over. Frames are parsed once for both topics.
     """
-    arriving, job = source.read_stream(spark), job_id(spark, checkpoint)
-    numbered = SnapshotTable(spark, f"{checkpoint}/numbered", frames.MESSAGE_COUNT)
-    rejected = quarantine and AppendTable(spark, quarantine, dict(frames.rejects(arriving).dtypes))
+    if every_message and isinstance(watchlists, LiveSubscriptions):
+        raise ValueError("Watchlists change at the seq of a frame, which numbering every message does not keep.")
+    topics = {kind.name: topic for kind, topic in ((QUOTES, quote_topic), (BARS, bar_topic)) if topic is not None}
+    job, numbered = job_id(spark, checkpoint), SnapshotTable(spark, f"{checkpoint}/numbered", frames.MESSAGE_COUNT)
+    rejected = quarantine and quarantine_table(spark, quarantine)
 
-    def publish(captured: DataFrame, step: int) -> None:
-        with cached(frames.unpack(captured, first_only=not every_message)) as messages:
+    def publish(captured: DataFrame, step: Step) -> None:
+        with ExitStack() as held:
+            messages = frames.unpack(captured, first_only=not every_message)
             if every_message:
-                messages, count = frames.number_messages(messages, numbered.before(step))
-                numbered.replace(count, step)
-            if watchlists is not None:
-                messages = keep_subscribed(frames.route(messages), watchlists)
-            for kind, topic in ((QUOTES, quote_topic), (BARS, bar_topic)):
-                if topic is not None:
-                    topic.publish(frames.raw_topic_messages(messages, kind), f"{job}-{step}")
+                messages = held.enter_context(cached(messages))
+                messages, count = frames.number_messages(messages, numbered.before(step.number))
+                numbered.replace(count, step.number)
+            messages = frames.raw_topic_messages(messages, [kind for kind in KINDS if kind.name in topics])
+            if isinstance(watchlists, LiveSubscriptions):
+                messages = held.enter_context(watchlists.admitting(messages, step))
+            elif watchlists is not None:
+                messages = keep_subscribed(messages, watchlists)
+            publish_routed(messages, "kind", topics, f"{job}-{step.number}")
         if rejected:
-            rejected.append(frames.rejects(captured), step)
+            rejected.append(frames.rejects(captured), step.number)
+
+    writer = Steps(spark, f"{checkpoint}/steps", publish, options).of_source(source, checkpoint)
+    return start_writers({"batches": writer}, checkpoint, options)
+
 
-    return start_in_order(arriving, publish, checkpoint, options)
+def quarantine_table(spark: SparkSession, path: str) -> LiveTable:
+    """The frames that published nothing, each with its reason."""
+    return LiveTable(spark, path, SEQ | {"reason": "string", "missing_keys": "string", "value": "string"})

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.session import cached
+from marketlens.sources import files
 from marketlens.sources.topics import EARLIEST, Source
 
+STEP_MESSAGES = 20_000_000
 _POLL_SECONDS = 0.5
 
 
@@ -20,17 +22,21 @@ class RunOptions:
     once             process what is there and end, rather than follow the input
     trigger_seconds  the time between batches; by default each starts when the last has ended
     batch_limit      the most log files, or Kafka messages, that are fetched per batch
-    step_messages    the most messages that a job which follows arrival order takes in at once
-    drop_replayed    such a job passes over messages that are behind it, rather than fail
+    step_messages    the most messages that a relay, or a job which follows arrival order, takes in at once
+    drop_replayed    the latter passes over messages that are behind it, rather than fail
     """
 
     start: str = EARLIEST
     once: bool = False
     trigger_seconds: float | None = None
     batch_limit: int | None = None
-    step_messages: int | None = None
+    step_messages: int = STEP_MESSAGES
     drop_replayed: bool = False
 
+    def __post_init__(self):
+        if self.step_messages < 1:
+            raise ValueError("A step takes at least one message.")
+
     def follow(self, spark: SparkSession, source: Source, checkpoint: str) -> DataFrame:
         """The source as a stream."""
         return source.read_stream(spark, self.start, f"{checkpoint}/bookmark", self.batch_limit)
@@ -64,6 +70,8 @@ class Job:
         """Block until the input that is there now has passed through all queries."""
         for query in self.queries:
             query.processAllAvailable()
+            # That may have been answered by a look at the source that was already under way.
+            query.processAllAvailable()
 
     def stop(self) -> None:
         """Stop all queries. Starting the job again resumes from its checkpoints."""
@@ -82,6 +90,15 @@ class Job:
                 raise failure
 
 
+class DrainingJob(Job):
+    """A job that is to run once, over a source that cannot tell Spark where its backlog ends."""
+
+    def wait(self) -> None:
+        """Block until the source has nothing more to give, and stop."""
+        with self:
+            self.catch_up()
+
+
 def start_together(*starters: Callable[[], Job]) -> Job:
     """Start several jobs as one. If one cannot start, those already running are stopped."""
     job = Job()
@@ -115,3 +132,14 @@ def start_batches(
             process(batch, batch_id)
 
     return start_writers({"batches": rows.writeStream.foreachBatch(run)}, checkpoint, options)
+
+
+def start_table(rows: DataFrame, name: str, folder: str, options: RunOptions = FOLLOW) -> Job:
+    """Append a stream to the catalog table ``name``, whose files and checkpoint lie under ``folder``.
+
+    Spark's own sink shows each batch once, in a single folder. It never merges files, so it suits batches
+    of a good size. Readers call ``spark.catalog.refreshTable`` to see further batches.
+    """
+    checkpoint, path = f"{folder}/checkpoint", files.qualified(rows.sparkSession, f"{folder}/table")
+    writer = options.triggered(rows.writeStream).options(path=path, checkpointLocation=checkpoint)
+    return Job([writer.toTable(name, "parquet", queryName=checkpoint)])

@@ -5,20 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.clock import utc_day
 from marketlens.functions.log_text import ERROR, PROGRESS, RECORD_PREFIX, WARN
 from marketlens.operators import progress
-from marketlens.operators.log_records import assemble_records, classify, of_kind, split_records
+from marketlens.operators.log_records import assemble_records, classify, of_kind, split_records, with_headers
 from marketlens.operators.progress import RECORD_KEY
 from marketlens.operators.running import RunningFigures, count_so_far
-from marketlens.schemas import LOG_LINE, QUOTES
+from marketlens.schemas import LOG_LINE, QUOTES, Fields
 from marketlens.session import cached
 from marketlens.sources.growing_logs import GrowingLogs
-from marketlens.sources.live import AppendTable, SnapshotTable
+from marketlens.sources.live import LiveTable, SnapshotTable
 from marketlens.sources.log_folder import LogFolder
-from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches, start_writers
+from marketlens.sources.topics import skips_existing
+from marketlens.streaming.job import FOLLOW, DrainingJob, Job, RunOptions, start_batches, start_writers
 from marketlens.streaming.ordered import OutOfOrder
 
 _RECORD = RECORD_KEY | {"record": "string"}
+_ARCHIVED = RECORD_KEY | {"line_count": "bigint", "log_time": "timestamp", "level": "string"} | _RECORD
 # Lines are counted in blocks of 2**24 bytes.
 _BYTE_BLOCKS = (24,)
 
@@ -28,14 +31,14 @@ class RecordAssembler:
 
     A record is known to be whole when the next one opens. Until then it waits in a snapshot table,
     and it rejoins the next batch as a single long line. Whole records are appended to the
-    ``records`` table, or handed with their batch id to ``deliver`` if that is given.
+    ``records`` table, or handed to ``deliver`` if that is given, as they would be to a table's ``append``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame, int], None] | None = None
+        self, spark: SparkSession, folder: str, deliver: Callable[[DataFrame, int, bool], None] | None = None
     ):
         self.spark, self.folder = spark, folder
-        self.records = AppendTable(spark, f"{folder}/records", RECORD_KEY | {"kind": "string"} | _RECORD)
+        self.records = LiveTable(spark, f"{folder}/records", RECORD_KEY | {"kind": "string"} | _RECORD)
         self._deliver = deliver or self.records.append
         self._open = SnapshotTable(spark, f"{folder}/open", _RECORD)
 
@@ -51,25 +54,36 @@ class RecordAssembler:
 
         return start_batches(lines.select(*LOG_LINE), process, f"{self.folder}/checkpoint", options)
 
-    def follow(self, logs: GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX) -> Job:
-        """Follow growing files, showing each one's newest record after every read.
+    def follow(
+        self, logs: GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX, show_newest: bool = True
+    ) -> Job:
+        """Follow growing logs, showing each one's newest record after every read unless told not to.
 
         Lines count from the first that is read, and on through rotations, so a record's key stays unique.
         """
+        if options.batch_limit:
+            raise ValueError("Batches of growing logs are limited by their bytes_per_batch.")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             counter = RunningFigures(["file"], "place", {"taken": count_so_far()}, _BYTE_BLOCKS)
             lines = counter.attach(batch, self._taken(batch_id)).select("file", F.col("taken").alias("line_no"), "line")
             self._assemble(lines, batch_id, prefix)
-            self._show_open(batch_id)
+            if show_newest:
+                self.flush()
 
         checkpoint = f"{self.folder}/checkpoint"
-        return start_batches(options.follow(self.spark, logs, checkpoint), process, checkpoint, options)
+        from_end = skips_existing(options.start, checkpoint)
+        arriving = logs.read_stream(self.spark, f"{checkpoint}/batches", from_end, options.once)
+        job = start_batches(arriving, process, checkpoint, FOLLOW if options.once else options)
+        return DrainingJob(job.queries) if options.once else job
 
     def flush(self) -> None:
-        """Emit each file's last record. Call this when a stream of lines has ended and its job with it."""
-        for last in self._open.finished_batches()[-1:]:
-            self._show_open(last)
+        """Emit each file's last record. Call this when a stream of lines has ended and its job with it.
+
+        These records stand in for the next batch, which replaces them if it comes. So each comes out once.
+        """
+        if batch_id := self._open.next_batch():
+            self._deliver(classify(self._open.before(batch_id)), batch_id, True)
 
     def _assemble(self, lines: DataFrame, batch_id: int, prefix: str) -> None:
         waiting = self._open.before(batch_id).toDF(*LOG_LINE)
@@ -77,11 +91,7 @@ class RecordAssembler:
             last = F.max_by(F.struct("first_line", "record"), "first_line").alias("last")
             self._open.replace(records.groupBy("file").agg(last).select("file", "last.*"), batch_id)
             still_open = self._open.before(batch_id + 1)
-            self._deliver(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id)
-
-    def _show_open(self, batch_id: int) -> None:
-        """The open records stand in for the next batch, which replaces them. So each comes out once."""
-        self._deliver(classify(self._open.before(batch_id + 1)), batch_id + 1)
+            self._deliver(records.join(still_open, list(RECORD_KEY), "left_anti"), batch_id, False)
 
     def _taken(self, batch_id: int) -> DataFrame:
         """Per file, the number of the last line that earlier batches have ``taken``."""
@@ -89,20 +99,53 @@ class RecordAssembler:
         return self._open.before(batch_id).select("file", last_line.alias("taken"))
 
 
+class LogArchive:
+    """Every whole record of growing logs, once, in a lasting table that is split by the UTC day of its log time.
+
+    Records without a log time have a null ``day``. A record may span rotations.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self.table = LiveTable(spark, f"{folder}/archive", _ARCHIVED | {"day": "date"}, "day", name)
+        self._assembler = RecordAssembler(spark, folder, self._store)
+
+    def start(self, logs: GrowingLogs, options: RunOptions = FOLLOW, prefix: str = RECORD_PREFIX) -> Job:
+        """Ship each record once the next one has opened."""
+        return self._assembler.follow(logs, options, prefix, show_newest=False)
+
+    def flush(self) -> None:
+        """With the job stopped, add each log's last record. If the log goes on after all, so does the record."""
+        self._assembler.flush()
+
+    def _store(self, records: DataFrame, batch_id: int, provisional: bool) -> None:
+        line_count = F.regexp_count("record", F.lit("\n")).cast("bigint") + 1
+        dated = with_headers(records).withColumns({"line_count": line_count, "day": utc_day("log_time")})
+        self.table.append(dated.select(*self.table.fields).hint("rebalance", "day"), batch_id, provisional)
+
+
 class LogMonitor:
     """Live tables of batch metrics, source metrics, errors and warnings, under one folder.
 
     All log text is taken exactly once, across restarts too. A broken report adds no row. The
     source table shows the offsets of one ``topic`` and ``partition``. A growing file's newest record
-    is shown as far as it is written, and its rows are replaced as it grows.
+    is shown as far as it is written, and its rows are replaced as it grows. With a ``name``, the tables
+    are in the session's catalog as ``<name>_batches``, ``_sources``, ``_errors`` and ``_warnings``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str = QUOTES.raw_topic, partition: str = "0"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: str = QUOTES.raw_topic,
+        partition: str = "0",
+        name: str | None = None,
+    ):
+        def table(part: str, fields: Fields) -> LiveTable:
+            return LiveTable(spark, f"{folder}/{part}", fields, name=name and f"{name}_{part}")
+
         self.spark, self.folder, self.topic, self.partition = spark, folder, topic, partition
-        self.batches = AppendTable(spark, f"{folder}/batches", progress.BATCH_METRICS)
-        self.sources = AppendTable(spark, f"{folder}/sources", progress.SOURCE_METRICS)
-        self.errors = AppendTable(spark, f"{folder}/errors", _RECORD)
-        self.warnings = AppendTable(spark, f"{folder}/warnings", _RECORD)
+        self.batches, self.sources = table("batches", progress.BATCH_METRICS), table("sources", progress.SOURCE_METRICS)
+        self.errors, self.warnings = table("errors", _RECORD), table("warnings", _RECORD)
         self._assembler = RecordAssembler(spark, folder, self._tabulate)
 
     def start(
@@ -116,12 +159,12 @@ class LogMonitor:
         writer = split_records(arriving, prefix).writeStream.foreachBatch(self._tabulate)
         return start_writers({"batches": writer}, checkpoint, options)
 
-    def _tabulate(self, records: DataFrame, batch_id: int) -> None:
+    def _tabulate(self, records: DataFrame, batch_id: int, provisional: bool = False) -> None:
         parsed = progress.with_report(of_kind(records, PROGRESS, ERROR, WARN))
         alert_text = F.when(F.col("kind") != PROGRESS, F.col("record"))
         with cached(parsed.withColumn("record", alert_text)) as batch:
             reports = progress.unpack_reports(batch)
-            self.batches.append(progress.batch_metrics(reports), batch_id)
-            self.sources.append(progress.source_metrics(reports, self.topic, self.partition), batch_id)
-            self.errors.append(of_kind(batch, ERROR), batch_id)
-            self.warnings.append(of_kind(batch, WARN), batch_id)
+            self.batches.append(progress.batch_metrics(reports), batch_id, provisional)
+            self.sources.append(progress.source_metrics(reports, self.topic, self.partition), batch_id, provisional)
+            self.errors.append(of_kind(batch, ERROR), batch_id, provisional)
+            self.warnings.append(of_kind(batch, WARN), batch_id, provisional)

@@ -1,25 +1,31 @@
-"""Streams whose results depend on the order of arrival.
+"""Streams that are worked off in steps of bounded size, in the order of arrival.
 
 A micro-batch takes all that the source has, so it ends on a whole send. It is then cut by ``seq``
-into *steps* of bounded size, which are numbered through from batch to batch and noted as they
-finish. A restart goes on at the first unfinished step. A message that turns up behind the steps
-already taken is an error, since counting it would silently give other figures than a replay.
+into *steps*, which are numbered through from batch to batch and noted as they finish. A restart goes
+on at the first unfinished step. A message that turns up behind the steps already taken is an error,
+since counting it would silently give other figures than a replay.
+
+From a source that lies in files, a micro-batch is only the new files' names. Each step then reads its
+own range of them (see ``backlog``), so a backlog is never held or copied, however long it is.
 """
 
 import json
 import math
+import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.operators.running import with_position
 from marketlens.session import cached
 from marketlens.sources import files
+from marketlens.sources.backlog import Backlog, Cut, Stretch
+from marketlens.sources.topics import Source, StoredSource, newest_skipped
 from marketlens.streaming.job import Job, RunOptions, start_writers
 
-_STEP = "_step"
 _BEFORE_ANY = {"first_step": 0, "steps": 0, "last_seq": None}
 
 
@@ -27,12 +33,46 @@ class OutOfOrder(ValueError):
     """A message arrived after one with a higher ``seq`` had been counted."""
 
 
+@dataclass(frozen=True)
+class Step:
+    """A ``cut`` of a backlog that ends at ``newest_seq``, and of which ``behind`` messages wait after it.
+
+    Work on the step ``started`` at that Unix time. Until its messages were known, it spent the
+    ``seconds`` of each phase that Spark's progress reports would name so.
+    """
+
+    number: int
+    cut: Cut
+    newest_seq: int
+    behind: int
+    started: float
+    seconds: dict[str, float]
+
+
 def start_in_order(
     rows: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, options: RunOptions
 ) -> Job:
-    """Hand ``process`` each step's rows, computed once, and its number. It must be repeatable."""
-    steps = _Steps(rows.sparkSession, f"{checkpoint}/steps", process, options)
-    return start_writers({"batches": rows.writeStream.foreachBatch(steps.take)}, checkpoint, options)
+    """Hand ``process`` each step's rows of any stream, computed once, and its number. It must be repeatable."""
+    steps = Steps(rows.sparkSession, f"{checkpoint}/steps", lambda cut, step: process(cut, step.number), options)
+    return start_writers({"batches": steps.of_stream(rows)}, checkpoint, options)
+
+
+def follow_in_order(
+    spark: SparkSession,
+    source: Source | StoredSource,
+    prepare: Callable[[DataFrame], DataFrame],
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    options: RunOptions,
+) -> Job:
+    """Hand ``process`` what ``prepare`` makes of each step's messages, computed once, and the step's number."""
+
+    def take(messages: DataFrame, step: Step) -> None:
+        with cached(prepare(messages)) as rows:
+            process(rows, step.number)
+
+    writer = Steps(spark, f"{checkpoint}/steps", take, options).of_source(source, checkpoint)
+    return start_writers({"batches": writer}, checkpoint, options)
 
 
 def job_id(spark: SparkSession, checkpoint: str) -> str:
@@ -41,52 +81,83 @@ def job_id(spark: SparkSession, checkpoint: str) -> str:
     return files.read_text(spark, f"{checkpoint}/job-id")
 
 
-class _Steps:
-    """Keeps a folder per micro-batch: its plan, a mark per finished step, and its rows if it was cut."""
-
-    def __init__(self, spark: SparkSession, path: str, process: Callable[[DataFrame, int], None], options: RunOptions):
-        self.spark, self.path, self.process, self.options = spark, path, process, options
-        self._made_in_this_run: set[int] = set()
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/{batch_id}"
-        before = self._plan_of(batch_id - 1) if batch_id else _BEFORE_ANY
-        if self.options.drop_replayed and before["last_seq"] is not None:
-            batch = batch.filter(F.col("seq") > before["last_seq"])
-        with cached(batch):
-            if not files.exists(self.spark, f"{folder}/plan"):
-                if not files.exists(self.spark, folder):
-                    self._made_in_this_run.add(batch_id)
-                files.create_text(self.spark, f"{folder}/plan", json.dumps(self._plan(batch, folder, before)))
-            plan = self._plan_of(batch_id)
-            for number in range(plan["steps"]):
-                if not files.exists(self.spark, mark := f"{folder}/done-{number}"):
-                    rows = self._cut(batch, plan, number) if plan["steps"] > 1 else batch
-                    self.process(rows, plan["first_step"] + number)
-                    files.create_text(self.spark, mark, "")
-        if batch_id - 2 in self._made_in_this_run:
-            self._made_in_this_run.remove(batch_id - 2)
-            files.remove_folder(self.spark, f"{self.path}/{batch_id - 2}")
-
-    def _plan(self, batch: DataFrame, folder: str, before: dict) -> dict:
-        count, lowest, highest = batch.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
-        if count and before["last_seq"] is not None and lowest <= before["last_seq"]:
-            raise OutOfOrder(f"Message {lowest} arrived after message {before['last_seq']} had been counted.")
-        size = self.options.step_messages or max(count, 1)
-        plan = {
+class Steps:
+    """Cuts one query's micro-batches, and keeps a folder for each with its plan and a mark per finished step.
+
+    With ``any_order``, a micro-batch may hold messages from behind those of earlier ones.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        process: Callable[[DataFrame, Step], None],
+        options: RunOptions,
+        any_order: bool = False,
+    ):
+        self.spark, self.path, self.process, self.options, self.any_order = spark, path, process, options, any_order
+        self._own = files.OwnFolders(grace=0)
+
+    def of_stream(self, rows: DataFrame) -> DataStreamWriter:
+        """The writer that takes steps from a stream, holding each micro-batch meanwhile."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            floor = self._replayed_through(batch_id)
+            with cached(batch if floor is None else batch.filter(F.col("seq") > floor)) as held:
+                self._work_off(lambda: Backlog.of_table(held), batch_id, lambda cut: cut)
+
+        return rows.writeStream.foreachBatch(take)
+
+    def of_source(self, source: Source | StoredSource, checkpoint: str) -> DataStreamWriter:
+        """The writer that takes steps from a source, by range if it lies in files."""
+        if not isinstance(source, StoredSource):
+            return self.of_stream(self.options.follow(self.spark, source, checkpoint))
+        skipped = newest_skipped(self.spark, source, self.options.start, f"{checkpoint}/bookmark")
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            floors = [floor for floor in (skipped, self._replayed_through(batch_id)) if floor is not None]
+            paths, within = [row.path for row in batch.collect()], [Stretch(max(floors) + 1)] if floors else None
+            self._work_off(lambda: source.backlog(self.spark, paths, within), batch_id, _ready_to_parse)
+
+        return source.new_files(self.spark).writeStream.foreachBatch(take)
+
+    def _work_off(self, find: Callable[[], Backlog], batch_id: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        folder, started = f"{self.path}/{batch_id}", time.time()
+        backlog, found = find(), time.time()
+        if not files.exists(self.spark, f"{folder}/plan"):
+            if not files.exists(self.spark, folder):
+                self._own.made(folder)
+            files.create_text(self.spark, f"{folder}/plan", json.dumps(self._plan(backlog, batch_id)))
+        plan, noting = self._plan_of(batch_id), time.time() - found
+        done = sum(name.startswith("done-") for name in files.names_in(self.spark, folder))
+        after = int(files.read_text(self.spark, f"{folder}/done-{done - 1}")) if done else None
+        for number, cut in enumerate(backlog.cuts(plan["size"], done, after), done):
+            behind = backlog.messages - number * plan["size"] - cut.messages
+            seconds = {"latestOffset": time.time() - started - noting, "walCommit": noting}
+            step = Step(plan["first_step"] + number, cut, backlog.last_seq, behind, started, seconds)
+            self.process(arrange(backlog.rows(cut)), step)
+            files.create_text(self.spark, f"{folder}/done-{number}", str(cut.last_seq))
+            started, noting = time.time(), 0.0
+        self._own.keep_only(self.spark, [f"{self.path}/{batch_id - 1}", folder], batch_id)
+
+    def _plan(self, backlog: Backlog, batch_id: int) -> dict:
+        before, size = self._plan_of(batch_id - 1), self.options.step_messages
+        is_behind = backlog.messages and before["last_seq"] is not None and backlog.first_seq <= before["last_seq"]
+        if is_behind and not self.any_order:
+            raise OutOfOrder(f"Message {backlog.first_seq} arrived after {before['last_seq']} had been counted.")
+        return {
             "first_step": before["first_step"] + before["steps"],
-            "steps": math.ceil(count / size),
-            "last_seq": highest if count else before["last_seq"],
+            "steps": math.ceil(backlog.messages / size),
+            "size": size,
+            "last_seq": backlog.last_seq if backlog.messages else before["last_seq"],
         }
-        if plan["steps"] > 1:
-            # Written out by step, so that each step reads only its own rows.
-            plan["rows"] = f"{folder}/rows-{uuid.uuid4().hex}"
-            cut = with_position(batch, name=_STEP).withColumn(_STEP, F.floor(F.col(_STEP) / size))
-            cut.write.partitionBy(_STEP).parquet(plan["rows"])
-        return plan
 
-    def _cut(self, batch: DataFrame, plan: dict, number: int) -> DataFrame:
-        return self.spark.read.schema(batch.schema).parquet(f"{plan['rows']}/{_STEP}={number}")
+    def _replayed_through(self, batch_id: int) -> int | None:
+        return self._plan_of(batch_id - 1)["last_seq"] if self.options.drop_replayed and not self.any_order else None
 
     def _plan_of(self, batch_id: int) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/{batch_id}/plan"))
+        return json.loads(files.read_text(self.spark, f"{self.path}/{batch_id}/plan")) if batch_id >= 0 else _BEFORE_ANY
+
+
+def _ready_to_parse(messages: DataFrame) -> DataFrame:
+    return files.spread(messages, "seq")

@@ -11,6 +11,7 @@ from marketlens.sources.topics import EARLIEST, FolderTopic, Topic
 from marketlens.streaming.boards import BarBoard, QuoteBoard
 from marketlens.streaming.ingest import start_ingest
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_together
+from marketlens.streaming.metrics import JobMetrics
 from marketlens.streaming.relays import start_bar_relay, start_quote_relay
 
 
@@ -58,8 +59,8 @@ class MarketPath:
         topics = (self.raw, None) if self.kind is QUOTES else (None, self.raw)
         return start_ingest(self.spark, frames, *topics, f"{self.folder}/checkpoint/ingest", options)
 
-    def start_relay(self, options: RunOptions = FOLLOW) -> Job:
+    def start_relay(self, options: RunOptions = FOLLOW, metrics: JobMetrics | None = None) -> Job:
         """Start only the stage from the raw topic to the archive and the processed topic."""
         start = start_quote_relay if self.kind is QUOTES else start_bar_relay
         checkpoint = f"{self.folder}/checkpoint/relay"
-        return start(self.spark, self.raw, self.archive, self.processed, checkpoint, options)
+        return start(self.spark, self.raw, self.archive, self.processed, checkpoint, options, metrics)

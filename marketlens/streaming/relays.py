@@ -1,17 +1,28 @@
 """The second hop: from a raw topic to the archive and to the processed topic.
 
 Nothing is validated, deduplicated or dropped as late. A payload that cannot be decoded is passed
-on as ``{}``, so that the dashboard counts it against data quality.
+on as ``{}``, so that the dashboard counts it against data quality. Each output works off a backlog at
+its own pace, by ``seq`` and in steps of at most ``RunOptions.step_messages``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+from contextlib import nullcontext
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from marketlens.functions import market
 from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich
 from marketlens.schemas import BARS, QUOTES, MessageKind
 from marketlens.sources.archive import SymbolArchive
+from marketlens.sources.backlog import Stretch
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.metrics import JobMetrics
+from marketlens.streaming.ordered import Step, Steps, job_id
 
 
 def start_quote_relay(
@@ -21,11 +32,10 @@ def start_quote_relay(
     processed: Topic,
     checkpoint: str,
     options: RunOptions = FOLLOW,
+    metrics: JobMetrics | None = None,
 ) -> Job:
     """Decode raw quotes, add spread and order imbalance, archive them and republish them."""
-    archive.require_checkpoint(spark, checkpoint)
-    quotes = archived_form(options.follow(spark, source, checkpoint), QUOTES)
-    return _fan_out(quotes, archive, processed, checkpoint, options)
+    return _start_relay(spark, QUOTES, source, archive, processed, checkpoint, options, metrics)
 
 
 def start_bar_relay(
@@ -35,11 +45,10 @@ def start_bar_relay(
     processed: Topic,
     checkpoint: str,
     options: RunOptions = FOLLOW,
+    metrics: JobMetrics | None = None,
 ) -> Job:
     """Decode raw bars, archive them and republish them."""
-    archive.require_checkpoint(spark, checkpoint)
-    bars = archived_form(options.follow(spark, source, checkpoint), BARS)
-    return _fan_out(bars, archive, processed, checkpoint, options)
+    return _start_relay(spark, BARS, source, archive, processed, checkpoint, options, metrics)
 
 
 def archived_form(records: DataFrame, kind: MessageKind) -> DataFrame:
@@ -47,22 +56,52 @@ def archived_form(records: DataFrame, kind: MessageKind) -> DataFrame:
     return enrich(payloads.decode_quotes(records)) if kind is QUOTES else payloads.decode_bars(records)
 
 
-def backfill(spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive) -> None:
-    """Replay the raw topic to its end and replace the symbols' days it covers. Safe to repeat."""
-    archive.replace_days(archived_form(source.read(spark), kind))
+def backfill(
+    spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive, days: Collection[date] | None = None
+) -> None:
+    """Replay the raw topic, or some UTC days of it, and replace the symbols' days it covers. Safe to repeat."""
+    archive.replace_days(archived_form(_replay(spark, source, days), kind))
+
 
+def fill_gaps(
+    spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive, days: Collection[date] | None = None
+) -> DataFrame:
+    """Add the messages of the raw topic that the archive lacks, and report their symbols and days."""
+    return archive.fill_gaps(archived_form(_replay(spark, source, days), kind))
 
-def fill_gaps(spark: SparkSession, source: Topic, kind: MessageKind, archive: SymbolArchive) -> DataFrame:
-    """Backfill only the symbols' days that lack messages of the raw topic, and report which those were."""
-    return archive.fill_gaps(archived_form(source.read(spark), kind))
 
+def _replay(spark: SparkSession, source: Topic, days: Collection[date] | None) -> DataFrame:
+    return source.read(spark) if days is None else source.seek(spark, list(map(Stretch.of_day, days))).all_rows()
 
-def _fan_out(
-    rows: DataFrame, archive: SymbolArchive, topic: Topic, checkpoint: str, options: RunOptions
+
+def _start_relay(
+    spark: SparkSession,
+    kind: MessageKind,
+    source: Topic,
+    archive: SymbolArchive,
+    processed: Topic,
+    checkpoint: str,
+    options: RunOptions,
+    metrics: JobMetrics | None,
 ) -> Job:
     """Two queries side by side: a slow archive does not hold up the dashboard."""
+    archive.require_checkpoint(spark, checkpoint)
+    job = job_id(spark, checkpoint)
+    is_faulty = ~(market.is_complete_quote() if kind is QUOTES else market.is_valid_bar())
+
+    def republish(rows: DataFrame, step: int) -> None:
+        processed.publish(payloads.encode(rows, archive.fields), f"{job}-{step}")
+
+    def output(sink: str, write: Callable[[DataFrame, int], None], is_written: Column) -> DataStreamWriter:
+        def take(records: DataFrame, step: Step) -> None:
+            rows = archived_form(records, kind)
+            with metrics.measuring(sink, source.name, step, rows, is_written, is_faulty) if metrics else nullcontext():
+                write(rows, step.number)
+
+        return Steps(spark, f"{checkpoint}/{sink}/steps", take, options, any_order=True).of_source(source, checkpoint)
+
     writers = {
-        "archive": rows.writeStream.foreachBatch(archive.append_batch),
-        "topic": topic.publisher(payloads.encode(rows, archive.fields)),
+        "archive": output("archive", archive.append_batch, F.col("symbol").isNotNull()),
+        "topic": output("topic", republish, F.lit(True)),
     }
     return start_writers(writers, checkpoint, options)

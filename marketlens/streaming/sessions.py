@@ -15,7 +15,7 @@ from marketlens.functions.clock import SECOND, period_number
 from marketlens.operators.columns import union_all
 from marketlens.operators.quotes import named, quality_counts
 from marketlens.session import cached
-from marketlens.sources.live import UpsertTable
+from marketlens.sources.live import BATCH, UpsertTable
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 
 _COUNTS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
@@ -25,9 +25,9 @@ _SESSIONS = {"symbol": "string", "first_at": "timestamp", "last_at": "timestamp"
 class QuoteSessions:
     """A symbol's session ends when no quote arrives for more than ``gap_seconds``."""
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60):
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, name: str | None = None):
         self.folder, self.gap = folder, gap_seconds * SECOND
-        self.table = UpsertTable(spark, f"{folder}/sessions", _SESSIONS, self._newest_versions)
+        self.table = UpsertTable(spark, f"{folder}/sessions", _SESSIONS, self._newest_versions, name)
 
     def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
         """Follow a stream of decoded quotes, in any order."""
@@ -44,13 +44,13 @@ class QuoteSessions:
         with cached(stretches):
             earliest = stretches.agg(F.min(F.unix_micros("first_at"))).first()[0] or 0
             reachable = F.col("last_at") >= F.timestamp_micros(F.lit(earliest - self.gap))
-            stored = self._newest_versions(self.table.versions(batch_id).filter(reachable))
+            stored = self._newest_versions(self.table.read_with_batch(batch_id).filter(reachable))
             merged = self._merge(union_all([stretches, stored]), F.sum, F.max("is_new").alias("is_new"))
             self.table.upsert(merged.filter(F.col("is_new")), batch_id)
 
     def _newest_versions(self, versions: DataFrame) -> DataFrame:
         """Sessions only grow, so the newest version covers all it replaced and counts the most."""
-        return self._merge(versions, F.max)
+        return self._merge(versions, F.max, F.max(BATCH).alias(BATCH))
 
     def _merge(self, stretches: DataFrame, combine: Callable, *extras: Column) -> DataFrame:
         reach = F.unix_micros("last_at") - F.unix_micros("first_at") + self.gap

@@ -1,7 +1,8 @@
 """Running VWAP and percentage change on the bar stream.
 
 Bars count in arrival order, step by step (see ``ordered``). Each symbol's sums and last close are
-carried from one step to the next in a snapshot table.
+carried from one step to the next in a keyed table, to which a step writes only the symbols that it has
+bars of. Unlike keyed operator state, that leaves a busy symbol's bars spread over all tasks.
 """
 
 from collections.abc import Callable
@@ -13,10 +14,10 @@ from marketlens.operators.bars import trend_figures, valid_bars, with_trend_rati
 from marketlens.schemas import BAR, BAR_TRENDS, SEQ
 from marketlens.session import cached
 from marketlens.sources.archive import SymbolArchive
-from marketlens.sources.live import AppendTable, SnapshotTable
+from marketlens.sources.live import LiveTable, UpsertTable, latest_by
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions
-from marketlens.streaming.ordered import job_id, start_in_order
+from marketlens.streaming.ordered import follow_in_order, job_id
 
 _STATE = {
     "symbol": "string",
@@ -57,9 +58,9 @@ def start_bar_analytics(
 class PriceChanges:
     """A live table of each valid bar's change from its symbol's previous close."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.spark, self.folder = spark, folder
-        self.table = AppendTable(spark, f"{folder}/changes", _CHANGES)
+        self.table = LiveTable(spark, f"{folder}/changes", _CHANGES, name=name)
 
     def start(self, source: Topic, options: RunOptions = FOLLOW) -> Job:
         """Follow a bar topic."""
@@ -74,12 +75,15 @@ def _start_trends(
     checkpoint: str,
     options: RunOptions,
 ) -> Job:
-    state = SnapshotTable(spark, f"{checkpoint}/trends", _STATE)
+    state = UpsertTable(spark, f"{checkpoint}/trends", _STATE, latest_by("symbol"))
 
-    def process(bars: DataFrame, batch_id: int) -> None:
-        with trend_figures().advance(bars, state.before(batch_id)) as (running, closing):
-            deliver(with_trend_ratios(running), batch_id)
-            state.replace(closing, batch_id)
+    def prepare(records: DataFrame) -> DataFrame:
+        return valid_bars(payloads.decode_bars(records))
 
-    bars = valid_bars(payloads.decode_bars(options.follow(spark, source, checkpoint)))
-    return start_in_order(bars, process, checkpoint, options)
+    def process(bars: DataFrame, step: int) -> None:
+        carried = state.read(before=step).join(bars.select("symbol").distinct(), "symbol", "left_semi")
+        with trend_figures().advance(bars, carried) as (running, closing):
+            deliver(with_trend_ratios(running), step)
+            state.upsert(closing, step)
+
+    return follow_in_order(spark, source, prepare, process, checkpoint, options)

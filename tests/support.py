@@ -2,7 +2,10 @@
 
 import importlib
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +108,20 @@ def bars_table(spark, changes: list[dict]) -> DataFrame:
     return _numbered(spark, "minute_bars", {"symbol": "A"} | dict.fromkeys(OHLCV, 10.0), changes)
 
 
+@contextmanager
+def ruined(paths: Iterable[Path]) -> Iterator[None]:
+    """Corrupt some files on purpose for the length of the block, so that only work that leaves them shut succeeds."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def feed_time(minutes: float) -> str:
     """A feed timestamp, some minutes after ``OPENING``."""
     return f"{OPENING + timedelta(minutes=minutes):%Y-%m-%dT%H:%M:%S.%fZ}"

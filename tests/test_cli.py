@@ -1,14 +1,20 @@
+from datetime import timedelta
+
 import pytest
 
 from marketlens import cli
+from marketlens.operators import payloads
 from marketlens.plans import bars_sql, jobs_sql, live_sql
 from marketlens.plans.catalog import all_queries
+from marketlens.schemas import BAR
 from marketlens.sources.archive import bar_archive
 from marketlens.sources.captures import table_path
+from marketlens.sources.topics import FolderTopic
 from marketlens.streaming import aggregates
 from marketlens.streaming.boards import BarBoard
 from marketlens.streaming.logs import LogMonitor
-from tests.support import assert_same_rows, run_sql
+from marketlens.streaming.metrics import ProgressRecorder
+from tests.support import OPENING, assert_same_rows, bars_table, run_sql, values_of
 
 
 @pytest.fixture
@@ -40,6 +46,30 @@ def test_the_log_monitor_shows_a_growing_logs_last_record(spark, run, tmp_path):
     assert_same_rows(errors, [{"file": "job.log", "first_line": 2, "record": "2024 ERROR down\n\tat a.b"}])
 
 
+def test_logs_are_archived_and_their_alerts_dispatched_under_names(spark, run, tmp_path):
+    # A made-up log that was rotated inside its only record.
+    (tmp_path / "job.log.1").write_text("2024-02-27 14:30:00,000 ERROR Job:1 - down\n")
+    (tmp_path / "job.log").write_text("\tat a.b\n")
+
+    run(f"log-archive --logs {tmp_path} --output {tmp_path}/1 --name kept --progress {tmp_path}/3 --once --ended")
+    run(f"alert-dispatch --logs {tmp_path} --output {tmp_path}/2 --digests-name sent --once --ended")
+
+    assert spark.sql("SELECT line_count FROM kept JOIN sent ON record = text").collect() == [(2,)]
+    assert ProgressRecorder(spark, f"{tmp_path}/3").batches().select("numInputRows").collect() == [(2,)]
+
+
+def test_a_topic_is_replayed_by_range_and_backfilled_by_day_into_an_export(spark, run, tmp_path, capsys):
+    sent = [{"received_at": OPENING + timedelta(days=number)} for number in range(4)]
+    FolderTopic(f"{tmp_path}/raw").publish(payloads.encode(bars_table(spark, sent), BAR))
+
+    run(f"replay bar --source {tmp_path}/raw --output {tmp_path}/1 --name seen --seq 0 1 --time 2024-02-29 2024-03-01")
+    run(f"backfill bar --source {tmp_path}/raw --archive {tmp_path}/bars --day 2024-02-28")
+    run(f"export --quote-archive {tmp_path}/none --bar-archive {tmp_path}/bars --output {tmp_path}/2 --bar-name plain")
+
+    assert values_of(spark.table("seen"), "seq") == [0, 2] and values_of(spark.table("plain"), "seq") == [1]
+    assert capsys.readouterr().out == "bar 2024-02-28: 1 rows, 0 before\n"
+
+
 def test_an_aggregate_is_kept_over_a_topic(spark, run, awkward_capture, tmp_path):
     run(f"aggregate vwap --source {table_path(awkward_capture, 'bar_topic')} --output {tmp_path} --once")
 

@@ -9,14 +9,14 @@ from marketlens.operators import payloads
 from marketlens.operators.quotes import enrich, named
 from marketlens.plans import storage
 from marketlens.schemas import BAR, BARS, QUOTE
-from marketlens.sources import committed, live, topics
+from marketlens.sources import committed, files, live, topics
 from marketlens.sources.archive import bar_archive
 from marketlens.sources.bar_tables import BarHistory, CandleTable
 from marketlens.sources.captures import load
 from marketlens.streaming.job import ONCE
 from marketlens.streaming.paths import MarketPath
 from marketlens.streaming.relays import fill_gaps
-from tests.support import OPENING, assert_same_rows, bars_table, feed_time, rows_of, table, values_of
+from tests.support import OPENING, assert_same_rows, bars_table, feed_time, rows_of, ruined, table, values_of
 
 COUNTS = {"key": "string", "count": "bigint"}
 
@@ -33,14 +33,13 @@ def test_every_symbol_reads_back_exactly_from_its_own_folder(spark, tmp_path):
     archive.append(rows)
 
     assert_same_rows(archive.read(spark), named(rows))
-    folders = {folder.name.lower() for folder in tmp_path.glob("write=*/symbol_key=*")}
+    folders = {folder.name.lower() for folder in tmp_path.glob("write_id=*/*/symbol_key=*")}
     assert len(folders) == len(symbols) - 1
     assert values_of(archive.read_symbol(spark, ""), "seq") == [3]
     assert archive.read_symbol(spark, "UNKNOWN").isEmpty()
     # With all other symbols' files ruined on purpose, only a pruned read can succeed.
-    for file in tmp_path.glob("write=*/symbol_key=x*/*.parquet"):
-        file.write_bytes(b"ruined")
-    assert values_of(archive.read_symbol(spark, "A"), "seq") == [0]
+    with ruined(tmp_path.glob("write_id=*/*/symbol_key=x*/*.parquet")):
+        assert values_of(archive.read_symbol(spark, "A"), "seq") == [0]
 
 
 def test_replacing_days_leaves_other_symbols_and_days(spark, tmp_path):
@@ -126,7 +125,7 @@ def test_one_archive_is_streamed_to_compacted_and_backfilled_despite_crashes(spa
         ("A", 29, 1),
     ]
     assert values_of(path.archive.read(spark), "seq") == list(range(12))
-    assert path.archive.table(spark).unused_folders()
+    assert path.archive.unused_folders(spark)
 
 
 def test_a_job_behind_a_backfill_of_one_symbol_still_archives_the_others(spark, tmp_path):
@@ -158,7 +157,7 @@ def test_commits_go_after_those_of_others_unless_they_clash(spark, tmp_path, mon
 
 
 def test_earlier_rows_are_pruned_however_many_partitions_are_asked_for(spark, tmp_path):
-    stored = live.PartitionedTable(spark, str(tmp_path), COUNTS, "count")
+    stored = live.LiveTable(spark, str(tmp_path), COUNTS, "count")
     stored.append(counts(spark, wanted=11_000, other=-1), 0)
 
     found = stored.earlier_rows(1, like=spark.range(12_000).toDF("count"))
@@ -188,6 +187,36 @@ def test_history_refuses_the_same_load_twice(spark, tmp_path):
     assert values_of(history.read(spark), "origin", "position") == [("1", 0), ("1", 1)]
 
 
+def test_a_load_reads_no_stored_bar_and_is_safe_to_repeat_after_a_crash(spark, tmp_path, monkeypatch):
+    history, later = BarHistory(str(tmp_path), buckets=4), bars_table(spark, [{}, {"symbol": "C"}, {"volume": 0.0}])
+    history.append(bars_table(spark, [{}, {"symbol": "B"}, {}]), origin="1")
+
+    with ruined(tmp_path.glob("load=*/*.parquet")):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(files, "create_text", lambda *_: 1 / 0)
+            history.append(later, origin="2")
+        for _ in range(2):
+            history.append(later, origin="2")
+        assert values_of(history.lengths(spark), "bars", order="symbol") == [3, 1, 1]
+
+    placed = sorted(values_of(history.read(spark), "symbol", "position", "origin"))
+    assert placed == [("A", 0, "1"), ("A", 1, "1"), ("A", 2, "2"), ("B", 0, "1"), ("C", 0, "2")]
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        BarHistory(str(tmp_path)).append(later, origin="3")
+
+
+def test_by_its_name_the_history_is_grouped_without_a_shuffle_and_read_by_bucket(spark, tmp_path):
+    history = BarHistory(str(tmp_path), buckets=4)
+    for origin in "12":
+        history.append(bars_table(spark, [{"symbol": symbol} for symbol in "ABCDEFGA"]), origin)
+
+    lengths = history.declare(spark, "bucketed_history").filter("symbol = 'A'").groupBy("symbol").count()
+
+    assert rows_of(lengths) == [{"symbol": "A", "count": 4}]
+    plan = lengths._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "SelectedBucketsCount: 1 out of 4" in plan
+
+
 def test_merging_twice_changes_nothing_and_other_days_are_not_rewritten(spark, tmp_path):
     candles = CandleTable(str(tmp_path / "candles"))
     candles.create(bars_table(spark, [{"timestamp": feed_time(at)} for at in (-1440, 0, 1)]))
@@ -220,7 +249,7 @@ def test_an_upsert_table_folds_and_only_removes_what_this_run_wrote(spark, tmp_p
     monkeypatch.setattr(live, "GRACE_BATCHES", 1)
 
     def open_table():
-        return live.UpsertTable(spark, str(tmp_path), COUNTS, live.latest_by("key"), fold_every=2)
+        return live.UpsertTable(spark, str(tmp_path), COUNTS, live.latest_by("key"), fan_in=2)
 
     assert open_table().read().isEmpty()
     open_table().upsert(counts(spark, a=0, b=0), 0)
@@ -229,7 +258,9 @@ def test_an_upsert_table_folds_and_only_removes_what_this_run_wrote(spark, tmp_p
         restarted.upsert(counts(spark, a=batch_id, **{f"new{batch_id}": 1}), batch_id)
 
     assert_same_rows(open_table().read(), counts(spark, a=3, b=0, new1=1, new2=1, new3=1))
-    assert restarted.finished_batches() == [0, 2, 3]
+    assert sorted(folder.name.removeprefix("batches=") for folder in tmp_path.iterdir()) == ["0_0", "0_1", "2_2", "3_3"]
+    assert restarted.unused_folders() == [f"{tmp_path}/batches=0_0"]
+    assert restarted.read_with_batch(before=2).count() == 3
 
 
 def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, tmp_path):
@@ -238,3 +269,5 @@ def test_lost_state_is_an_error_rather_than_a_fresh_start(spark, tmp_path):
     assert state.before(0).isEmpty()
     with pytest.raises(Exception, match="does not exist"):
         state.before(5)
+    with pytest.raises(FileNotFoundError, match="lacks batch 4"):
+        live.UpsertTable(spark, str(tmp_path), COUNTS, live.latest_by("key")).read(before=5)

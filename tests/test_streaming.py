@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import payloads
 from marketlens.operators.log_records import split_records
-from marketlens.plans import feed_sql, jobs_sql, live_sql, logs_sql
+from marketlens.operators.quotes import complete_quotes
+from marketlens.plans import feed_sql, jobs_sql, live_sql, logs_sql, operations_sql
 from marketlens.schemas import BAR, BARS, ENRICHED_QUOTE, QUOTES
 from marketlens.sources.archive import trend_archive
 from marketlens.sources.captures import TABLES, FrameSource, load
@@ -27,12 +28,15 @@ from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.log_folder import LogFolder
 from marketlens.sources.topics import LATEST, FolderTopic
 from marketlens.streaming import aggregates
+from marketlens.streaming.alerts import AlertDispatcher
 from marketlens.streaming.bar_quote_join import BarQuoteJoin
+from marketlens.streaming.best_quotes import BestBidOffer
 from marketlens.streaming.boards import BarBoard, QuoteBoard
 from marketlens.streaming.dedup import QuoteDeduplicator
 from marketlens.streaming.ingest import start_ingest
-from marketlens.streaming.job import FOLLOW, ONCE, start_writers
+from marketlens.streaming.job import FOLLOW, ONCE, start_table, start_writers
 from marketlens.streaming.logs import LogMonitor, RecordAssembler
+from marketlens.streaming.metrics import JobMetrics
 from marketlens.streaming.ordered import OutOfOrder, start_in_order
 from marketlens.streaming.paths import MarketPath
 from marketlens.streaming.relays import start_quote_relay
@@ -208,11 +212,11 @@ def test_price_changes_do_not_depend_on_how_the_relays_topic_is_cut(rig, batch_l
     for number in range(DELIVERIES):
         rig.deliver("bar_topic", number)
     path.start_relay(replace(ONCE, batch_limit=batch_limit)).wait()
-    valid = len(run_sql(live_sql.STREAM_PERCENTAGE_CHANGE, rig.capture))
+    sent = len(rig.tables["bar_topic"])
 
-    changes.start(path.processed, replace(ONCE, batch_limit=batch_limit, step_messages=-(-valid // steps))).wait()
+    changes.start(path.processed, replace(ONCE, batch_limit=batch_limit, step_messages=-(-sent // steps))).wait()
 
-    assert changes.table.finished_batches() == list(range(steps))
+    assert changes.table.next_batch() == steps
     rig.expect(changes.table.read(), live_sql.STREAM_PERCENTAGE_CHANGE)
 
 
@@ -248,6 +252,38 @@ def test_bar_analytics_archives_and_publishes_once(rig):
     rig.expect(published, jobs_sql.BAR_ANALYTICS_JOB)
 
 
+def test_offers_last_over_blocks_steps_and_restarts(rig):
+    market = BestBidOffer(rig.spark, rig.out, block_quotes=7)
+
+    rig.run(lambda: market.start(rig.stream("quote_ticks"), ONCE), "quote_ticks")
+
+    rig.expect(market.table.read(), live_sql.BEST_BID_OFFER_JOB)
+
+
+def test_each_alert_is_dispatched_once_wherever_the_lines_are_cut(rig):
+    def dispatcher():
+        return AlertDispatcher(rig.spark, rig.out, digests_name="cut_digests", late_name="cut_late")
+
+    rig.run(lambda: dispatcher().start(rig.stream("log_lines"), ONCE), "log_lines")
+    dispatcher().finish()
+
+    sink = f"SELECT * EXCLUDE (sink) FROM ({operations_sql.ALERT_DISPATCH_JOB}) WHERE sink ="
+    rig.expect(rig.spark.table("cut_digests"), f"{sink} 'digest'")
+    rig.expect(rig.spark.table("cut_late"), f"{sink} 'late'")
+
+
+def test_a_catalog_table_shows_each_batch_once_after_restarts(rig):
+    points = complete_quotes(payloads.decode_quotes(rig.stream("quote_topic")))
+
+    def start_as_in_a_new_session():
+        rig.spark.sql("DROP TABLE IF EXISTS points")
+        return start_table(points, "points", rig.out, ONCE)
+
+    rig.run(start_as_in_a_new_session, "quote_topic")
+
+    rig.expect(rig.spark.table("points"), live_sql.STREAM_CHART_POINTS)
+
+
 def test_quote_board_counts_on_across_batches(rig):
     board = QuoteBoard(rig.spark, rig.out)
 
@@ -281,8 +317,11 @@ def test_bar_board_continues_each_symbols_history(rig):
 def test_a_redone_batch_reaches_neither_relay_output_twice(rig):
     path = MarketPath(rig.spark, QUOTES, rig.out, raw=rig.topic(QUOTES))
 
-    rig.run(lambda: path.start_relay(ONCE), "quote_topic")
+    rig.run(lambda: path.start_relay(ONCE, JobMetrics(rig.spark, rig.out)), "quote_topic")
 
+    for measured in (JobMetrics(rig.spark, rig.out).batches(), JobMetrics(rig.spark, rig.out).sources()):
+        totals = measured.groupBy("sink").agg(F.count("*").alias("steps"), F.sum("numInputRows").alias("rows"))
+        assert values_of(totals, "steps", "rows", order="sink") == [(DELIVERIES, len(rig.tables["quote_topic"]))] * 2
     sink = f"SELECT * EXCLUDE (sink) FROM ({jobs_sql.QUOTE_STREAM_JOB}) WHERE sink ="
     rig.expect(path.archive.read(rig.spark), f"{sink} 'archive'")
     rig.expect(payloads.decode(path.processed.read(rig.spark), ENRICHED_QUOTE), f"{sink} 'topic'")
@@ -364,9 +403,9 @@ def test_the_newest_record_shows_at_once_and_rotation_loses_nothing(rig):
     with file.open("a") as log:
         log.write("2024 ERROR b\n")
     file.rename(file.with_name("job.1.log"))
-    rotated = [("job.1.log", 1, "2024 ERROR b"), ("job.log", 2, "2024 ERROR a")]
-    assert errors_after("2024 ERROR c\n\tat c.d\n") == [*rotated, ("job.log", 3, "2024 ERROR c\n\tat c.d")]
-    assert errors_after("2024 ERROR e\n", "w")[3:] == [("job.log", 5, "2024 ERROR e")]
+    rotated = [("job.log", 2, "2024 ERROR a"), ("job.log", 3, "2024 ERROR b")]
+    assert errors_after("2024 ERROR c\n\tat c.d\n") == [*rotated, ("job.log", 4, "2024 ERROR c\n\tat c.d")]
+    assert errors_after("2024 ERROR e\n", "w")[3:] == [("job.log", 6, "2024 ERROR e")]
 
 
 def test_a_latest_start_skips_old_logs_but_not_those_of_a_later_pause(rig):
