@@ -22,25 +22,30 @@ from marketlens.llm.tables import parts_for, stored
 ROWS_PER_STEP = 1024
 # Queries that go through a shard together; a step has a partial score for each of them and each row.
 QUERIES_AT_ONCE = 1024
-# Below this squared length, no inner product of two vectors overflows 64 bits.
-LONGEST_SQUARED = 2.0**62
+# Below this squared length, no inner product of two vectors overflows 64 bits. Longer vectors are
+# scored apart, in integers of any size.
+_LONGEST_SQUARED = 2.0**62
+_LARGEST_DOUBLE = float(np.finfo(np.float64).max)
+# Enough for any inner product of doubles.
+_WIDE_BYTES = 264
 _NO_THRESHOLD = np.iinfo(np.int64).min
 _NOTHING = (np.empty(0, np.int64),) * 3
-_RESULT = "query_id long, vec_id long, score long"
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "wide": pa.binary()})
+_RESULT = "query_id long, vec_id long, score long, wide binary"
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector)`` with components ``floor(scale * x)``, from ``(vec_id, embedding)``.
 
-    Rows take no part if the id or vector is null, a component is null or not finite, or the vector is
-    too long for 64-bit scores. Of rows that share an id, the greatest vector stands. Other columns
-    are ignored.
+    Rows take no part if the id or vector is null, or a component is null or not finite. Components are
+    doubles, which hold these whole numbers exactly however large they are. Of rows that share an id, the
+    greatest vector stands. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     # Null and NaN fail the comparison, like infinity.
-    squared = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = embeddings.filter(F.col("vec_id").isNotNull() & (squared < LONGEST_SQUARED))
-    vectors = usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    usable = embeddings.filter(F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) <= _LARGEST_DOUBLE))
+    whole = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
+    vectors = usable.select(F.col("vec_id").cast("long"), whole.alias("vector"))
     return stored(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")), "vectors")
 
 
@@ -50,8 +55,8 @@ def search(
     """``(query_id, rank, vec_id, score)``: the ``k`` best rows for each query, or all if there are fewer.
 
     Both tables are as ``quantized`` gives them. A query never finds the row with its own id. Ties go
-    to the smaller id. A vector that is shorter than another counts as filled up with zeros. Without
-    rows or without queries, the result is empty.
+    to the smaller id. A vector that is shorter than another counts as filled up with zeros. A score
+    beyond 64 bits is ranked exactly, and shown as null. Without rows or without queries, the result is empty.
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = parts_for(vectors.count(), shard_rows)
@@ -64,25 +69,50 @@ def search(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), _search_tile(rows, asked, k))))
+        return _search_tile(rows, asked, k)
 
     rows = vectors.select("vec_id", "vector", own(shards).alias("shard"), every(blocks).alias("block"))
-    asked = queries.select("vec_id", "vector", every(shards).alias("shard"), own(blocks).alias("block"))
+    # If both sides come from one table and share its columns, Spark may prune those of the second.
+    own_columns = (F.col(name).alias(name) for name in ("vec_id", "vector"))
+    asked = queries.select(*own_columns, every(shards).alias("shard"), own(blocks).alias("block"))
     found = rows.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search_tile, _RESULT)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("wide"), "vec_id"))
+    score = F.when(F.col("wide").isNull(), F.col("score")).alias("score")
+    return found.select("query_id", rank.alias("rank"), "vec_id", score).filter(F.col("rank") <= k)
 
 
-def _search_tile(rows: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best ``k`` of one shard for each of a block of queries, as (query id, id, score)."""
+def _search_tile(rows: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """At least the best ``k`` of one shard for each of a block of queries."""
     if not len(rows) or not len(asked):
-        return _NOTHING
+        return _FOUND.empty_table()
     rows = rows.sort_by("vec_id")
     ids, query_ids = np.asarray(rows["vec_id"]), np.asarray(asked["vec_id"])
     matrix, queries = _matrices(rows["vector"], asked["vector"])
-    portions = (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(queries), QUERIES_AT_ONCE))
-    found = [_traverse(ids, matrix, query_ids[portion], queries[portion], k) for portion in portions]
-    return tuple(map(np.concatenate, zip(*found)))
+    usual, usual_queries = (np.einsum("ij,ij->i", side, side) < _LONGEST_SQUARED for side in (matrix, queries))
+    postings, askers = matrix[usual].astype(np.int64), np.flatnonzero(usual_queries)
+    tables = [
+        _scored_in_full(ids[~usual], matrix[~usual], query_ids[askers], queries[askers], k),
+        _scored_in_full(ids, matrix, query_ids[~usual_queries], queries[~usual_queries], k),
+    ]
+    for some in (askers[start : start + QUERIES_AT_ONCE] for start in range(0, len(askers), QUERIES_AT_ONCE)):
+        found = _traverse(ids[usual], postings, query_ids[some], queries[some].astype(np.int64), k)
+        tables.append(pa.table([*found, pa.nulls(len(found[0]), pa.binary())], schema=_FOUND))
+    return pa.concat_tables(tables)
+
+
+def _scored_in_full(
+    ids: np.ndarray, matrix: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> pa.Table:
+    """The best ``k`` in exact integers. A score beyond 64 bits is clamped, and told apart by its ``wide`` bytes."""
+    exact, found = np.frompyfunc(int, 1, 1), []
+    if len(ids) and len(query_ids):
+        postings = exact(matrix)
+        for query_id, query in zip(query_ids.tolist(), queries):
+            others = [(-score, row) for row, score in zip(ids.tolist(), postings @ exact(query)) if row != query_id]
+            for negated, row in sorted(others)[:k]:
+                wide = (2 ** (8 * _WIDE_BYTES - 1) - negated).to_bytes(_WIDE_BYTES) if abs(negated) >= 2**63 else None
+                found.append(dict(zip(_FOUND.names, (query_id, row, max(-(2**63), min(-negated, 2**63 - 1)), wide))))
+    return pa.Table.from_pylist(found, _FOUND)
 
 
 def _traverse(
@@ -158,7 +188,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     """Columns of vectors as matrices of one width."""
     ragged = [from_lists(column) for column in columns]
     width = max(1, *(np.diff(offsets).max() for _, offsets in ragged))
-    matrices = [np.zeros((len(offsets) - 1, width), np.int64) for _, offsets in ragged]
+    matrices = [np.zeros((len(offsets) - 1, width)) for _, offsets in ragged]
     for matrix, (values, offsets) in zip(matrices, ragged):
         matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
     return matrices

@@ -52,9 +52,21 @@ def test_a_block_of_more_queries_than_go_at_once_matches_brute_force(spark):
     assert tuples(found) == [(q, r, n, scores[q, n]) for q, ids in enumerate(best) for r, n in enumerate(ids, 1)]
 
 
+def test_every_finite_vector_takes_part_however_large_or_wide(spark):
+    sizes = [1.0, 3e6, 2.0, 1e30, 2e30, -1e30, -2e30, 3e6]
+    rows = [(n, [size, 0.0]) for n, size in enumerate(sizes)] + [(8, [0.5] * 50_000)]
+    vectors = top_k.quantized(spark.createDataFrame(rows, EMBEDDING))
+
+    found = tuples(top_k.search(vectors, vectors.filter("vec_id IN (0, 5)"), shard_rows=4))
+
+    ranked = [(4, None), (3, None), (1, 3 * 10**6 << 20), (7, 3 * 10**6 << 20), (2, 2**21), (8, 2**19)]
+    assert [row[2:] for row in found[:8]] == [*ranked, (5, None), (6, None)]
+    assert [row[2] for row in found[8:]] == [6, 8, 0, 2, 1, 7, 3, 4]
+
+
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = [(0, [1.0, -0.0001]), (1, [-1.0]), (2, []), (3, [0.0, 0.0, 9.0]), (3, [0.5, 2.0]), (3, [0.5, 2.0])]
-    unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("inf")]), (8, [1e30]), (None, [1.0])]
+    unusable = [(4, None), (5, [None, 1.0]), (6, [float("nan")]), (7, [float("inf")]), (None, [1.0])]
     vectors = top_k.quantized(spark.createDataFrame(usable + unusable, EMBEDDING))
 
     found = top_k.search(vectors, vectors.filter("vec_id IN (0, 4, 5, 6)"))
