@@ -4,7 +4,8 @@ import html
 import re
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from itertools import groupby
+from operator import itemgetter, or_
 
 import numpy as np
 
@@ -25,12 +26,13 @@ TAG_KINDS = {
     "paragraph": "p blockquote pre",
     "list": "ul ol dl li dt dd",
     "table": "table tr td th",
+    "figure": "figure figcaption",
 }
 WORD_KINDS = {
     "content": "article articlebody body blog content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toolbar topbar",
     "frame": "banner bottom colophon contentinfo copyright foot footer head header legal masthead",
-    "side": "aside complementary more popular rail recommended related side sidebar trending widget",
+    "side": "aside complementary popular rail recommended related side sidebar trending widget",
     "advert": "ad ads adsbygoogle advert advertisement advertising promo promoted sponsor sponsored",
     "notice": "alert consent cookie cookies gdpr login modal newsletter notice paywall popup share social subscribe",
     "comments": "comment commentlist comments discussion disqus replies reply respond responses thread",
@@ -40,16 +42,21 @@ _TAG_BITS = {tag: 1 << _KINDS.index(kind) for kind, tags in TAG_KINDS.items() fo
 _WORD_BITS = {word: 1 << _KINDS.index(kind) for kind, words in WORD_KINDS.items() for word in words.split()}
 _BOILERPLATE = {"navigation", "footer", "aside", "form", *WORD_KINDS} - {"content"}
 _ANY_BOILERPLATE = sum(1 << _KINDS.index(kind) for kind in _BOILERPLATE)
-_IS_TEXT, _IS_MAIN, _IS_NOT_MAIN, _IS_HIDDEN = (1 << len(_KINDS) + extra for extra in range(4))
+_IS_TEXT, _IS_MAIN, _IS_NOT_MAIN, _IS_HIDDEN, _IS_CUSTOM_PART = (1 << len(_KINDS) + extra for extra in range(5))
+# What gives an inline element a node of its own.
+_SETS_APART = 1 << _KINDS.index("advert") | _IS_HIDDEN | _IS_CUSTOM_PART
 
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark meta nobr picture q rp rt "
-    "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+# Any other element, also an unknown one, is part of the line that it stands in.
+_BLOCKS = frozenset(_TAG_BITS).union(
+    "address caption center details dir div hgroup legend search section summary tbody tfoot thead".split()
 )
-_BREAKS = frozenset("area base body br col embed head hr html param track".split())
-# Elements whose content is never text of the page.
-_OPAQUE_TAGS = "audio button canvas iframe noscript object script select style svg template textarea title video"
-_OPAQUE = {tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in _OPAQUE_TAGS.split()}
+_BREAKS = frozenset("body br head hr html".split())
+_EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
+# Elements whose content is never text of the page. In the first kind it is not even markup.
+_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}\s*>|\Z", re.I) for tag in "iframe noscript script style textarea title".split()
+}
+_WIDGETS = frozenset("audio button canvas object select svg template video".split())
 # Opening a key closes the innermost element, as long as that is one of the values.
 _CLOSES = {"li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "tr": ("p", "td", "th", "tr")}
 _CLOSES |= dict.fromkeys(("td", "th"), ("p", "td", "th"))
@@ -58,14 +65,17 @@ _TAG = r"""(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?
 _MARKUP = re.compile(rf"<(?:{_TAG}|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Names such as "has-comments" or "category-legal" say something about an element, but not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|topic|with|without)[-_]\S*", re.I)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class Forest:
     """The nodes of some pages in document order, so that a subtree is a range of nodes.
 
-    Inline elements are not nodes: their text joins the block around them. Markup that is left open or
-    closed twice is mended roughly as a browser would.
+    The text of inline elements joins the block around them. Only one that is named as an advert is a
+    node, so that it can be cut out of its line. Markup that is left open or closed twice is mended
+    roughly as a browser would.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -73,6 +83,8 @@ class Forest:
         self.texts: list[str] = []
         self._rows: list[tuple[int, int, int, int]] = []
         self._attribute_bits: dict[str, int] = {"": 0}
+        # Per text node, the number of its line and its text with the white space at its ends.
+        self._in_line: dict[int, tuple[int, str]] = {}
         roots = []
         for page in pages:
             roots.append(len(self.parents))
@@ -80,6 +92,11 @@ class Forest:
         self.offsets = np.array([*roots, len(self.parents)])
         self._own, self._above, self._depths, self._link_chars = np.array(self._rows, np.int64).reshape(-1, 4).T
 
+    def join(self, nodes: Iterable[int]) -> str:
+        """The text of some nodes, in their order, with a line for each block."""
+        lines = groupby((self._in_line[node] for node in nodes if node in self._in_line), itemgetter(0))
+        return "\n".join(" ".join("".join(text for _, text in parts).split()) for _, parts in lines)
+
     def features(self) -> np.ndarray:
         """One array per feature, with a value for each node."""
         parents, is_text = np.array(self.parents), self._own & _IS_TEXT > 0
@@ -122,6 +139,14 @@ class Forest:
             article_chars[roots] > 0,
             is_text,
         ]
+        # What holds the title and much of the prose is the article or lies around it, whatever it is called.
+        leads = (title_count > 0) & (3 * prose > prose[roots])
+        is_marked = self._own & _ANY_BOILERPLATE > 0
+        is_main_part = (self._own & 1 << _KINDS.index("article") > 0) & (3 * prose > prose[roots])
+        measures += [leads, leads[parents], _lies_in(is_marked & ~leads & ~is_main_part, ends)]
+        for is_such in (leads, is_main_part):
+            has_such_sibling = np.bincount(parents, is_such & (parents != nodes), len(nodes))[parents] > is_such
+            measures.append(has_such_sibling)
         kinds = [*(1 << kind for kind in range(len(_KINDS))), _ANY_BOILERPLATE]
         flags = [bits & kind > 0 for bits in (self._own, self._above) for kind in kinds]
         return np.array([*measures, *flags], np.float32)
@@ -142,7 +167,7 @@ class Forest:
         # The open elements as (tag, node, the bits of it and all above it), and how many have each tag.
         stack, open_tags = [("", len(self.parents), 0)], {}
         self._add(-1, "", 0, 0, 0, 0)
-        pending, link_chars, in_link, position = [], 0, False, 0
+        pending, link_chars, in_link, position, line = [], 0, False, 0, 0
         while True:
             found = _MARKUP.search(page, position)
             if between := page[position : found.start() if found else None]:
@@ -150,33 +175,49 @@ class Forest:
                 link_chars += len(pending[-1]) if in_link else 0
             closing, tag, attributes = found.groups() if found else ("", "html", "")
             position = found.end() if found else None
-            tag = tag and tag.lower()
+            if not tag or (tag := tag.lower()) in _EMPTY:
+                continue
+            if tag in _RAW_TEXT:
+                if not closing and not attributes.endswith("/"):
+                    position = _RAW_TEXT[tag].search(page, position).end()
+                continue
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
-            elif tag in _OPAQUE:
-                if not closing and not attributes.endswith("/"):
-                    position = _OPAQUE[tag].search(page, position).end()
-            elif tag and tag not in _INLINE:
-                _, parent, above = stack[-1]
-                if pending and not above & _IS_HIDDEN and (text := " ".join("".join(pending).split())):
-                    self._add(parent, text, _IS_TEXT, above, len(stack), min(link_chars, len(text)))
-                pending, link_chars = [], 0
-                if not found:
-                    return
-                if closing:
-                    in_link = False
-                    if open_tags.get(tag):
-                        while self._pop(stack, open_tags) != tag:
-                            pass
-                elif tag not in _BREAKS:
-                    self._open(tag, attributes, stack, open_tags)
-
-    def _open(self, tag: str, attributes: str, stack: list, open_tags: dict[str, int]) -> None:
-        while stack[-1][0] in _CLOSES.get(tag, ("p",)):
-            self._pop(stack, open_tags)
+            ends_line, own = tag in _BLOCKS or tag in _BREAKS, 0 if closing else self._bits_of(tag, attributes)
+            if not ends_line and (attributes.endswith("/") or not (open_tags.get(tag) or own & _SETS_APART)):
+                continue
+
+            _, parent, above = stack[-1]
+            if pending and not above & _IS_HIDDEN and (text := " ".join((spaced := "".join(pending)).split())):
+                self._in_line[len(self.parents)] = (line, spaced)
+                self._add(parent, text, _IS_TEXT, above, len(stack), min(link_chars, len(text)))
+            pending, link_chars, line = [], 0, line + ends_line
+            if not found:
+                return
+            if closing:
+                in_link = in_link and not ends_line
+                if open_tags.get(tag):
+                    while self._pop(stack, open_tags) != tag:
+                        pass
+            elif tag not in _BREAKS:
+                self._open(tag, own, stack, open_tags)
+
+    def _bits_of(self, tag: str, attributes: str) -> int:
+        if "-" in tag:
+            # The name of a custom element tells as much as a class.
+            attributes = f'role="{tag}" {attributes}'
         if attributes not in self._attribute_bits:
             self._attribute_bits[attributes] = _attribute_bits(attributes)
-        own = _TAG_BITS.get(tag, 0) | self._attribute_bits[attributes]
+        bits = _TAG_BITS.get(tag, 0) | self._attribute_bits[attributes] | (_IS_HIDDEN if tag in _WIDGETS else 0)
+        return bits | _IS_CUSTOM_PART if "-" in tag and bits & _ANY_BOILERPLATE else bits
+
+    def _open(self, tag: str, own: int, stack: list, open_tags: dict[str, int]) -> None:
+        if tag in _TAG_BITS:
+            # No such element belongs in a widget, so one that is still open was left so by mistake.
+            while open_tags.get("button") or open_tags.get("select") or open_tags.get("svg"):
+                self._pop(stack, open_tags)
+        while tag in _BLOCKS and stack[-1][0] in _CLOSES.get(tag, ("p",)):
+            self._pop(stack, open_tags)
         _, parent, above = stack[-1]
         stack.append((tag, len(self.parents), (above & ~_IS_MAIN if own & _IS_NOT_MAIN else above) | own))
         open_tags[tag] = open_tags.get(tag, 0) + 1
@@ -202,6 +243,11 @@ def _attribute_bits(attributes: str) -> int:
     return bits | {"1": _IS_MAIN, "0": _IS_NOT_MAIN}.get(values.get(ANNOTATION), 0) | (_IS_HIDDEN if hidden else 0)
 
 
+def _lies_in(is_chosen: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each node is one of the chosen, or lies below one."""
+    return np.cumsum(is_chosen - np.bincount(ends[is_chosen], minlength=len(ends) + 1)[:-1]) > 0
+
+
 def _range_sums(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     running = np.append(0, np.cumsum(values))
     return running[stops] - running[starts]

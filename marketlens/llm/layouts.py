@@ -1,8 +1,8 @@
 """Annotated web pages composed at random, from which the extractor learns when there are no real ones.
 
 Pages differ in the ways that sites do: semantic tags, telling class names or neither; columns as
-boxes or table cells; boilerplate around the article, inside it, and longer than it. Words do not
-matter to the features, so the text is filler.
+boxes or table cells; boilerplate around the article, inside it, and longer than it; articles whose own
+names mislead. Words do not matter to the features, so the text is filler.
 """
 
 import re
@@ -73,26 +73,38 @@ class _Layout:
             body = f"<{(tag := self._random.choice(('div', 'section')))}{self._name('content')}>{body}</{tag}>"
         level = self._random.choice("11112")
         title = f"<h{level}>{self._text(self._random.randint(1, 12))}</h{level}>" if self._chance(0.9) else ""
-        if title and self._semantic and self._chance(0.15):
-            title = f"<header>{title}</header>"
+        if title and self._chance(0.25):
+            box, name = "header" if self._semantic else "div", ' class="entry-header"' * self._named * self._chance(0.7)
+            lead = f"<p>{self._prose(15)}</p>" * self._chance(0.3)
+            title = f"<{box}{name}>{title}{lead}</{box}>"
         tail = self._part("comments", marked=True) if self._named and self._chance(0.15) else ""
         tail += self._part("footer", marked=True) if self._semantic and self._chance(0.1) else ""
         tag = self._random.choice(("article",) * 5 + ("main", "div")) if self._semantic else "div"
         name = self._name("content") if self._chance(0.5 if self._semantic else 0.9) else ""
+        if (tag != "div" or "<h1>" in title) and self._chance(0.2):
+            name = self._name(self._random.choice(list(WORD_KINDS)))
         return f'<{tag}{name} {ANNOTATION}="1">{title}{body}{tail}</{tag}>'
 
     def _article_block(self, style: str) -> str:
         draw, lines = self._random.random(), range(self._random.randint(2, 5))
-        if draw < 0.06:
-            return f"<h2>{self._text(5)}</h2>"
         if draw < 0.1:
+            return f"<h2>{self._text(self._random.randint(1, 6))}</h2>"
+        if draw < 0.14:
             return f"<ul>{''.join(f'<li>{self._prose(10)}</li>' for _ in lines)}</ul>"
-        if draw < 0.13:
+        if draw < 0.17:
             return f"<blockquote><p>{self._prose(25)}</p></blockquote>"
-        if draw < 0.15:
+        if draw < 0.19:
             return f"<table>{''.join(f'<tr><td>{self._text(2)}<td>{self._text(3)}' for _ in lines)}</table>"
+        if draw < 0.22:
+            return f"<p>{self._link()}</p>"
+        if draw < 0.24:
+            return f"<figure><figcaption>{self._prose(8)}</figcaption></figure>"
+        if draw < 0.28:
+            box, heading = self._random.choice(("div", "section")), f"<h2>{self._text(4)}</h2>" * self._chance(0.5)
+            return f"<{box}>{heading}{''.join(style.format(self._prose(self._wordiness)) for _ in lines)}</{box}>"
         link = f" {self._link()} {self._prose(10)}" if self._chance(0.15) else ""
-        return style.format(self._prose(self._wordiness) + link)
+        advert = f'<span{self._name("advert")} {ANNOTATION}="0">{self._prose(6)}</span> {self._prose(8)}'
+        return style.format(self._prose(self._wordiness) + link + advert * self._named * self._chance(0.04))
 
     def _part(self, part: str, marked: bool = False) -> str:
         tag, kind = _PARTS[part]

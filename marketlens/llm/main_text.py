@@ -29,7 +29,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds; ``<br>`` ends a block. A null or empty page, or one without main text, gives
     an empty text. Pages of any length or depth are read whole. A subtree with even odds is left out.
-    Repeated rows and rows without an id each get their result. Other columns are ignored.
+    Repeated rows and rows without an id each get their result, and an empty table gives an empty one.
+    Other columns are ignored.
     """
     extracted = pages.select("page_id", "url", main_text("html", model).alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
@@ -49,9 +50,9 @@ def main_texts(pages: pa.Array, model: BoostedTrees) -> pa.Array:
     """The main text of each page."""
     forest = Forest(pages.to_pylist())
     kept = decode_tree(forest.parents, model.log_odds(forest.features()).tolist())
-    blocks = [text if keep else "" for text, keep in zip(forest.texts, kept)]
-    ranges = zip(forest.offsets, forest.offsets[1:])
-    return pa.array(["\n".join(filter(None, blocks[start:stop])) for start, stop in ranges], pa.string())
+    nodes = np.flatnonzero(kept)
+    per_page = np.split(nodes, np.searchsorted(nodes, forest.offsets[1:-1]))
+    return pa.array([forest.join(some.tolist()) for some in per_page], pa.string())
 
 
 def decode_tree(parents: list[int], log_odds: list[float]) -> list[bool]:
@@ -83,7 +84,7 @@ def fit_extractor(annotated: DataFrame, most_nodes: int = 40_000) -> BoostedTree
     """Learn from pages whose ``html`` marks the main text with the attribute ``dom.ANNOTATION``.
 
     Features are worked out by tasks for all pages; at most ``most_nodes`` nodes, drawn by hash, are
-    brought together to fit the trees.
+    brought together to fit the trees. Raises ``ValueError`` if no page marks any main text.
     """
     pages = annotated.select(whole_text("html").alias("text"))
     nodes = pages.mapInArrow(_labelled_nodes, "features array<float>, is_main boolean")

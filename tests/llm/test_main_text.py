@@ -32,6 +32,51 @@ LAYOUTS = {
     "bare": f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>",
 }
 
+THREE, NAV, END = prose(3, 45) + ".", f"<nav><ul>{MENU}</ul></nav>", "<footer>All ours, 2031.</footer>"
+TITLE, BODY = "<h1>Title</h1>", f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+
+
+def page(inner=TITLE + BODY, opening="<article>", before=NAV, after=END):
+    return f"<html><body>{before}{opening}{inner}</article>{after}</body></html>"
+
+
+# Pages whose main text is the title and the three paragraphs.
+VARIANTS = {
+    "has comments": page(opening='<article class="story has-comments">'),
+    "categories": page(opening='<article class="post type-post category-legal tag-social">'),
+    "comments open": page(opening='<article class="comments-open">'),
+    "sponsored post": page(opening='<article class="post sponsored">'),
+    "newsletter issue": page(opening='<article id="newsletter">'),
+    "open button": page(before=f"<nav><button>Menu<ul>{MENU}</ul></nav>"),
+    "open select": page(before=f"{NAV}<select><option>English"),
+    "open drawing": page(before=f"<div><svg><text>Logo</text></div>{NAV}"),
+    "read more": page(f'{TITLE}<p>{ONE}</p><div class="read-more"><p>{TWO}</p><p>{THREE}</p></div>'),
+    "entry header": page(f'<header class="entry-header">{TITLE}</header><div class="entry-content">{BODY}</div>'),
+    "advert between": page(f'{TITLE}<p>{ONE}</p><ins class="adsbygoogle">Buy it now.</ins><p>{TWO}</p><p>{THREE}</p>'),
+    "advert within": page(TITLE + BODY.replace(" ", ' <span class="advert"><span>Buy</span> it now.</span> ', 1)),
+    "rare inline tags": page(TITLE + BODY.replace(" ", " <acronym>", 1).replace(".", "</acronym><x-y>.</x-y>", 1)),
+    "hidden words": page(TITLE + BODY.replace(" ", ' <span style="display: none">no</span><button>Copy</button>', 1)),
+    "custom elements": page(before=f"<site-menu>{MENU}</site-menu>", after=f"<cookie-notice>{OTHER}</cookie-notice>"),
+    "misnamed wrapper": page(before=f'{NAV}<div class="sidebar-right">', after=f"<aside>{OTHER}</aside></div>"),
+    "sections": page(f"{TITLE}<section><p>{ONE}</p></section><section><p>{TWO}</p><p>{THREE}</p></section>"),
+    "sharing and tags": page(f'{TITLE}<div class="share">Share this</div>{BODY}<ul class="tags">{MENU}</ul>'),
+    "related inside": page(f'{TITLE}{BODY}<div class="related-posts"><h3>More</h3><ul>{MENU}</ul></div>'),
+    "long thread": page(after=f'<div id="comments">{f"<div><b>Sam</b><p>{OTHER}</p></div>" * 12}</div>{END}'),
+    "dialog": page(before=f"<dialog open><p>{OTHER}</p></dialog>{NAV}"),
+    "roles": f'<div role="navigation">{MENU}</div><div role="main">{TITLE}{BODY}</div><p role="contentinfo">Ours</p>',
+    "capitals": page().replace("<p>", "<P ALIGN=left>").replace("</p>", "").replace("article>", "ARTICLE>"),
+    "deep boxes": page(f"<div><div><div>{TITLE}</div></div><div><div>{BODY}</div></div></div>"),
+    "teasers after": page(after=f'<aside><article><h2><a href="/">Next</a></h2><p>{OTHER}</p></article></aside>'),
+}
+# What may follow the three paragraphs, and its lines.
+ADDITIONS = {
+    '<p><a href="/report">Read the whole report</a></p>': ["Read the whole report"],
+    "<h2>Steps</h2><ol><li>Stir well.</li><li>Let it rest.</li></ol>": ["Steps", "Stir well.", "Let it rest."],
+    '<pre><code>x = 1 <span class="comment"># one</span></code></pre>': ["x = 1 # one"],
+    '<figure><img src="a.png"><figcaption>The old harbour.</figcaption></figure>': ["The old harbour."],
+    "<table><tr><th>Year<th>Count<tr><td>2031<td>7</table>": ["Year", "Count", "2031", "7"],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -43,6 +88,23 @@ def test_the_article_is_found_in_hand_written_layouts(model, layout):
     assert main_text.main_texts(pa.array([LAYOUTS[layout]]), model).to_pylist() == [f"Title\n{ONE}\n{TWO}"]
 
 
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_ordinary_markup_neither_hides_the_article_nor_adds_to_it(model, variant):
+    assert main_text.main_texts(pa.array([VARIANTS[variant]]), model).to_pylist() == [f"Title\n{ONE}\n{TWO}\n{THREE}"]
+
+
+@pytest.mark.parametrize("addition", ADDITIONS)
+def test_the_article_keeps_what_is_not_a_plain_paragraph(model, addition):
+    (text,) = main_text.main_texts(pa.array([page(TITLE + BODY + addition)]), model).to_pylist()
+
+    assert text.split("\n") == ["Title", ONE, TWO, THREE, *ADDITIONS[addition]]
+
+
+def test_fitting_needs_some_annotated_text(spark):
+    with pytest.raises(ValueError, match="annotated main text"):
+        main_text.fit_extractor(main_text.composed_pages(spark, 0))
+
+
 def test_unseen_composed_pages_are_mostly_right(model):
     forest = Forest(annotated_page(seed) for seed in range(10_000, 10_300))
     kept = np.array(main_text.decode_tree(forest.parents, model.log_odds(forest.features()).tolist()))
