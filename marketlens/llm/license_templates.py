@@ -63,6 +63,8 @@ _NOTICES = [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
     ),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    ("GFDL-1.3", "GNU Free Documentation License, Version 1.3"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal public domain dedication"),
     (RIGHTS_RESERVED, "All rights reserved."),

@@ -1,7 +1,7 @@
 """The licence of each file of a directory tree.
 
-Passages of a file (lines, paragraphs, and runs of paragraphs) are compared with licence templates by
-the cosine of sparse TF-IDF vectors of words and word pairs. A file without a notice of its own
+Passages of a file (lines, paragraphs, runs of those, and all of it) are compared with licence templates
+by the cosine of sparse TF-IDF vectors of words and word pairs. A file without a notice of its own
 inherits from the licence file in its nearest ancestor directory that has one, which is found by
 joining directories to their ancestors' paths. Texts are read once and never shuffled.
 """
@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +23,37 @@ from marketlens.llm.tables import join_salted
 from marketlens.llm.texts import by_slices, whole_text
 from marketlens.session import materialize
 
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-._][^/]*)?$"
-# Notices such as the BSD one spread over up to this many paragraphs.
-MOST_PARAGRAPHS = 5
+# Such as LICENSE, COPYING.LESSER or licence-2.0.txt, but not license.py.
+LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/.]*)?(\.(\d+|txt|md|rst|html|lib|lesser|apache|bsd|gpl|mit))*$"
+# What a licence file declares that matches no template.
+UNKNOWN = "unknown"
 _WORD = re.compile(r"\d+(?:\.\d+)+|\w+")
-_PARAGRAPH_END = re.compile(r"\n[^\w\n]*\n")
 _FUNCTION_WORDS = frozenset(
     "a and any are as at be by can for from if in into is it its may not of on or that the this to was with you".split()
 )
-_MATCH = pa.struct([("license", pa.string()), ("score", pa.float64())])
+_MATCH = pa.struct([("license", pa.string()), ("score", pa.float64()), ("licenses", pa.list_(pa.string()))])
 
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.6
 ) -> DataFrame:
-    """``(doc_id, path, license, score, origin, licensed_by)`` for each row of ``(doc_id, path, text)``.
+    """``(doc_id, path, license, score, origin, licensed_by, licenses)`` for each row of ``(doc_id, path, text)``.
 
     ``origin`` is "notice" or "inherited", and ``licensed_by`` the path of the file that has the notice.
-    All four are null where no licence is found. A notice counts from a cosine of ``threshold``,
-    wherever in a text of whatever length it stands; "all rights reserved" counts only if nothing
-    else does. Ties go to the licence, and then the path, that is last in alphabetical order.
+    ``licenses`` are all those that it names, in its order. ``license`` is the first, since a file states
+    its own before those of what it bundles. All five are null where no licence is found. A notice counts
+    from a cosine of ``threshold``, wherever in a text of whatever length it stands; "all rights reserved"
+    counts only if nothing else does. Of a directory's licence files the closest match is passed on. Ties
+    go to the licence, and then the path, that is last in alphabetical order.
 
     A null or empty text has no notice. A null path neither inherits nor passes on. A licence file
-    that matches no template is passed over. Repeated rows and rows without an id each get their
-    result. Other columns are ignored.
+    that matches no template declares ``UNKNOWN``, with a score of 0, so that nothing from above holds
+    below it. Repeated rows and rows without an id each get their result, and an empty table gives an
+    empty one. Other columns are ignored.
     """
     index = TemplateIndex(templates, threshold)
 
-    @F.arrow_udf("license string, score double")
+    @F.arrow_udf("license string, score double, licenses array<string>")
     def best_match(texts: pa.Array) -> pa.Array:
         return by_slices(index.match_all, texts)
 
@@ -57,10 +61,14 @@ def scan_licenses(
     rooted = F.regexp_replace(F.concat(F.lit("/"), F.col("path")), "/+", "/")
     directory = F.left(rooted, F.length(rooted) - F.length(F.substring_index(rooted, "/", -1))).alias("directory")
     matched = files.select("doc_id", "path", directory, best_match(whole_text("text")).alias("match"))
-    notice = F.struct("match.score", "match.license", F.col("path").alias("licensed_by"))
-    scanned = materialize(
-        matched.select("doc_id", "path", "directory", F.when(F.col("match.license").isNotNull(), notice).alias("own"))
+    notice = F.struct(
+        F.coalesce("match.score", F.lit(0.0)).alias("score"),
+        F.coalesce("match.license", F.lit(UNKNOWN)).alias("license"),
+        F.col("path").alias("licensed_by"),
+        F.coalesce("match.licenses", F.lit([UNKNOWN])).alias("licenses"),
     )
+    declares = F.col("match.license").isNotNull() | F.col("path").rlike(LICENSE_FILE)
+    scanned = materialize(matched.select("doc_id", "path", "directory", F.when(declares, notice).alias("own")))
     found = F.coalesce("own", "inherited")
     origin = F.when(F.col("own").isNotNull(), "notice").when(F.col("inherited").isNotNull(), "inherited")
     return join_salted(scanned, _directory_licenses(scanned), "directory", "doc_id", "left").select(
@@ -70,6 +78,7 @@ def scan_licenses(
         found["score"].alias("score"),
         origin.alias("origin"),
         found["licensed_by"].alias("licensed_by"),
+        found["licenses"].alias("licenses"),
     )
 
 
@@ -97,6 +106,8 @@ class TemplateIndex:
         total = len(set(self._licenses))
         self._idf = {term: 1 + math.log((1 + total) / (1 + count)) for term, count in users.items()}
         self._postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        self._masses = [math.hypot(*self._weights(terms).values()) ** 2 for terms in counts]
+        self._longest = max((len(_WORD.findall(text)) for _, text in templates), default=0)
         cues: set[str] = set()
         for number, terms in enumerate(counts):
             vector = self._vector(terms)
@@ -108,21 +119,32 @@ class TemplateIndex:
 
     def match_all(self, texts: pa.Array) -> pa.Array:
         """The best match of each text, or nulls. A text without any cue cannot have one."""
-        matches = [(None, None)] * len(texts)
+        matches = [(None, None, None)] * len(texts)
         for row in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, self._cue.pattern, ignore_case=True))):
             matches[row] = self.match(texts[row].as_py())
         return pa.array(matches, _MATCH)
 
-    def match(self, text: str) -> tuple[str | None, float | None]:
-        """The licence and cosine of the passage and template that are closest."""
-        found = [
-            (self._licenses[number] != RIGHTS_RESERVED, round(min(cosine, 1.0), 9), self._licenses[number])
-            for passage in set(self._passages(text.lower()))
-            for number, cosine in self.cosines(passage).items()
-            if cosine >= self._threshold
-        ]
-        _, score, name = max(found, default=(None, None, None))
-        return name, score
+    def match(self, text: str) -> tuple[str | None, float | None, list[str] | None]:
+        """The text's first licence, that one's best cosine, and all its licences.
+
+        One notice may hold another, as the BSD ones do. So where matches overlap, the one stands that has
+        the most of its template, less what it lacks of it; the closest would always be the shorter one.
+        """
+        lines, known, found = text.lower().split("\n"), {}, []
+        for first, last, passage in self._passages(lines):
+            if passage not in known:
+                known[passage] = [pair for pair in self.cosines(passage).items() if pair[1] >= self._threshold]
+            for number, cosine in known[passage]:
+                name, merit = self._licenses[number], round((2 * cosine**2 - 1) * self._masses[number], 6)
+                found.append((name != RIGHTS_RESERVED, merit, name, first, last, round(min(cosine, 1.0), 9)))
+        taken, notices = np.zeros(len(lines), bool), []
+        for is_licence, _, name, first, last, cosine in sorted(found, reverse=True):
+            if (is_licence or not notices) and not taken[first : last + 1].any():
+                taken[first : last + 1] = True
+                notices.append((first, name, cosine))
+        if not (names := list(dict.fromkeys(name for _, name, _ in sorted(notices)))):
+            return None, None, None
+        return names[0], max(cosine for _, name, cosine in notices if name == names[0]), names
 
     def cosines(self, passage: str) -> dict[int, float]:
         """The cosine to each template that shares a term with the passage."""
@@ -132,20 +154,33 @@ class TemplateIndex:
                 products[number] += weight * template_weight
         return products
 
-    def _passages(self, text: str) -> Iterator[str]:
-        """The lines and paragraphs that have a cue, and runs of such paragraphs."""
-        run: list[str] = []
-        for paragraph in _PARAGRAPH_END.split(text):
-            lines = list(filter(self._cue.search, paragraph.split("\n")))
-            run = [*run, paragraph][-MOST_PARAGRAPHS:] if lines else []
-            yield from lines
+    def _passages(self, lines: list[str]) -> Iterator[tuple[int, int, str]]:
+        """(first line, last line, text) of the whole, and of the lines and runs of paragraphs that have a cue.
+
+        A run grows until it has more words than the longest template.
+        """
+        yield 0, len(lines) - 1, "\n".join(lines)
+        blocks = groupby(range(len(lines)), lambda number: bool(_WORD.search(lines[number])))
+        paragraphs = [list(numbers) for has_words, numbers in blocks if has_words]
+        for start, paragraph in enumerate(paragraphs):
+            if not (cued := [number for number in paragraph if self._cue.search(lines[number])]):
+                continue
+            yield from ((number, number, lines[number]) for number in cued)
             # A header may touch the code below it, so its lines with cues are also tried without the others.
-            yield "\n".join(lines)
-            yield from ("\n".join(run[start:]) for start in range(len(run)))
+            yield cued[0], cued[-1], "\n".join(lines[number] for number in cued)
+            for end in range(start, len(paragraphs)):
+                run = "\n".join(lines[paragraph[0] : paragraphs[end][-1] + 1])
+                yield paragraph[0], paragraphs[end][-1], run
+                if len(_WORD.findall(run)) > self._longest:
+                    break
+
+    def _weights(self, counts: Counter) -> dict[str, float]:
+        """A term that no template has weighs 1, like one that all have."""
+        return {term: (1 + math.log(count)) * self._idf.get(term, 1) for term, count in counts.items()}
 
     def _vector(self, counts: Counter) -> dict[str, float]:
-        """Of unit length. A term that no template has weighs 1, like one that all have."""
-        weights = {term: (1 + math.log(count)) * self._idf.get(term, 1) for term, count in counts.items()}
+        """The weights, at unit length."""
+        weights = self._weights(counts)
         length = math.hypot(*weights.values())
         return {term: weight / length for term, weight in weights.items()}
 

@@ -1,7 +1,9 @@
 """The files and their notices are made up for these tests."""
 
+import re
 import textwrap
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -34,7 +36,39 @@ def test_skipping_texts_without_cues_loses_no_match(index):
 def test_reworded_notices_match_and_mere_mentions_do_not(index):
     assert index.match("This work is licensed under the GNU General Public License, version 3.")[0] == "GPL-3.0"
     assert index.match(f"All rights reserved.\nThis code is {APACHE}")[0] == "Apache-2.0"
-    assert index.match("My driving license was released under a cloud by the public prosecutor.") == (None, None)
+    assert index.match("My driving license was released under a cloud by the public prosecutor.") == (None,) * 3
+
+
+def test_whole_licence_files_are_named_by_their_own_notice_and_list_what_they_bundle(index):
+    def in_paragraphs(name, every):
+        words = max((text for key, text in TEMPLATES if key == name), key=len).split()
+        return "\n\n".join(" ".join(words[at : at + every]) for at in range(0, len(words), every))
+
+    def whole_file(*notices):
+        parts = ["Copyright 2031 Example Ltd.\nAll rights reserved.", *notices, ""]
+        return f"\n\n{prose(1, 300)}\n\n".join(parts)
+
+    renamed = in_paragraphs("BSD-3-Clause", 30).replace("the copyright holder", "Example Widgets Ltd.")
+    assert index.match(whole_file(renamed))[2] == ["BSD-3-Clause"]
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        assert index.match(whole_file(in_paragraphs(name, 6)))[2] == [name]
+    bundle = whole_file("Apache License\nVersion 2.0, January 2004", in_paragraphs("BSD-2-Clause", 30), MIT)
+    assert index.match(bundle)[::2] == ("Apache-2.0", ["Apache-2.0", "BSD-2-Clause", "MIT"])
+
+
+def test_cosines_are_those_of_plain_dense_vectors(index):
+    passages = [MIT.upper(), f"{APACHE} {APACHE} and more", "the GNU Lesser Public License, version 3", "unrelated"]
+    words = [re.findall(r"\d+(?:\.\d+)+|\w+", text.lower()) for text in [*passages, *(text for _, text in TEMPLATES)]]
+    terms = [row + [f"{one} {other}" for one, other in zip(row, row[1:])] for row in words]
+    counts = np.array([[row.count(term) for term in sorted(set(sum(terms, [])))] for row in terms])
+    names, of_templates = np.array([name for name, _ in TEMPLATES]), counts[len(passages) :]
+    users = sum(of_templates[names == name].any(axis=0) for name in set(names))
+    idf = np.where(users, 1 + np.log((1 + len(set(names))) / (1 + users)), 1)
+    vectors = np.where(counts, 1 + np.log(counts.clip(1)), 0) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    for passage, expected in zip(passages, vectors @ vectors[len(passages) :].T):
+        assert [index.cosines(passage)[number] for number in range(len(names))] == pytest.approx(expected)
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark):
@@ -44,7 +78,10 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
         "lib/COPYING.txt": (MIT, "MIT", "notice", "lib/COPYING.txt"),
         "lib/LICENSE": (APACHE, "Apache-2.0", "notice", "lib/LICENSE"),
         "/lib//deep/er/a.c": ("", "MIT", "inherited", "lib/COPYING.txt"),
-        "lib/deep/LICENSE": ("nothing known", "MIT", "inherited", "lib/COPYING.txt"),
+        "lib/closed/LICENSE": ("nothing known", licenses.UNKNOWN, "notice", "lib/closed/LICENSE"),
+        "lib/closed/a.c": ("code", licenses.UNKNOWN, "inherited", "lib/closed/LICENSE"),
+        "src/license.py": (MIT, "MIT", "notice", "src/license.py"),
+        "src/license_check.c": ("code", "Apache-2.0", "inherited", "LICENSE"),
         "library/b.c": ("code", "Apache-2.0", "inherited", "LICENSE"),
         "src/long.c": (f"{prose(0, 300_000)}\nAll rights reserved.", RIGHTS_RESERVED, "notice", "src/long.c"),
         "src/beside.c": ("code", "Apache-2.0", "inherited", "LICENSE"),
