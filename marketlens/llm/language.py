@@ -25,9 +25,10 @@ FEATURE_BITS = 13
 FEATURES = 2**FEATURE_BITS
 # The lengths, in characters, at which excerpts of the examples show how close a language's texts come.
 CALIBRATION_LENGTHS = (4, 16, 64, 256, 1024, 4096)
-_CALIBRATION_TEXTS = 300
 _K_MEANS_STEPS = 10
 _BOUNDS = {"most_bytes": 2**19, "most_rows": 256}
+# N-grams are counted for so many characters at a time, however long a text is.
+_WINDOW = 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 VERDICT = "lang_pred string, score double, rejected boolean"
 
@@ -76,18 +77,23 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und``, scores 0 and is rejected. Any other rejected text
     still names its nearest language. Ties go to the first language in alphabetical order. A model
     that learned nothing calls all texts ``und`` and rejects none that has a letter. Repeated rows and
-    rows without an id each get their result. Other columns are ignored.
+    rows without an id each get their result, and an empty table gives an empty one. Other columns are ignored.
     """
     return documents.select("doc_id", model.verdict("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def fit_language_model(
-    labelled: DataFrame, examples_per_language: int = 1_500, centroids_per_language: int = 4, tolerance: float = 0.6
+    labelled: DataFrame,
+    examples_per_language: int = 1_500,
+    centroids_per_language: int = 4,
+    tolerance: float = 0.6,
+    calibration_examples: int = 300,
 ) -> LanguageModel:
     """Learn from ``(doc_id, text, lang)``; rows without a language or without a letter teach nothing.
 
     At most ``examples_per_language`` rows of each language are used; ``doc_id`` only draws them. A
-    text is rejected below ``tolerance`` times the cosine that 99 % of its language's examples reach.
+    text is rejected below ``tolerance`` times the cosine that 99 % of its language's examples reach,
+    as measured on at most ``calibration_examples`` of them.
     """
     rows = labelled.select("doc_id", whole_text("text").alias("text"), F.col("lang").cast("string"))
     examples = materialize(sample_per_class(rows, "lang", examples_per_language).select("lang", "text").distinct())
@@ -97,7 +103,7 @@ def fit_language_model(
     idf = (1 + np.log((1 + holders[FEATURES]) / (1 + holders[:FEATURES]))).astype(np.float32)
 
     def fit_one(group: pa.Table) -> pa.Table:
-        return _fit_language(group, idf, centroids_per_language, tolerance)
+        return _fit_language(group, idf, centroids_per_language, tolerance, calibration_examples)
 
     schema = "lang string, number long, centroid array<float>, letters array<double>, floors array<double>"
     fitted = examples.groupBy("lang").applyInArrow(fit_one, schema).toArrow()
@@ -114,21 +120,30 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of counts per text, and its number of letters. All else counts as a gap between words."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     points, offsets = code_points(pc.binary_join_element_wise(space, texts, space, nothing))
+    counts, letter_counts = np.zeros(len(texts) * FEATURES, np.float32), np.zeros(len(texts), np.int64)
+    for start in range(0, len(points), _WINDOW):
+        # The n-grams that begin in a window reach up to two characters into the next.
+        letters = _folded(points[start : start + _WINDOW + 2])
+        is_letter = letters > 0
+        pairs = ((letters[:-1] + np.uint32(1)) * _MULTIPLIER + letters[1:]) * _MULTIPLIER
+        triples = (pairs[:-1] ^ (pairs[:-1] >> 15) ^ letters[2:]) * _MULTIPLIER
+        # A pair needs a letter, and a triple one in its middle; so neither spans two texts.
+        rows = owners_of((offsets - start).clip(0, len(letters))) * FEATURES
+        cells = np.append(
+            (rows[:-1] + (pairs >> (32 - FEATURE_BITS)))[:_WINDOW][(is_letter[:-1] | is_letter[1:])[:_WINDOW]],
+            (rows[1:-1] + (triples >> (32 - FEATURE_BITS)))[is_letter[1:-1]],
+        )
+        counts += np.bincount(cells, minlength=len(counts))
+        letter_counts += row_sums(is_letter, (offsets - start).clip(0, _WINDOW))
+    return counts.reshape(len(texts), FEATURES), letter_counts
+
+
+def _folded(points: np.ndarray) -> np.ndarray:
+    """Letters in lower case, and 0 for any other character."""
     present = np.flatnonzero(np.bincount(points))
     folded = np.zeros(present[-1] + 1, np.uint32)
     folded[present] = [ord(chr(point).lower()[0]) if chr(point).isalpha() else 0 for point in present]
-    letters = folded.take(points)
-    is_letter = letters > 0
-    pairs = ((letters[:-1] + np.uint32(1)) * _MULTIPLIER + letters[1:]) * _MULTIPLIER
-    triples = (pairs[:-1] ^ (pairs[:-1] >> 15) ^ letters[2:]) * _MULTIPLIER
-    # A pair needs a letter, and a triple one in its middle; so neither spans two texts.
-    rows = owners_of(offsets) * FEATURES
-    cells = np.append(
-        (rows[:-1] + (pairs >> (32 - FEATURE_BITS)))[is_letter[:-1] | is_letter[1:]],
-        (rows[1:-1] + (triples >> (32 - FEATURE_BITS)))[is_letter[1:-1]],
-    )
-    counts = np.bincount(cells, minlength=len(texts) * FEATURES).reshape(len(texts), FEATURES)
-    return counts.astype(np.float32), row_sums(is_letter, offsets)
+    return folded.take(points)
 
 
 def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -159,11 +174,13 @@ def _vectors(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (vectors, letters) if letters.all() else (vectors[letters > 0], letters[letters > 0])
 
 
-def _fit_language(examples: pa.Table, idf: np.ndarray, most_centroids: int, tolerance: float) -> pa.Table:
+def _fit_language(
+    examples: pa.Table, idf: np.ndarray, most_centroids: int, tolerance: float, most_probes: int
+) -> pa.Table:
     texts = examples["text"].combine_chunks().sort()
     centroids = _spherical_k_means(_vectors(texts, idf)[0], most_centroids)
     letters, floors = np.ones(len(CALIBRATION_LENGTHS)), np.zeros(len(CALIBRATION_LENGTHS))
-    probes = texts.take(np.arange(0, len(texts), 1 + len(texts) // _CALIBRATION_TEXTS))
+    probes = texts.take(np.arange(0, len(texts), 1 + len(texts) // most_probes))
     for step, length in enumerate(CALIBRATION_LENGTHS):
         vectors, sizes = _vectors(pc.utf8_slice_codeunits(probes, 0, length), idf)
         if len(vectors):

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import join_lookup
 from marketlens.session import new_run_folder, with_defaults
 from marketlens.sources.files import remove_folder
 
 _SALT = "_salt"
-MOST_CLASSES = 1_000
 # 64-bit words, and so the most rows that ``with_maybe_listed`` broadcasts.
 BITMAP_WORDS = 2**20
 # The most keys that ``join_frequencies`` broadcasts.
@@ -114,11 +114,9 @@ def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     Rows are thinned out before the shuffle, so only about ``size`` per class ever move.
     """
     labelled = rows.filter(F.col(label).isNotNull())
-    counts = labelled.groupBy(label).count().take(MOST_CLASSES + 1)
-    if len(counts) > MOST_CLASSES:
-        raise ValueError(f"{label} has more than {MOST_CLASSES} values, which is too many for classes.")
-    shares = F.create_map(*(F.lit(x) for value, count in counts for x in (value, 1.25 * size / count)))
+    shares = labelled.groupBy(label).agg((1.25 * size / F.count("*")).alias("_share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    thinned = labelled.filter(draw < shares[F.col(label)]).distinct() if counts else labelled
+    drawn = join_lookup(labelled, shares, [label], spread_by=["doc_id"]).filter(draw < F.col("_share"))
+    thinned = drawn.select(*rows.columns).distinct()
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *rows.columns))
     return thinned.withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")

@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import mix, offsets_of, opens_run, owners_of, to_lists
@@ -113,7 +113,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     """``(doc_id, score, predicted)`` for each row of ``(doc_id, text)``, from its whole text.
 
     ``predicted`` is 1 from ``threshold`` on. A null or empty text scores as any text without a match.
-    Repeated rows and rows without an id each get their result. Other columns are ignored.
+    Repeated rows and rows without an id each get their result, and an empty table gives an empty one.
+    Other columns are ignored.
     """
     scored = documents.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -123,13 +124,13 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 20_000,
-    most_terms: int = 2_000,
     seed_terms: Sequence[str] = SEED_TERMS,
 ) -> ToxicityModel:
     """Learn from ``(doc_id, text)`` and ``(doc_id, toxic)``, using at most ``examples_per_class`` of each label.
 
     Labels that are not 0 or 1, or that name no document, teach nothing. An id labelled both ways is
-    toxic. Without any label, the model is the seed terms with the prior coefficients.
+    toxic. Without any label, the model is the seed terms with the prior coefficients. Evidence alone
+    decides which words of the examples become terms, however many those are.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).filter(F.col("toxic").isin(0, 1))
     chosen = sample_per_class(known, "toxic", examples_per_class).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -141,7 +142,7 @@ def fit_toxicity_model(
     counts = materialize(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     share = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 10)
-    model = _with_near_spellings(_lexicon(counts, share, most_terms, seed_terms), counts, share, 20 * most_terms)
+    model = _with_near_spellings(_lexicon(counts, share, seed_terms), counts, share)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -195,8 +196,9 @@ def _example_weights(examples: DataFrame) -> DataFrame:
     def min_hashes(texts: pa.Array) -> pa.Array:
         return by_slices(_min_hashes, texts)
 
-    signatures = examples.select("doc_id", F.explode(min_hashes("text")).alias("signature"))
-    alike = signatures.withColumn("alike", F.count("*").over(Window.partitionBy("signature")))
+    signatures = materialize(examples.select("doc_id", F.explode(min_hashes("text")).alias("signature")))
+    # The examples are bounded in number, and each has only a few signatures.
+    alike = signatures.join(F.broadcast(signatures.groupBy("signature").agg(F.count("*").alias("alike"))), "signature")
     return alike.groupBy("doc_id").agg((1 / F.median("alike")).alias("weight"))
 
 
@@ -220,18 +222,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), **sums})
 
 
-def _lexicon(counts: DataFrame, share: float, most_terms: int, seed_terms: Sequence[str]) -> ToxicityModel:
+def _lexicon(counts: DataFrame, share: float, seed_terms: Sequence[str]) -> ToxicityModel:
     """The words that are likely abusive, given that ``share`` of an ordinary word's texts are toxic."""
     abusive_share = _ODDS_RATIO * share / (_ODDS_RATIO * share + 1 - share)
     per_toxic, per_clean = math.log(abusive_share / share), math.log((1 - abusive_share) / (1 - share))
     evidence = (per_toxic * F.col("toxic") + per_clean * F.col("clean")).alias("evidence")
-    words = counts.filter(F.length("word").between(2, 40)).select("word", evidence)
-    is_seed, stems = F.col("word").isin(*seed_terms), _abusive_stems(words, most_terms)
+    words = counts.filter(F.col("word") != "").select("word", evidence)
+    is_seed, stems = F.col("word").isin(*seed_terms), _abusive_stems(words)
     prior = F.when(is_seed, _SEED_LOG_ODDS).when(F.exists(_stems(), lambda stem: stem.isin(stems)), 0.0)
     rated = words.select("word", F.round(prior.otherwise(_TERM_LOG_ODDS) + F.col("evidence"), 6).alias("log_odds"))
     likely = rated.filter(is_seed | (F.col("log_odds") > math.log(_LEAST_WEIGHT / (1 - _LEAST_WEIGHT))))
-    best = likely.orderBy(is_seed.desc(), F.desc("log_odds"), "word").take(most_terms)
-    odds = dict.fromkeys(seed_terms, _SEED_LOG_ODDS) | dict(best)
+    odds = dict.fromkeys(seed_terms, _SEED_LOG_ODDS) | dict(likely.collect())
     terms = sorted((term for term in odds if _logistic(odds[term]) > _LEAST_WEIGHT), key=lambda t: (-odds[t], t))
     return ToxicityModel(terms, _logistic(np.array([odds[term] for term in terms])), np.ones(len(terms)))
 
@@ -240,15 +241,15 @@ def _stems() -> Column:
     return F.array_distinct(F.array(*(F.substring("word", 1, length) for length in _STEM_LENGTHS)))
 
 
-def _abusive_stems(words: DataFrame, most: int) -> list[str]:
+def _abusive_stems(words: DataFrame) -> list[str]:
     """Beginnings of several words that lean towards toxic texts, also without the strongest of them."""
     pooled = F.round(F.sum("evidence") - F.greatest(F.max("evidence"), F.lit(0)), 6).alias("pooled")
     stems = words.select(F.explode(_stems()).alias("stem"), "evidence").groupBy("stem")
     strong = stems.agg(pooled, F.count("*").alias("n")).filter(f"pooled > {_STEM_EVIDENCE} and n >= {_STEM_WORDS}")
-    return [row.stem for row in strong.orderBy(F.desc("pooled"), "stem").take(most)]
+    return [row.stem for row in strong.collect()]
 
 
-def _with_near_spellings(model: ToxicityModel, counts: DataFrame, share: float, most: int) -> ToxicityModel:
+def _with_near_spellings(model: ToxicityModel, counts: DataFrame, share: float) -> ToxicityModel:
     """Learn which near spellings are innocent, and from the rare ones, what to make of unseen ones."""
 
     def near_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +258,7 @@ def _with_near_spellings(model: ToxicityModel, counts: DataFrame, share: float,
             yield rows.append_column("term", pa.array(terms)).filter(distances > 0)
 
     found = counts.mapInArrow(near_spellings, "word string, toxic double, clean double, term long")
-    near = found.orderBy(F.desc("clean"), "word").limit(most).toArrow()
+    near = found.toArrow().sort_by("word")
     toxic, clean, terms = (np.asarray(near[name]) for name in ("toxic", "clean", "term"))
     rare = toxic + clean <= 2
     in_toxic, in_clean = (np.bincount(terms[rare], part[rare], len(model.terms)) for part in (toxic, clean))

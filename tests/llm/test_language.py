@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,32 @@ def test_a_sample_is_bounded_per_class_and_repeatable(spark):
 
     assert [lang for _, lang in sample] == ["rare"] * 7 + ["common"] * 100
     assert tuples(sample_per_class(rows.repartition(5), "lang", 100)) == sample
+
+
+def test_a_sample_takes_any_number_of_classes(spark):
+    rows = spark.range(3_000).selectExpr("id AS doc_id", "string(id % 1500) AS lang")
+
+    assert sample_per_class(rows, "lang", 2).count() == 3_000
+
+
+@pytest.mark.parametrize("window", [1, 7, 2**20])
+def test_scores_are_plain_cosines_however_the_texts_are_windowed(model, monkeypatch, window):
+    def plain_cosines(text):
+        letters = [ord(letter.lower()) if letter.isalpha() else 0 for letter in f" {text} "]
+        counts, odd, shift = np.zeros(language.FEATURES), int(language._MULTIPLIER), 32 - language.FEATURE_BITS
+        for first, second, third in zip(letters, letters[1:], [*letters[2:], 0]):
+            pair = ((first + 1) * odd + second) * odd % 2**32
+            counts[pair >> shift] += bool(first or second)
+            counts[(pair ^ pair >> 15 ^ third) * odd % 2**32 >> shift] += bool(second)
+        vector = np.sqrt(counts) * model.idf
+        return model.centroids @ vector / np.linalg.norm(vector)
+
+    texts = ["a", "Tea, 12 TOES!", *(prose(-3, 40, letters) for _, letters in SCRIPTS)]
+    monkeypatch.setattr(language, "_WINDOW", window)
+
+    verdicts = model.classify(pa.array(texts)).to_pylist()
+
+    assert language.ngram_counts(pa.array(texts))[1].tolist() == [sum(map(str.isalpha, text)) for text in texts]
+    for verdict, cosines in zip(verdicts, map(plain_cosines, texts)):
+        assert verdict["lang_pred"] == model.languages[cosines.argmax()]
+        assert verdict["score"] == pytest.approx(cosines.max(), abs=1e-5)

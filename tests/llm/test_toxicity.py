@@ -1,6 +1,7 @@
 """The insults and the texts around them are made up for these tests."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -111,3 +112,44 @@ def test_held_out_documents_are_told_apart(spark, sample_capture):
 
     caught = rows.count((1, 1))
     assert caught >= 0.9 * (caught + rows.count((1, 0))) and rows.count((0, 1)) <= 0.05 * caught
+
+
+def test_scores_are_those_of_a_plain_reading_and_count_from_the_threshold_on(spark):
+    terms, weights, trust = ["grumbler", "loser"], [0.9, 0.6], [0.5, 0.25]
+    model = toxicity.ToxicityModel(terms, np.array(weights), np.array(trust), innocent=["closer"])
+
+    def plain_score(lines):
+        words = [(word, line[0] == ">") for line in lines for word in line if word != ">"]
+        masses = [0.0] * len(words)
+        for at, (word, is_quoted) in enumerate(words):
+            around = {other for other, _ in words[max(at - toxicity.CONTEXT, 0) : at + toxicity.CONTEXT + 1]}
+            aimed = toxicity.QUOTED if is_quoted else toxicity.ADDRESSED if "you" in around else 1
+            for term, weight, belief in zip(terms, weights, trust):
+                if (edits := edit_distance(word, term)) <= edits_allowed(term) and word != "closer":
+                    masses[at] = weight * belief**edits * aimed * (toxicity.REPORTED if "said" in around else 1)
+        densest = max((sum(masses[at : at + toxicity.STRETCH]) for at in range(len(words))), default=0)
+        features = [1, *np.log1p([sum(masses), 100 * sum(masses) / (len(words) + 20), densest])]
+        return 1 / (1 + np.exp(-np.dot(features, model.coefficients)))
+
+    draw, pool = random.Random(0), [*terms, "grumblr", "looser", "closer", "you", "said", ">", *filler(0, 60).split()]
+    pages = [[draw.choices(pool, k=draw.randint(1, 40)) for _ in range(draw.randint(1, 6))] for _ in range(60)]
+    rows = documents(spark, ["\n".join(map(" ".join, lines)) for lines in pages])
+
+    scores = [score for _, score, _ in tuples(toxicity.score_toxicity(rows, model))]
+
+    assert scores == pytest.approx([plain_score(lines) for lines in pages], abs=1e-6)
+    predicted = [row[2] for row in tuples(toxicity.score_toxicity(rows, model, threshold=scores[0]))]
+    assert predicted == [int(score >= scores[0]) for score in scores]
+
+
+def test_thousands_of_terms_are_learned_and_held_out_labels_teach_nothing(spark):
+    insults = sorted({*prose(0, 2_300, "bcdfghlmnrst").split(), "z" * 60})
+    held_out = [zlib.crc32(str(n).encode()) % 4 == 2 for n in range(120)]
+    texts = [" ".join(random.Random(n).sample(insults, len(insults))) for n in range(16)]
+    labels = [(n, int((n < 16) != held_out[n])) for n in range(120)]
+    rows = documents(spark, texts + [filler(n, 2_000) for n in range(16, 120)])
+
+    model = queries.toxicity_model(rows, spark.createDataFrame(labels, LABEL))
+
+    assert tuples(rows.select("doc_id", queries.held_out())) == list(enumerate(held_out))
+    assert set(model.terms) - set(toxicity.SEED_TERMS) == set(insults) and len(insults) > 2_000
