@@ -2,7 +2,8 @@
 
 What a symbol keeps is always an interval, so a step only narrows two numbers per symbol. Each step
 is one aggregation over the spreads of the symbols that have not settled yet. It combines rows before
-the shuffle, so a busy symbol costs no more than a quiet one.
+the shuffle, so a busy symbol costs no more than a quiet one. Whenever half of the stored spreads are
+settled or removed, only the others are carried on, so all steps together read little more than they need.
 """
 
 from pyspark.sql import DataFrame
@@ -35,15 +36,19 @@ def clip_spreads(quotes: DataFrame, deviations: float = 3.5) -> DataFrame:
     complete = complete_quotes(named(quotes))
     spreads = materialize(complete.select("seq", "symbol", F.col("bid_ask_spread").alias("spread")))
     moments = materialize(spreads.groupBy("symbol").agg(F.count("*").alias("total"), *figures))
-    settled = []
+    settled, stored = [], None
     while True:
         settled.append(moments.filter(~has_outliers).withColumn("rounds", F.lit(len(settled))))
+        total, unsettled = moments.agg(F.sum("total"), F.sum(F.when(has_outliers, F.col("kept")))).first()
+        if not unsettled:
+            break
         bounds = moments.filter(has_outliers).select(
             "symbol", "total", F.greatest(lowest, low).alias("low"), F.least(highest, high).alias("high")
         )
-        if bounds.isEmpty():
-            break
-        inside = join_lookup(spreads, bounds, ["symbol"]).filter(spread.between(F.col("low"), F.col("high")))
+        inside = join_lookup(spreads, bounds, ["symbol"], is_stored=True).filter("spread BETWEEN low AND high")
+        if 2 * unsettled <= (stored := stored or total):
+            inside, stored = materialize(inside), unsettled
+            spreads = inside.select(*spreads.columns)
         moments = materialize(inside.groupBy("symbol", "total").agg(*figures))
     removed = (F.col("total") - F.col("kept")).alias("removed")
     return union_all(settled).select("symbol", "kept", removed, "rounds", *moments.columns[3:])

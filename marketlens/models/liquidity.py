@@ -16,8 +16,6 @@ from marketlens.operators.quotes import named
 from marketlens.session import materialize
 
 TRAITS = ("log_spread", "log_quotes")
-# Steps go on until the centres stand still. Only rounding could make them circle instead.
-_MOST_STEPS = 1_000
 _NOISE = 1e-12
 
 
@@ -38,15 +36,17 @@ def liquidity_tiers(quotes: DataFrame, tiers: int = 4) -> DataFrame:
     half of the variance, since the symbols then do not fall into so few groups.
     """
     points = _standardized(materialize(liquidity_traits(quotes)))
-    centres, scatters = [(0.0, 0.0)], []
-    for _ in range(_MOST_STEPS):
+    centres, visited, scatters = [(0.0, 0.0)], [], []
+    while True:
+        visited.append(centres)
         groups = sorted(_groups(points, centres), key=lambda group: group.centre)
         moved = [tuple(group.centre) for group in groups]
         scatters.append(sum(map(_scatter, groups)))
         if len(groups) < tiers and scatters[-1] > _NOISE:
             widest = max(groups, key=_scatter)
             moved = sorted([centre for centre in moved if centre != tuple(widest.centre)] + _halves(widest))
-        if moved == centres or not moved:
+        # The centres stand still, or rounding has them circle among groupings that are equally good.
+        if moved in visited or not moved:
             break
         centres = moved
     if tiers > 1 and scatters[-1] > scatters[0] / 2 + _NOISE:

@@ -34,16 +34,17 @@ def join_lookup(
     how: str = "inner",
     spread_by: Sequence[str] = ("seq",),
     broadcast_bytes: int = BROADCAST_BYTES,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Join many rows to a table of flat columns with one row per key.
 
-    The lookup is computed and measured first. It is broadcast if it fits ``broadcast_bytes``.
-    Otherwise it is replicated, and the rows of each key are dealt over the replicas by a hash of
-    ``spread_by``.
+    The lookup is first computed, unless it ``is_stored``, and measured. It is broadcast if it fits
+    ``broadcast_bytes``. Otherwise it is replicated, and the rows of each key are dealt over the replicas
+    by a hash of ``spread_by``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A replicated lookup cannot serve a {how} join.")
-    lookup = materialize(lookup)
+    lookup = lookup if is_stored else materialize(lookup)
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     salts = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))

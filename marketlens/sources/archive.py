@@ -9,8 +9,7 @@ can lose or double a row by crashing. Each opens only the folders whose entries
 """
 
 import time
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,10 +19,10 @@ from marketlens.functions.clock import utc_day
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import named
 from marketlens.schemas import BAR, BAR_TRENDS, ENRICHED_QUOTE, RECEIVED_AT, SEQ, Fields
-from marketlens.session import cached, materialize, with_defaults
-from marketlens.sources import archive_index, files
+from marketlens.session import cached, materialize, side_by_side, with_defaults
+from marketlens.sources import archive_index, committed, files
 from marketlens.sources.archive_index import CELL, ENTRY, FOLDER, KEY, MIXED, PERIOD, WRITE, symbol_key
-from marketlens.sources.committed import WRITE_SETTINGS, CommittedTable, ConcurrentChange, Version
+from marketlens.sources.committed import CommittedTable, ConcurrentChange, Version
 
 ROWS_PER_FILE = 5_000_000
 # Notes in the commits: the job's last archived batch, and the last backfill's commit and the highest seq of any.
@@ -109,6 +108,7 @@ class SymbolArchive:
             except ConcurrentChange:
                 # A backfill came in between, and may have brought some of these rows.
                 return self.append_batch(rows, batch_id)
+            self._note_as_own(index, added)
         self._merge_tiers(index)
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
@@ -221,19 +221,25 @@ class SymbolArchive:
             return self._write(index, arranged, entries, kept)
 
     def _write(self, index: CommittedTable, rows: DataFrame, entries: DataFrame, kept: DataFrame | None) -> list[str]:
-        write_id = f"w{uuid.uuid4().hex}"
-        with with_defaults(rows.sparkSession, WRITE_SETTINGS):
+        write_id = committed.new_write_id()
+
+        def write_rows() -> None:
             in_order = rows.select(*self.columns, PERIOD, KEY).sortWithinPartitions(PERIOD, KEY, "symbol", "seq")
             in_order.write.partitionBy(PERIOD, KEY).parquet(self._data_path(write_id))
-        entries = archive_index.of_write(entries, write_id)
-        if kept is not None:
-            entries = entries.unionByName(kept.select(*ENTRY)).hint("rebalance", PERIOD)
-        added = index.write(entries)
-        for path in {self._data_path(write_id), *map(index.write_path, added)}:
-            self._own.made(path)
-        return added
 
-    def _merge(self, index: CommittedTable, seen: Version, old: list[str], file_rows: int, everything: bool) -> None:
+        def write_entries() -> list[str]:
+            listed = archive_index.of_write(entries, write_id)
+            if kept is not None:
+                listed = listed.unionByName(kept.select(*ENTRY)).hint("rebalance", PERIOD)
+            return index.write(listed, write_id)
+
+        with with_defaults(rows.sparkSession, committed.WRITE_SETTINGS):
+            return side_by_side(index.spark, write_rows, write_entries)[1]
+
+    def _merge(
+        self, index: CommittedTable, seen: Version, old: list[str], file_rows: int, everything: bool
+    ) -> list[str]:
+        """Merge the rows that some folders of the index stand for, and return the folders that replace those."""
         with cached(archive_index.merge_plan(index.read(old), file_rows, self.least_day_rows, everything)) as plan:
             moving, staying = plan.filter(F.isnotnull("files")), plan.filter(F.isnull("files"))
             if total := moving.agg(F.sum("rows")).first()[0]:
@@ -243,8 +249,9 @@ class SymbolArchive:
             elif everything:
                 added = index.write(staying.hint("rebalance", PERIOD))
             else:
-                return
+                return []
         index.commit(seen, dict.fromkeys(added, max(seen.folders[folder] for folder in old) + 1), old)
+        return added
 
     def _dealt(self, moving: DataFrame, tasks: int) -> DataFrame:
         """The rows of a merge, dealt to tasks so that each symbol and period makes as many files as planned."""
@@ -257,7 +264,7 @@ class SymbolArchive:
     def _merge_tiers(self, index: CommittedTable) -> None:
         while old := (seen := index.version()).crowded_tier(self.fan_in)[1]:
             try:
-                self._merge(index, seen, old, ROWS_PER_FILE, everything=True)
+                self._note_as_own(index, self._merge(index, seen, old, ROWS_PER_FILE, everything=True))
             except ConcurrentChange:
                 # A compaction or a backfill has taken these batches.
                 continue
@@ -266,6 +273,12 @@ class SymbolArchive:
             current = [*(self._data_path(row[WRITE]) for row in in_use), *map(index.write_path, now.folders)]
             self._own.keep_only(index.spark, current, time.monotonic())
 
+    def _note_as_own(self, index: CommittedTable, folders: Iterable[str]) -> None:
+        """Only what the job has committed counts, lest a write that is under way be taken for a replaced one."""
+        for folder in folders:
+            self._own.made(index.write_path(folder))
+            self._own.made(self._data_path(committed.write_id_of(folder)))
+
     def _commit_backfill(
         self, index: CommittedTable, seen: Version, extents: dict, added: list[str], removed: list[str]
     ) -> None:

@@ -68,6 +68,16 @@ class Version:
         self.commits += 1
 
 
+def new_write_id() -> str:
+    """An unused name for a write."""
+    return f"w{uuid.uuid4().hex}"
+
+
+def write_id_of(folder: str) -> str:
+    """The name of the write that made a folder."""
+    return folder.partition("/")[0].partition("=")[2]
+
+
 def partition_value(folder: str) -> str:
     """The value of the partition column in a folder."""
     return folder.rpartition("=")[2]
@@ -99,9 +109,9 @@ class CommittedTable:
         rows = files.read_folders(self.spark, paths, self.fields | {_WRITE: "string"}, basePath=self.path)
         return rows.select(*self.fields, self._folder().alias("folder"))
 
-    def write(self, rows: DataFrame) -> list[str]:
+    def write(self, rows: DataFrame, write_id: str | None = None) -> list[str]:
         """Write rows where no reader sees them yet, and name their folders."""
-        name = f"{_WRITE}=w{uuid.uuid4().hex}"
+        name = f"{_WRITE}={write_id or new_write_id()}"
         with with_defaults(self.spark, WRITE_SETTINGS):
             rows.select(*self.fields).write.partitionBy(self.partition).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in files.names_in(self.spark, f"{self.path}/{name}") if "=" in part]

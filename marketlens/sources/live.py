@@ -70,8 +70,13 @@ class LiveTable:
         self._declare()
 
     def append(self, rows: DataFrame, batch_id: int, provisional: bool = False) -> None:
-        """Add a batch's rows unless they are there. ``provisional`` rows stand in until the batch itself comes."""
+        """Add a batch's rows unless they are there. ``provisional`` rows stand in until the batch itself comes.
+
+        Only the newest batch can be redone. An older id comes from a job that has lost its checkpoint.
+        """
         span, present = _Span(batch_id, batch_id, provisional), self._spans()
+        if batch_id < _next_id(present) - 1:
+            raise ValueError(f"{self.path} is past batch {batch_id}, so it belongs to another checkpoint.")
         if span not in present and batch_id >= _next_id(present):
             self._write(rows.select(*self.fields, F.lit(batch_id).cast("bigint").alias(BATCH)), span)
         if not provisional:

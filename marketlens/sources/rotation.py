@@ -158,7 +158,7 @@ class RotatingLogs:
                 with suppress(FileNotFoundError):
                     tried[log] = work(log, listed.get(log, []))
             before, listed = listed, self._listing(pending, every_log)
-            steady = {log for log in tried if _rotated(before.get(log, [])) == _rotated(listed.get(log, []))}
+            steady = {log for log in tried if _has_only_grown(before.get(log, []), listed.get(log, []))}
             results |= {log: tried[log] for log in steady if not every_log or log in before or log in listed}
             if not (pending := pending - steady):
                 return results
@@ -192,7 +192,7 @@ class RotatingLogs:
             return 0, 0
         if fitting := [index for index, file in enumerate(files) if self._fits(file, cursor)]:
             return fitting[: cursor.twins + 1][-1], cursor.position
-        return sum(file.modified <= cursor.modified for file in _rotated(files)), 0
+        return sum(not file.is_live and file.modified <= cursor.modified for file in files), 0
 
     def _fits(self, file: LogFile, cursor: Cursor) -> bool:
         if file.modified < cursor.modified or file.size < cursor.position:
@@ -229,8 +229,11 @@ class RotatingLogs:
         return self._system.open_input_file(f"{self._root}/{file.name}")
 
 
-def _rotated(files: list[LogFile]) -> list[LogFile]:
-    return [file for file in files if not file.is_live]
+def _has_only_grown(before: list[LogFile], after: list[LogFile]) -> bool:
+    """Whether the names still stand for the same files. Only the newest with text, and any after it, may grow."""
+    closed = max((index for index, file in enumerate(before) if file.size), default=0)
+    have_grown = all(old.name == new.name and old.size <= new.size for old, new in zip(before, after))
+    return len(before) == len(after) and before[:closed] == after[:closed] and have_grown
 
 
 def _even_shares(backlogs: dict[str, int], most_bytes: int | None) -> dict[str, int]:

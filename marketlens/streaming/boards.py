@@ -23,6 +23,7 @@ from marketlens.operators.running import (
     with_position,
 )
 from marketlens.schemas import BAR, QUOTE, QUOTE_MEASURES, SEQ, Fields
+from marketlens.session import side_by_side
 from marketlens.sources.live import BATCH, LiveTable, SnapshotTable
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_together
@@ -94,8 +95,11 @@ class _Board(ABC):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with self._figures().advance(batch, self._state.before(batch_id)) as (counted, closing):
-            self._messages.append(self._finish(counted), batch_id)
-            self._state.replace(closing, batch_id)
+            side_by_side(
+                self.spark,
+                lambda: self._messages.append(self._finish(counted), batch_id),
+                lambda: self._state.replace(closing, batch_id),
+            )
 
     @abstractmethod
     def _figures(self) -> RunningFigures:

@@ -1,6 +1,7 @@
 """Jobs that follow logs, whether they arrive as rolled files or grow line by line."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from marketlens.operators.log_records import assemble_records, classify, of_kind
 from marketlens.operators.progress import RECORD_KEY
 from marketlens.operators.running import RunningFigures, count_so_far
 from marketlens.schemas import LOG_LINE, QUOTES, Fields
-from marketlens.session import cached
+from marketlens.session import cached, side_by_side
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.live import LiveTable, SnapshotTable
 from marketlens.sources.log_folder import LogFolder
@@ -164,7 +165,11 @@ class LogMonitor:
         alert_text = F.when(F.col("kind") != PROGRESS, F.col("record"))
         with cached(parsed.withColumn("record", alert_text)) as batch:
             reports = progress.unpack_reports(batch)
-            self.batches.append(progress.batch_metrics(reports), batch_id, provisional)
-            self.sources.append(progress.source_metrics(reports, self.topic, self.partition), batch_id, provisional)
-            self.errors.append(of_kind(batch, ERROR), batch_id, provisional)
-            self.warnings.append(of_kind(batch, WARN), batch_id, provisional)
+            additions = {
+                self.batches: progress.batch_metrics(reports),
+                self.sources: progress.source_metrics(reports, self.topic, self.partition),
+                self.errors: of_kind(batch, ERROR),
+                self.warnings: of_kind(batch, WARN),
+            }
+            appends = (partial(table.append, rows, batch_id, provisional) for table, rows in additions.items())
+            side_by_side(self.spark, *appends)

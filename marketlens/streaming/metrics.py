@@ -9,6 +9,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from marketlens.functions.log_text import PROGRESS
 from marketlens.operators import progress
 from marketlens.operators.columns import union_all
 from marketlens.schemas import Fields
-from marketlens.session import cached
+from marketlens.session import cached, side_by_side
 from marketlens.sources import files
 from marketlens.sources.live import LiveTable
 from marketlens.streaming.ordered import Step
@@ -110,8 +111,8 @@ class JobMetrics:
             **dict.fromkeys(("messages_behind", *progress.LAGS), step.behind),
             **{f"duration_{phase}": max(round(1000 * spent), 0) for phase, spent in seconds.items()},
         }
-        self._batches.add(sink, step.number, figures)
-        self._sources.add(sink, step.number, figures)
+        tables = (self._batches, self._sources)
+        side_by_side(rows.sparkSession, *(partial(table.add, sink, step.number, figures) for table in tables))
 
 
 class ProgressRecorder(StreamingQueryListener):

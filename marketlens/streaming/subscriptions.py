@@ -49,9 +49,9 @@ class LiveSubscriptions:
     def admitting(self, messages: DataFrame, step: Step) -> Iterator[DataFrame]:
         """Record the decision on a step's routed messages, and give the subscribed ones for use within the block."""
         submitted = files.read_table(self.spark, self.changes_path, WATCHLIST_CHANGE, **files.NESTED)
-        self._taken.append(submitted.subtract(self._taken.read(before=step.number)), step.number)
+        self._taken.append(submitted.subtract(self._taken.read()), step.number)
         has_ended = F.coalesce(F.col("until_seq") <= step.cut.first_seq, F.lit(False))
-        periods = periods_in_force(self._taken.read(before=step.number + 1))
+        periods = periods_in_force(self._taken.read())
         current = periods.filter((F.col("from_seq") <= step.cut.last_seq) & ~has_ended)
         with cached(with_list_counts(messages, current)) as judged:
             is_wanted = F.col("lists") > 0

@@ -37,13 +37,15 @@ def test_two_hundred_batches_leave_few_folders_and_every_row_once(spark, tmp_pat
 def test_another_session_sees_each_batch_once_by_name_through_merges_redos_and_restarts(spark, tmp_path):
     reader = spark.newSession()
 
-    for batch_id in (0, 1, 2, 2, 3, 4, 1):
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
         table = LiveTable(spark, str(tmp_path), NUMBER | {"half": "bigint"}, "half", "by_name", fan_in=2)
         assert reader.table("by_name").count() == 2 * table.next_batch()
         table.append(numbers(spark, 2 * batch_id, 2).withColumn("half", F.expr("nullif(seq % 2, 0)")), batch_id)
 
     assert values_of(reader.table("by_name"), "seq", "half") == [(n, n % 2 or None) for n in range(10)]
     assert values_of(table.read(before=4), "seq") == list(range(8))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.append(table.read(), 0)
     with pytest.raises(ValueError, match="is taken"):
         LiveTable(spark, str(tmp_path / "other"), NUMBER, name="by_name")
 
