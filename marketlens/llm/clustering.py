@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import from_lists
 from marketlens.llm.shallot import Bounds, Centroids, as_integers, reassign, squared_distances
-from marketlens.llm.tables import scratch_tables, stored
+from marketlens.llm.tables import stored, successive_tables
 
 VECTORS_PER_BLOCK = 4096
 # In between, rounds are cached with their lineage, so a lost executor costs at most so many of them.
@@ -95,11 +95,11 @@ def cluster(
     # Per cluster and component, the sum over its vectors. A last component of ones counts them.
     sums: Counter[tuple[int, int]] = Counter()
     blocks = vectors.mapInArrow(partial(_pack, dimensions, scale), _BLOCK)
-    with scratch_tables(spark, "clustering") as snapshot:
+    with successive_tables(spark, "clustering") as snapshot:
         try:
             for number in range(1, rounds + 1):
                 earlier, moved = blocks, blocks.mapInArrow(partial(_advance, Centroids.at(points, before)), _BLOCK)
-                blocks = moved.persist() if number % ROUNDS_PER_SNAPSHOT else snapshot(moved, str(number))
+                blocks = moved.persist() if number % ROUNDS_PER_SNAPSHOT else snapshot(moved)
                 sums.update(_summed_changes(blocks))
                 earlier.unpersist()
                 before, points = points, [_mean(sums, n, dimensions) or point for n, point in enumerate(points)]

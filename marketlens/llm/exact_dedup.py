@@ -39,12 +39,14 @@ def find_copies(documents: DataFrame, chunk_hash: ChunkHash = F.xxhash64) -> Dat
 def drop_copies(documents: DataFrame) -> DataFrame:
     """One row, with all its columns, for each distinct text: the one that ``find_copies`` keeps.
 
-    Rows whose text occurs once, which are most, pass without being shuffled.
+    Of rows with the same id and text, that stays whose other columns come first as text. An empty table
+    gives an empty one. Rows whose text occurs once, which are most, pass without being shuffled.
     """
     crowded = stored(_groups(documents, F.xxhash64).filter("group_rows > 1"), "copies")
     dropped = crowded.filter("not kept").select(_identity(F.col("text_sha256")))
     rows = with_maybe_listed(documents.select("doc_id", "text", F.struct("*").alias("row")), crowded)
-    doubtful = rows.filter("maybe_listed").select(_identity(_sha256()), "row").dropDuplicates(["identity"])
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    doubtful = rows.filter("maybe_listed").groupBy(_identity(_sha256())).agg(first)
     kept = doubtful.join(dropped, "identity", "anti").select("row")
     return rows.filter("not maybe_listed").select("row").union(kept).select("row.*")
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,12 @@ from marketlens.session import materialize
 WHITE_SPACE = byte_class(" \t\n\x0b\x0c\r")
 # Shingles per bucket of the screen, counted before half of them are left out: some tens of MB.
 SHINGLES_PER_BUCKET = 3_000_000
+# A task deals its keys into at most so many packets at a time. Further buckets take further exchanges.
+FAN_OUT = 1024
 _BYTES_PER_WORD = 6
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SUMMARY = "doc_id long, version long, n_shingles long, digest binary, owner long, n_alone long"
-_PACKET = "bucket int, keys binary, owners binary, common binary"
+_PACKET = "bucket int, keys binary, owners binary, common binary, homes binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,16 +73,20 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
     short key: shingles that collide only look shared, which leaves their sets to the join. The proof
     holds for all copies of a set, but may succeed for only some of them.
 
-    Keys travel packed, about four bytes each. A shingle that is frequent travels once per slice.
+    Keys travel packed. Where there are more buckets than a slice could fill, packets first go to a range
+    of buckets, and are dealt out further from there. A shingle that is frequent travels once per slice.
     """
     spark = texts.sparkSession
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     buckets = max(parts_for(words, SHINGLES_PER_BUCKET), spark.sparkContext.defaultParallelism)
-    reply_buckets = math.ceil(buckets / 4)
+    reply_buckets, ranges = math.ceil(buckets / 4), [1]
+    while buckets > ranges[0] * FAN_OUT:
+        ranges.insert(0, ranges[0] * FAN_OUT)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            yield from pa.concat_tables(_summarise(rows, width, buckets), promote_options="default").to_batches()
+            tables = _summarise(rows, width, buckets, ranges[0])
+            yield from pa.concat_tables(tables, promote_options="default").to_batches()
 
     def report_shared(packets: pa.Table) -> pa.Table:
         owners = _owners_of_shared(packets)
@@ -88,7 +95,10 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     with scratch_tables(spark, "shingle-screen") as store:
         mixed = store(texts.mapInArrow(summarise, f"{_SUMMARY}, {_PACKET}"), "slices")
-        packets = mixed.filter(F.col("bucket").isNotNull()).select("bucket", "keys", "owners", "common")
+        packets = mixed.filter(F.col("bucket").isNotNull()).select("bucket", "keys", "owners", "common", "homes")
+        for narrower in ranges[1:]:
+            gathered = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            packets = gathered.mapInArrow(partial(_deal_further, buckets, narrower), _PACKET)
         replies = packets.groupBy("bucket").applyInArrow(report_shared, "bucket int, owners binary")
         shared = replies.groupBy("bucket").applyInArrow(_count_owners, "owner long, n_shared long")
         versions = mixed.filter(F.col("bucket").isNull()).groupBy("doc_id")
@@ -101,7 +111,7 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
         return materialize(joined.select("doc_id", "version", "n_shingles", "digest", may_link.alias("may_link")))
 
 
-def _summarise(rows: pa.RecordBatch, width: int, buckets: int) -> list[pa.Table]:
+def _summarise(rows: pa.RecordBatch, width: int, buckets: int, per_range: int) -> list[pa.Table]:
     """A summary of each document of a slice, and the slice's packets. A key's owner is half a digest."""
     hashes, offsets = shingle_sets(rows["text"], width)
     digests = [xxhash.xxh3_128_digest(hashes[start:stop]) for start, stop in zip(offsets, offsets[1:])]
@@ -121,8 +131,27 @@ def _summarise(rows: pa.RecordBatch, width: int, buckets: int) -> list[pa.Table]
         "owner": owners.copy(),
         "n_alone": np.bincount(holders[alone], minlength=len(rows))[firsts[copy_of]],
     }
-    packets = _packed(homes[alone], buckets, keys=keys[alone], owners=owners[holders[alone]])
-    return [pa.table(summaries), packets, _packed(homes[common], buckets, common=keys[common])]
+    single, frequent = (homes[alone], keys[alone], owners[holders[alone]]), (homes[common], keys[common])
+    return [pa.table(summaries), _packets(single, frequent, buckets, per_range)]
+
+
+def _packets(single: tuple, frequent: tuple, buckets: int, per_range: int) -> pa.Table:
+    """(homes, keys, owners) and (homes, keys) packed by ranges of buckets. Homes go along while they differ."""
+    tables = []
+    for (homes, *values), names in ((single, ("keys", "owners")), (frequent, ("common",))):
+        columns = dict(zip(names, values)) | ({"homes": homes.astype(np.int32)} if per_range > 1 else {})
+        tables.append(_packed(homes // per_range, buckets // per_range, **columns))
+    layout = pa.schema({"bucket": pa.int32()} | dict.fromkeys(("keys", "owners", "common", "homes"), pa.binary()))
+    return pa.concat_tables([layout.empty_table(), *tables], promote_options="default")
+
+
+def _deal_further(buckets: int, per_range: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        alone, common = (batch.filter(batch[name].is_valid()) for name in ("keys", "common"))
+        keys, owners = _unpacked(alone["keys"], np.uint32), _unpacked(alone["owners"], np.int64)
+        single = (_unpacked(alone["homes"], np.int32), keys, owners)
+        frequent = (_unpacked(common["homes"], np.int32), _unpacked(common["common"], np.uint32))
+        yield from _packets(single, frequent, buckets, per_range).to_batches()
 
 
 def _owners_of_shared(packets: pa.Table) -> np.ndarray:
@@ -146,7 +175,7 @@ def _count_owners(replies: pa.Table) -> pa.Table:
     return pa.table({"owner": owners, "n_shared": counts})
 
 
-def _packed(homes: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Table:
+def _packed(homes: np.ndarray, buckets: int, /, **columns: np.ndarray) -> pa.Table:
     """One row per bucket in use, with its part of each column as bytes."""
     order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
     starts = np.flatnonzero(opens_run(homes[order]))

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,24 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
         remove_folder(spark, folder)
 
 
+@contextmanager
+def successive_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``stored``, each of whose tables is removed once the next is written, or at the end."""
+    folder, numbers = new_run_folder(spark, label), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        number = next(numbers)
+        written = _write_and_read(rows, f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
+        return written
+
+    try:
+        yield store
+    finally:
+        remove_folder(spark, folder)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

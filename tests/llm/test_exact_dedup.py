@@ -56,3 +56,10 @@ def test_dropping_keeps_one_whole_row_per_text_and_runs_no_python(spark):
     assert exact_dedup.drop_copies(rows.limit(0)).collect() == []
     plan = exact_dedup.recipes(spark.range(1).selectExpr("id doc_id", "'a' text"))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_same_row_stays_of_those_that_share_id_and_text(spark):
+    rows = [(1, "twice", "en", source) for source in ("web", "books", "news")]
+
+    for arranged in (rows, rows[::-1]):
+        assert tuples(exact_dedup.drop_copies(spark.createDataFrame(arranged, DOCUMENT))) == [rows[1]]

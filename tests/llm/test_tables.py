@@ -1,6 +1,8 @@
 """The helpers that keep frequent keys and wide rows out of the shuffle."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,3 +44,12 @@ def test_a_crowded_bitmap_marks_every_listed_row_and_spares_some(rows, monkeypat
     marked = tables.with_maybe_listed(rows, rows.filter("doc_id < 100").select("doc_id")).filter("maybe_listed")
 
     assert set(range(100)) < {doc_id for (doc_id,) in tuples(marked, "doc_id")} < set(range(600))
+
+
+def test_successive_tables_leave_only_the_newest_on_disk(spark, rows):
+    with tables.successive_tables(spark, "stages") as store:
+        last = store(store(rows).filter("key = 0"))
+        folder = Path(urlparse(last.inputFiles()[0]).path).parents[1]
+
+        assert last.count() == KEYS.count(0) and len(list(folder.iterdir())) == 1
+    assert not folder.exists()
