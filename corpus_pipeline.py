@@ -2,10 +2,12 @@
 
 Each stage is a function ``(spark, docs, sf_dir)`` of what the stage before it kept. All but the last
 return rows of ``docs`` unchanged, with all their columns. ``run`` writes each stage's result to the
-shared folder and reads it back, so a lost executor costs at most part of one stage.
+shared folder and reads it back, so a lost executor costs at most part of one stage. It removes a
+result once the next is written.
 
-An empty table passes through as an empty one. Columns other than ``doc_id``, ``text``, ``lang`` and
-``source`` are carried along, whatever their names.
+An empty table passes through as an empty one. Every stage judges a text whole, however long it is, so
+one text must fit in a task. Columns other than ``doc_id``, ``text``, ``lang`` and ``source`` are carried
+along, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.llm import queries
 from marketlens.llm.exact_dedup import drop_copies
 from marketlens.llm.jaccard_join import drop_near_copies
-from marketlens.llm.tables import stored
+from marketlens.llm.tables import stored, successive_tables
 from marketlens.llm.texts import use_small_batches
 
 
@@ -70,6 +72,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's result."""
     docs = queries.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name}")
-    return docs
+    *filters, (name, last) = STAGES
+    with successive_tables(spark, "corpus") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), f"corpus-{name}")
