@@ -24,7 +24,8 @@ from marketlens.llm.texts import by_slices, whole_text
 from marketlens.session import materialize
 
 # Such as LICENSE, COPYING.LESSER or licence-2.0.txt, but not license.py.
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/.]*)?(\.(\d+|txt|md|rst|html|lib|lesser|apache|bsd|gpl|mit))*$"
+_ENDINGS = r"\d+|txt|md|rst|html|lib|lesser|apache|bsd|gpl|mit"
+LICENSE_FILE = rf"(?i)(^|/)(un)?(licen[sc]e|copying)([-_][^/.]*)?(\.({_ENDINGS}))*$"
 # What a licence file declares that matches no template.
 UNKNOWN = "unknown"
 _WORD = re.compile(r"\d+(?:\.\d+)+|\w+")

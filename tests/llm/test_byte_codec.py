@@ -30,6 +30,7 @@ ODD_TEXTS = [
     "=" * 999 + "a" * 777 + " " * 333,
 ]
 AWKWARD = st.text(" \t\n 'strevmld1½.é日🙂", max_size=24)
+EDGE_BYTES = st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf1\xf4\xff")
 
 
 @pytest.fixture(scope="module", params=[byte_codec.DEFAULT_RANKS, "byte_bpe_multi_50k.tiktoken"])
@@ -121,7 +122,7 @@ def test_segments_and_a_full_memory_change_no_id(ranks, monkeypatch):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf1\xf4\xff"), max_size=5)))
+@given(st.lists(st.lists(EDGE_BYTES, max_size=5)))
 def test_bytes_in_any_cuts_give_the_text_of_all_at_once(chunks):
     stream = Utf8Stream()
 
