@@ -5,7 +5,6 @@ differ only by case, and a missing key must be told from one that holds null.
 """
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,7 +88,7 @@ def normalize(messages: DataFrame, kind: MessageKind) -> DataFrame:
     )
 
 
-def raw_topic_messages(messages: DataFrame, kinds: Sequence[MessageKind] = KINDS) -> DataFrame:
+def raw_topic_messages(messages: DataFrame, *kinds: MessageKind) -> DataFrame:
     """The usable messages of the given kinds, routed, with the ``value`` for their raw topic.
 
     Values are passed on as the feed sent them, nulls and wrong types included; checking them is

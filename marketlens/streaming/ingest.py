@@ -47,7 +47,7 @@ def start_ingest(
                 messages = held.enter_context(cached(messages))
                 messages, count = frames.number_messages(messages, numbered.before(step.number))
                 numbered.replace(count, step.number)
-            messages = frames.raw_topic_messages(messages, [kind for kind in KINDS if kind.name in topics])
+            messages = frames.raw_topic_messages(messages, *(kind for kind in KINDS if kind.name in topics))
             if isinstance(watchlists, LiveSubscriptions):
                 messages = held.enter_context(watchlists.admitting(messages, step))
             elif watchlists is not None:
