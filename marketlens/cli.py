@@ -145,7 +145,7 @@ def alert_digest(spark: SparkSession, args: Arguments) -> Job:
 def aggregate(spark: SparkSession, args: Arguments) -> Job:
     """Keep one current row per key of an aggregate over a topic."""
     define, decode = _AGGREGATES[args.table]
-    return define().start(decode(_follow(spark, args.source, args)), args.output, _options(args))
+    return define().follow(spark, open_topic(args.source), decode, args.output, _options(args))
 
 
 def price_changes(spark: SparkSession, args: Arguments) -> Job:
@@ -161,14 +161,12 @@ def best_bid_offer(spark: SparkSession, args: Arguments) -> Job:
 
 def dedup(spark: SparkSession, args: Arguments) -> Job:
     """Append each quote to a table once, however often it is delivered."""
-    arriving = decode_quotes(_follow(spark, args.source, args))
-    return QuoteDeduplicator(spark, args.output).start(arriving, _options(args))
+    return QuoteDeduplicator(spark, args.output).start(open_topic(args.source), _options(args))
 
 
 def sessions(spark: SparkSession, args: Arguments) -> Job:
     """Keep each symbol's stretches of quote activity."""
-    arriving = decode_quotes(_follow(spark, args.source, args))
-    return QuoteSessions(spark, args.output, args.gap_seconds).start(arriving, _options(args))
+    return QuoteSessions(spark, args.output, args.gap_seconds).start(open_topic(args.source), _options(args))
 
 
 def bar_quote_join(spark: SparkSession, args: Arguments) -> Job:
@@ -243,7 +241,7 @@ def _frames(args: Arguments) -> FrameSource:
     return FrameSource(args.frames, args.format)
 
 
-def _follow(spark: SparkSession, address: str, args: Arguments, side: str = "source"):
+def _follow(spark: SparkSession, address: str, args: Arguments, side: str):
     return _options(args).follow(spark, open_topic(address), f"{args.output}/checkpoint/{side}")
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.columns import union_all
 from marketlens.operators.incidents import find_incidents
-from marketlens.operators.payloads import decode_quotes
-from marketlens.schemas import ENRICHED_QUOTE, KINDS, LOG_LINE, OHLCV, QUOTES
+from marketlens.operators.payloads import decode_bars, decode_quotes
+from marketlens.schemas import BARS, ENRICHED_QUOTE, KINDS, LOG_LINE, OHLCV, QUOTES
 from marketlens.session import new_run_folder, new_table_name
 from marketlens.sources.captures import captured_topic, in_deliveries, load
 from marketlens.sources.exports import ArchiveExport
 from marketlens.sources.files import stream_files
+from marketlens.sources.live import BATCH
 from marketlens.sources.topics import FolderTopic
+from marketlens.streaming import aggregates
 from marketlens.streaming.alerts import AlertDispatcher
 from marketlens.streaming.job import ONCE, start_together
 from marketlens.streaming.metrics import JobMetrics
@@ -40,6 +42,15 @@ def quote_job_self_monitor(spark: SparkSession, data_dir: str, batches: int = 8)
     )
 
 
+def vwap_catchup_job(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+    """Work a backlog of raw bars off, a quarter at a time; each symbol's VWAP after every step with a bar of it."""
+    folder = new_run_folder(spark, "vwap-catchup")
+    topic, vwap = captured_topic(data_dir, BARS), aggregates.symbol_vwap()
+    vwap.follow(spark, topic, decode_bars, folder, replace(ONCE, step_messages=_share_of(spark, topic, steps))).wait()
+    versions = vwap.versions(spark, folder)
+    return versions.select(F.col(BATCH).alias("step"), "symbol", "price_volume_sum", "total_volume", "vwap")
+
+
 def archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both archives midway through their streams, and refresh after the end and a compaction.
 

@@ -1,6 +1,6 @@
 """DuckDB statements for what the monitoring, export, replay and alert jobs leave behind."""
 
-from marketlens.plans.shared_sql import STORED_RECORDS, TOPIC_BARS, TOPIC_QUOTES, quotes_from
+from marketlens.plans.shared_sql import STORED_RECORDS, TOPIC_BARS, TOPIC_QUOTES, bars_from, quotes_from
 
 # What the quote job measures of itself, apart from its timings.
 MEASURED_BATCHES = f"""
@@ -56,3 +56,15 @@ alerts AS (
 SELECT sink, file, min(alerts.first_line) AS first_line, kind, window_start, count(*) AS records,
     string_agg(record, chr(10) ORDER BY alerts.first_line) AS text
 FROM alerts GROUP BY sink, file, kind, window_start, CASE WHEN sink = 'late' THEN alerts.first_line END"""
+
+VWAP_CATCHUP_JOB = f"""
+WITH {bars_from(TOPIC_BARS)},
+cuts AS (
+    SELECT seq, (row_number() OVER (ORDER BY seq) - 1) // ceil(count(*) OVER () / 4)::BIGINT AS step FROM bar_topic),
+steps AS (
+    SELECT step, symbol, sum(close_price * volume) AS traded, sum(volume) AS shares
+    FROM bars JOIN cuts USING (seq) WHERE is_valid GROUP BY ALL),
+totals AS (
+    SELECT step, symbol, sum(traded) OVER so_far AS price_volume_sum, sum(shares) OVER so_far AS total_volume
+    FROM steps WINDOW so_far AS (PARTITION BY symbol ORDER BY step))
+SELECT *, price_volume_sum / nullif(total_volume, 0) AS vwap FROM totals"""

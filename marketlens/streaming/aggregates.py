@@ -1,15 +1,20 @@
 """Live tables that hold one current row per key of a streaming aggregate.
 
 Rows are combined before they are shuffled, so a busy key costs no more than a quiet one. The order
-and the size of batches do not affect the result. Aggregates per symbol keep their state in Spark.
-Windows of time would add to that state for ever, so those keep none; see ``WindowedAggregate``.
+and the size of batches do not affect the result. A table is kept in one of two ways, for all its life:
+
+start   over any stream of rows, a micro-batch at a time. Aggregates per symbol keep their state in Spark.
+follow  over a topic, in steps of bounded size that each read their own range. The table is the state, so
+        readers see a long backlog being worked off, and a crash costs one step rather than all of it.
+
+Windows of time would add to any state for ever, so those keep none; see ``WindowedAggregate``.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import market
@@ -17,8 +22,13 @@ from marketlens.functions.clock import HOUR, period_number
 from marketlens.operators import bars, log_records, quotes
 from marketlens.operators.columns import summed_count
 from marketlens.schemas import QUOTE, QUOTE_MEASURES, Fields
+from marketlens.session import cached
 from marketlens.sources.live import LiveTable, UpsertTable, latest_by
+from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.ordered import claim_numbering, follow_in_any_order
+
+Decoder = Callable[[DataFrame], DataFrame]
 
 _SYMBOL = {"symbol": "string"}
 _WINDOW = {"window_start": "timestamp"}
@@ -29,16 +39,19 @@ _COUNTS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
 class LiveAggregate:
     """An aggregation with its key and value columns. Each batch stores the rows that it changed.
 
+    ``combine`` folds several results for a key into the one that all their rows would have given.
     ``shown`` makes the stored rows into those that a reader gets.
     """
 
     aggregate: Callable[[DataFrame], DataFrame]
+    combine: Callable[[GroupedData], DataFrame]
     key: Fields
     values: Fields
     shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW, name: str | None = None) -> Job:
         """Keep the table under ``folder``, and under a ``name`` in this session, current over a stream of rows."""
+        claim_numbering(rows.sparkSession, f"{folder}/checkpoint", "batches")
         table = self._table(rows.sparkSession, folder, name)
 
         def upsert(changes: DataFrame, batch_id: int) -> None:
@@ -50,6 +63,30 @@ class LiveAggregate:
         writer = self.aggregate(rows).writeStream.outputMode("update").foreachBatch(upsert)
         return start_writers({"aggregate": writer}, f"{folder}/checkpoint", options)
 
+    def follow(
+        self,
+        spark: SparkSession,
+        topic: Topic,
+        decode: Decoder,
+        folder: str,
+        options: RunOptions = FOLLOW,
+        name: str | None = None,
+    ) -> Job:
+        """Keep that table current over a topic. Each step folds its rows into those of the keys it touches."""
+        table = self._table(spark, folder, name)
+
+        def advance(rows: DataFrame, step: int) -> None:
+            with cached(self.aggregate(rows).select(*table.fields)) as news:
+                carried = table.read(before=step)
+                touched = carried.join(news, list(self.key), "left_semi") if self.key else carried
+                table.upsert(self.combine(touched.unionByName(news).groupBy(*self.key)), step)
+
+        return follow_in_any_order(spark, topic, decode, advance, f"{folder}/checkpoint", options)
+
+    def versions(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The stored rows, each with the ``batch_id`` or step that wrote it. Merges thin the older ones out."""
+        return self._table(spark, folder).read_with_batch()
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The current rows of the table under ``folder``."""
         return self.shown(self._table(spark, folder).read())
@@ -72,13 +109,15 @@ class WindowedAggregate:
 
     def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW) -> Job:
         """Keep the table under ``folder`` current over a stream of rows."""
-        table = self._table(rows.sparkSession, folder)
+        claim_numbering(rows.sparkSession, f"{folder}/checkpoint", "batches")
+        writer = rows.writeStream.foreachBatch(self._appender(rows.sparkSession, folder))
+        return start_writers({"windows": writer}, f"{folder}/checkpoint", options)
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            windows = self.partial(batch).withColumn("hour", period_number("window_start", HOUR))
-            table.append(windows.hint("rebalance", "hour"), batch_id)
-
-        return start_writers({"windows": rows.writeStream.foreachBatch(append)}, f"{folder}/checkpoint", options)
+    def follow(
+        self, spark: SparkSession, topic: Topic, decode: Decoder, folder: str, options: RunOptions = FOLLOW
+    ) -> Job:
+        """Keep that table current over a topic, a step at a time."""
+        return follow_in_any_order(spark, topic, decode, self._appender(spark, folder), f"{folder}/checkpoint", options)
 
     def read(self, spark: SparkSession, folder: str, since: datetime | None = None) -> DataFrame:
         """The current rows of all windows, or of those from ``since`` on, for which earlier hours are not read."""
@@ -87,6 +126,15 @@ class WindowedAggregate:
             rows = rows.filter((F.col("hour") >= period_number(F.lit(since), HOUR)) & (F.col("window_start") >= since))
         return self.merge(rows)
 
+    def _appender(self, spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
+        table = self._table(spark, folder)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            windows = self.partial(batch).withColumn("hour", period_number("window_start", HOUR))
+            table.append(windows.hint("rebalance", "hour"), batch_id)
+
+        return append
+
     def _table(self, spark: SparkSession, folder: str) -> LiveTable:
         return LiveTable(spark, f"{folder}/table", _WINDOW | self.stored | {"hour": "bigint"}, "hour")
 
@@ -94,10 +142,10 @@ class WindowedAggregate:
 def overall_quality() -> LiveAggregate:
     """Over quotes: one row with the counts of all and of incomplete ones, and their DQI. They never reset."""
 
-    def one_row(stored: DataFrame) -> DataFrame:
+    def one_row(stored: DataFrame | GroupedData) -> DataFrame:
         return stored.agg(*map(summed_count, _COUNTS)).withColumn("dqi", market.dqi())
 
-    return LiveAggregate(quotes.quality, {}, _COUNTS | {"dqi": "double"}, one_row)
+    return LiveAggregate(quotes.quality, one_row, {}, _COUNTS | {"dqi": "double"}, one_row)
 
 
 def symbol_state() -> LiveAggregate:
@@ -108,29 +156,37 @@ def symbol_state() -> LiveAggregate:
         "max_volume": "double",
         "volume_axis_max": "double",
     }
-    return LiveAggregate(bars.symbol_state, _SYMBOL, values)
+
+    def combine(parts: GroupedData) -> DataFrame:
+        extremes = (F.min("first_seq").alias("first_seq"), F.max("max_volume").alias("max_volume"))
+        return parts.agg(*extremes, summed_count("valid_bars")).withColumn("volume_axis_max", market.volume_axis_max())
+
+    return LiveAggregate(bars.symbol_state, combine, _SYMBOL, values)
 
 
 def symbol_vwap() -> LiveAggregate:
     """Over bars: each symbol's VWAP over all history."""
-    values = {"price_volume_sum": "double", "total_volume": "double", "vwap": "double"}
-    return LiveAggregate(bars.vwap_totals, _SYMBOL, values)
+    sums = {"price_volume_sum": "double", "total_volume": "double"}
+
+    def combine(parts: GroupedData) -> DataFrame:
+        return parts.agg(*(F.sum(name).alias(name) for name in sums)).withColumn("vwap", market.vwap())
+
+    return LiveAggregate(bars.vwap_totals, combine, _SYMBOL, sums | {"vwap": "double"})
 
 
 def latest_quotes() -> LiveAggregate:
     """Over quotes: each symbol's complete quote with the latest event time."""
     book = {name: QUOTE[name] for name in ("bid_price", "bid_size", "ask_price", "ask_size")}
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        latest = (
-            quotes.timed(rows.filter(market.is_complete_quote()))
-            .groupBy("symbol")
-            .agg(F.max(F.struct("event_time", "seq", *book)).alias("latest"))
-        )
+    def combine(candidates: GroupedData) -> DataFrame:
+        latest = candidates.agg(F.max(F.struct("event_time", "seq", *book)).alias("latest"))
         return quotes.enrich(latest.select("symbol", "latest.*"))
 
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return combine(quotes.timed(rows.filter(market.is_complete_quote())).groupBy("symbol"))
+
     values = {"seq": "bigint", "event_time": "timestamp"} | book | QUOTE_MEASURES
-    return LiveAggregate(aggregate, _SYMBOL, values)
+    return LiveAggregate(aggregate, combine, _SYMBOL, values)
 
 
 def sliding_quality(length: str = "5 minutes", step: str = "1 minute") -> WindowedAggregate:

@@ -2,21 +2,23 @@
 
 Copies share their timestamp, so they fall in the same hour of event time. The output table is split
 by that hour and serves as the memory: a step is checked against the hours it touches and no others,
-and within them the files' statistics skip all but the minutes it touches. An hour's folders are merged
-as they pile up, so a step opens few. Operator state would have to hold every quote ever seen.
+and within them the files' statistics skip what lies before its first minute or after its last. An hour's
+folders are merged as they pile up, so a step opens few. Operator state would have to hold every quote ever seen.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import HOUR, MINUTE, event_time, period_number
 from marketlens.operators.columns import with_costly_column
+from marketlens.operators.payloads import decode_quotes
 from marketlens.schemas import QUOTE, RECEIVED_AT, SEQ
 from marketlens.session import cached
 from marketlens.sources import files
-from marketlens.sources.committed import CommittedTable, Version
+from marketlens.sources.committed import CommittedTable, Version, partition_value
+from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions
-from marketlens.streaming.ordered import start_in_order
+from marketlens.streaming.ordered import follow_in_order, start_in_order
 
 _PASSED = SEQ | QUOTE | RECEIVED_AT | {"minute": "bigint", "hour": "bigint"}
 _LAST_STEP = "last_step"
@@ -35,12 +37,14 @@ class QuoteDeduplicator:
         self.folder, self.fan_in = folder, fan_in
         self.table = CommittedTable(spark, f"{folder}/passed", _PASSED, "hour")
 
-    def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
-        """Follow a stream of decoded quotes. Fails if the table has outlived its checkpoint."""
+    def start(self, quotes: Topic | DataFrame, options: RunOptions = FOLLOW) -> Job:
+        """Follow a quote topic, or a stream of decoded quotes. Fails if the table has outlived its checkpoint."""
         checkpoint = f"{self.folder}/checkpoint"
         if not files.exists(self.table.spark, checkpoint) and self.table.version().commits:
             raise ValueError(f"{self.table.path} holds rows that {checkpoint} knows nothing of.")
-        return start_in_order(quotes, self._process, checkpoint, options)
+        if isinstance(quotes, DataFrame):
+            return start_in_order(quotes, self._process, checkpoint, options)
+        return follow_in_order(self.table.spark, quotes, decode_quotes, self._process, checkpoint, options)
 
     def read(self) -> DataFrame:
         """The quotes that have passed."""
@@ -57,14 +61,23 @@ class QuoteDeduplicator:
         if not seen.folders:
             return self.table.write(_by_time(firsts))
         with cached(firsts):
-            # The calendar bounds the number of minutes.
-            touched = firsts.select("hour", "minute").dropna().distinct().collect()
-            passed = self.table.read(seen.folders_of(str(row.hour) for row in touched))
-            passed = passed.filter(F.col("minute").isin([row.minute for row in touched]))
+            # One row for each hour, and so for each folder that the step may write.
+            touched = firsts.groupBy("hour").agg(F.min("minute"), F.max("minute")).collect()
+            folders = seen.folders_of(str(row.hour) for row in touched)
+            held = set(map(partition_value, folders))
+            minutes = [(first, last) for hour, first, last in touched if str(hour) in held]
+            passed = self.table.read(folders).filter(_in_minutes(minutes))
             is_copy = [firsts["minute"] == passed["minute"], *(firsts[c].eqNullSafe(passed[c]) for c in QUOTE)]
             return self.table.write(_by_time(firsts.join(passed, is_copy, "left_anti")))
 
 
+def _in_minutes(ranges: list[tuple[int, int]]) -> Column:
+    """Whether ``minute`` lies in any of the inclusive ranges. Halving keeps the expression shallow."""
+    if len(ranges) < 2:
+        return F.col("minute").between(*ranges[0]) if ranges else F.lit(False)
+    return _in_minutes(ranges[::2]) | _in_minutes(ranges[1::2])
+
+
 def _by_time(rows: DataFrame) -> DataFrame:
     """Few files for each hour, however large it is, whose row groups hold few minutes each."""
     return rows.hint("rebalance", "hour").sortWithinPartitions("hour", "minute")

@@ -75,6 +75,31 @@ def follow_in_order(
     return start_writers({"batches": writer}, checkpoint, options)
 
 
+def follow_in_any_order(
+    spark: SparkSession,
+    source: Source | StoredSource,
+    prepare: Callable[[DataFrame], DataFrame],
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    options: RunOptions,
+) -> Job:
+    """Like ``follow_in_order``, for work that no order affects: late messages count too, and no rows are held."""
+
+    def take(messages: DataFrame, step: Step) -> None:
+        process(prepare(messages), step.number)
+
+    claim_numbering(spark, checkpoint, "steps")
+    writer = Steps(spark, f"{checkpoint}/steps", take, options, any_order=True).of_source(source, checkpoint)
+    return start_writers({"batches": writer}, checkpoint, options)
+
+
+def claim_numbering(spark: SparkSession, checkpoint: str, unit: str) -> None:
+    """Fail if the job has numbered its writes by another unit, since its table takes each number only once."""
+    files.create_text(spark, f"{checkpoint}/numbered-by", unit)
+    if (earlier := files.read_text(spark, f"{checkpoint}/numbered-by")) != unit:
+        raise ValueError(f"{checkpoint} counts {earlier}, and cannot go on in {unit}.")
+
+
 def job_id(spark: SparkSession, checkpoint: str) -> str:
     """A name that stays the same for as long as the checkpoint lives."""
     files.create_text(spark, f"{checkpoint}/job-id", uuid.uuid4().hex)

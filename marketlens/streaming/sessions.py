@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.clock import SECOND, period_number
 from marketlens.operators.columns import union_all
+from marketlens.operators.payloads import decode_quotes
 from marketlens.operators.quotes import named, quality_counts
 from marketlens.session import cached
 from marketlens.sources.live import BATCH, UpsertTable
+from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
+from marketlens.streaming.ordered import claim_numbering, follow_in_any_order
 
 _COUNTS = {"total_quotes": "bigint", "missing_quotes": "bigint"}
 _SESSIONS = {"symbol": "string", "first_at": "timestamp", "last_at": "timestamp"} | _COUNTS
@@ -29,13 +32,16 @@ class QuoteSessions:
         self.folder, self.gap = folder, gap_seconds * SECOND
         self.table = UpsertTable(spark, f"{folder}/sessions", _SESSIONS, self._newest_versions, name)
 
-    def start(self, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
-        """Follow a stream of decoded quotes, in any order."""
-        writer = named(quotes).writeStream.foreachBatch(self._process)
-        return start_writers({"batches": writer}, f"{self.folder}/checkpoint", options)
+    def start(self, quotes: Topic | DataFrame, options: RunOptions = FOLLOW) -> Job:
+        """Follow a quote topic in steps of bounded size, or a stream of decoded quotes. Any order will do."""
+        spark, checkpoint = self.table.spark, f"{self.folder}/checkpoint"
+        if not isinstance(quotes, DataFrame):
+            return follow_in_any_order(spark, quotes, decode_quotes, self._process, checkpoint, options)
+        claim_numbering(spark, checkpoint, "batches")
+        return start_writers({"batches": quotes.writeStream.foreachBatch(self._process)}, checkpoint, options)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        stretches = batch.groupBy("symbol", period_number("received_at", self.gap)).agg(
+        stretches = named(batch).groupBy("symbol", period_number("received_at", self.gap)).agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             *quality_counts(),
