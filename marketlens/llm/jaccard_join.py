@@ -25,6 +25,7 @@ from marketlens.llm.arrays import opens_run
 from marketlens.llm.set_relations import Block, link_summary, prefix_postings, probe_lists
 from marketlens.llm.shingles import screen, with_shingles
 from marketlens.llm.tables import (
+    Store,
     join_frequencies,
     join_salted,
     parts_for,
@@ -48,8 +49,6 @@ BLOCK_LOAD, MEMBER_LOAD = 2**16, 64
 # Longer index lists are cut into pieces of this many entries, and so are their probes.
 LIST_ENTRIES = 100_000
 
-Store = Callable[[DataFrame, str], DataFrame]
-
 
 def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each document of ``(doc_id, text)``.
@@ -60,30 +59,22 @@ def similarity_classes(documents: DataFrame, width: int = 5, percent: int = 75)
 
     A null text, or one without words, has no shingles and no link. Long texts count whole. Rows that
     share an id are one document, for which the text with the most shingles stands. Rows without an id
-    are left out. Other columns are ignored.
+    are left out, and an empty table gives an empty one. Other columns are ignored.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent within (0, 100].")
     texts = _versions(documents).select("doc_id", "version", "text").filter(F.col("doc_id").isNotNull())
-    screened = screen(texts, width, percent)
-    totals = {"set_id": (F.min, "doc_id"), "copies": (F.sum, F.lit(1)), "suspect": (F.min, "may_link")}
     with scratch_tables(documents.sparkSession, "jaccard-join") as store:
-        copies = materialize(with_group_totals(screened.filter("n_shingles > 0"), ["digest"], "doc_id", **totals))
-        firsts = store(copies.filter("suspect and doc_id = set_id").select("doc_id", "version", "copies"), "firsts")
-        likely = with_maybe_listed(texts, firsts).filter("maybe_listed")
-        chosen = likely.join(firsts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-        sets = store(with_shingles(chosen.select(F.col("doc_id").alias("set_id"), "copies", "text"), width), "sets")
-        links = materialize(_link_summaries(sets, percent, store))
-    roots = connected_components(links.select("set_id", "root"))
-    per_set = links.groupBy("set_id").agg(F.sum("n_links").alias("other_links"))
-    per_set = per_set.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    linked = join_salted(copies, per_set, "set_id", "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "set_id").alias("component_id"),
-        (F.coalesce("other_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    return linked.union(screened.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+        summaries, screened = screen(texts, width, percent, store)
+        sets = store(with_shingles(_texts_of(screened.filter("may_link"), texts), width), "sets")
+        linked = _linked_sets(screened, materialize(_link_summaries(sets, percent, store)))
+        classes = join_salted(summaries, linked, "digest", "doc_id", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return materialize(classes)
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -104,6 +95,29 @@ def _versions(documents: DataFrame) -> DataFrame:
     return texts.withColumn("version", F.xxhash64("text"))
 
 
+def _texts_of(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(set_id, copies, text)`` for each of the screened ``sets``."""
+    firsts = sets.select(F.col("set_id").alias("doc_id"), "version", "copies")
+    chosen = with_maybe_listed(texts, firsts).filter("maybe_listed").join(firsts, ["doc_id", "version"])
+    # Only an id that stands in several rows can find its text twice.
+    if not sets.filter("rows > 1").isEmpty():
+        chosen = chosen.dropDuplicates(["doc_id", "version"])
+    return chosen.select(F.col("doc_id").alias("set_id"), "copies", "text")
+
+
+def _linked_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``(digest, component_id, n_links)`` for the sets whose documents have a link, if only to their copies."""
+    roots = connected_components(links.select("set_id", "root")).select("node", F.lit(0), "root")
+    findings = links.select("set_id", "n_links", F.col("set_id").alias("root")).union(roots)
+    per_set = findings.groupBy("set_id").agg(F.sum("n_links").alias("other_links"), F.min("root").alias("root"))
+    linked = sets.join(per_set, "set_id", "left").select(
+        "digest",
+        F.coalesce("root", "set_id").alias("component_id"),
+        (F.coalesce("other_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    return linked.filter("n_links > 0")
+
+
 def _link_summaries(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Rows ``(set_id, n_links, root)`` whose counts add up, and whose roots connect what links do."""
     members = store(_members(sets, percent, store), "members")
@@ -125,7 +139,7 @@ def _link_summaries(sets: DataFrame, percent: int, store: Store) -> DataFrame:
 
 def _members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each set as its differences from a pivot, which may be itself, with its unit and block."""
-    differences = join_salted(_offers(sets), _bases(sets), "pivot", "set_id").join(sets, "set_id")
+    differences = join_salted(_offers(sets, store), _bases(sets), "pivot", "set_id").join(sets, "set_id")
     differences = differences.select(
         "set_id",
         "pivot",
@@ -156,17 +170,17 @@ def _members(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     return members.withColumns({"parts": parts, "part": F.pmod(F.hash("set_id"), parts)})
 
 
-def _offers(sets: DataFrame) -> DataFrame:
+def _offers(sets: DataFrame, store: Store) -> DataFrame:
     """``(set_id, pivot, typicality)``: for each anchor of a set, the most typical set, if that is another."""
     smallest = sets.select("set_id", F.posexplode(F.slice("shingles", 1, TYPICAL_HASHES)).alias("place", "anchor"))
     held = with_group_totals(smallest, ["anchor"], "set_id", holders=(F.sum, F.lit(1)))
     typicality = F.avg(F.floor(1_000 * F.ln("holders"))).cast("int").alias("typicality")
     anchors = F.collect_list(F.when(F.col("place") < ANCHORS, F.col("anchor")))
-    rated = materialize(held.groupBy("set_id").agg(typicality, anchors.alias("anchors")))
+    rated = store(held.groupBy("set_id").agg(typicality, anchors.alias("anchors")), "rated")
     rank = F.struct("typicality", F.col("set_id").alias("pivot"))
     rated = rated.withColumn("anchor", F.explode("anchors"))
     offers = with_group_totals(rated, ["anchor"], "set_id", best=(F.max, rank))
-    return materialize(offers.select("set_id", "best.pivot", "best.typicality").filter("pivot != set_id").distinct())
+    return offers.select("set_id", "best.pivot", "best.typicality").filter("pivot != set_id").distinct()
 
 
 def _bases(sets: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import expand, mix, offsets_of, opens_run, owners_of, to_lists
-from marketlens.llm.tables import join_salted, parts_for, scratch_tables
+from marketlens.llm.tables import Store, parts_for, scratch_tables
 from marketlens.llm.texts import byte_class, release_memory, split_words, text_slices
-from marketlens.session import materialize
 
 WHITE_SPACE = byte_class(" \t\n\x0b\x0c\r")
 # Shingles per bucket of the screen, counted before half of them are left out: some tens of MB.
@@ -64,14 +63,17 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(shingle, f"{rows.select(others).schema.toDDL()}, shingles array<long>")
 
 
-def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """From ``(doc_id, version, text)`` to one ``(doc_id, version, n_shingles, digest, may_link)`` per id.
+def screen(texts: DataFrame, width: int, percent: int, keep: Store) -> tuple[DataFrame, DataFrame]:
+    """From ``(doc_id, version, text)`` to two tables, which ``keep`` stores.
 
-    ``digest`` names a document's set. A set reaches a similarity of ``percent`` with a different one
-    only if it shares that much of itself, so one with enough shingles of its own is proved to have no
-    such link. Looking at one half of the hash range is enough to prove that of most sets, and so is a
-    short key: shingles that collide only look shared, which leaves their sets to the join. The proof
-    holds for all copies of a set, but may succeed for only some of them.
+    documents  ``doc_id``, ``n_shingles`` and the ``digest`` that names its set, for each id
+    sets       ``digest``, ``copies`` and ``may_link`` of each set that is not empty, and of its first
+               document the ``set_id``, the ``version`` and the number of ``rows`` with that id
+
+    A set reaches a similarity of ``percent`` with a different one only if it shares that much of itself,
+    so one with enough shingles of its own is proved to have no such link. Looking at one half of the
+    hash range is enough to prove that of most sets, and so is a short key: shingles that collide only
+    look shared, which leaves their sets to the join. The proof for any one copy of a set holds for all.
 
     Keys travel packed. Where there are more buckets than a slice could fill, packets first go to a range
     of buckets, and are dealt out further from there. A shingle that is frequent travels once per slice.
@@ -103,12 +105,23 @@ def screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
         shared = replies.groupBy("bucket").applyInArrow(_count_owners, "owner long, n_shared long")
         versions = mixed.filter(F.col("bucket").isNull()).groupBy("doc_id")
         largest = F.max(F.struct("n_shingles", "version", "digest", "owner", "n_alone")).alias("largest")
-        summaries = store(versions.agg(largest).select("doc_id", "largest.*"), "summaries")
-        own = F.col("n_alone") - F.coalesce("n_shared", F.lit(0))
-        size = F.col("n_shingles")
-        may_link = (size > 0) & (100 * (size - own) >= percent * size)
-        joined = join_salted(summaries, shared, "owner", "doc_id", "left")
-        return materialize(joined.select("doc_id", "version", "n_shingles", "digest", may_link.alias("may_link")))
+        summaries = versions.agg(largest, F.count("*").alias("rows")).select("doc_id", "rows", "largest.*")
+        documents = keep(summaries, "documents")
+        return documents, keep(_screened_sets(documents, shared, percent), "screened")
+
+
+def _screened_sets(documents: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """Copies are folded before the shuffle, so each set meets its count of shared keys once."""
+    copies = documents.filter("n_shingles > 0").groupBy("digest", "owner", "n_shingles")
+    sets = copies.agg(
+        F.min("doc_id").alias("set_id"),
+        *(F.min_by(name, "doc_id").alias(name) for name in ("version", "rows")),
+        F.count("*").alias("copies"),
+        F.max("n_alone").alias("n_alone"),
+    )
+    own, size = F.col("n_alone") - F.coalesce("n_shared", F.lit(0)), F.col("n_shingles")
+    may_link = (100 * (size - own) >= percent * size).alias("may_link")
+    return sets.join(shared, "owner", "left").select("digest", "copies", may_link, "set_id", "version", "rows")
 
 
 def _summarise(rows: pa.RecordBatch, width: int, buckets: int, per_range: int) -> list[pa.Table]:

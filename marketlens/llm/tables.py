@@ -20,6 +20,8 @@ HOT_KEYS = 2**16
 # Without this, a shuffle's files stay on the executors' disks until the JVM happens to collect garbage.
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` written to the shared folder and read back.
@@ -31,7 +33,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """Gives a function like ``stored``, whose tables are removed at the end of the block.
 
     Within the block, the shuffle files behind a table go as soon as it is written.
@@ -77,14 +79,13 @@ def with_group_totals(
 ) -> DataFrame:
     """Add totals over the rows that share non-null ``keys``, without bringing a group into one task.
 
-    Each total is (function, value), where the function is ``F.sum``, ``F.min`` or ``F.max``. Groups
-    are salted by ``spread_by``; only one subtotal per salt meets in the window. Reads ``rows`` twice.
+    Each total is (function, value), where the function is ``F.sum``, ``F.min`` or ``F.max``. Totals are
+    combined before the shuffle, and copied to the salts of ``spread_by`` that their rows have. Reads ``rows`` twice.
     """
     salted = _salted(rows, spread_by)
-    subtotals = salted.groupBy(*keys, _SALT).agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
-    group = Window.partitionBy(*keys)
-    whole = subtotals.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
-    return salted.join(whole, [*keys, _SALT]).drop(_SALT)
+    folded = (fold(value).alias(name) for name, (fold, value) in totals.items())
+    whole = salted.groupBy(*keys).agg(*folded, F.collect_set(_SALT).alias(_SALT))
+    return salted.join(whole.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -65,6 +65,14 @@ def test_dropping_handles_repeated_and_missing_ids_and_empty_tables(spark):
     assert jaccard_join.similarity_classes(table.limit(0)).collect() == []
 
 
+def test_a_repeated_row_adds_no_link(spark):
+    text = prose(0, 100)
+    rows = [(1, text), (1, text), (2, text + " more"), (3, text)]
+    table = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENT)
+
+    assert tuples(jaccard_join.similarity_classes(table)) == [(1, 96, 1, 2), (2, 97, 1, 2), (3, 96, 1, 2)]
+
+
 def test_dropping_spares_the_rows_that_a_full_bitmap_marks_needlessly(spark, monkeypatch):
     monkeypatch.setattr(tables, "BITMAP_WORDS", 1)
     texts = [prose(n, 60) for n in range(100)]
@@ -80,8 +88,9 @@ def test_the_screen_clears_unrelated_texts_and_their_copies_but_no_near_copy(spa
     texts += [edited(text, random.Random(0), 3) for text in texts[:10]] + texts[8:15] * 3
     rows = documents(spark, texts).repartition(4).selectExpr("doc_id", "0L AS version", "text")
 
-    suspects = {row[0] for row in tuples(shingles.screen(rows, 5, 75).filter("may_link"), "doc_id")}
+    summaries, sets = shingles.screen(rows, 5, 75, tables.stored)
 
+    suspects = {row[0] for row in tuples(summaries.join(sets.filter("may_link"), "digest"), "doc_id")}
     assert suspects == {*range(10), *range(100, 110), 110, 111, 117, 118, 124, 125}
 
 

@@ -2,19 +2,24 @@
 
 import pyarrow as pa
 
-from marketlens.llm import shingles
+from marketlens.llm import shingles, tables
 from tests.llm.support import documents, prose, tuples
 
 
+def verdicts(rows):
+    summaries, sets = shingles.screen(rows, 5, 75, tables.stored)
+    return tuples(summaries.join(sets, "digest"), "doc_id", "may_link")
+
+
 def test_several_exchanges_prove_what_a_single_one_does(spark, monkeypatch):
     texts = [prose(n % 25, 80) + f" ending{n}" * (n % 2) for n in range(40)]
     rows = documents(spark, texts).selectExpr("doc_id", "0L AS version", "text").coalesce(3)
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 200)
-    directly = tuples(shingles.screen(rows, 5, 75), "doc_id", "may_link")
+    directly = verdicts(rows)
 
     monkeypatch.setattr(shingles, "FAN_OUT", 3)
 
-    assert tuples(shingles.screen(rows, 5, 75), "doc_id", "may_link") == directly
+    assert verdicts(rows) == directly
     assert [may_link for _, may_link in directly] == [n % 25 < 15 for n in range(40)]
 
 

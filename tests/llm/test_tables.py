@@ -30,6 +30,15 @@ def test_frequencies_are_joined_alike_however_many_keys_are_hot(rows, hot_keys):
     assert tables.join_frequencies(rows, frequencies.limit(0), "key", hot_keys).isEmpty()
 
 
+def test_every_row_gets_the_totals_of_its_whole_group_without_a_window(rows, capsys):
+    totalled = tables.with_group_totals(rows, ["key"], "doc_id", size=(F.sum, F.lit(1)), first=(F.min, "doc_id"))
+
+    expected = [(n, KEYS.count(key), KEYS.index(key)) for n, key in enumerate(KEYS)]
+    assert tuples(totalled, "doc_id", "size", "first") == expected
+    totalled.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_a_salted_join_gives_what_a_plain_one_does(spark, rows):
     lookup = spark.range(40).selectExpr("id AS key", "-id AS value")
 
