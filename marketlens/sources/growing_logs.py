@@ -23,7 +23,7 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 from marketlens.shipping import shipped
 from marketlens.sources import files
-from marketlens.sources.rotation import Cursor, Piece, RotatingLogs
+from marketlens.sources.rotation import COPY_SECONDS, Cursor, Piece, RotatingLogs
 
 # Smaller tasks would cost more to start than to run.
 _LEAST_TASK_BYTES = 2**20
@@ -38,7 +38,8 @@ class GrowingLogs:
     """The logs under ``path``, a shared folder or a URI, whose live files' names match ``pattern``.
 
     A batch takes the lines that begin in at most ``bytes_per_batch``. Lines that are gone before they are
-    read stop the job if ``fail_on_loss``, and else are passed over with a warning.
+    read stop the job if ``fail_on_loss``, and else are passed over with a warning. A batch waits for a
+    rotation by copy to truncate the live file, for at most ``copy_seconds`` after the copy's last write.
     """
 
     path: str
@@ -46,6 +47,7 @@ class GrowingLogs:
     bytes_per_task: int = 32 * 2**20
     bytes_per_batch: int = 8 * 2**30
     fail_on_loss: bool = False
+    copy_seconds: float = COPY_SECONDS
 
     def read_stream(
         self, spark: SparkSession, checkpoint: str, from_end: bool = False, once: bool = False
@@ -57,7 +59,7 @@ class GrowingLogs:
         """
         origin = f"{checkpoint}-origin.json"
         if not files.exists(spark, origin):
-            skipped = RotatingLogs(self.path, self.pattern).advance({})[0] if from_end else {}
+            skipped = RotatingLogs(self.path, self.pattern, self.copy_seconds).advance({})[0] if from_end else {}
             files.create_text(spark, origin, json.dumps(skipped))
         first = files.read_text(spark, origin)
         spark.dataSource.register(_LineSource)
@@ -79,8 +81,8 @@ class LineReader(DataSourceStreamReader):
     """
 
     def __init__(self, settings: dict, origin: dict, planned: dict, cores: int = 1, once: bool = False):
-        self.settings, self.logs = settings, RotatingLogs(settings["path"], settings["pattern"])
-        self.origin, self.planned, self.cores, self.once = origin, planned, cores, once
+        self.logs = RotatingLogs(settings["path"], settings["pattern"], settings["copy_seconds"])
+        self.settings, self.origin, self.planned, self.cores, self.once = settings, origin, planned, cores, once
         self._final: dict | None = None
 
     def initialOffset(self) -> dict:

@@ -3,11 +3,15 @@
 A *log* is a live file and its rotations, such as ``job.log.2`` or ``job.log.2024-02-27``, in the order in
 which they were last written. Names are only hints here. A place in a log is a ``Cursor``, which knows
 its file by content, and that file is looked for anew whenever it is needed.
+
+A rotation by copy has the same lines in two files until the live one is truncated. That looks just like a
+new file that repeats the old one, so readers wait until either the truncation or time tells them apart.
 """
 
 import hashlib
 import os
 import re
+import time
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from contextlib import suppress
@@ -19,6 +23,8 @@ from pyarrow import fs
 
 from marketlens.shipping import shipped
 
+COPY_SECONDS = 10.0
+_PAUSE_SECONDS = 0.05
 _FINGERPRINT_BYTES = 4096
 _CHUNK_BYTES = 64 * 2**10
 _ATTEMPTS = 50
@@ -70,11 +76,14 @@ class Piece(NamedTuple):
 
 @shipped
 class RotatingLogs:
-    """The logs under a folder, a shared path or a URI, whose live files' names match ``pattern``."""
+    """The logs under a folder, a shared path or a URI, whose live files' names match ``pattern``.
+
+    A rotation by copy truncates the live file within ``copy_seconds`` of the copy's last write.
+    """
 
-    def __init__(self, folder: str, pattern: str):
+    def __init__(self, folder: str, pattern: str, copy_seconds: float = COPY_SECONDS):
         self._system, root = fs.FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
-        self._root, self._pattern = root.rstrip("/"), pattern
+        self._root, self._pattern, self._copy_seconds = root.rstrip("/"), pattern, copy_seconds
         self._caught_up: dict[str, tuple[Cursor | None, list[LogFile]]] = {}
 
     def advance(self, cursors: dict[str, Cursor], most_bytes: int | None = None) -> tuple[dict[str, Cursor], bool]:
@@ -150,20 +159,38 @@ class RotatingLogs:
         self, work: Callable[[str, list[LogFile]], Result], logs: Collection[str], every_log: bool = False
     ) -> dict[str, Result]:
         """The result of ``work`` on the files of ``logs``. It is done again for a log that was rotated meanwhile."""
-        results, listed = {}, self._listing(logs, every_log)
+        results, listed = {}, self._settled_listing(logs, every_log)
         pending = listed.keys() | set(logs)
         for _ in range(_ATTEMPTS):
             tried = {}
             for log in pending:
                 with suppress(FileNotFoundError):
                     tried[log] = work(log, listed.get(log, []))
-            before, listed = listed, self._listing(pending, every_log)
+            before, listed = listed, self._settled_listing(pending, every_log)
             steady = {log for log in tried if _has_only_grown(before.get(log, []), listed.get(log, []))}
             results |= {log: tried[log] for log in steady if not every_log or log in before or log in listed}
             if not (pending := pending - steady):
                 return results
         raise OSError(f"The files of {min(pending)} do not hold still for long enough to be read.")
 
+    def _settled_listing(self, known: Collection[str], every_log: bool) -> dict[str, list[LogFile]]:
+        while any(map(self._may_be_copying, (listed := self._listing(known, every_log)).values())):
+            time.sleep(_PAUSE_SECONDS)
+        return listed
+
+    def _may_be_copying(self, files: list[LogFile]) -> bool:
+        """Whether the newest rotation was written just now, and the live file begins with all of it."""
+        if len(files) < 2 or not files[-1].is_live:
+            return False
+        copy, live = files[-2:]
+        if not 0 < copy.size <= live.size or abs(time.time() - copy.modified / 1e9) >= self._copy_seconds:
+            return False
+        try:
+            with self._open(copy) as copied, self._open(live) as original:
+                return _fingerprint(copied, copy.size) == _fingerprint(original, copy.size)
+        except FileNotFoundError:
+            return True
+
     def _listing(self, known: Collection[str], every_log: bool) -> dict[str, list[LogFile]]:
         known = set(known)
         folders = {self._root} if every_log else {f"{self._root}/{log}".rpartition("/")[0] for log in known}

@@ -11,6 +11,7 @@ from dataclasses import asdict
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from threading import Timer
 
 import pytest
 
@@ -157,6 +158,42 @@ def test_rotation_by_copying_and_by_date_and_names_that_only_look_rotated(tmp_pa
     assert len(follower.offset) == 3
 
 
+@pytest.mark.parametrize("moment", ["between_batches", "after_noticing", "after_planning"])
+@pytest.mark.parametrize("copied_bytes", [3, 8, 12, 17])
+def test_a_batch_that_falls_between_a_copy_and_its_truncation_reads_each_line_once(tmp_path, moment, copied_bytes):
+    live, copy, follower = tmp_path / "job.log", tmp_path / "job.log.1", Follower(tmp_path, bytes_per_batch=7)
+    text = b"read\nunread\nmore\n"
+    live.write_bytes(text[:5])
+    follower.drain()
+    live.write_bytes(text)
+
+    def finish_rotating():
+        with copy.open("ab") as file:
+            file.write(text[copied_bytes:])
+        live.write_bytes(b"anew\n")
+
+    def begin_rotating():
+        copy.write_bytes(text[:copied_bytes])
+        rest.start()
+
+    rest = Timer(0.2, finish_rotating)
+    if moment == "between_batches":
+        begin_rotating()
+    else:
+        follower.batch(**{moment: begin_rotating})
+    follower.drain()
+    rest.join()
+
+    assert follower.drain() == {"job.log": ["read", "unread", "more", "anew"]}
+
+
+def test_a_new_file_that_only_looks_copied_is_read_once_no_truncation_has_come(tmp_path):
+    (tmp_path / "job.log.1").write_bytes(b"same\n")
+    (tmp_path / "job.log").write_bytes(b"same\nother\n")
+
+    assert Follower(tmp_path, copy_seconds=0.2).drain() == {"job.log": ["same", "same", "other"]}
+
+
 @pytest.mark.parametrize("moment", ["between_batches", "after_noticing", "after_planning"])
 @pytest.mark.parametrize("fail_on_loss", [False, True])
 def test_lines_that_are_gone_for_good_are_never_lost_in_silence(tmp_path, caplog, moment, fail_on_loss):
