@@ -5,6 +5,7 @@ once, so no row is ever there twice.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -96,6 +97,10 @@ class LiveTable:
         """The rows as they are stored, each with the id of its batch."""
         return self._load(self._spans(before))
 
+    def newest_rows(self) -> DataFrame:
+        """The rows of the newest batch, which no merge has touched yet."""
+        return self._load(self._spans()[-1:]).drop(BATCH)
+
     def earlier_rows(self, batch_id: int, like: DataFrame) -> DataFrame:
         """What earlier batches wrote to the integer partitions that ``like`` has rows for."""
         # Partitions are periods of time, so the calendar bounds their number.
@@ -159,6 +164,9 @@ class LiveTable:
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _reduced_query(self, rows: str) -> str:
+        return rows
+
     def _declare(self) -> None:
         """A table of all folders, and a view of the current ones that can be swapped in one step."""
         if self.name:
@@ -166,15 +174,41 @@ class LiveTable:
             fields = self._stored | {_SPAN: "string"}
             current = ", ".join(catalog.quoted(str(span)) for span in self._spans()) or "NULL"
             catalog.declare_table(self.spark, folders, self.path, fields, [_SPAN, *self._partitions])
-            query = f"SELECT {columns} FROM {folders} WHERE {_SPAN} IN ({current})"
-            catalog.declare_view(self.spark, self.name, self.path, query)
+            rows = self._reduced_query(f"SELECT * FROM {folders} WHERE {_SPAN} IN ({current})")
+            catalog.declare_view(self.spark, self.name, self.path, f"SELECT {columns} FROM ({rows})")
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows of several batches become the current ones. It is stated in SQL, so that a view can hold it.
+
+    Rows that agree in the expressions ``groups`` become one. ``fold`` gives the aggregate of any other column.
+    """
+
+    groups: Sequence[str]
+    fold: Callable[[str], str]
+
+    def __call__(self, versions: DataFrame) -> DataFrame:
+        """The merged rows, with the same columns. One of these is ``batch_id``."""
+        merged = versions.groupBy(*map(F.expr, self.groups)).agg(*map(F.expr, self._folds(versions.columns)))
+        # Without groups, even an empty table gives a row.
+        return merged.filter(F.isnotnull(BATCH)).select(*versions.columns)
+
+    def query(self, versions: str, columns: Sequence[str]) -> str:
+        """The same as a query over a query."""
+        picked = ", ".join([*(name for name in columns if name in self.groups), *self._folds(columns)])
+        grouping = f"GROUP BY {', '.join(self.groups)}" if self.groups else ""
+        return f"SELECT * FROM (SELECT {picked} FROM ({versions}) {grouping}) WHERE {BATCH} IS NOT NULL"
+
+    def _folds(self, columns: Sequence[str]) -> list[str]:
+        return [f"{self.fold(name)} AS `{name}`" for name in columns if name not in self.groups]
 
 
 class UpsertTable(LiveTable):
     """A live table whose batches hold changed rows only, so that a batch writes just the keys it touches.
 
     ``merge`` reduces rows of several batches to the current ones, each with a ``batch_id`` of theirs. It
-    runs when folders are merged and when the table is read. A ``name`` holds in this session only.
+    runs when folders are merged and when the table is read, by path or, from any session, by ``name``.
     """
 
     def __init__(
@@ -182,7 +216,7 @@ class UpsertTable(LiveTable):
         spark: SparkSession,
         path: str,
         fields: Fields,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Merge,
         name: str | None = None,
         fan_in: int = FAN_IN,
     ):
@@ -204,9 +238,8 @@ class UpsertTable(LiveTable):
     def _reduced(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows).select(*self._stored)
 
-    def _declare(self) -> None:
-        if self.name:
-            self.read().createOrReplaceTempView(self.name)
+    def _reduced_query(self, rows: str) -> str:
+        return self.merge.query(rows, list(self._stored))
 
 
 class SnapshotTable:
@@ -242,15 +275,9 @@ class SnapshotTable:
         return f"{self.path}/{BATCH}={batch_id}"
 
 
-def latest_by(*key: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge that keeps, per key, the row of the latest batch."""
-
-    def merge(versions: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in versions.columns if name not in key))
-        latest = versions.groupBy(*key).agg(F.max_by(values, BATCH).alias("_latest"))
-        return latest.filter(F.col("_latest").isNotNull()).select(*key, "_latest.*")
-
-    return merge
+def latest_by(*key: str) -> Merge:
+    """The merge that keeps, per key, the row of the latest batch. A batch has each key at most once."""
+    return Merge(key, lambda name: f"max_by(`{name}`, {BATCH})")
 
 
 def _next_id(spans: Sequence[_Span]) -> int:

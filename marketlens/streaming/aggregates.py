@@ -50,7 +50,7 @@ class LiveAggregate:
     shown: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, rows: DataFrame, folder: str, options: RunOptions = FOLLOW, name: str | None = None) -> Job:
-        """Keep the table under ``folder``, and under a ``name`` in this session, current over a stream of rows."""
+        """Keep the table under ``folder``, and under a ``name`` in the catalog, current over a stream of rows."""
         claim_numbering(rows.sparkSession, f"{folder}/checkpoint", "batches")
         table = self._table(rows.sparkSession, folder, name)
 

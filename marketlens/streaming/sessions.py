@@ -6,17 +6,14 @@ stretch per symbol and period of the gap's length. Only those stretches, and the
 that they may touch, are merged.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.clock import SECOND, period_number
-from marketlens.operators.columns import union_all
 from marketlens.operators.payloads import decode_quotes
 from marketlens.operators.quotes import named, quality_counts
 from marketlens.session import cached
-from marketlens.sources.live import BATCH, UpsertTable
+from marketlens.sources.live import BATCH, Merge, UpsertTable
 from marketlens.sources.topics import Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 from marketlens.streaming.ordered import claim_numbering, follow_in_any_order
@@ -30,7 +27,8 @@ class QuoteSessions:
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 60, name: str | None = None):
         self.folder, self.gap = folder, gap_seconds * SECOND
-        self.table = UpsertTable(spark, f"{folder}/sessions", _SESSIONS, self._newest_versions, name)
+        # Sessions only grow, so the newest version covers all that it replaced and counts the most.
+        self.table = UpsertTable(spark, f"{folder}/sessions", _SESSIONS, self._merge("max"), name)
 
     def start(self, quotes: Topic | DataFrame, options: RunOptions = FOLLOW) -> Job:
         """Follow a quote topic in steps of bounded size, or a stream of decoded quotes. Any order will do."""
@@ -45,29 +43,17 @@ class QuoteSessions:
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             *quality_counts(),
-            F.lit(True).alias("is_new"),
+            F.lit(batch_id).alias(BATCH),
         )
         with cached(stretches):
             earliest = stretches.agg(F.min(F.unix_micros("first_at"))).first()[0] or 0
             reachable = F.col("last_at") >= F.timestamp_micros(F.lit(earliest - self.gap))
-            stored = self._newest_versions(self.table.read_with_batch(batch_id).filter(reachable))
-            merged = self._merge(union_all([stretches, stored]), F.sum, F.max("is_new").alias("is_new"))
-            self.table.upsert(merged.filter(F.col("is_new")), batch_id)
-
-    def _newest_versions(self, versions: DataFrame) -> DataFrame:
-        """Sessions only grow, so the newest version covers all it replaced and counts the most."""
-        return self._merge(versions, F.max, F.max(BATCH).alias(BATCH))
-
-    def _merge(self, stretches: DataFrame, combine: Callable, *extras: Column) -> DataFrame:
-        reach = F.unix_micros("last_at") - F.unix_micros("first_at") + self.gap
-        interval = F.concat(reach.cast("string"), F.lit(" microseconds"))
-        return (
-            stretches.groupBy("symbol", F.session_window("first_at", interval))
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                *(combine(name).alias(name) for name in _COUNTS),
-                *extras,
-            )
-            .drop("session_window")
-        )
+            stored = self.table.merge(self.table.read_with_batch(batch_id).filter(reachable))
+            merged = self._merge("sum")(stored.union(stretches.select(*stored.columns)))
+            self.table.upsert(merged.filter(F.col(BATCH) == batch_id), batch_id)
+
+    def _merge(self, combine: str) -> Merge:
+        """Stretches that lie within the gap of each other become one, whose counts ``combine`` theirs."""
+        reach = f"concat(string(unix_micros(last_at) - unix_micros(first_at) + {self.gap}), ' microseconds')"
+        folds = {"first_at": "min", "last_at": "max", BATCH: "max"} | dict.fromkeys(_COUNTS, combine)
+        return Merge(["symbol", f"session_window(first_at, {reach})"], lambda name: f"{folds[name]}({name})")

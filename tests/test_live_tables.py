@@ -10,8 +10,10 @@ from marketlens.schemas import BAR, QUOTE
 from marketlens.sources import live
 from marketlens.sources.live import GRACE_BATCHES, LiveTable, UpsertTable, latest_by
 from marketlens.sources.topics import FolderTopic
+from marketlens.streaming import aggregates
 from marketlens.streaming.best_quotes import BestBidOffer
 from marketlens.streaming.job import ONCE
+from marketlens.streaming.sessions import QuoteSessions
 from marketlens.streaming.trends import PriceChanges
 from tests.support import OPENING, bars_table, quotes_table, values_of
 
@@ -79,6 +81,32 @@ def test_a_keyed_table_shows_its_current_rows_by_name(spark, tmp_path):
     assert values_of(spark.table("current_marks"), "mark") == [0, 1, 1]
 
 
+def test_another_session_sees_a_keyed_tables_current_rows_through_merges_redos_and_restarts(spark, tmp_path):
+    reader, expected = spark.newSession(), {}
+
+    for batch_id, mark in [(0, 5), (1, None), (2, 7), (2, 7), (3, None)]:
+        table = UpsertTable(spark, str(tmp_path), NUMBER | {"mark": "int"}, latest_by("seq"), "shared_marks", fan_in=2)
+        table.upsert(numbers(spark, batch_id, 2).withColumn("mark", F.lit(mark).cast("int")), batch_id)
+
+        expected |= {batch_id: mark, batch_id + 1: mark}
+        assert values_of(reader.table("shared_marks"), "seq", "mark") == list(expected.items())
+    assert values_of(table.read(), "seq", "mark") == list(expected.items())
+
+
+def test_another_session_sees_the_dqi_and_bridged_sessions_by_name(spark, tmp_path):
+    reader, topic, seen = spark.newSession(), FolderTopic(str(tmp_path / "quotes")), []
+    sent = quotes_table(spark, [{"received_at": OPENING + timedelta(seconds=at)} for at in (0, 100, 50, 300)])
+
+    for condition in ("seq < 0", "seq < 2", "seq >= 2"):
+        topic.publish(payloads.encode(sent.filter(condition), QUOTE))
+        QuoteSessions(spark, f"{tmp_path}/1", name="activity").start(topic, ONCE).wait()
+        aggregates.overall_quality().follow(spark, topic, payloads.decode_quotes, f"{tmp_path}/2", ONCE, "dqi").wait()
+        sessions = values_of(reader.table("activity"), "total_quotes", order="first_at")
+        seen.append((sessions, reader.table("dqi").collect()))
+
+    assert seen == [([], []), ([1, 1], [(2, 0, 0.0)]), ([3, 1], [(4, 0, 0.0)])]
+
+
 def test_a_step_of_price_changes_writes_the_state_of_its_own_symbols_only(spark, tmp_path):
     topic, changes = FolderTopic(str(tmp_path / "bars")), PriceChanges(spark, str(tmp_path))
     sent = bars_table(spark, [{}, {"symbol": "B"}, {"symbol": "B"}, {"close_price": 15.0}])
