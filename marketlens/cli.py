@@ -145,7 +145,10 @@ def alert_digest(spark: SparkSession, args: Arguments) -> Job:
 def aggregate(spark: SparkSession, args: Arguments) -> Job:
     """Keep one current row per key of an aggregate over a topic."""
     define, decode = _AGGREGATES[args.table]
-    return define().follow(spark, open_topic(args.source), decode, args.output, _options(args))
+    table, naming = define(), {"name": args.name} if args.name else {}
+    if naming and not isinstance(table, aggregates.LiveAggregate):
+        raise ValueError(f"{args.table} is read through the library, and takes no name.")
+    return table.follow(spark, open_topic(args.source), decode, args.output, _options(args), **naming)
 
 
 def price_changes(spark: SparkSession, args: Arguments) -> Job:
@@ -166,14 +169,13 @@ def dedup(spark: SparkSession, args: Arguments) -> Job:
 
 def sessions(spark: SparkSession, args: Arguments) -> Job:
     """Keep each symbol's stretches of quote activity."""
-    return QuoteSessions(spark, args.output, args.gap_seconds).start(open_topic(args.source), _options(args))
+    return QuoteSessions(spark, args.output, args.gap_seconds, args.name).start(open_topic(args.source), _options(args))
 
 
 def bar_quote_join(spark: SparkSession, args: Arguments) -> Job:
     """Keep each bar with the spread and imbalance of the quotes in its minute."""
-    arriving_bars = decode_bars(_follow(spark, args.bar_topic, args, "bars"))
-    arriving_quotes = decode_quotes(_follow(spark, args.quote_topic, args, "quotes"))
-    return BarQuoteJoin(spark, args.output).start(arriving_bars, arriving_quotes, _options(args))
+    topics = open_topic(args.bar_topic), open_topic(args.quote_topic)
+    return BarQuoteJoin(spark, args.output, args.name).follow(*topics, _options(args))
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -241,10 +243,6 @@ def _frames(args: Arguments) -> FrameSource:
     return FrameSource(args.frames, args.format)
 
 
-def _follow(spark: SparkSession, address: str, args: Arguments, side: str):
-    return _options(args).follow(spark, open_topic(address), f"{args.output}/checkpoint/{side}")
-
-
 def _growing_logs(args: Arguments, fail_on_loss: bool = False) -> GrowingLogs:
     return GrowingLogs(args.logs, args.growing, bytes_per_batch=args.batch_bytes, fail_on_loss=fail_on_loss)
 
@@ -330,10 +328,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(f"--{option}-seconds", type=float, default=1)
     for option in ("digests", "late"):
         command.add_argument(f"--{option}-name", help="of that table in the session's catalog")
-    add(aggregate, "source", "output").add_argument("table", choices=_AGGREGATES)
-    add(sessions, "source", "output").add_argument("--gap-seconds", type=int, default=60)
+    add(aggregate, "source", "output", named=True).add_argument("table", choices=_AGGREGATES)
+    add(sessions, "source", "output", named=True).add_argument("--gap-seconds", type=int, default=60)
     for run in (dashboards, bar_quote_join):
-        add(run, "bar-topic", "quote-topic", "output")
+        add(run, "bar-topic", "quote-topic", "output", named=run is bar_quote_join)
     command = add(backfill, "source", "archive", streams=False)
     command.add_argument("kind", choices=_KINDS)
     command.add_argument("--gaps-only", action="store_true", help="only add the messages that the archive lacks")

@@ -3,12 +3,15 @@
 from marketlens.plans.shared_sql import (
     ALERT_DIGESTS,
     FILE_RECORDS,
+    LATEST_QUOTES,
     PERCENTAGE_CHANGES,
     QUALITY_COUNTS,
     QUOTE_FIELDS,
+    QUOTES_DURING_BARS,
     STORED_BARS,
     STORED_QUOTES,
     STORED_RECORDS,
+    SYMBOL_STATE,
     TOPIC_BARS,
     TOPIC_QUOTES,
     VWAP_TOTALS,
@@ -18,22 +21,13 @@ from marketlens.plans.shared_sql import (
 
 STREAM_DQI = f"WITH {quotes_from(TOPIC_QUOTES)} SELECT {QUALITY_COUNTS} FROM quotes"
 
-STREAM_SYMBOL_STATE = f"""
-WITH {bars_from(TOPIC_BARS)}
-SELECT symbol, min(seq) AS first_seq, count(*) FILTER (is_valid) AS valid_bars,
-    max(volume) FILTER (is_valid) AS max_volume, max_volume / 2 AS volume_axis_max
-FROM bars WHERE symbol IS NOT NULL GROUP BY symbol"""
+STREAM_SYMBOL_STATE = f"WITH {bars_from(TOPIC_BARS)} {SYMBOL_STATE}"
 
 STREAM_VWAP = f"WITH {bars_from(TOPIC_BARS)} {VWAP_TOTALS}"
 
 STREAM_PERCENTAGE_CHANGE = f"WITH {bars_from(TOPIC_BARS)} {PERCENTAGE_CHANGES}"
 
-STREAM_LATEST_QUOTE = f"""
-WITH {STORED_QUOTES}
-SELECT symbol, seq, event_time, bid_price, bid_size, ask_price, ask_size, bid_ask_spread,
-    order_imbalance
-FROM quotes WHERE is_complete AND symbol IS NOT NULL AND event_time IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, seq DESC) = 1"""
+STREAM_LATEST_QUOTE = f"WITH {STORED_QUOTES} {LATEST_QUOTES}"
 
 STREAM_SLIDING_DQI = f"""
 WITH {STORED_QUOTES}
@@ -51,14 +45,7 @@ SELECT seq, {QUOTE_FIELDS} FROM quotes
 QUALIFY row_number() OVER (PARTITION BY {QUOTE_FIELDS} ORDER BY seq) = 1
     OR symbol IS NULL OR event_time IS NULL"""
 
-STREAM_BAR_QUOTE_JOIN = f"""
-WITH {STORED_QUOTES}, {STORED_BARS}
-SELECT bars.seq, bars.symbol, bars.event_time AS bar_start, count(books.seq) AS quotes,
-    avg(bid_ask_spread) AS mean_spread, avg(order_imbalance) AS mean_imbalance
-FROM bars LEFT JOIN (SELECT * FROM quotes WHERE is_complete) AS books
-    ON books.symbol = bars.symbol AND books.event_time >= bars.event_time
-        AND books.event_time < bars.event_time + INTERVAL 60 SECOND
-WHERE is_valid AND bars.event_time IS NOT NULL GROUP BY 1, 2, 3"""
+STREAM_BAR_QUOTE_JOIN = f"WITH {STORED_QUOTES}, {STORED_BARS} {QUOTES_DURING_BARS}"
 
 STREAM_QUOTE_SESSIONS = f"""
 WITH {STORED_QUOTES},

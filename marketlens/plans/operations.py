@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.columns import union_all
 from marketlens.operators.incidents import find_incidents
 from marketlens.operators.payloads import decode_bars, decode_quotes
-from marketlens.schemas import BARS, ENRICHED_QUOTE, KINDS, LOG_LINE, OHLCV, QUOTES
+from marketlens.schemas import BARS, ENRICHED_QUOTE, KINDS, LOG_LINE, OHLCV, QUOTE_MEASURES, QUOTES
 from marketlens.session import new_run_folder, new_table_name
 from marketlens.sources.captures import captured_topic, in_deliveries, load
 from marketlens.sources.exports import ArchiveExport
@@ -18,7 +19,8 @@ from marketlens.sources.live import BATCH
 from marketlens.sources.topics import FolderTopic
 from marketlens.streaming import aggregates
 from marketlens.streaming.alerts import AlertDispatcher
-from marketlens.streaming.job import ONCE, start_together
+from marketlens.streaming.bar_quote_join import BarQuoteJoin
+from marketlens.streaming.job import ONCE, Job, start_together
 from marketlens.streaming.metrics import JobMetrics
 from marketlens.streaming.paths import MarketPath
 from marketlens.streaming.replays import IncidentTable
@@ -51,6 +53,37 @@ def vwap_catchup_job(spark: SparkSession, data_dir: str, steps: int = 4) -> Data
     return versions.select(F.col(BATCH).alias("step"), "symbol", "price_volume_sum", "total_volume", "vwap")
 
 
+def bar_quote_catchup_job(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+    """Work the backlogs of both raw topics off in bounded steps; each bar with the quotes of its minute."""
+    bars, quotes = (captured_topic(data_dir, kind) for kind in (BARS, QUOTES))
+    join = BarQuoteJoin(spark, new_run_folder(spark, "bar-quote-catchup"))
+    size = max(_share_of(spark, topic, steps) for topic in (bars, quotes))
+    join.follow(bars, quotes, replace(ONCE, step_messages=size)).wait()
+    return join.table.read()
+
+
+def live_market_overview(spark: SparkSession, data_dir: str, steps: int = 2) -> DataFrame:
+    """Keep three keyed tables current under names, and join them by name: each symbol's latest quote and its VWAP."""
+    folder = new_run_folder(spark, "market-overview")
+    kept = {
+        new_table_name("symbol_state"): (aggregates.symbol_state(), BARS, decode_bars),
+        new_table_name("symbol_vwap"): (aggregates.symbol_vwap(), BARS, decode_bars),
+        new_table_name("latest_quotes"): (aggregates.latest_quotes(), QUOTES, decode_quotes),
+    }
+
+    def start(name: str) -> Job:
+        table, kind, decode = kept[name]
+        topic = captured_topic(data_dir, kind)
+        options = replace(ONCE, step_messages=_share_of(spark, topic, steps))
+        return table.follow(spark, topic, decode, f"{folder}/{name}", options, name)
+
+    start_together(*(partial(start, name) for name in kept)).wait()
+    state, vwap, latest = map(spark.table, kept)
+    overview = state.join(vwap, "symbol", "left").join(latest, "symbol", "full")
+    quote = (F.col("event_time").alias("quoted_at"), "bid_price", "ask_price", *QUOTE_MEASURES)
+    return overview.select("symbol", "valid_bars", "max_volume", "total_volume", "vwap", *quote)
+
+
 def archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export both archives midway through their streams, and refresh after the end and a compaction.
 

@@ -1,6 +1,16 @@
 """DuckDB statements for what the monitoring, export, replay and alert jobs leave behind."""
 
-from marketlens.plans.shared_sql import STORED_RECORDS, TOPIC_BARS, TOPIC_QUOTES, bars_from, quotes_from
+from marketlens.plans.shared_sql import (
+    LATEST_QUOTES,
+    QUOTES_DURING_BARS,
+    STORED_RECORDS,
+    SYMBOL_STATE,
+    TOPIC_BARS,
+    TOPIC_QUOTES,
+    VWAP_TOTALS,
+    bars_from,
+    quotes_from,
+)
 
 # What the quote job measures of itself, apart from its timings.
 MEASURED_BATCHES = f"""
@@ -68,3 +78,12 @@ totals AS (
     SELECT step, symbol, sum(traded) OVER so_far AS price_volume_sum, sum(shares) OVER so_far AS total_volume
     FROM steps WINDOW so_far AS (PARTITION BY symbol ORDER BY step))
 SELECT *, price_volume_sum / nullif(total_volume, 0) AS vwap FROM totals"""
+
+BAR_QUOTE_CATCHUP_JOB = f"WITH {quotes_from(TOPIC_QUOTES)}, {bars_from(TOPIC_BARS)} {QUOTES_DURING_BARS}"
+
+LIVE_MARKET_OVERVIEW = f"""
+WITH {quotes_from(TOPIC_QUOTES)}, {bars_from(TOPIC_BARS)}
+SELECT symbol, valid_bars, max_volume, total_volume, vwap, event_time AS quoted_at, bid_price, ask_price,
+    bid_ask_spread, order_imbalance
+FROM ({SYMBOL_STATE}) AS state LEFT JOIN ({VWAP_TOTALS}) AS totals USING (symbol)
+    FULL JOIN ({LATEST_QUOTES}) AS latest USING (symbol)"""

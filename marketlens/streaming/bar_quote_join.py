@@ -13,11 +13,15 @@ from marketlens.operators.bars import valid_bars
 from marketlens.operators.columns import union_all
 from marketlens.operators.cross_market import quotes_during_bars
 from marketlens.operators.joins import join_lookup
+from marketlens.operators.payloads import decode_bars, decode_quotes
 from marketlens.operators.quotes import complete_quotes, timed
 from marketlens.schemas import QUOTE_MEASURES, SEQ
-from marketlens.session import materialize
+from marketlens.session import materialize, side_by_side
+from marketlens.sources.files import no_rows
 from marketlens.sources.live import LiveTable, UpsertTable, latest_by
+from marketlens.sources.topics import StoredSource, Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_batches
+from marketlens.streaming.ordered import claim_numbering, follow_in_turn
 
 _EVENT = SEQ | {"symbol": "string", "event_time": "timestamp", "minute": "bigint", "hour": "bigint"}
 _JOINED = SEQ | {
@@ -33,43 +37,80 @@ class BarQuoteJoin:
     """A live table with one row per valid bar that has an event time."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
-        self.folder = folder
+        self.spark, self.checkpoint = spark, f"{folder}/checkpoint"
         self.table = UpsertTable(spark, f"{folder}/joined", _JOINED, latest_by("seq"), name)
         self._bars = LiveTable(spark, f"{folder}/bars", _EVENT, "hour")
         self._quotes = LiveTable(spark, f"{folder}/quotes", _EVENT | QUOTE_MEASURES, "hour")
 
     def start(self, bars: DataFrame, quotes: DataFrame, options: RunOptions = FOLLOW) -> Job:
-        """Follow a stream of decoded bars and a stream of decoded quotes."""
-        sides = [
-            timed(valid_bars(bars)).withColumn("is_bar", F.lit(True)),
-            timed(complete_quotes(quotes)).withColumn("is_bar", F.lit(False)),
-        ]
-        events = union_all(sides).withColumns(_clock(F.col("event_time")))
-        narrow = events.select("is_bar", *_EVENT, *QUOTE_MEASURES)
-        return start_batches(narrow, self._process, f"{self.folder}/checkpoint", options)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        new_bars = batch.filter(F.col("is_bar")).select(*_EVENT)
-        new_quotes = batch.filter(~F.col("is_bar")).drop("is_bar")
-        bars, quotes = new_bars, new_quotes
-        if batch_id > 0:
-            # A bar that starts off the minute also covers a part of the next one.
-            bars = bars.unionByName(_stored_near(self._bars, batch_id, new_quotes, -MINUTE))
-            quotes = quotes.unionByName(_stored_near(self._quotes, batch_id, bars, MINUTE))
-        self.table.upsert(quotes_during_bars(bars, quotes), batch_id)
-        self._bars.append(new_bars.hint("rebalance", "hour"), batch_id)
-        self._quotes.append(new_quotes.hint("rebalance", "hour"), batch_id)
+        """Follow a stream of decoded bars and a stream of decoded quotes, a micro-batch at a time."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            self._process(batch.filter("is_bar"), batch.filter(F.isnull("is_bar")), batch_id)
+
+        claim_numbering(self.spark, self.checkpoint, "batches")
+        events = union_all([_bar_events(bars).withColumn("is_bar", F.lit(True)), _quote_events(quotes)])
+        return start_batches(events, take, self.checkpoint, options)
+
+    def follow(self, bars: Topic, quotes: Topic, options: RunOptions = FOLLOW) -> Job:
+        """Follow a bar topic and a quote topic, in steps that each read their own range if both lie in files.
+
+        Of a backlog, the quotes go first, so that each bar is written once and with all of them.
+        """
+        topics = {"quotes": quotes, "bars": bars}
+        if not all(isinstance(topic, StoredSource) for topic in topics.values()):
+            streams = {side: options.follow(self.spark, topics[side], f"{self.checkpoint}/{side}") for side in topics}
+            return self.start(decode_bars(streams["bars"]), decode_quotes(streams["quotes"]), options)
+
+        def take(side: str, messages: DataFrame, step: int) -> None:
+            if side == "bars":
+                self._process(_bar_events(decode_bars(messages)), no_rows(self.spark, self._quotes.fields), step)
+            else:
+                self._process(no_rows(self.spark, self._bars.fields), _quote_events(decode_quotes(messages)), step)
+
+        return follow_in_turn(self.spark, topics, take, self.checkpoint, options)
+
+    def _process(self, bars: DataFrame, quotes: DataFrame, batch_id: int) -> None:
+        """The news is stored first and joined from there, so it is decoded once and need not be held."""
+
+        def stored(table: LiveTable, rows: DataFrame) -> DataFrame:
+            table.append(rows.hint("rebalance", "hour"), batch_id)
+            return table.newest_rows()
+
+        news = side_by_side(self.spark, lambda: stored(self._bars, bars), lambda: stored(self._quotes, quotes))
+        self.table.upsert(self._changed(*news, batch_id), batch_id)
+
+    def _changed(self, bars: DataFrame, quotes: DataFrame, batch_id: int) -> DataFrame:
+        """The joined rows of the new bars, and of the stored ones that the new quotes fall into."""
+        # A bar that starts off the minute also covers a part of the next one.
+        bars = union_all([bars, *_stored_near(self._bars, batch_id, quotes, -MINUTE)])
+        if not bars.inputFiles():
+            return no_rows(self.spark, _JOINED)
+        return quotes_during_bars(bars, union_all([quotes, *_stored_near(self._quotes, batch_id, bars, MINUTE)]))
+
+
+def _bar_events(bars: DataFrame) -> DataFrame:
+    return timed(valid_bars(bars)).withColumns(_clock(F.col("event_time"))).select(*_EVENT)
+
+
+def _quote_events(quotes: DataFrame) -> DataFrame:
+    return timed(complete_quotes(quotes)).withColumns(_clock(F.col("event_time"))).select(*_EVENT, *QUOTE_MEASURES)
 
 
 def _clock(time: Column) -> dict[str, Column]:
     return {"minute": period_number(time, MINUTE), "hour": period_number(time, HOUR)}
 
 
-def _stored_near(table: LiveTable, batch_id: int, rows: DataFrame, step: int) -> DataFrame:
-    """Earlier batches' rows in the symbols' minutes of ``rows``, or in those ``step`` away."""
+def _stored_near(table: LiveTable, batch_id: int, rows: DataFrame, step: int) -> list[DataFrame]:
+    """Earlier batches' rows in the symbols' minutes of ``rows`` or ``step`` away; no table if those hours have none."""
+    if batch_id == 0 or not rows.inputFiles():
+        return []
     times = F.explode(F.array("event_time", shifted("event_time", step)))
     cells = rows.select("symbol", times.alias("time")).withColumns(_clock(F.col("time")))
+    stored = table.earlier_rows(batch_id, like=cells)
+    if not stored.inputFiles():
+        return []
     cells = materialize(cells.drop("time").distinct())
     # Within an hour, the files' statistics skip the batches that ended before the first of these minutes.
-    nearby = table.earlier_rows(batch_id, like=cells).filter(F.col("minute") >= cells.agg(F.min("minute")).first()[0])
-    return join_lookup(nearby, cells, cells.columns, "left_semi")
+    nearby = stored.filter(F.col("minute") >= cells.agg(F.min("minute")).first()[0])
+    return [join_lookup(nearby, cells, cells.columns, "left_semi")]

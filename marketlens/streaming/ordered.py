@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketlens.operators.columns import union_all
 from marketlens.session import cached
 from marketlens.sources import files
 from marketlens.sources.backlog import Backlog, Cut, Stretch
@@ -93,6 +94,41 @@ def follow_in_any_order(
     return start_writers({"batches": writer}, checkpoint, options)
 
 
+def follow_in_turn(
+    spark: SparkSession,
+    sources: dict[str, StoredSource],
+    process: Callable[[str, DataFrame, int], None],
+    checkpoint: str,
+    options: RunOptions,
+) -> Job:
+    """Hand ``process`` the steps of several sources: the source's name, its messages and the step's number.
+
+    One query watches them all, and a micro-batch works off the news of one source after the other. Steps are
+    numbered through across sources, alike in a batch that is redone, so they may all write to the same tables.
+    """
+    claim_numbering(spark, checkpoint, "steps")
+    taken: dict[str, int] = {}
+
+    def steps_of(name: str) -> Steps:
+        def take(messages: DataFrame, step: Step) -> None:
+            process(name, messages, step.number + sum(taken.values()) - taken[name])
+
+        return Steps(spark, f"{checkpoint}/{name}/steps", take, options, any_order=True)
+
+    steps = {name: steps_of(name) for name in sources}
+    turns = {name: steps[name].of_paths(source, f"{checkpoint}/{name}") for name, source in sources.items()}
+
+    def take_turns(batch: DataFrame, batch_id: int) -> None:
+        listed = batch.collect()
+        taken.update({name: steps[name].taken_through(batch_id - 1) for name in sources})
+        for name, work_off in turns.items():
+            work_off([row.path for row in listed if row.source == name], batch_id)
+            taken[name] = steps[name].taken_through(batch_id)
+
+    news = union_all(source.new_files(spark).withColumn("source", F.lit(name)) for name, source in sources.items())
+    return start_writers({"batches": news.writeStream.foreachBatch(take_turns)}, checkpoint, options)
+
+
 def claim_numbering(spark: SparkSession, checkpoint: str, unit: str) -> None:
     """Fail if the job has numbered its writes by another unit, since its table takes each number only once."""
     files.create_text(spark, f"{checkpoint}/numbered-by", unit)
@@ -137,14 +173,28 @@ class Steps:
         """The writer that takes steps from a source, by range if it lies in files."""
         if not isinstance(source, StoredSource):
             return self.of_stream(self.options.follow(self.spark, source, checkpoint))
-        skipped = newest_skipped(self.spark, source, self.options.start, f"{checkpoint}/bookmark")
+        work_off = self.of_paths(source, checkpoint)
 
         def take(batch: DataFrame, batch_id: int) -> None:
+            work_off([row.path for row in batch.collect()], batch_id)
+
+        return source.new_files(self.spark).writeStream.foreachBatch(take)
+
+    def of_paths(self, source: StoredSource, checkpoint: str) -> Callable[[list[str], int], None]:
+        """The function that takes the steps of a micro-batch, given the source's new files and the batch's id."""
+        skipped = newest_skipped(self.spark, source, self.options.start, f"{checkpoint}/bookmark")
+
+        def work_off(paths: list[str], batch_id: int) -> None:
             floors = [floor for floor in (skipped, self._replayed_through(batch_id)) if floor is not None]
-            paths, within = [row.path for row in batch.collect()], [Stretch(max(floors) + 1)] if floors else None
+            within = [Stretch(max(floors) + 1)] if floors else None
             self._work_off(lambda: source.backlog(self.spark, paths, within), batch_id, _ready_to_parse)
 
-        return source.new_files(self.spark).writeStream.foreachBatch(take)
+        return work_off
+
+    def taken_through(self, batch_id: int) -> int:
+        """The number of steps up to the end of the newest micro-batch, or of the one before."""
+        plan = self._plan_of(batch_id)
+        return plan["first_step"] + plan["steps"]
 
     def _work_off(self, find: Callable[[], Backlog], batch_id: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
         folder, started = f"{self.path}/{batch_id}", time.time()

@@ -10,8 +10,10 @@ from marketlens.schemas import BAR, QUOTE
 from marketlens.sources.live import LiveTable
 from marketlens.sources.topics import FolderTopic
 from marketlens.streaming import aggregates
+from marketlens.streaming.bar_quote_join import BarQuoteJoin
 from marketlens.streaming.dedup import QuoteDeduplicator
 from marketlens.streaming.job import ONCE
+from marketlens.streaming.ordered import follow_in_turn
 from marketlens.streaming.sessions import QuoteSessions
 from tests.support import OPENING, assert_same_rows, bars_table, feed_time, quotes_table, ruined, values_of
 
@@ -98,3 +100,49 @@ def test_copies_are_found_at_both_ends_of_a_steps_minutes_in_each_hour(spark, to
     dedup.start(topic, replace(ONCE, step_messages=5)).wait()
 
     assert values_of(dedup.read(), "seq") == [0, 1, 2, 3, 4, 9]
+
+
+def test_steps_of_two_topics_keep_their_numbers_through_crashes_and_silences(spark, tmp_path):
+    topics, rows = {name: FolderTopic(str(tmp_path / name)) for name in "ab"}, quotes_table(spark, QUOTES)
+    taken, crashes = [], {1, 3, 5}
+
+    def process(name, messages, step):
+        taken.append((step, name, values_of(messages, "seq")))
+        if step in crashes:
+            crashes.remove(step)
+            raise RuntimeError("crashed on purpose")
+
+    def run(**sends):
+        for name, sent in sends.items():
+            topics[name].publish(payloads.encode(rows.filter(sent), QUOTE))
+        follow_in_turn(spark, topics, process, str(tmp_path / "checkpoint"), IN_PAIRS).wait()
+
+    for sends in ({"a": "seq < 3", "b": "seq > 1"}, {"b": "seq = 0"}):
+        with pytest.raises(Exception, match="crashed on purpose"):
+            run(**sends)
+    run()
+    with pytest.raises(Exception, match="crashed on purpose"):
+        run(a="seq >= 3")
+    run()
+
+    assert [step for step, *_ in taken] == [0, 1, 1, 2, 3, 3, 4, 5, 5]
+    expected = [("a", [0, 1]), ("a", [2]), ("b", [2, 3]), ("b", [4]), ("b", [0]), ("a", [3, 4])]
+    assert all((name, numbers) == expected[step] for step, name, numbers in taken)
+
+
+def test_a_backlogs_bars_are_written_once_and_a_late_quote_rewrites_only_its_own(spark, tmp_path, folder):
+    bar_topic, quote_topic = (FolderTopic(str(tmp_path / name)) for name in ("bars", "quotes"))
+    bars = bars_table(spark, [{"timestamp": feed_time(at)} for at in (0, 29.5, 90)])
+    quotes = quotes_table(spark, [{"timestamp": feed_time(at)} for at in (0, 0.5, 30.2, 90.9)])
+    join = BarQuoteJoin(spark, folder)
+    bar_topic.publish(payloads.encode(bars, BAR))
+    quote_topic.publish(payloads.encode(quotes.filter("seq < 3"), QUOTE))
+
+    join.follow(bar_topic, quote_topic, IN_PAIRS).wait()
+    with ruined([*tmp_path.glob("bars/*/*/*.parquet"), *tmp_path.glob("quotes/*/*/*.parquet")]):
+        quote_topic.publish(payloads.encode(quotes.filter("seq = 3"), QUOTE))
+        join.follow(bar_topic, quote_topic, IN_PAIRS).wait()
+
+    written = values_of(join.table.read_with_batch(), "batch_id", "seq", "quotes")
+    assert sorted(written) == [(2, 0, 2), (2, 1, 1), (3, 2, 0), (4, 2, 1)]
+    assert values_of(join.table.read(), "quotes", "mean_spread") == [(2, 0.01), (1, 0.01), (1, 0.01)]

@@ -4,7 +4,7 @@ import pytest
 
 from marketlens import cli
 from marketlens.operators import payloads
-from marketlens.plans import bars_sql, jobs_sql, live_sql
+from marketlens.plans import bars_sql, jobs_sql, live_sql, operations_sql
 from marketlens.plans.catalog import all_queries
 from marketlens.schemas import BAR
 from marketlens.sources.archive import bar_archive
@@ -77,6 +77,16 @@ def test_an_aggregate_is_kept_over_a_topic(spark, run, awkward_capture, tmp_path
     assert_same_rows(current, run_sql(live_sql.STREAM_VWAP, awkward_capture))
 
 
+def test_two_topics_are_joined_under_a_name(spark, run, awkward_capture, tmp_path):
+    bars, quotes = (table_path(awkward_capture, name) for name in ("bar_topic", "quote_topic"))
+
+    run(f"bar-quote-join --bar-topic {bars} --quote-topic {quotes} --output {tmp_path} --name joined --once")
+
+    assert_same_rows(spark.table("joined"), run_sql(operations_sql.BAR_QUOTE_CATCHUP_JOB, awkward_capture))
+    with pytest.raises(ValueError, match="takes no name"):
+        run(f"aggregate sliding-dqi --source {quotes} --output {tmp_path}/windows --name windows --once")
+
+
 def test_a_query_is_written_out(spark, run, awkward_capture, tmp_path):
     run(f"query symbol_vwap --data {awkward_capture} --output {tmp_path}/vwap")
 
