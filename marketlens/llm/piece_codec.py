@@ -6,7 +6,7 @@ dropout rate. So a word is cut differently from place to place and from seed to
 that is run again gives the same ids. Whatever is skipped, the pieces spell the text.
 
 Agendas of equally long pre-tokens advance side by side in NumPy; a long pre-token uses a heap. Both
-give the same pieces. Nothing is shuffled.
+give the same pieces. A long text goes through in segments of whole pre-tokens. Nothing is shuffled.
 """
 
 import heapq
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import expand, from_lists, mix, offsets_of, owners_of, to_lists
+from marketlens.llm.arrays import expand, from_lists, mix, offsets_of, owners_of, spans, to_lists
 from marketlens.llm.pieces import PieceModel, pre_token_cuts, with_prefix
 from marketlens.llm.texts import bytes_of, code_points, cut_at, text_slices, whole_text
 
@@ -36,8 +36,9 @@ def encode(documents: DataFrame, model_path: str, dropout: float = 0.1, seed: in
 
     ``round_trip`` says that the ids decode to the text, byte for byte. Without dropout the ids are
     SentencePiece's own, except that a U+2581 in the text is spelled in bytes, since it would come
-    back as a space. A null or empty text has no ids, and a long one is encoded whole. Repeated rows
-    get equal ids; rows without an id share one key. Other columns are ignored.
+    back as a space. A null or empty text has no ids, and a long one is worked through in segments,
+    with the ids of the whole. Repeated rows get equal ids; rows without an id share one key. An empty
+    table gives an empty one, and other columns are ignored.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout is a probability.")
@@ -99,8 +100,9 @@ class Decoder:
 class Encoder:
     """From texts to lists of ids."""
 
-    def __init__(self, model: PieceModel, dropout: float):
+    def __init__(self, model: PieceModel, dropout: float, segment_bytes: int = 2 * _SLICE_BYTES):
         pieces = model.pieces
+        self._segment_bytes = segment_bytes
         self._unknown = len(model.scores)
         self._width = self._unknown + 1
         self._merges = {
@@ -122,7 +124,19 @@ class Encoder:
 
     def encode(self, texts: pa.Array, keys: np.ndarray) -> pa.ListArray:
         """The ids of each text, with merges skipped as its unsigned 64-bit key decides."""
-        points, offsets = code_points(with_prefix(texts))
+        data, offsets = bytes_of(with_prefix(texts))
+        bounds = _segment_offsets(data, offsets, self._segment_bytes)
+        segments, firsts = cut_at(data, bounds), np.searchsorted(bounds, offsets)
+        # A segment's key is moved on by its place in the text, so that its words draw as they would in the whole.
+        owners, characters = owners_of(firsts), offsets_of(np.asarray(pc.utf8_length(segments)))
+        keys = keys[owners] + (characters[:-1] - characters[firsts[owners]]).astype(np.uint64) * _GOLDEN
+        portions = spans(np.diff(bounds), self._segment_bytes)
+        parts = [self._encode_segments(segments[span], keys[span]) for span in portions]
+        ids, places = from_lists(pa.chunked_array(parts, pa.list_(pa.int32())))
+        return to_lists(ids, places[firsts])
+
+    def _encode_segments(self, segments: pa.Array, keys: np.ndarray) -> pa.ListArray:
+        points, offsets = code_points(segments)
         symbols = self._letters.take(points, mode="clip")
         cuts = pre_token_cuts(points, offsets)
         starts, lengths = cuts[:-1], np.diff(cuts)
@@ -214,3 +228,9 @@ class Encoder:
         utf8 = np.frombuffer(str(strangers, "utf-32-le").encode(), np.uint8)
         ids[expand(places[unknown], widths[unknown])[1]] = self._byte_ids[utf8]
         return to_lists(ids, places[np.searchsorted(kept, offsets)])
+
+
+def _segment_offsets(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """The texts' offsets, and that of the first pre-token after every ``size`` bytes."""
+    cuts = pre_token_cuts(data, offsets)
+    return np.union1d(offsets, cuts[np.searchsorted(cuts, np.arange(size, len(data), size))])

@@ -112,6 +112,23 @@ def test_short_and_long_words_follow_the_plain_agenda(model, kernels, word):
     assert len(set(map(tuple, found))) > 5
 
 
+@pytest.mark.parametrize("segment_bytes", [1, 7, 100])
+def test_texts_in_segments_get_the_ids_of_the_whole_with_the_same_merges_skipped(model, kernels, segment_bytes):
+    texts = ["", prose(1, 40), "", "é😀 naïve   wörds  " * 4, " " * 30, "unbroken" * 20, ""]
+    in_segments = piece_codec.Encoder(model, 0.3, segment_bytes)
+
+    assert encoded(in_segments, texts, 2**64 - 1) == encoded(kernels[2], texts, 2**64 - 1)
+    assert encoded(in_segments, ["", ""]).to_pylist() == [[], []]
+
+
+def test_sample_documents_decode_to_themselves_and_take_more_tokens_with_dropout(spark, sample_capture, library):
+    texts = [text for _, text in tuples(queries.read(spark, sample_capture, "documents"), "doc_id", "text")]
+
+    ids = [ids for _, ids in tuples(queries.dropout_encodings(spark, sample_capture), "doc_id", "ids")]
+
+    assert library.decode(ids) == texts and sum(map(len, ids)) > sum(map(len, library.encode(texts)))
+
+
 def test_dropout_varies_by_seed_repeats_exactly_and_loses_nothing(spark, library):
     texts = [*ODD_TEXTS, "a▁b ▁"]
     rows = with_clashes(documents(spark, texts))
