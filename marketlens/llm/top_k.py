@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import expand, from_lists, opens_run
+from marketlens.llm.arrays import expand, from_lists, opens_run, spans
 from marketlens.llm.tables import parts_for, stored
 
 # Rows that a shard traverses before it raises the queries' thresholds and splits their terms anew.
 ROWS_PER_STEP = 1024
 # Queries that go through a shard together; a step has a partial score for each of them and each row.
 QUERIES_AT_ONCE = 1024
+# Visiting one posting for one query costs about as much as so many cells of a matrix product.
+_CELLS_PER_VISIT = 256
+_VISITS_AT_ONCE = 2**20
 # Below this squared length, no inner product of two vectors overflows 64 bits. Longer vectors are
 # scored apart, in integers of any size.
 _LONGEST_SQUARED = 2.0**62
@@ -154,7 +157,7 @@ def max_score(queries: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) ->
     essential = queries * (np.argsort(terms, axis=1) >= non_essential[:, None])
     # Doubles are much faster, and exact while no sum can reach 2^53.
     exact_in_doubles = by_length[:, -1].max() * lengths.max() < 2.0**52
-    partial = (essential.astype(np.float64) @ postings.T).astype(np.int64) if exact_in_doubles else essential @ rows.T
+    partial = traversed(essential, rows, np.float64 if exact_in_doubles else np.int64)
 
     def competitive(who: np.ndarray, row: np.ndarray, scores: np.ndarray, left: np.ndarray) -> np.ndarray:
         most = np.minimum(by_bounds[who, left], by_length[who, left] * lengths[row])
@@ -174,6 +177,24 @@ def max_score(queries: np.ndarray, rows: np.ndarray, thresholds: np.ndarray) ->
     return tuple(map(np.concatenate, zip(*done)))
 
 
+def traversed(queries: np.ndarray, rows: np.ndarray, exact_kind: type) -> np.ndarray:
+    """Each query's score of each row, from the posting lists of only those terms that some query weighs.
+
+    Short lists are walked posting by posting. Long ones that many queries ask for make one matrix product.
+    """
+    visits = np.count_nonzero(queries, axis=0) * np.count_nonzero(rows, axis=0)
+    is_long = visits * _CELLS_PER_VISIT > len(queries) * len(rows)
+    scores = (queries[:, is_long].astype(exact_kind) @ rows[:, is_long].astype(exact_kind).T).astype(np.int64)
+    short = np.flatnonzero((visits > 0) & ~is_long)
+    for span in spans(visits[short], _VISITS_AT_ONCE):
+        weights, lists = queries[:, short[span]], rows[:, short[span]].T
+        (who, terms), (owners, listed) = np.nonzero(weights), np.nonzero(lists)
+        starts = np.searchsorted(owners, np.arange(len(lists) + 1))
+        asking, places = expand(starts[terms], np.diff(starts)[terms])
+        np.add.at(scores, (who[asking], listed[places]), weights[who, terms][asking] * lists[owners, listed][places])
+    return scores
+
+
 def _running(values: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, 2 ... values of each row."""
     return np.pad(values, ((0, 0), (1, 0))).cumsum(axis=1)

@@ -25,6 +25,15 @@ def test_pruning_loses_no_score_above_the_threshold(largest, filled):
     assert found == [(a, r, scores[a, r]) for a, r in zip(*np.nonzero(scores > thresholds[:, None]))]
 
 
+def test_empty_short_and_long_posting_lists_add_up_to_the_inner_products(monkeypatch):
+    monkeypatch.setattr(top_k, "_VISITS_AT_ONCE", 500)
+    draw, filled = np.random.default_rng(0), np.tile([0, 0.01, 0.03, 1], 50)
+    asked, rows = (draw.integers(-300, 300, (n, 200)) * (draw.random((n, 200)) < filled) for n in (80, 500))
+
+    assert (top_k.traversed(asked, rows, np.float64) == asked @ rows.T).all()
+    assert not top_k.traversed(0 * asked, rows, np.int64).any()
+
+
 def test_many_shards_with_ties_and_negative_scores_match_brute_force(spark):
     matrix = np.random.default_rng(0).integers(-2, 3, (600, 4))
     matrix[::3], matrix[50] = matrix[0], 0
