@@ -1,7 +1,9 @@
 """Session set-up, and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many ``with_defaults`` blocks are holding each session's settings.
+_held_defaults: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def build_session(app_name: str = "marketlens", settings: dict | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from the launcher."""
@@ -92,13 +98,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the user has not set, for the duration of the block.
 
-    A streaming query that starts inside the block keeps them for life.
+    A streaming query that starts inside the block keeps them for life. Where blocks overlap, as on
+    several threads, a setting keeps its first value until the last of them ends.
     """
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    with _defaults_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        held = [key for key in settings if key in unset or _held_defaults[spark, key]]
+        _held_defaults.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _held_defaults[spark, key] -= 1
+                if not _held_defaults[spark, key]:
+                    del _held_defaults[spark, key]
+                    spark.conf.unset(key)

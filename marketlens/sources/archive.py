@@ -34,7 +34,8 @@ class SymbolArchive:
 
     fan_in          the job merges a day's batches whenever it has so many, then so many of those, and so on
     symbol_buckets  with thousands of symbols, have a batch write this many folders and its merge separate them
-    least_day_rows  where one write holds several days with fewer rows, those share their folders
+    least_day_rows  where one write holds several days with fewer rows, in all or per ten symbols, those share
+                    each symbol's folder
     grace_seconds   how long the job leaves its own merged batches for readers, before it removes them
     """
 
@@ -188,7 +189,7 @@ class SymbolArchive:
 
     def _scan(self, entries: DataFrame) -> DataFrame:
         paths = [f"{self.path}/{path}" for path in archive_index.paths_of(entries)]
-        return files.read_folders(entries.sparkSession, paths, self.columns, **files.NESTED)
+        return files.read_folders(entries.sparkSession, paths, self.columns, **files.NESTED, **files.VERIFIED)
 
     def _lacking(self, replay: DataFrame, version: Version) -> DataFrame:
         rows = _dated(named(replay).select(*self.columns))
@@ -209,10 +210,11 @@ class SymbolArchive:
         """Write rows, and their entries with any that are ``kept``. Returns the index folders to commit."""
         key = archive_index.bucket_key(F.col("symbol"), buckets) if buckets else symbol_key(F.col("symbol"))
         with cached(_dated(named(rows).select(*self.columns, key.alias(KEY)))) as keyed:
+            is_small = archive_index.is_small_day(F.count("*"), F.count_distinct("symbol"), self.least_day_rows)
             # The calendar bounds the number of days.
-            if not (days := keyed.groupBy("day").count().collect()):
+            if not (days := keyed.groupBy("day").agg(is_small.alias("is_small")).collect()):
                 return []
-            small = [day for day, count in days if count < self.least_day_rows]
+            small = [row.day for row in days if row.is_small]
             is_mixed = F.col("day").isin(small if len(small) > 1 else [])
             period = F.when(is_mixed, MIXED).otherwise(F.col("day").cast("string"))
             # Gathers each folder's rows for few files; adaptive execution splits the busy ones.
@@ -225,7 +227,8 @@ class SymbolArchive:
 
         def write_rows() -> None:
             in_order = rows.select(*self.columns, PERIOD, KEY).sortWithinPartitions(PERIOD, KEY, "symbol", "seq")
-            in_order.write.partitionBy(PERIOD, KEY).parquet(self._data_path(write_id))
+            writer = in_order.write.options(**files.checksums_inside(index.spark))
+            writer.partitionBy(PERIOD, KEY).parquet(self._data_path(write_id))
 
         def write_entries() -> list[str]:
             listed = archive_index.of_write(entries, write_id)

@@ -16,6 +16,8 @@ from marketlens.sources.committed import Version
 WRITE, PERIOD, KEY = "write_id", "period", "symbol_key"
 # The period of a folder that holds several days.
 MIXED = "mixed"
+# A day that is kept apart costs a file per symbol, so it needs ``least_day_rows`` for every so many symbols.
+SYMBOLS_PER_DAY = 10
 FOLDER = [WRITE, PERIOD, KEY]
 CELL = ["symbol", "day"]
 ENTRY = dict.fromkeys(FOLDER, "string") | {
@@ -46,6 +48,11 @@ def bucket_key(symbol: Column, buckets: int) -> Column:
     return F.concat(F.lit("bucket"), F.pmod(F.xxhash64(symbol), F.lit(buckets)))
 
 
+def is_small_day(rows: Column, symbols: Column, least_day_rows: int) -> Column:
+    """Whether a day has too few rows to be worth a folder of its own for each of its symbols."""
+    return rows < least_day_rows * F.greatest(symbols / SYMBOLS_PER_DAY, F.lit(1))
+
+
 def entries_for(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """What rows with a ``day`` and a ``symbol_key`` add up to. The checksum covers ``columns``."""
     return rows.groupBy(KEY, *CELL).agg(

@@ -16,6 +16,8 @@ SINK_LOG = "_spark_metadata"
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # A read option: take the files of sub-folders too.
 NESTED = {"recursiveFileLookup": "true"}
+# A read option: test each Parquet page against the checksum that it carries.
+VERIFIED = {"parquet.page.verify-checksum.enabled": "true"}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -134,6 +136,18 @@ class OwnFolders:
             remove_folder(spark, self._replaced.popleft()[1])
 
 
+def checksums_inside(spark: SparkSession) -> dict[str, str]:
+    """Write options for many small Parquet files, which are then to be read as ``VERIFIED``.
+
+    On a local or mounted disk, Hadoop would put a checksum file beside each, which costs as much to create
+    as the file itself. Other file systems, and a local one that the user has chosen, are left as they are.
+    """
+    options = {"parquet.page.write-checksum.enabled": "true"}
+    if spark.conf.get("fs.file.impl", None) or spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return options
+    return options | {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def refuse_streaming_output(spark: SparkSession, path: str) -> None:
     """Fail if a streaming sink owns the folder, since readers would not see a batch write there."""
     if exists(spark, f"{path}/{SINK_LOG}"):
