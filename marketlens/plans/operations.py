@@ -11,7 +11,7 @@ from marketlens.operators.columns import union_all
 from marketlens.operators.incidents import find_incidents
 from marketlens.operators.payloads import decode_bars, decode_quotes
 from marketlens.schemas import BARS, ENRICHED_QUOTE, KINDS, LOG_LINE, OHLCV, QUOTE_MEASURES, QUOTES
-from marketlens.session import new_run_folder, new_table_name
+from marketlens.session import new_run_folder, new_table_name, side_by_side
 from marketlens.sources.captures import captured_topic, in_deliveries, load
 from marketlens.sources.exports import ArchiveExport
 from marketlens.sources.files import stream_files
@@ -96,14 +96,16 @@ def archive_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind, path in zip(KINDS, paths)
     }
     halves = [in_deliveries(captured_topic(data_dir, kind).read(spark), F.col("seq"), 2) for kind in KINDS]
+
+    def refresh(export: ArchiveExport, is_last: bool) -> None:
+        if is_last:
+            export.archive.compact(spark)
+        export.refresh()
+
     for is_last, deliveries in zip((False, True), zip(*halves)):
-        for path, delivery in zip(paths, deliveries):
-            path.raw.publish(delivery)
+        side_by_side(spark, *(partial(path.raw.publish, delivery) for path, delivery in zip(paths, deliveries)))
         start_together(*(lambda path=path: path.start_relay(ONCE) for path in paths)).wait()
-        for export in exports.values():
-            if is_last:
-                export.archive.compact(spark)
-            export.refresh()
+        side_by_side(spark, *(partial(refresh, export, is_last) for export in exports.values()))
     exported = union_all(export.read().withColumn("kind", F.lit(name)) for name, export in exports.items())
     return exported.select(*dict.fromkeys(["kind", "seq", "day", "symbol", "timestamp", *ENRICHED_QUOTE, *OHLCV]))
 

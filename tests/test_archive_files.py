@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from marketlens.session import with_defaults
 from marketlens.sources.archive import bar_archive
+from marketlens.sources.exports import ArchiveExport, RefreshedDay
 from tests.support import OPENING, assert_same_rows, bars_table, values_of
 
 SYMBOLS = 40
@@ -66,3 +67,18 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         assert spark.conf.get(key, None) == "on"
 
     assert spark.conf.get(key, None) is None
+
+
+def test_an_export_of_thin_days_opens_one_file_per_symbol_and_still_separates_the_days(spark, tmp_path):
+    archive, bars = bar_archive(str(tmp_path / "archive"), least_day_rows=SYMBOLS), thin_days(spark, [0, 1, 1, 2])
+    export = ArchiveExport(spark, archive, str(tmp_path / "export"), "bars")
+
+    archive.append_batch(bars.filter(f"seq < {2 * SYMBOLS}"), 0)
+    assert len(archive.read(spark, DAYS).inputFiles()) == SYMBOLS
+    assert export.refresh() == [RefreshedDay(day, 0, SYMBOLS) for day in DAYS[:2]]
+    archive.append_batch(bars.filter(f"seq >= {2 * SYMBOLS}"), 1)
+    archive.compact(spark)
+
+    assert export.refresh() == [RefreshedDay(DAYS[1], SYMBOLS, 2 * SYMBOLS), RefreshedDay(DAYS[2], 0, SYMBOLS)]
+    assert_same_rows(export.read().drop("day"), bars)
+    assert values_of(export.read_day(DAYS[0]), "seq") == list(range(SYMBOLS))
