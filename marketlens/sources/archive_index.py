@@ -89,9 +89,10 @@ def merge_plan(entries: DataFrame, rows_per_file: int, least_day_rows: int, ever
     of its own that would not become fewer. What fills half a file is full from then on. Days that are apart
     stay apart; only a small one that already shares some folders moves into those altogether.
     """
-    days = entries.groupBy("day").agg(F.sum("rows").alias("rows"), F.max(F.col(PERIOD) == MIXED).alias("shares"))
+    is_small = is_small_day(F.sum("rows"), F.count_distinct("symbol"), least_day_rows)
+    days = entries.groupBy("day").agg(is_small & F.max(F.col(PERIOD) == MIXED))
     # The calendar bounds the number of days.
-    sharing = [day for day, rows, shares in days.collect() if shares and rows < least_day_rows]
+    sharing = [day for day, shares in days.collect() if shares]
     target = F.when(F.col("day").isin(sharing), MIXED).otherwise(F.col(PERIOD))
 
     alike = Window.partitionBy("target", "symbol", "is_full")

@@ -82,3 +82,14 @@ def test_an_export_of_thin_days_opens_one_file_per_symbol_and_still_separates_th
     assert export.refresh() == [RefreshedDay(DAYS[1], SYMBOLS, 2 * SYMBOLS), RefreshedDay(DAYS[2], 0, SYMBOLS)]
     assert_same_rows(export.read().drop("day"), bars)
     assert values_of(export.read_day(DAYS[0]), "seq") == list(range(SYMBOLS))
+
+
+def test_compaction_gathers_a_symbols_thin_days_in_one_file(spark, tmp_path):
+    archive, bars = bar_archive(str(tmp_path), least_day_rows=SYMBOLS), thin_days(spark, [0, 0, 1])
+    archive.append_batch(bars.filter(f"seq < {SYMBOLS}"), 0)
+    archive.append_batch(bars.filter(f"seq >= {SYMBOLS}"), 1)
+
+    archive.compact(spark)
+
+    assert files_per_symbol(spark, archive) == [1] * SYMBOLS
+    assert_same_rows(archive.read(spark), bars)
