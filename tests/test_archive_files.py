@@ -6,9 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from marketlens.operators import payloads
+from marketlens.schemas import BAR, BARS
 from marketlens.session import with_defaults
 from marketlens.sources.archive import bar_archive
 from marketlens.sources.exports import ArchiveExport, RefreshedDay
+from marketlens.streaming.job import ONCE
+from marketlens.streaming.paths import MarketPath
 from tests.support import OPENING, assert_same_rows, bars_table, values_of
 
 SYMBOLS = 40
@@ -93,3 +97,14 @@ def test_compaction_gathers_a_symbols_thin_days_in_one_file(spark, tmp_path):
 
     assert files_per_symbol(spark, archive) == [1] * SYMBOLS
     assert_same_rows(archive.read(spark), bars)
+
+
+def test_a_relay_archives_a_backlog_of_thin_days_in_one_file_per_symbol(spark, tmp_path):
+    path, bars = MarketPath(spark, BARS, str(tmp_path)), thin_days(spark, [0, 1, 2])
+    path.archive.least_day_rows = SYMBOLS
+    path.raw.publish(payloads.encode(bars, BAR))
+
+    path.start_relay(ONCE).wait()
+
+    assert files_per_symbol(spark, path.archive) == [1] * SYMBOLS
+    assert_same_rows(payloads.decode_bars(path.processed.read(spark)), bars)
