@@ -25,6 +25,10 @@ from marketlens.sources.archive_index import CELL, ENTRY, FOLDER, KEY, MIXED, PE
 from marketlens.sources.committed import CommittedTable, ConcurrentChange, Version
 
 ROWS_PER_FILE = 5_000_000
+# With more symbols, it costs less to write a backlog's thin batches into buckets first and to separate them once.
+MANY_SYMBOLS, BACKLOG_BUCKETS = 256, 32
+# The mark of such batches in the index. Their merge gets the next one, which is that of a single batch.
+_UNSEPARATED = -1
 # Notes in the commits: the job's last archived batch, and the last backfill's commit and the highest seq of any.
 _LAST_BATCH, _LAST_BACKFILL, _BACKFILLED = "last_batch", "last_backfill", "backfilled_through"
 
@@ -96,21 +100,26 @@ class SymbolArchive:
         """Add a table of rows."""
         index = self.index(rows.sparkSession)
         added = self._store(index, rows)
-        index.commit(index.version(), dict.fromkeys(added, 0))
+        index.commit(index.version(), added)
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a job's batch unless it is there, and merge what has piled up. Rows that a backfill brought stay out."""
+    def append_batch(self, rows: DataFrame, batch_id: int, more_waiting: bool = False) -> None:
+        """Add a job's batch unless it is there, and merge what has piled up. Rows that a backfill brought stay out.
+
+        ``more_waiting`` says that the next batch follows at once. A batch with few rows of many symbols is then
+        kept in buckets, where it can be read, and the backlog's last batch separates all of them by symbol.
+        """
         index = self.index(rows.sparkSession)
         seen = index.version()
         if batch_id > seen.notes.get(_LAST_BATCH, -1):
-            added = dict.fromkeys(self._store(index, self._unless_backfilled(rows, seen), self.symbol_buckets), 0)
+            of_backlog = more_waiting or bool(_unseparated(seen))
+            added = self._store(index, self._unless_backfilled(rows, seen), self.symbol_buckets, of_backlog=of_backlog)
             try:
                 index.commit(seen, added, (), {_LAST_BATCH: batch_id}, lambda now: now.notes == seen.notes)
             except ConcurrentChange:
                 # A backfill came in between, and may have brought some of these rows.
-                return self.append_batch(rows, batch_id)
+                return self.append_batch(rows, batch_id, more_waiting)
             self._note_as_own(index, added)
-        self._merge_tiers(index)
+        self._merge_tiers(index, more_waiting)
 
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Fail if a job with a new checkpoint is pointed at an archive that a job has fed.
@@ -205,22 +214,31 @@ class SymbolArchive:
         return self._lacking(rows, seen) if is_behind else rows
 
     def _store(
-        self, index: CommittedTable, rows: DataFrame, buckets: int | None = None, kept: DataFrame | None = None
-    ) -> list[str]:
-        """Write rows, and their entries with any that are ``kept``. Returns the index folders to commit."""
-        key = archive_index.bucket_key(F.col("symbol"), buckets) if buckets else symbol_key(F.col("symbol"))
-        with cached(_dated(named(rows).select(*self.columns, key.alias(KEY)))) as keyed:
-            is_small = archive_index.is_small_day(F.count("*"), F.count_distinct("symbol"), self.least_day_rows)
+        self,
+        index: CommittedTable,
+        rows: DataFrame,
+        buckets: int | None = None,
+        kept: DataFrame | None = None,
+        of_backlog: bool = False,
+    ) -> dict[str, int]:
+        """Write rows, and their entries with any that are ``kept``. Returns the index folders to commit, marked."""
+        with cached(_dated(named(rows).select(*self.columns))) as dated:
+            symbols = F.count_distinct("symbol")
+            is_small = archive_index.is_small_day(F.count("*"), symbols, self.least_day_rows)
             # The calendar bounds the number of days.
-            if not (days := keyed.groupBy("day").agg(is_small.alias("is_small")).collect()):
-                return []
-            small = [row.day for row in days if row.is_small]
+            if not (days := dated.groupBy("day").agg(is_small.alias("is_small"), symbols.alias("symbols")).collect()):
+                return {}
+            small, mark = [row.day for row in days if row.is_small], 0
+            if of_backlog and not buckets and any(row.is_small and row.symbols > MANY_SYMBOLS for row in days):
+                buckets, mark = BACKLOG_BUCKETS, _UNSEPARATED
+            key = archive_index.bucket_key(F.col("symbol"), buckets) if buckets else symbol_key(F.col("symbol"))
+            keyed = dated.withColumn(KEY, key)
             is_mixed = F.col("day").isin(small if len(small) > 1 else [])
             period = F.when(is_mixed, MIXED).otherwise(F.col("day").cast("string"))
             # Gathers each folder's rows for few files; adaptive execution splits the busy ones.
             arranged = keyed.withColumn(PERIOD, period).hint("rebalance", PERIOD, KEY)
             entries = archive_index.entries_for(keyed, self.columns).withColumn(PERIOD, period)
-            return self._write(index, arranged, entries, kept)
+            return dict.fromkeys(self._write(index, arranged, entries, kept), mark)
 
     def _write(self, index: CommittedTable, rows: DataFrame, entries: DataFrame, kept: DataFrame | None) -> list[str]:
         write_id = committed.new_write_id()
@@ -264,8 +282,11 @@ class SymbolArchive:
         placed = planned.withColumns({PERIOD: F.col("target"), KEY: symbol_key(F.col("symbol"))})
         return placed.repartition(tasks, PERIOD, KEY, F.pmod(F.xxhash64("seq"), "files"))
 
-    def _merge_tiers(self, index: CommittedTable) -> None:
-        while old := (seen := index.version()).crowded_tier(self.fan_in)[1]:
+    def _merge_tiers(self, index: CommittedTable, more_waiting: bool) -> None:
+        def due(version: Version) -> list[str]:
+            return ([] if more_waiting else _unseparated(version)) or version.crowded_tier(self.fan_in)[1]
+
+        while old := due(seen := index.version()):
             try:
                 self._note_as_own(index, self._merge(index, seen, old, ROWS_PER_FILE, everything=True))
             except ConcurrentChange:
@@ -283,7 +304,7 @@ class SymbolArchive:
             self._own.made(self._data_path(committed.write_id_of(folder)))
 
     def _commit_backfill(
-        self, index: CommittedTable, seen: Version, extents: dict, added: list[str], removed: list[str]
+        self, index: CommittedTable, seen: Version, extents: dict, added: Iterable[str], removed: list[str]
     ) -> None:
         through = max(*(last for _, last in extents.values()), seen.notes.get(_BACKFILLED, -(2**63)))
         notes, nearby = {_LAST_BACKFILL: seen.commits, _BACKFILLED: through}, archive_index.parts_for(seen, extents)
@@ -309,6 +330,10 @@ def trend_archive(path: str, **settings) -> SymbolArchive:
     return SymbolArchive(path, BAR | BAR_TRENDS, **settings)
 
 
+def _unseparated(version: Version) -> list[str]:
+    return [folder for folder, mark in version.folders.items() if mark == _UNSEPARATED]
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", utc_day("received_at"))
 

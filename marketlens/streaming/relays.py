@@ -89,19 +89,22 @@ def _start_relay(
     job = job_id(spark, checkpoint)
     is_faulty = ~(market.is_complete_quote() if kind is QUOTES else market.is_valid_bar())
 
-    def republish(rows: DataFrame, step: int) -> None:
-        processed.publish(payloads.encode(rows, archive.fields), f"{job}-{step}")
+    def store(rows: DataFrame, step: Step) -> None:
+        archive.append_batch(rows, step.number, more_waiting=step.behind > 0)
 
-    def output(sink: str, write: Callable[[DataFrame, int], None], is_written: Column) -> DataStreamWriter:
+    def republish(rows: DataFrame, step: Step) -> None:
+        processed.publish(payloads.encode(rows, archive.fields), f"{job}-{step.number}")
+
+    def output(sink: str, write: Callable[[DataFrame, Step], None], is_written: Column) -> DataStreamWriter:
         def take(records: DataFrame, step: Step) -> None:
             rows = archived_form(records, kind)
             with metrics.measuring(sink, source.name, step, rows, is_written, is_faulty) if metrics else nullcontext():
-                write(rows, step.number)
+                write(rows, step)
 
         return Steps(spark, f"{checkpoint}/{sink}/steps", take, options, any_order=True).of_source(source, checkpoint)
 
     writers = {
-        "archive": output("archive", archive.append_batch, F.col("symbol").isNotNull()),
+        "archive": output("archive", store, F.col("symbol").isNotNull()),
         "topic": output("topic", republish, F.lit(True)),
     }
     return start_writers(writers, checkpoint, options)

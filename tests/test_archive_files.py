@@ -1,5 +1,6 @@
 """An archive of many symbols costs by the file, so days and batches must not multiply its files."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -108,3 +109,30 @@ def test_a_relay_archives_a_backlog_of_thin_days_in_one_file_per_symbol(spark, t
 
     assert files_per_symbol(spark, path.archive) == [1] * SYMBOLS
     assert_same_rows(payloads.decode_bars(path.processed.read(spark)), bars)
+
+
+def test_a_relay_separates_the_symbols_of_a_backlog_once_and_not_in_every_step(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlens.sources.archive.MANY_SYMBOLS", SYMBOLS - 1)
+    path, bars = MarketPath(spark, BARS, str(tmp_path)), thin_days(spark, [0, 1], rows=3)
+    path.raw.publish(payloads.encode(bars, BAR))
+
+    path.start_relay(replace(ONCE, step_messages=2 * SYMBOLS)).wait()
+
+    assert len(list(tmp_path.glob("archive/write_id=*/*/symbol_key=S*/*.parquet"))) == SYMBOLS
+    assert not any("symbol_key=bucket" in file for file in path.archive.read(spark).inputFiles())
+    assert_same_rows(path.archive.read(spark), bars)
+
+
+def test_a_backlog_is_readable_meanwhile_and_is_separated_despite_a_crash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketlens.sources.archive.MANY_SYMBOLS", SYMBOLS - 1)
+    archive, bars = bar_archive(str(tmp_path)), thin_days(spark, [0], rows=2)
+    archive.append_batch(bars.filter(f"seq < {SYMBOLS}"), 0, more_waiting=True)
+    assert values_of(archive.read_symbol(spark, "S1"), "seq") == [1]
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive, "_merge", lambda *_, **__: 1 / 0)
+        archive.append_batch(bars.filter(f"seq >= {SYMBOLS}"), 1)
+    bar_archive(str(tmp_path)).append_batch(bars.filter(f"seq >= {SYMBOLS}"), 1)
+
+    assert files_per_symbol(spark, archive) == [1] * SYMBOLS and len(archive.read(spark).inputFiles()) == SYMBOLS
+    assert_same_rows(archive.read(spark), bars)
