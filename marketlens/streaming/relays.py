@@ -2,12 +2,15 @@
 
 Nothing is validated, deduplicated or dropped as late. A payload that cannot be decoded is passed
 on as ``{}``, so that the dashboard counts it against data quality. Each output works off a backlog at
-its own pace, by ``seq`` and in steps of at most ``RunOptions.step_messages``.
+its own pace, by ``seq`` and in steps of at most ``RunOptions.step_messages``. A large step that
+both take at the same time is decoded once.
 """
 
-from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,14 @@ from marketlens.operators.quotes import enrich
 from marketlens.schemas import BARS, QUOTES, MessageKind
 from marketlens.sources.archive import SymbolArchive
 from marketlens.sources.backlog import Stretch
-from marketlens.sources.topics import Topic
+from marketlens.sources.topics import StoredSource, Topic
 from marketlens.streaming.job import FOLLOW, Job, RunOptions, start_writers
 from marketlens.streaming.metrics import JobMetrics
 from marketlens.streaming.ordered import Step, Steps, job_id
 
+# A smaller step is decoded by each output, which spares it the extra Spark job that fills a cache.
+SHARED_STEP_MESSAGES = 100_000
+
 
 def start_quote_relay(
     spark: SparkSession,
@@ -74,6 +80,45 @@ def _replay(spark: SparkSession, source: Topic, days: Collection[date] | None) -
     return source.read(spark) if days is None else source.seek(spark, list(map(Stretch.of_day, days))).all_rows()
 
 
+@dataclass(eq=False)
+class _DecodedStep:
+    records: DataFrame
+    rows: DataFrame
+    users: int = 0
+    is_filled: bool = False
+    filling: Lock = field(default_factory=Lock)
+
+
+class _SharedDecoding:
+    """Keeps a step's decoded rows while any output is at it. No output waits for another one's write."""
+
+    def __init__(self, kind: MessageKind):
+        self._kind, self._lock = kind, Lock()
+        self._held: list[_DecodedStep] = []
+
+    @contextmanager
+    def of(self, records: DataFrame) -> Iterator[DataFrame]:
+        with self._lock:
+            step = next((held for held in self._held if held.records.sameSemantics(records)), None)
+            if step is None:
+                step = _DecodedStep(records, archived_form(records, self._kind).persist())
+                self._held.append(step)
+            step.users += 1
+        try:
+            # Filled first, or the outputs' tasks would each decode a partition on different executors.
+            with step.filling:
+                if not step.is_filled:
+                    step.rows.count()
+                    step.is_filled = True
+            yield step.rows
+        finally:
+            with self._lock:
+                step.users -= 1
+                if not step.users:
+                    self._held.remove(step)
+                    step.rows.unpersist()
+
+
 def _start_relay(
     spark: SparkSession,
     kind: MessageKind,
@@ -88,6 +133,8 @@ def _start_relay(
     archive.require_checkpoint(spark, checkpoint)
     job = job_id(spark, checkpoint)
     is_faulty = ~(market.is_complete_quote() if kind is QUOTES else market.is_valid_bar())
+    # A measured output reports the time of its own decoding, and two streams never have a batch in common.
+    shared = _SharedDecoding(kind) if isinstance(source, StoredSource) and not metrics else None
 
     def store(rows: DataFrame, step: Step) -> None:
         archive.append_batch(rows, step.number, more_waiting=step.behind > 0)
@@ -97,6 +144,9 @@ def _start_relay(
 
     def output(sink: str, write: Callable[[DataFrame, Step], None], is_written: Column) -> DataStreamWriter:
         def take(records: DataFrame, step: Step) -> None:
+            if shared and step.cut.messages >= SHARED_STEP_MESSAGES:
+                with shared.of(records) as rows:
+                    return write(rows, step)
             rows = archived_form(records, kind)
             with metrics.measuring(sink, source.name, step, rows, is_written, is_faulty) if metrics else nullcontext():
                 write(rows, step)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from marketlens.schemas import BAR, BARS
 from marketlens.session import with_defaults
 from marketlens.sources.archive import bar_archive
 from marketlens.sources.exports import ArchiveExport, RefreshedDay
+from marketlens.sources.topics import FolderTopic
+from marketlens.streaming import relays
 from marketlens.streaming.job import ONCE
 from marketlens.streaming.paths import MarketPath
 from tests.support import OPENING, assert_same_rows, bars_table, values_of
@@ -136,3 +139,31 @@ def test_a_backlog_is_readable_meanwhile_and_is_separated_despite_a_crash(spark,
 
     assert files_per_symbol(spark, archive) == [1] * SYMBOLS and len(archive.read(spark).inputFiles()) == SYMBOLS
     assert_same_rows(archive.read(spark), bars)
+
+
+def test_a_relay_decodes_a_large_step_once_for_both_outputs(spark, tmp_path, monkeypatch):
+    path, bars = MarketPath(spark, BARS, str(tmp_path)), thin_days(spark, [0])
+    path.raw.publish(payloads.encode(bars, BAR))
+    decoded, decode, both = [], relays.archived_form, Barrier(2, timeout=120)
+
+    def noting(records, kind):
+        decoded.append(decode(records, kind))
+        return decoded[-1]
+
+    def in_step(write):
+        def wait_and_write(*arguments, **options):
+            both.wait()
+            write(*arguments, **options)
+
+        return wait_and_write
+
+    monkeypatch.setattr(relays, "SHARED_STEP_MESSAGES", SYMBOLS, raising=False)
+    monkeypatch.setattr(relays, "archived_form", noting)
+    monkeypatch.setattr(path.archive, "append_batch", in_step(path.archive.append_batch))
+    monkeypatch.setattr(FolderTopic, "publish", in_step(FolderTopic.publish))
+
+    path.start_relay(ONCE).wait()
+
+    assert [rows.storageLevel.useMemory for rows in decoded] == [False]
+    assert_same_rows(path.archive.read(spark), bars)
+    assert_same_rows(payloads.decode_bars(path.processed.read(spark)), bars)
