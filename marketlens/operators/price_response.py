@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.clock import DAY, SECOND, floor_to
+from marketlens.functions.clock import DAY, MINUTE, SECOND, floor_to
 from marketlens.operators.columns import union_all
 from marketlens.operators.joins import join_lookup
 from marketlens.operators.quotes import timed
@@ -13,7 +13,10 @@ from marketlens.operators.running import MICROSECONDS, RunningFigures, max_so_fa
 from marketlens.session import materialize
 
 BANDS = 10
+# One task sorts this much of a symbol's time. Longer stretches leave fewer targets outside, but make larger groups.
+STRETCH = 15 * MINUTE
 _GROUP = ["symbol", "horizon_seconds", "band"]
+_ANSWER = [*_GROUP, "mid", "later_mid", "quotes"]
 
 
 def by_imbalance(quotes: DataFrame, horizons: Sequence[int] = (1, 10, 60, 300)) -> DataFrame:
@@ -38,24 +41,61 @@ def by_imbalance(quotes: DataFrame, horizons: Sequence[int] = (1, 10, 60, 300))
 
 
 def _moves(used: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """The number of ``quotes`` with each move. Quotes and their targets meet on one time line."""
-    day = floor_to(F.col("at"), DAY)
-    marks = used.groupBy("symbol", "at").agg(F.max(F.struct("at", "seq", "mid")).alias("mark"))
+    """The number of ``quotes`` with each move."""
+    horizons, day = list(dict.fromkeys(horizons)), floor_to(F.col("at"), DAY)
     day_ends = used.groupBy("symbol", day.alias("day")).agg(F.max("at").alias("day_end"))
+    dated = join_lookup(used.withColumn("day", day), day_ends, ["symbol", "day"])
+    answered = union_all([_within_stretches(dated, horizons), _across_stretches(used, dated, horizons)])
+    move = (F.col("later_mid") - F.col("mid")) / F.col("mid") * 10_000
+    return answered.groupBy(*_GROUP, move.alias("move")).agg(F.sum("quotes").alias("quotes"))
+
+
+def _within_stretches(dated: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The ``later_mid`` for targets in their quote's own stretch. A quote is shuffled once for all horizons."""
+    # Quotes that are sent again and again, or frozen at one instant, become one row here.
+    folded = dated.groupBy("symbol", "day_end", "at", "mid", "band").agg(
+        F.max("seq").alias("seq"), F.count("*").alias("quotes")
+    )
+    stretch = Window.partitionBy("symbol", floor_to(F.col("at"), STRETCH)).orderBy("at")
+
+    def outlook(seconds: int) -> Column:
+        latest = F.max(_mark()).over(stretch.rangeBetween(Window.unboundedPreceding, seconds * SECOND))
+        return F.struct(F.lit(seconds).alias("horizon_seconds"), latest["mid"].alias("later_mid"))
+
+    seen = folded.withColumn("outlooks", F.array(*map(outlook, horizons))).select("*", F.inline("outlooks"))
+    return seen.filter(_is_within_stretch() & (_target() <= F.col("day_end"))).select(*_ANSWER)
+
+
+def _across_stretches(used: DataFrame, dated: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The ``later_mid`` for all other targets, which meet the quotes that can answer them on one time line."""
+    # Such targets lie at most ``reach`` into a stretch, so of its later quotes only the last one matters.
+    reach = max(horizons) * SECOND if min(horizons) >= 0 else STRETCH
+    cell = F.least("at", floor_to(F.col("at"), STRETCH) + reach)
+    marks = used.groupBy("symbol", cell).agg(F.max(_mark()).alias("mark")).select("symbol", "mark.at", "mark")
     targets = (
-        join_lookup(used.withColumn("day", day), day_ends, ["symbol", "day"])
-        .withColumn("horizon_seconds", F.explode(F.array(*map(F.lit, dict.fromkeys(horizons)))))
-        .withColumn("at", F.col("at") + F.col("horizon_seconds").cast("bigint") * SECOND)
-        .filter(F.col("at") <= F.col("day_end"))
-        # Quotes that are sent again and again, or frozen at one instant, become one row here.
-        .groupBy(*_GROUP, "at", "mid")
+        dated.withColumn("horizon_seconds", F.explode(F.array(*map(F.lit, horizons))))
+        .filter(~_is_within_stretch() & (_target() <= F.col("day_end")))
+        .groupBy(*_GROUP, _target().alias("at"), "mid")
         .agg(F.count("*").alias("quotes"))
     )
     # Marks take even places and targets odd ones. Targets that share a place all see the same marks.
     line = union_all([marks, targets]).withColumn("place", 2 * F.col("at") + F.col("mark").isNull().cast("int"))
     seen = RunningFigures(["symbol"], "place", {"latest": max_so_far(F.col("mark"))}, MICROSECONDS).attach(line)
-    move = (F.col("latest.mid") - F.col("mid")) / F.col("mid") * 10_000
-    return seen.filter(F.col("mark").isNull()).groupBy(*_GROUP, move.alias("move")).agg(F.sum("quotes").alias("quotes"))
+    return seen.filter(F.col("mark").isNull()).withColumn("later_mid", F.col("latest.mid")).select(*_ANSWER)
+
+
+def _mark() -> Column:
+    """A quote's mid, ranked by time and then by ``seq``."""
+    return F.struct("at", "seq", "mid")
+
+
+def _target() -> Column:
+    return F.col("at") + F.col("horizon_seconds").cast("bigint") * SECOND
+
+
+def _is_within_stretch() -> Column:
+    """Whether the target lies between its quote and the end of that quote's stretch."""
+    return (_target() >= F.col("at")) & (_target() < floor_to(F.col("at"), STRETCH) + STRETCH)
 
 
 def _with_medians(moves: DataFrame) -> DataFrame:
