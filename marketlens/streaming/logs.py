@@ -66,6 +66,8 @@ class RecordAssembler:
             raise ValueError("Batches of growing logs are limited by their bytes_per_batch.")
 
         def process(batch: DataFrame, batch_id: int) -> None:
+            # Fills the batch's cache. The branches below start at once, and would each read the files again.
+            batch.count()
             counter = RunningFigures(["file"], "place", {"taken": count_so_far()}, _BYTE_BLOCKS)
             lines = counter.attach(batch, self._taken(batch_id)).select("file", F.col("taken").alias("line_no"), "line")
             self._assemble(lines, batch_id, prefix)
@@ -171,5 +173,7 @@ class LogMonitor:
                 self.errors: of_kind(batch, ERROR),
                 self.warnings: of_kind(batch, WARN),
             }
-            appends = (partial(table.append, rows, batch_id, provisional) for table, rows in additions.items())
-            side_by_side(self.spark, *appends)
+            first, *others = (partial(table.append, rows, batch_id, provisional) for table, rows in additions.items())
+            # One write fills the cache, or each would parse the reports again on another executor.
+            first()
+            side_by_side(self.spark, *others)
