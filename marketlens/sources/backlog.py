@@ -34,11 +34,12 @@ class Extent(NamedTuple):
     last_at: int
 
     @staticmethod
-    def aggregates() -> list[Column]:
-        """The fields of the extent of a table of messages. A message without a time could have any."""
-        at = F.unix_micros("received_at")
-        earliest, latest = (F.coalesce(at, F.lit(bound)) for bound in (-(2**63), 2**63 - 1))
-        return [F.count("*"), F.min("seq"), F.max("seq"), F.min(earliest), F.max(latest)]
+    def aggregates(wanted: Column | bool = True) -> list[Column]:
+        """The fields of the extent of a table's ``wanted`` messages. A message without a time could have any."""
+        wanted, at = F.lit(wanted), F.unix_micros("received_at")
+        seq = F.when(wanted, F.col("seq"))
+        earliest, latest = (F.when(wanted, F.coalesce(at, F.lit(bound))) for bound in (-(2**63), 2**63 - 1))
+        return [F.count(F.when(wanted, 1)), F.min(seq), F.max(seq), F.min(earliest), F.max(latest)]
 
     def folder_name(self) -> str:
         """The name by which a folder is known to hold such messages."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import TOPIC_RECORD
@@ -178,7 +178,7 @@ def publish_routed(messages: DataFrame, by: str, topics: dict[str, Topic], label
 
 
 def _publish_to_folders(routed: DataFrame, topics: list[FolderTopic], label: str | None) -> None:
-    """Write a draft that is split by topic, measure it, and rename each part into its topic."""
+    """Write a draft that is split by topic, measuring it on the way, and rename each part into its topic."""
     spark, label = routed.sparkSession, label or uuid.uuid4().hex
     sends = [f"{topic.path}/{label}" for topic in topics]
     for topic in topics:
@@ -188,17 +188,30 @@ def _publish_to_folders(routed: DataFrame, topics: list[FolderTopic], label: str
     draft, name = files.hidden_beside(sends[0]), F.lit([topic.name for topic in topics])[F.col(_ROUTE)]
     records = routed.withColumn("topic", name).select(*TOPIC_RECORD, _ROUTE)
     try:
-        # In files that are sorted, Parquet's statistics spare a step all but its own pages.
-        records.sortWithinPartitions(_ROUTE, "seq").write.partitionBy(_ROUTE).parquet(draft)
-        written = files.read_folders(spark, [draft], TOPIC_RECORD | {_ROUTE: "int"})
-        for number, *extent in written.groupBy(_ROUTE).agg(*Extent.aggregates()).collect():
-            ready = files.hidden_beside(sends[number])
-            files.move(spark, f"{draft}/{_ROUTE}={number}", f"{ready}/{Extent(*extent).folder_name()}")
-            files.put_in_place(spark, ready, sends[number])
+        for number, extent in enumerate(_write_draft(records, draft, len(topics))):
+            if extent.messages:
+                ready = files.hidden_beside(sends[number])
+                files.move(spark, f"{draft}/{_ROUTE}={number}", f"{ready}/{extent.folder_name()}")
+                files.put_in_place(spark, ready, sends[number])
     finally:
         files.remove_folder(spark, draft)
 
 
+def _write_draft(records: DataFrame, draft: str, routes: int) -> list[Extent]:
+    """Write a folder per route, and return each route's extent."""
+    aggregates = [
+        aggregate.alias(f"{field}_{number}")
+        for number in range(routes)
+        for field, aggregate in zip(Extent._fields, Extent.aggregates(F.col(_ROUTE) == number))
+    ]
+    # No shuffle may come between this and the write: only in a job's last stage does a redone task count once.
+    observed = records.observe(observation := Observation(), *aggregates)
+    # In files that are sorted, Parquet's statistics spare a step all but its own pages.
+    observed.sortWithinPartitions(_ROUTE, "seq").write.partitionBy(_ROUTE).parquet(draft)
+    found = observation.get
+    return [Extent(*(found[f"{field}_{number}"] for field in Extent._fields)) for number in range(routes)]
+
+
 def to_kafka(messages: DataFrame, topic: str) -> DataFrame:
     """Messages in the layout of the Kafka sink."""
     seq = F.col("seq").cast("string").cast("binary")
