Number a batch's lines once in growing_log_monitor

Symptom: growing_log_monitor numbered and shuffled the lines of every batch twice.
Evidence: Record assembly has two branches, and Spark reuses no shuffle above a cached batch, so four stages ran twice per batch. On 12,000 lines the job ran 107 stages and wrote 3.02 MB of shuffle.
Fix: The numbered lines are stored once in the shared folder, and both branches share one shuffle. Following growing logs on a cluster therefore needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1516 -> 1372 s, shuffle 2.88 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 23.46 -> 15.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4092 -> 3462 s, shuffle 17.33 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 139.84 -> 90.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1484 -> 1311 s, shuffle 2.88 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 23.40 -> 15.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -13,7 +13,7 @@ from marketlens.operators.log_records import assemble_records, classify, of_kind
 from marketlens.operators.progress import RECORD_KEY
 from marketlens.operators.running import RunningFigures, count_so_far
 from marketlens.schemas import LOG_LINE, QUOTES, Fields
-from marketlens.session import cached, side_by_side
+from marketlens.session import cached, materialize, side_by_side
 from marketlens.sources.growing_logs import GrowingLogs
 from marketlens.sources.live import LiveTable, SnapshotTable
 from marketlens.sources.log_folder import LogFolder
@@ -70,7 +70,8 @@ class RecordAssembler:
             batch.count()
             counter = RunningFigures(["file"], "place", {"taken": count_so_far()}, _BYTE_BLOCKS)
             lines = counter.attach(batch, self._taken(batch_id)).select("file", F.col("taken").alias("line_no"), "line")
-            self._assemble(lines, batch_id, prefix)
+            # The assembly reads its lines twice, and Spark shares no shuffle whose input is a cache.
+            self._assemble(materialize(lines), batch_id, prefix)
             if show_newest:
                 self.flush()
 

@@ -1,5 +1,6 @@
 """The log monitor computes a batch before several readers start on it, so no executor computes it again."""
 
+from marketlens.operators.log_records import assemble_records
 from marketlens.operators.running import RunningFigures
 from marketlens.session import cached, side_by_side
 from marketlens.sources.growing_logs import GrowingLogs
@@ -55,3 +56,27 @@ def test_lines_and_reports_are_computed_before_they_are_shared(spark, tmp_path,
     assert values_of(monitor.warnings.read(), "first_line", order="first_line") == [1, 8]
     assert values_of(monitor.batches.read(), "first_line", "numInputRows", order="first_line") == [(6, 7)]
     assert values_of(monitor.sources.read(), "first_line", order="first_line") == [6]
+
+
+def test_lines_are_numbered_once_and_shuffled_once_for_their_records(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_assemble(lines, prefix):
+        trial = assemble_records(lines, prefix)
+        trial.collect()
+        plans.append(trial._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return assemble_records(lines, prefix)
+
+    monkeypatch.setattr(logs, "assemble_records", noting_assemble)
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "empty.log").touch()
+
+    monitor = logs.LogMonitor(spark, f"{tmp_path}/out")
+    for part in (_LINES[:4], _LINES[4:]):
+        with open(tmp_path / "logs" / "job.log", "a") as log:
+            log.writelines(f"{line}\n" for line in part)
+        monitor.start(GrowingLogs(f"{tmp_path}/logs"), ONCE).wait()
+
+    assert plans and all("ReusedExchange" in plan and "taken" not in plan for plan in plans)
+    assert values_of(monitor.errors.read(), "record", order="first_line") == [f"{_LINES[1]}\n"] * 2
+    assert values_of(monitor.warnings.read(), "first_line", order="first_line") == [1, 8]
